@@ -1,0 +1,30 @@
+"""Publishing related tables only if they keep their keys and foreign keys."""
+
+from tallyfold.operators.integrity import Constraints, Violations, count_violations
+from tallyfold.sources.store import Draft, Snapshot
+
+
+class IntegrityError(RuntimeError):
+    """A draft breaks keys or foreign keys that held before it."""
+
+    def __init__(self, before: Violations, after: Violations):
+        self.before, self.after = before, after
+        broken = [
+            f"{rule} in {table} ({before[table, rule]} before, {count} after)"
+            for (table, rule), count in after.items()
+            if count > before[table, rule]
+        ]
+        super().__init__(f"Nothing was published, because violations would grow: {'; '.join(broken)}.")
+
+
+def publish_checked(draft: Draft, constraints: Constraints) -> Snapshot:
+    """Check the draft's tables as they were written, and publish them unless a rule has more violations now.
+
+    Violations that the published tables already have do not block an unrelated change.
+    """
+    after = count_violations(draft.tables(constraints.keys), constraints)
+    if any(after.values()):
+        before = count_violations(draft.base.tables(constraints.keys), constraints)
+        if any(count > before[rule] for rule, count in after.items()):
+            raise IntegrityError(before, after)
+    return draft.publish()
