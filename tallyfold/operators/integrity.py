@@ -29,6 +29,19 @@ class Constraints:
     foreign_keys: Sequence[ForeignKey]
 
 
+class IntegrityError(RuntimeError):
+    """A change would break keys or foreign keys."""
+
+    def __init__(self, before: Violations, after: Violations):
+        self.before, self.after = before, after
+        broken = [
+            f"{rule} in {table} ({before[table, rule]} before, {count} after)"
+            for (table, rule), count in after.items()
+            if count > before[table, rule]
+        ]
+        super().__init__(f"The change is refused, because violations would grow: {'; '.join(broken)}.")
+
+
 def check_integrity(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
     """The `violations` per `table_name` and `rule`, zeros included.
 
@@ -62,6 +75,17 @@ def count_violations(tables: Mapping[str, DataFrame], constraints: Constraints)
     return {(table, rule): count for table, rule, count in check_integrity(tables, constraints).collect()}
 
 
+def refuse_new_violations(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], constraints: Constraints
+) -> None:
+    """Raise `IntegrityError` if any rule has more violations `after`. Old ones do not block a change."""
+    found = count_violations(after, constraints)
+    if any(found.values()):
+        known = count_violations(before, constraints)
+        if any(count > known[rule] for rule, count in found.items()):
+            raise IntegrityError(known, found)
+
+
 def _mentions(rows: DataFrame, columns: Sequence[str], home: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """`columns` as a key of the table `home`, named by position and type so that all keys can be stacked."""
     types = dict(table.dtypes)

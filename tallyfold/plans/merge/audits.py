@@ -62,7 +62,7 @@ def dry_run(merge: Merge) -> DataFrame:
         )
         for marked, weights in tallies
     ]
-    requests = merge.pairs.select("request_id", "from_id", "to_id")
+    requests = merge.address_requests.select("request_id", "from_id", "to_id")
     return (
         stack([requests, *effects, merge.address_grants().selectExpr("request_id", "true AS granted")])
         .groupBy("request_id")

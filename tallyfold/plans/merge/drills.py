@@ -6,13 +6,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.integrity import count_violations
+from tallyfold.operators.integrity import IntegrityError, count_violations
 from tallyfold.operators.joins import semi_join
 from tallyfold.operators.relational import stack_labelled
 from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES, Merge
 from tallyfold.plans.merge.run import merge_batch
 from tallyfold.plans.merge.validation import validate_requests
-from tallyfold.sources.publishing import IntegrityError
 from tallyfold.sources.schemas import MONEY_TOTAL
 from tallyfold.sources.store import Snapshot, TableStore
 

@@ -16,21 +16,21 @@ def salesperson_entities(salespeople: DataFrame, entities: DataFrame) -> DataFra
     return entities.join(salespeople, PERSON, "left_semi")
 
 
-def mailboxes(people: DataFrame) -> DataFrame:
-    """One row per person and different `email`, lower-cased and trimmed."""
+def personal_mailboxes(people: DataFrame) -> DataFrame:
+    """One row per person and `email`, lower-cased and trimmed, with its `first_holder`. Shared ones are left out."""
     normalized = F.array_distinct(F.transform("email_addresses", lambda email: F.lower(F.trim(email))))
-    return people.select(PERSON, F.explode(normalized).alias("email")).where("email <> ''")
-
-
-def duplicate_groups(salespeople: DataFrame, entities: DataFrame) -> DataFrame:
-    """The salespeople who share a personal address, directly or through others. A group's lowest id names it."""
-    held = mailboxes(salesperson_entities(salespeople, entities))
+    held = people.select(PERSON, F.explode(normalized).alias("email")).where("email <> ''")
     personal = (
         held.groupBy("email")
         .agg(F.min(PERSON).alias("first_holder"), F.count("*").alias("holders"))
-        .where(F.col("holders").between(2, MAX_MAILBOX_HOLDERS))
+        .where(F.col("holders") <= MAX_MAILBOX_HOLDERS)
     )
+    return lookup(held, personal, ["email"], "inner")
+
+
+def duplicate_groups(salespeople: DataFrame, entities: DataFrame) -> DataFrame:
+    """The salespeople who share a personal address, directly or through others. A group's lowest id names it."""
+    held = personal_mailboxes(salesperson_entities(salespeople, entities))
     # Linking every holder to the first one connects them all without listing their pairs.
-    links = lookup(held, personal, ["email"], "inner").select(PERSON, "first_holder")
-    members = connected_components(links).toDF(PERSON, "group_id")
+    members = connected_components(held.where("holders > 1").select(PERSON, "first_holder")).toDF(PERSON, "group_id")
     return lookup(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])

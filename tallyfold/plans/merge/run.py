@@ -8,13 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyfold.operators.integrity import refuse_new_violations
 from tallyfold.operators.mutations import CHANGE, new_state
 from tallyfold.operators.relational import fingerprint, stack_labelled
 from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES, Merge
 from tallyfold.plans.merge.replay import replay_requests
 from tallyfold.plans.merge.validation import validate_requests
 from tallyfold.session import concurrently
-from tallyfold.sources.publishing import publish_checked
 from tallyfold.sources.schemas import COLUMN_TYPES
 from tallyfold.sources.store import Draft, Snapshot, TableStore
 
@@ -73,13 +73,14 @@ def merge_batch(
     validated = validate_requests(requests, tables)
     is_applied = F.col("status").isin("accepted", *forced)
     merge = Merge.of_batch(tables, validated.where(is_applied), merged_at, legacy)
-    return _publish(draft, merge, validated.where(~is_applied))
+    _write_checked(draft, merge, validated.where(~is_applied))
+    return draft.publish()
 
 
-def merge_backlog(draft: Draft, requests: DataFrame, merged_at: datetime) -> Snapshot:
-    """Apply requests as if they were called one by one, chains included, and publish the draft."""
+def merge_backlog(draft: Draft, requests: DataFrame, merged_at: datetime) -> None:
+    """Apply requests to a draft as if they were called one by one, chains included."""
     replay = replay_requests(requests.select(*_REQUEST_COLUMNS), draft.tables(SALES_TABLES))
-    return _publish(draft, replay.as_merge(merged_at), replay.outcomes.where("status <> 'applied'"))
+    _write_checked(draft, replay.as_merge(merged_at), replay.outcomes.where("status <> 'applied'"))
 
 
 def merge_salesperson(
@@ -107,7 +108,8 @@ def merge_salesperson(
         tables = draft.tables(SALES_TABLES)
         status = validate_requests(request, tables).first().status
         if status == "accepted":
-            return _publish(draft, Merge.of_batch(tables, request, merged_at or datetime.now()))
+            _write_checked(draft, Merge.of_batch(tables, request, merged_at or datetime.now()))
+            return draft.publish()
     except Exception as cause:
         raise MergeError(f"Merging {from_id} into {to_id} failed: {cause}") from cause
     raise MergeError(f"Merging {from_id} into {to_id} was refused: {status}")
@@ -123,7 +125,8 @@ def row_counts(snapshot: Snapshot) -> DataFrame:
     return stack_labelled(per_table, "table_name")
 
 
-def _publish(draft: Draft, merge: Merge, refused: DataFrame | None = None) -> Snapshot:
+def _write_checked(draft: Draft, merge: Merge, refused: DataFrame | None = None) -> None:
+    """Write the seven tables, counting changes on the way, and check the keys of what was written."""
     merge = replace(merge, retired_address_id=draft.notes.get("retired_address_id", 0))
     marked = {name: merge.marked(name) for name in SALES_TABLES}
     counts = {}
@@ -139,4 +142,4 @@ def _publish(draft: Draft, merge: Merge, refused: DataFrame | None = None) -> Sn
 
     concurrently(draft.store.spark, write, SALES_TABLES if refused is None else (*SALES_TABLES, REFUSALS))
     draft.notes.update(row_counts=counts, retired_address_id=merge.last_address_id)
-    return publish_checked(draft, SALES_CONSTRAINTS)
+    refuse_new_violations(merge.tables, draft.tables(SALES_TABLES), SALES_CONSTRAINTS)

@@ -143,6 +143,7 @@ SUMMARY_COUNTRY = _summary("country", "country_name")
 SUMMARY_STATE = _summary("state", "country_name, state")
 SUMMARY_COUNTY = _summary("county", "country_name, state, county")
 ALL_SUMMARIES = _stacked(SUMMARY_COUNTRY, SUMMARY_STATE, SUMMARY_COUNTY)
+INCREMENTAL_SUMMARY_REFRESH = ALL_SUMMARIES
 
 REPORT_COUNTRY = _report(SUMMARY_COUNTRY)
 REPORT_STATE = _report(SUMMARY_STATE)

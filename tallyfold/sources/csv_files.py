@@ -25,11 +25,6 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` to a new folder of CSV files. Null and the empty string both become an empty cell."""
-    df.write.options(**CSV_OPTIONS).csv(path)
-
-
 def csv_ingest(
     spark: SparkSession, path: str, required: Sequence[str] = (), line_breaks_in_cells: bool = True
 ) -> DataFrame:
