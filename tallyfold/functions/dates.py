@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.text import quoted
 
-# Spark's cast also accepts '2021-3-4', padding and trailing times. Of the texts that it accepts,
-# yyyy-MM-dd is the one that has ten characters and leaves just '-MM-' once its outer digits are
-# stripped. That test costs much less than a pattern or a formatter. The calendar has no year 0.
+# Spark's cast also accepts '2021-3-4', signs, padding, trailing times and the year 0. Of the texts that
+# it accepts, yyyy-MM-dd is the one with these bytes in place. Looking at single bytes costs a fraction
+# of what a pattern or a formatter does.
 _DATE_TEMPLATE = """
     CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
-          AND trim(BOTH '0123456789' FROM {text}) = substring({text}, 5, 4)
+          AND substring(binary({text}), 5, 1) = binary('-')
+          AND substring(binary({text}), 8, 1) = binary('-')
+          AND substring(binary({text}), 10, 1) BETWEEN binary('0') AND binary('9')
          THEN try_cast({text} AS DATE) END"""
 
 

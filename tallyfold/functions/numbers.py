@@ -9,9 +9,11 @@ from pyspark.sql.types import DataType
 
 from tallyfold.functions.text import quoted
 
-# Stripping digits is cheaper than a regular expression. The shape is tested before every cast,
-# because Spark's cast forgives padding and pays for an exception on each cell that it rejects.
-_ONLY_DIGITS = "{text} <> '' AND trim(LEADING '0123456789' FROM {text}) = ''"
+# The shape is tested before every cast, because Spark's cast forgives padding and pays for an exception
+# on each cell that it rejects. Most cells are blank or one digit, and comparisons alone settle those:
+# text begins with a digit if it sorts from '0' up to ':', the character after '9'.
+_ONLY_DIGITS = """{text} >= '0' AND {text} < ':'
+    AND (octet_length({text}) = 1 OR trim(LEADING '0123456789' FROM {text}) = '')"""
 _SIGNED_OR_PADDED = r"{text} <> '' AND {text} RLIKE r'\A *[+-]?[0-9]+ *\z'"
 _AS_BIGINT = "try_cast({text} AS BIGINT)"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.relational import stack
 from tallyfold.operators.task_code import link_to_lowest
-from tallyfold.session import materialize
+from tallyfold.session import materialize_as_table
 
 
 def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
@@ -21,11 +21,11 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
         "hops": F.expr("hops + coalesce(_more, 0)"),
         "_ended": F.expr("coalesce(_next_ended, true)"),
     }
-    walking = materialize(links.selectExpr("*", "1L AS hops", "false AS _ended"))
+    walking = materialize_as_table(links.selectExpr("*", "1L AS hops", "false AS _ended"))
     ended = []
     while True:
         known = stack([walking, *ended]).selectExpr(*onward)
-        walks = materialize(lookup(walking, known, [successor]).withColumns(jump).select(*walking.columns))
+        walks = materialize_as_table(lookup(walking, known, [successor]).withColumns(jump).select(*walking.columns))
         walking, arrivals = walks.where("NOT _ended"), walks.where("_ended")
         # A finite walk contains a walk of every shorter length, so if none has ended, none ever will.
         if arrivals.isEmpty():
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    return materialize(edges.mapInArrow(link_to_lowest, "node bigint, component bigint").distinct())
+    return materialize_as_table(edges.mapInArrow(link_to_lowest, "node bigint, component bigint").distinct())
 
 
 def _large_star(links: DataFrame) -> DataFrame:

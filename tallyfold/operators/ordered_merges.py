@@ -16,7 +16,7 @@ from tallyfold.operators.graphs import connected_components
 from tallyfold.operators.joins import anti_join, flag_matches, lookup, semi_join
 from tallyfold.operators.relational import stack
 from tallyfold.operators.task_code import fold_groups
-from tallyfold.session import materialize
+from tallyfold.session import materialize, materialize_as_table
 
 MAX_GROUP_ROWS = 200_000
 MIN_HUB_CALLS = 1_000
@@ -36,13 +36,12 @@ def merge_in_order(
         held = claims
         if earlier is not None:
             window, held = _still_possible(window, earlier), _inherited(claims, earlier)
-        window = materialize(_flag_hubs(window, min_hub_calls))
-        first, median, last, has_hubs = window.selectExpr(
-            "min(request_id)", "percentile_approx(request_id, 0.5, 100)", "max(request_id)", "bool_or(to_hub)"
-        ).first()
+        window = materialize_as_table(_flag_hubs(window, min_hub_calls))
+        first, last, has_hubs = window.selectExpr("min(request_id)", "max(request_id)", "bool_or(to_hub)").first()
         work = _independent_groups(window, held, has_hubs, None if first == last else max_group_rows)
         if work is None:
-            is_early = F.col("request_id") <= max(first, min(median, last - 1))
+            (median,) = window.selectExpr("kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(request_id), 0.5)").first()
+            is_early = F.col("request_id") <= min(median, last - 1)
             window = window.drop("to_hub")
             return settle(window.where(~is_early), settle(window.where(is_early), earlier))
         pairs = (
@@ -50,7 +49,7 @@ def merge_in_order(
             .sortWithinPartitions("component", F.asc_nulls_first("request_id"))
             .mapInArrow(fold_groups, "request_id bigint, from_id bigint, to_id bigint, precedence array<bigint>")
         )
-        return materialize(pairs if earlier is None else _followed_by(earlier, materialize(pairs)))
+        return materialize_as_table(pairs if earlier is None else _followed_by(earlier, materialize(pairs)))
 
     # Entities never return and claims only grow, so a call that repeats an earlier one cannot work.
     return settle(calls.groupBy("from_id", "to_id").agg(F.min("request_id").alias("request_id")), None)

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.integrity import IntegrityError, count_violations
-from tallyfold.operators.joins import semi_join
+from tallyfold.operators.joins import broadcast_if_small, semi_join
 from tallyfold.operators.relational import stack_labelled
-from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES, Merge
+from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES
 from tallyfold.plans.merge.run import merge_batch
-from tallyfold.plans.merge.validation import validate_requests
+from tallyfold.plans.merge.validation import VALIDATION_TABLES, accepted_requests
 from tallyfold.sources.schemas import MONEY_TOTAL
 from tallyfold.sources.store import Snapshot, TableStore
 
@@ -31,9 +31,8 @@ class InterruptedStore(TableStore):
 
 def restart_drill(store: TableStore, requests: DataFrame, merged_at: datetime) -> DataFrame:
     """What readers see after a batch is 'stopped' midway, after it is 'restarted', and after it is 'repeated'."""
-    tables = store.current().tables(SALES_TABLES)
-    accepted = validate_requests(requests, tables).where("status = 'accepted'")
-    sources = Merge.of_batch(tables, accepted, merged_at).pairs.selectExpr("from_id AS sales_person_id")
+    accepted = accepted_requests(requests, store.current().tables(VALIDATION_TABLES))
+    sources = broadcast_if_small(accepted.selectExpr("from_id AS sales_person_id"))
 
     def figures(visible: Snapshot) -> DataFrame:
         counted = {

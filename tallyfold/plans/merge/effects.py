@@ -1,8 +1,9 @@
 """What a merge does to each table of the sales database."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from tallyfold.operators import mutations
 from tallyfold.operators.integrity import Constraints, ForeignKey
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.relational import stack
-from tallyfold.session import materialize
 from tallyfold.sources.schemas import ADDRESS_FIELDS, AMOUNT_COLUMNS
 from tallyfold.sources.tables import Tables
 
@@ -58,13 +58,13 @@ class Merge:
     legacy: bool = False
     # The highest address id known to have been used, even if its row has been deleted since.
     retired_address_id: int = 0
+    _numbering: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def of_batch(cls, tables: Tables, requests: DataFrame, merged_at: datetime, legacy: bool = False) -> "Merge":
-        """The merges of requests whose sources are distinct and nobody's target."""
-        stored = materialize(requests)
-        pairs = stored.selectExpr("request_id", "from_id", "to_id", "request_id AS precedence")
-        return cls(tables, broadcast_if_small(pairs), stored, merged_at, legacy)
+        """The merges of validated requests, whose sources are distinct and nobody's target."""
+        pairs = requests.selectExpr("request_id", "from_id", "to_id", "request_id AS precedence")
+        return cls(tables, broadcast_if_small(pairs), requests, merged_at, legacy)
 
     def marked(self, name: str) -> DataFrame:
         """One of `SALES_TABLES`, marked with its changes."""
@@ -132,9 +132,14 @@ class Merge:
         used = stack(self.tables[name].select("address_id") for name in ("addresses", "entity_addresses"))
         return max(used.agg(F.max("address_id")).first()[0] or 0, self.retired_address_id)
 
-    @cached_property
+    @property
     def new_addresses(self) -> DataFrame:
-        """The `address_grants` with their ids. They are numbered once, so an address and its link agree."""
+        """The `address_grants` with their ids, numbered once even if several threads ask."""
+        with self._numbering:
+            return self._numbered_grants
+
+    @cached_property
+    def _numbered_grants(self) -> DataFrame:
         return mutations.assign_ids(self.address_grants(), "address_id", ["request_id"], self.last_address_id)
 
     def _stamped(self, marked: DataFrame, name: str) -> DataFrame:

@@ -4,8 +4,6 @@ Each function takes a session and the folder, and returns one DataFrame. The inp
 changed: jobs that publish do so in a new folder below `spark.checkpoint.dir`.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,46 +11,23 @@ from tallyfold.operators.mutations import CAUSE, changed_rows, new_state
 from tallyfold.operators.relational import stack_labelled
 from tallyfold.plans.merge import audits, drills, duplicates, replay, run
 from tallyfold.plans.merge.effects import IS_EMPLOYEE, IS_STORE, PERSON, SALES_TABLES, Merge
-from tallyfold.plans.merge.validation import VALIDATION_TABLES, validate_requests
-from tallyfold.session import materialize, scratch_folder
+from tallyfold.plans.merge.inputs import MERGE_TIME, planned_merge, request_tables, sales_store
+from tallyfold.plans.merge.validation import accepted_requests, validate_requests
+from tallyfold.session import scratch_folder
 from tallyfold.sources.schemas import ADDRESS_FIELDS
 from tallyfold.sources.store import TableStore
 from tallyfold.sources.tables import Tables, read_table, read_tables
 
-# The time that these queries stamp on moved and new rows, fixed so that their results repeat.
-MERGE_TIME = datetime(2024, 1, 1)
-
 _STAMPS = ("rowguid", "modified_date")
 
 
-def _tables(spark: SparkSession, data_dir: str, *others: str) -> Tables:
-    return read_tables(spark, data_dir, ("merge_requests", *VALIDATION_TABLES, *others))
-
-
-def _accepted(tables: Tables) -> DataFrame:
-    return validate_requests(tables["merge_requests"], tables).where("status = 'accepted'")
-
-
-def planned_merge(spark: SparkSession, data_dir: str, *affected: str) -> Merge:
-    """The merge of all accepted requests, over the tables that validation needs and the `affected` ones."""
-    tables = _tables(spark, data_dir, *affected)
-    return Merge.of_batch(tables, _accepted(tables), MERGE_TIME)
-
-
-def sales_store(spark: SparkSession, data_dir: str) -> TableStore:
-    """A new store whose first version is the sales tables of `data_dir`."""
-    store = TableStore(spark, scratch_folder(spark, "sales"))
-    store.start_from(data_dir, SALES_TABLES)
-    return store
-
-
 # Requests
 
 
 def merge_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requests can run as one batch, and why each other is refused. The refusals are also stored."""
-    tables = _tables(spark, data_dir)
-    validated = materialize(validate_requests(tables["merge_requests"], tables))
+    tables = request_tables(spark, data_dir)
+    validated = validate_requests(tables["merge_requests"], tables)
     draft = TableStore(spark, scratch_folder(spark, "validation")).draft()
     draft.write(run.REFUSALS, validated.where("status <> 'accepted'"))
     draft.publish()
@@ -66,7 +41,7 @@ def merge_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_replay_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request if they are called one by one, and who ends up with the records."""
-    tables = _tables(spark, data_dir)
+    tables = request_tables(spark, data_dir)
     outcomes = replay.replay_requests(tables["merge_requests"], tables).outcomes
     return outcomes.selectExpr("request_id", "from_id", "to_id", "status AS outcome", "survivor_id")
 
@@ -88,7 +63,8 @@ def salesperson_merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def salesperson_merge_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the merge of the first accepted request alone, and count what it did to each table."""
     arguments = ("from_id", "to_id", *ADDRESS_FIELDS, "address_type_id")
-    call = _accepted(_tables(spark, data_dir)).orderBy("request_id").select(*arguments).first()
+    tables = request_tables(spark, data_dir)
+    call = accepted_requests(tables["merge_requests"], tables).orderBy("request_id").select(*arguments).first()
     if call is None:
         counts = ("from_id", "to_id", "rows_before", "rows_deleted", "rows_inserted", "rows_updated", "rows_after")
         return spark.createDataFrame([], "table_name string, " + ", ".join(f"{name} bigint" for name in counts))

@@ -6,19 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyfold.operators.graphs import follow_chains
-from tallyfold.operators.joins import broadcast_if_small, lookup
+from tallyfold.operators.joins import broadcast_if_small, flag_matches, lookup
 from tallyfold.operators.ordered_merges import merge_in_order
+from tallyfold.operators.relational import first_per_key
 from tallyfold.plans.merge.effects import Merge
-from tallyfold.plans.merge.validation import ASSIGNMENT, first_per_source, flag_shared_addresses, screen_requests
+from tallyfold.plans.merge.validation import ASSIGNMENT, address_sharers, screen_requests
 from tallyfold.session import materialize
 from tallyfold.sources.tables import Tables
 
 
 def resolve_chains(requests: DataFrame, salespeople: DataFrame) -> DataFrame:
     """Where each source's first sound request finally leads, regardless of the order of the requests."""
-    links = first_per_source(screen_requests(requests, salespeople))
-    walks = follow_chains(links.selectExpr("from_id", "request_id", "to_id AS survivor_id"), "from_id", "survivor_id")
-    return walks.selectExpr("*", "hops IS NULL AS endless")
+    sound = screen_requests(requests, salespeople).where("status IS NULL")
+    links = first_per_key(sound.selectExpr("from_id", "request_id", "to_id AS survivor_id"), ["from_id"], ["request_id"])
+    return follow_chains(links, "from_id", "survivor_id").selectExpr("*", "hops IS NULL AS endless")
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,8 @@ def replay_requests(requests: DataFrame, tables: Tables) -> Replay:
     'self_merge', have a 'shared_address', or meet a 'territory_clash', inherited assignments included.
     """
     # Sharing never ends or begins during a replay: sharers cannot leave, and added addresses are new.
-    screened = materialize(
-        flag_shared_addresses(screen_requests(requests, tables["salespeople"]), tables["entity_addresses"])
-    )
+    sharers = address_sharers(tables["entity_addresses"]).selectExpr("business_entity_id AS from_id")
+    screened = materialize(flag_matches(screen_requests(requests, tables["salespeople"]), sharers, "_shared"))
     pairs = merge_in_order(
         screened.where("status IS NULL AND NOT _shared").select("request_id", "from_id", "to_id"),
         tables["territory_history"].selectExpr("business_entity_id AS holder", *ASSIGNMENT),

@@ -128,18 +128,17 @@ def row_counts(snapshot: Snapshot) -> DataFrame:
 def _write_checked(draft: Draft, merge: Merge, refused: DataFrame | None = None) -> None:
     """Write the seven tables, counting changes on the way, and check the keys of what was written."""
     merge = replace(merge, retired_address_id=draft.notes.get("retired_address_id", 0))
-    marked = {name: merge.marked(name) for name in SALES_TABLES}
-    counts = {}
+    spark, counts = draft.store.spark, {}
+    tallies = [F.expr(f"{count} AS {kind}") for kind, count in _ROW_COUNTS.items()]
 
     def write(name: str) -> None:
         if name == REFUSALS:
             draft.append(name, refused.select(*_REQUEST_COLUMNS, "status"))
             return
         observation = Observation()
-        tallies = [F.expr(count).alias(kind) for kind, count in _ROW_COUNTS.items()]
-        draft.write(name, new_state(marked[name].observe(observation, *tallies)))
+        draft.write(name, new_state(merge.marked(name).observe(observation, *tallies)))
         counts[name] = observation.get
 
-    concurrently(draft.store.spark, write, SALES_TABLES if refused is None else (*SALES_TABLES, REFUSALS))
+    concurrently(spark, write, SALES_TABLES if refused is None else (*SALES_TABLES, REFUSALS))
     draft.notes.update(row_counts=counts, retired_address_id=merge.last_address_id)
     refuse_new_violations(merge.tables, draft.tables(SALES_TABLES), SALES_CONSTRAINTS)

@@ -7,7 +7,7 @@ from tallyfold.operators.integrity import check_integrity
 from tallyfold.operators.mutations import CAUSE, CHANGE, TARGET, changed_rows, new_state, source_rows
 from tallyfold.operators.relational import stack_labelled
 from tallyfold.plans.merge.effects import PERSON, SALES_CONSTRAINTS, SALES_TABLES, TABLE_KEYS
-from tallyfold.plans.merge.queries import planned_merge
+from tallyfold.plans.merge.inputs import planned_merge
 from tallyfold.sources.schemas import AMOUNT_COLUMNS
 from tallyfold.sources.tables import read_tables
 

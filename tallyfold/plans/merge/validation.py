@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import flag_matches, lookup
-from tallyfold.operators.relational import first_per_key, stack
+from tallyfold.operators.joins import lookup
+from tallyfold.operators.relational import stack
 from tallyfold.session import materialize
 from tallyfold.sources.tables import Tables
 
@@ -16,7 +16,8 @@ def screen_requests(requests: DataFrame, salespeople: DataFrame) -> DataFrame:
     """The requests with a `status` of 'invalid' or 'self_merge', or null if they are sound by themselves."""
     screened = requests
     for side in ("from_id", "to_id"):
-        screened = lookup(screened, salespeople.selectExpr(f"business_entity_id AS {side}", f"1 AS _{side}"), [side])
+        known = salespeople.selectExpr(f"business_entity_id AS {side}", f"true AS _{side}")
+        screened = lookup(screened, known, [side])
     return screened.selectExpr(
         "* EXCEPT (_from_id, _to_id)",
         """CASE WHEN _from_id IS NULL OR _to_id IS NULL OR address_type_id IS NULL THEN 'invalid'
@@ -24,20 +25,14 @@ def screen_requests(requests: DataFrame, salespeople: DataFrame) -> DataFrame:
     )
 
 
-def first_per_source(screened: DataFrame) -> DataFrame:
-    """The earliest sound request of each source."""
-    return first_per_key(screened.where("status IS NULL").drop("status"), ["from_id"], ["request_id"])
-
-
-def flag_shared_addresses(requests: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `_shared`: whether deleting the source's addresses would take one away from another entity."""
+def address_sharers(links: DataFrame) -> DataFrame:
+    """The links to addresses that several entities use. Merging their holders away would orphan the others."""
     shared = (
         links.groupBy("address_id")
-        .agg(F.expr("min(business_entity_id) <> max(business_entity_id)").alias("is_shared"))
+        .agg(F.expr("min(business_entity_id) <> max(business_entity_id) AS is_shared"))
         .where("is_shared")
     )
-    sharers = lookup(links, shared, ["address_id"], "left_semi").selectExpr("business_entity_id AS from_id")
-    return flag_matches(requests, sharers, "_shared")
+    return lookup(links, shared, ["address_id"], "left_semi")
 
 
 def validate_requests(requests: DataFrame, tables: Tables) -> DataFrame:
@@ -53,40 +48,66 @@ def validate_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     Each test sees only the requests that passed those above it. The accepted ones can run as one batch.
     """
     screened = screen_requests(requests, tables["salespeople"])
-    firsts = first_per_source(screened)
-    flagged = flag_matches(firsts, firsts.selectExpr("to_id AS from_id"), "_chained")
-    judged = materialize(
-        flag_shared_addresses(flagged, tables["entity_addresses"]).selectExpr(
-            "* EXCEPT (_chained, _shared)",
-            "CASE WHEN _chained THEN 'chained' WHEN _shared THEN 'shared_address' END AS status",
+    verdicts = _judge(screened, tables).selectExpr("request_id", "status AS _verdict")
+    return materialize(
+        screened.join(verdicts, "request_id", "left").selectExpr(
+            "* EXCEPT (status, _verdict)", "coalesce(status, _verdict, 'repeated_source') AS status"
         )
     )
-    clashes = _territory_clashes(judged.where("status IS NULL"), tables["territory_history"])
-    decided = flag_matches(judged, clashes, "_clash").selectExpr(
-        "* EXCEPT (status, _clash)", "coalesce(status, if(_clash, 'territory_clash', 'accepted')) AS status"
-    )
-    refused_early = screened.join(judged, "request_id", "left_anti").selectExpr(
-        "* EXCEPT (status)",
-        """CASE status WHEN 'invalid' THEN 'invalid' WHEN 'self_merge' THEN 'self_merge'
-                       ELSE 'repeated_source' END AS status""",
-    )
-    return decided.unionByName(refused_early)
 
 
-def _territory_clashes(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """The ids of the requests that are not the first to bring their target some assignment."""
+def accepted_requests(requests: DataFrame, tables: Tables) -> DataFrame:
+    """The requests that `validate_requests` accepts."""
+    return materialize(_judge(screen_requests(requests, tables["salespeople"]), tables).where("status = 'accepted'"))
+
+
+def _judge(screened: DataFrame, tables: Tables) -> DataFrame:
+    """Each source's first sound request, with its `status`."""
+    people = materialize(_roles(screened, tables["entity_addresses"]))
     # A target's own assignments count as brought by a null request, ahead of all others.
-    parties = stack(
-        [
-            requests.selectExpr("from_id AS business_entity_id", "to_id", "request_id"),
-            requests.selectExpr("to_id AS business_entity_id", "to_id").distinct(),
-        ]
+    parties = people.where("is_target OR NOT shares").selectExpr(
+        "person AS business_entity_id",
+        "if(is_target, person, request.to_id) AS to_id",
+        "if(is_target, NULL, request.request_id) AS request_id",
     )
-    slot = ["to_id", *ASSIGNMENT]
-    claims = lookup(history, parties, ["business_entity_id"], "inner").select(*slot, "request_id")
-    winners = (
-        claims.groupBy(*slot)
-        .agg(F.count("*").alias("claims"), F.expr("if(count(request_id) = count(*), min(request_id), NULL) AS winner"))
-        .where("claims > 1")
+    brought = lookup(tables["territory_history"], parties, ["business_entity_id"], "inner")
+    brought_first = brought.groupBy("to_id", *ASSIGNMENT).agg(
+        F.expr("if(count(request_id) = count(*), min(request_id), NULL) AS request_id")
+    )
+    # A request clashes if it brings more assignments than it is the first to bring.
+    ledger = [
+        people.selectExpr("request.request_id", "request", "is_target", "shares"),
+        brought.selectExpr("request_id", "1 AS clashes"),
+        brought_first.selectExpr("request_id", "-1 AS clashes"),
+    ]
+    status = """CASE WHEN bool_or(is_target) THEN 'chained' WHEN bool_or(shares) THEN 'shared_address'
+                     WHEN sum(clashes) > 0 THEN 'territory_clash' ELSE 'accepted' END AS status"""
+    return (
+        stack(ledger)
+        .where("request_id IS NOT NULL")
+        .groupBy("request_id")
+        .agg(F.expr("any_value(request, true) AS request"), F.expr(status))
+        .select("request.*", "status")
+    )
+
+
+def _roles(screened: DataFrame, links: DataFrame) -> DataFrame:
+    """Per `person`: their first sound `request`, and whether they share an address or are such a request's target."""
+    mentions = [
+        screened.where("status IS NULL").selectExpr(
+            "from_id", "struct(request_id, * EXCEPT (request_id, status)) AS request"
+        ),
+        address_sharers(links).selectExpr("business_entity_id AS from_id", "true AS shares"),
+    ]
+    return (
+        stack(mentions)
+        .groupBy("from_id")
+        .agg(F.expr("min(request) AS request"), F.expr("count(shares) > 0 AS shares"))
+        .where("request IS NOT NULL")
+        .selectExpr(
+            """stack(2, from_id, request, shares, false,
+                        request.to_id, NULL, false, true) AS (person, request, shares, is_target)"""
+        )
+        .groupBy("person")
+        .agg(*[F.expr(f"max({name}) AS {name}") for name in ("request", "shares", "is_target")])
     )
-    return lookup(claims, winners, slot, "inner").where("request_id IS DISTINCT FROM winner").select("request_id")

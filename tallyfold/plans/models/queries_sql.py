@@ -14,6 +14,7 @@ lines AS (
                 ELSE sum(w * (x - mx) * (y - my)) / sum(w * (x - mx) ^ 2) END AS slope
     FROM points JOIN means USING (aggregate_level) GROUP BY 1, 2, 3)
 SELECT aggregate_level, count(*) AS report_rows, slope, my - slope * mx AS intercept,
+       -- Explained over total variation. It equals 1 - errors / total, which loses its digits near 0.
        CASE WHEN count(DISTINCT y) > 1
-            THEN 1 - sum(w * (y - my - slope * (x - mx)) ^ 2) / sum(w * (y - my) ^ 2) END AS r_squared
+            THEN sum(w * (slope * (x - mx)) ^ 2) / sum(w * (y - my) ^ 2) END AS r_squared
 FROM points JOIN lines USING (aggregate_level) GROUP BY aggregate_level, slope, mx, my"""

@@ -29,14 +29,12 @@ def purged(facts: DataFrame) -> DataFrame:
     return delete_where(facts, is_empty())
 
 
-def typed(facts: DataFrame) -> DataFrame:
-    """Every fact with cleaned counts and a `date`, which is null where `report_date` is unreadable."""
-    return clean_counts(facts, COUNT_COLUMNS).withColumn("date", parse_date("report_date"))
-
-
 def dated(facts: DataFrame) -> DataFrame:
-    """The `typed` facts that have a date."""
-    return typed(facts).where(F.isnotnull("date"))
+    """The facts whose `report_date` is readable, with that `date` and cleaned counts."""
+    # Catalyst would copy a plain expression into the filter and move that ahead of any join. Behind a
+    # generator each date is parsed once, and only for rows that have got this far.
+    with_date = facts.withColumn("date", F.explode(F.array(parse_date("report_date"))))
+    return clean_counts(with_date.where("date IS NOT NULL"), COUNT_COLUMNS)
 
 
 def reportable(facts: DataFrame) -> DataFrame:
@@ -46,9 +44,9 @@ def reportable(facts: DataFrame) -> DataFrame:
 
 def join_places(facts: DataFrame, chosen: DataFrame) -> DataFrame:
     """The reportable facts of the `chosen` places, typed and named. `facts` may be a stream."""
-    counts = typed(reportable(facts)).select("location_key", "date", *COUNT_COLUMNS)
-    named = counts.join(chosen, "location_key")
-    return named.select("aggregate_level", "location_key", "date", *NAME_COLUMNS, *COUNT_COLUMNS)
+    named = reportable(facts).select("location_key", "report_date", *COUNT_COLUMNS).join(chosen, "location_key")
+    date = parse_date("report_date").alias("date")
+    return clean_counts(named.select("aggregate_level", "location_key", date, *NAME_COLUMNS, *COUNT_COLUMNS), COUNT_COLUMNS)
 
 
 def daily_facts(facts: DataFrame, index: DataFrame) -> DataFrame:

@@ -59,6 +59,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet files, from which Spark learns the true size.
+
+    Loops need this. A checkpoint keeps the estimate of its plan, and every join multiplies estimates,
+    so after a dozen passes the number itself no longer fits in memory.
+    """
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

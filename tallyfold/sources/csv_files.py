@@ -12,11 +12,12 @@ from tallyfold.operators.relational import stack
 from tallyfold.sources.files import without_wildcards
 from tallyfold.sources.tables import MissingColumns, require_columns
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes and trim cells while writing.
+# RFC 4180 quoting. Spark's defaults would escape with backslashes, swallow NUL characters and trim cells.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

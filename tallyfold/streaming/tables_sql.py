@@ -1,13 +1,9 @@
-"""DuckDB statements of what the streams must have stored once the whole table has arrived."""
+"""What the streams' tables hold once all rows have arrived, stated in plain DuckDB SQL for the tests."""
 
 from tallyfold.plans.merge.queries_sql import after_merge
-from tallyfold.plans.regional.queries_sql import ALL_REPORTS, DAILY_FACTS, DATED_FACTS, total
+from tallyfold.plans.regional.queries_sql import DATED_FACTS, total
 
-STREAM_DAILY_FACTS = DAILY_FACTS
-
-STREAM_REGIONAL_REPORT = ALL_REPORTS
-
-STREAM_WEEKLY_TOTALS = f"""
+WEEKLY_TOTALS = f"""
 SELECT location_key, week_start, count(*) FILTER (NOT late) AS on_time_rows, count(*) FILTER (late) AS late_rows,
        {total("if(late, 0, new_confirmed)")} AS confirmed, {total("if(late, 0, new_deceased)")} AS deceased
 FROM (SELECT *, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start,
@@ -15,9 +11,9 @@ FROM (SELECT *, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start,
       FROM ({DATED_FACTS}))
 GROUP BY 1, 2"""
 
-STREAM_DROP_RESENT_FACTS = "SELECT * EXCLUDE (loaded_at), min(loaded_at) AS loaded_at FROM epidemiology GROUP BY ALL"
+FIRST_ARRIVALS = "SELECT * EXCLUDE (loaded_at), min(loaded_at) AS loaded_at FROM epidemiology GROUP BY ALL"
 
-STREAM_ORDER_REPOINT = after_merge("""
+ORDER_TOTALS = after_merge("""
 SELECT coalesce(to_id, sales_person_id) AS sales_person_id, CAST(year(order_date) AS INTEGER) AS order_year,
        count(*) AS order_count, count(to_id) AS repointed_orders,
        CAST(sum(total_due) AS DECIMAL(29, 4)) AS order_total

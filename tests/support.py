@@ -1,14 +1,76 @@
 """Building small tables and comparing results."""
 
+import inspect
 import os
 from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyfold.sources.schemas import COLUMN_TYPES
 from tallyfold.sources.tables import table_path
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(19,4)": pa.decimal128(19, 4),
+    "array<string>": pa.list_(pa.string()),
+}
+
+# Settings under which small tables take the paths of large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+def frame(spark, schema, rows):
+    """A DataFrame of tuples."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def write_rows(path, table, rows):
+    """Write rows of an input table as a Parquet file. A row is a dict or a tuple; what it leaves out is null."""
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in COLUMN_TYPES[table].items())
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def write_tables(folder, tables):
+    """Write all input tables to `folder`, empty unless `tables` has rows for them, and return its path."""
+    for name in COLUMN_TYPES:
+        write_rows(table_path(folder, name), name, tables.get(name, []))
+    return str(folder)
+
+
+def stated_queries(queries, statements):
+    """Test parameters: each query of a module that has a statement of the same name in another."""
+    return [
+        pytest.param(query, getattr(statements, name.upper()), id=name)
+        for name, query in inspect.getmembers(queries, inspect.isfunction)
+        if query.__module__ == queries.__name__ and hasattr(statements, name.upper())
+    ]
+
+
+def final_plan(df, capsys):
+    """The physical plan of `df` as it was executed."""
+    df.collect()
+    df.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
 
 def duck(data_dir):
     """A DuckDB connection with a view of each input table in `data_dir`."""
