@@ -46,7 +46,8 @@ STREAM_INPUTS = {
 
 def regional_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV extracts, purge empty facts and publish the six reports; resumes after a stop."""
-    _describe(run_regional_reporting(spark, args.extracts, args.output, args.country, args.last_stage))
+    line_breaks = not args.single_line_cells
+    _describe(run_regional_reporting(spark, args.extracts, args.output, args.country, args.last_stage, line_breaks))
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--extracts", required=True, help="folder with one <table>.csv per extract")
     option("--country", required=True, help="the country of the three filtered reports")
     option("--last-stage", choices=STAGES, default=STAGES[-1])
+    option("--single-line-cells", action="store_true", help="no cell holds a line break, so files can be split")
 
     option = command(report, tables, result)
     option("level", choices=LEVELS)

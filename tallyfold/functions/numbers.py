@@ -53,8 +53,8 @@ def cell_class(name: str) -> Column:
 
 def exact_ratio_sql(numerator: str, denominator: str, per: int = 1, precision: int = 18) -> str:
     """`exact_ratio` over two SQL expressions."""
-    # Decimal division rounds, and rounding twice can cross a half. So the quotient is first cut off
-    # after five places, by a division without remainder, and only the final cast rounds.
+    # A decimal quotient is already rounded, and rounding twice can cross a half. So it is first cut off
+    # after five places, by a division without remainder, which leaves all rounding to the final cast.
     scaled = f"(CAST({numerator} AS DECIMAL(20, 0)) * {per * 100_000}BD)"
     divisor = f"nullif(CAST({denominator} AS DECIMAL(26, 0)), 0)"
     whole = f"CAST(({scaled} - {scaled} % {divisor}) / {divisor} AS DECIMAL(32, 0))"

@@ -23,22 +23,30 @@ def improve_clusters(points: DataFrame, axes: Sequence[str], clusters: int, tole
     if not centres:
         return points.withColumn("distance", F.lit(0.0))
     while True:
-        distances = ", ".join(_distance(axes, centres[label]) if label in centres else "NULL" for label in range(clusters))
-        assigned = points.withColumn("_distances", F.expr(f"array({distances})"))
-        assigned = assigned.withColumn("cluster", F.expr("int(array_position(_distances, array_min(_distances)) - 1)"))
+        assigned = _assign(points, axes, centres)
         means = _means(assigned, axes)
         if len(means) < clusters:
             # An empty cluster starts afresh at the point that is worst off.
-            gap, *worst = assigned.select(F.array_min("_distances").alias("gap"), *axes).orderBy(F.desc("gap"), *axes).first()
+            gap, *worst = assigned.orderBy(F.desc("distance"), *axes).select("distance", *axes).first()
             if gap > _SAME_POINT:
                 centres = {**means, min(set(range(clusters)) - set(means)): worst}
                 continue
         if all(math.dist(mean, centres[label]) <= tolerance / 2 for label, mean in means.items()):
             cases = " ".join(f"WHEN {label} THEN {_distance(axes, mean)}" for label, mean in means.items())
-            return assigned.drop("_distances").withColumn("distance", F.expr(f"CASE cluster {cases} END"))
+            return assigned.withColumn("distance", F.expr(f"CASE cluster {cases} END"))
         centres = means
 
 
+def _assign(points: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
+    """Give each point the `cluster` of the nearest centre, and its `distance` from that."""
+    distances = [_distance(axes, centres[label]) if label in centres else "NULL" for label in range(max(centres) + 1)]
+    nearest = {
+        "cluster": F.expr("int(array_position(_distances, array_min(_distances)) - 1)"),
+        "distance": F.array_min("_distances"),
+    }
+    return points.withColumn("_distances", F.array(*map(F.expr, distances))).withColumns(nearest).drop("_distances")
+
+
 def _means(points: DataFrame, axes: Sequence[str]) -> Centres:
     return {label: mean for label, *mean in points.groupBy("cluster").avg(*axes).collect()}
 

@@ -40,14 +40,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014), in which no node's neighbours are ever gathered in one place.
     """
-    links = _contract(edges)
-    while not links.groupBy("node").count().where("count > 1").isEmpty():
-        links = _contract(_small_star(_large_star(links)))
-    return links
+    links = _condense(edges)
+    is_torn = F.expr("min(component) <> max(component) AS is_torn")
+    while not links.groupBy("node").agg(is_torn).where("is_torn").isEmpty():
+        links = _condense(_small_star(_large_star(links.distinct())))
+    return links.distinct()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    return materialize_as_table(edges.mapInArrow(link_to_lowest, "node bigint, component bigint").distinct())
+def _condense(edges: DataFrame) -> DataFrame:
+    # The links depend on the order in which a task gets its edges. They are stored before any shuffle,
+    # so that the output of a lost task and that of its second attempt can never be mixed.
+    return materialize_as_table(edges.mapInArrow(link_to_lowest, "node bigint, component bigint"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyfold.operators.relational import stack
+from tallyfold.operators.relational import group_sum, stack
 
 Violations = dict[tuple[str, str], int]
 
@@ -46,28 +45,14 @@ def check_integrity(tables: Mapping[str, DataFrame], constraints: Constraints) -
     """The `violations` per `table_name` and `rule`, zeros included.
 
     `duplicate_key` counts the key values that several rows hold, and `orphan` the rows whose foreign
-    key finds nothing. All rules share one aggregation: each row reports the key that it holds or
-    points to, so a key that millions of rows point to is summed up before the shuffle.
+    key finds nothing.
     """
-    mentions, counters, rules = [], ["count_if(pointer IS NULL) AS holders"], {}
-    for name, key in constraints.keys.items():
-        mentions.append(_mentions(tables[name], key, name, tables[name], key))
-        rules[name, "duplicate_key"] = [f"count_if(home = '{name}' AND holders > 1)"]
-    for number, link in enumerate(constraints.foreign_keys):
-        pointing = tables[link.table].where(f"{link.column} IS NOT NULL AND ({link.where})")
-        pointed_at = _mentions(pointing, [link.column], link.parent, tables[link.parent], constraints.keys[link.parent])
-        mentions.append(pointed_at.selectExpr("*", f"{number} AS pointer"))
-        counters.append(f"count_if(pointer = {number}) AS pointers_{number}")
-        rules.setdefault((link.table, "orphan"), []).append(f"coalesce(sum(if(holders = 0, pointers_{number}, 0)), 0)")
-
-    every_mention = stack(mentions)
-    key_columns = [name for name in every_mention.columns if name != "pointer"]
-    per_key = every_mention.groupBy(*key_columns).agg(*map(F.expr, counters))
-    findings = [
-        f"struct('{table}' AS table_name, '{rule}' AS rule, {' + '.join(counts)} AS violations)"
-        for (table, rule), counts in rules.items()
-    ]
-    return per_key.selectExpr(f"array({', '.join(findings)}) AS findings").select(F.inline("findings"))
+    rules = [(name, "duplicate_key") for name in constraints.keys]
+    rules += [(link.table, "orphan") for link in constraints.foreign_keys]
+    spark = next(iter(tables.values())).sparkSession
+    zeros = spark.sql(f"SELECT {_findings([(*rule, '0L') for rule in rules])}")
+    found = [_check_key(tables, name, constraints) for name in constraints.keys]
+    return group_sum(stack([zeros, *found]), ["table_name", "rule"], ["violations"])
 
 
 def count_violations(tables: Mapping[str, DataFrame], constraints: Constraints) -> Violations:
@@ -86,11 +71,25 @@ def refuse_new_violations(
             raise IntegrityError(known, found)
 
 
-def _mentions(rows: DataFrame, columns: Sequence[str], home: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`columns` as a key of the table `home`, named by position and type so that all keys can be stacked."""
-    types = dict(table.dtypes)
-    parts = [
-        f"CAST({column} AS {types[part]}) AS `key_{position}_{types[part]}`"
-        for position, (column, part) in enumerate(zip(columns, key, strict=True))
-    ]
-    return rows.selectExpr(f"'{home}' AS home", *parts)
+def _check_key(tables: Mapping[str, DataFrame], name: str, constraints: Constraints) -> DataFrame:
+    """The violations of one table's key and of all foreign keys that point to it.
+
+    They share one aggregation and need no join: each row reports the key value that it holds or points
+    to, so a value that millions of rows point to is summed up before the shuffle.
+    """
+    key = constraints.keys[name]
+    mentions = [tables[name].selectExpr(*key, "1 AS holders")]
+    findings = [(name, "duplicate_key", "bigint(holders > 1)")]
+    for number, link in enumerate(constraints.foreign_keys):
+        if link.parent == name:
+            pointing = tables[link.table].where(f"{link.column} IS NOT NULL AND ({link.where})")
+            mentions.append(pointing.selectExpr(f"{link.column} AS {key[0]}", f"1 AS pointers_{number}"))
+            findings.append((link.table, "orphan", f"if(holders IS NULL, pointers_{number}, 0)"))
+    mentioned = stack(mentions)
+    per_value = group_sum(mentioned, key, mentioned.columns[len(key) :])
+    return per_value.where("holders IS DISTINCT FROM 1").selectExpr(_findings(findings))
+
+
+def _findings(rows: Sequence[tuple[str, str, str]]) -> str:
+    values = ", ".join(f"'{table}', '{rule}', {count}" for table, rule, count in rows)
+    return f"stack({len(rows)}, {values}) AS (table_name, rule, violations)"

@@ -12,7 +12,7 @@ _BYTES_PER_CELL = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `table` with one row per key. Null matches null.
+    """Join `rows`, whose keys may be skewed, to a `table` with few rows per key. Null matches null.
 
     Adaptive execution splits a hot key only when both sides come straight from a shuffle. A table
     that was just grouped by the key would keep its partitioning and so prevent the split. Null-safe

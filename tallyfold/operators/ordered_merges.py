@@ -40,8 +40,7 @@ def merge_in_order(
         first, last, has_hubs = window.selectExpr("min(request_id)", "max(request_id)", "bool_or(to_hub)").first()
         work = _independent_groups(window, held, has_hubs, None if first == last else max_group_rows)
         if work is None:
-            (median,) = window.selectExpr("kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(request_id), 0.5)").first()
-            is_early = F.col("request_id") <= min(median, last - 1)
+            is_early = F.col("request_id") <= min(_median_request(window), last - 1)
             window = window.drop("to_hub")
             return settle(window.where(~is_early), settle(window.where(is_early), earlier))
         pairs = (
@@ -55,9 +54,15 @@ def merge_in_order(
     return settle(calls.groupBy("from_id", "to_id").agg(F.min("request_id").alias("request_id")), None)
 
 
+def _median_request(calls: DataFrame) -> int:
+    # Unlike percentile_approx, this sketch keeps all 64 bits of an id.
+    return calls.selectExpr("kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(request_id), 0.5)").first()[0]
+
+
 def _flag_hubs(calls: DataFrame, min_hub_calls: int) -> DataFrame:
-    busy = calls.groupBy("to_id").count().where(F.col("count") >= min_hub_calls).select("to_id")
-    return flag_matches(calls, anti_join(busy, calls.selectExpr("from_id AS to_id")), "to_hub")
+    mentions = calls.selectExpr("stack(2, to_id, false, from_id, true) AS (to_id, is_source)")
+    hubs = mentions.groupBy("to_id").agg(F.expr(f"count(*) >= {min_hub_calls} AND NOT bool_or(is_source) AS is_hub"))
+    return flag_matches(calls, hubs.where("is_hub").select("to_id"), "to_hub")
 
 
 def _independent_groups(

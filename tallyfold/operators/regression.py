@@ -30,6 +30,6 @@ def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family:
     if lowest == highest:
         return F.lit(lowest or 0.0)
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(data)
-    terms = [feature * round(float(weight), COEFFICIENT_DIGITS) for feature, weight in zip(features, model.coefficients)]
-    score = sum(terms, F.lit(round(model.intercept, COEFFICIENT_DIGITS)))
+    intercept, *weights = (round(float(value), COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients))
+    score = sum((feature * weight for feature, weight in zip(features, weights, strict=True)), F.lit(intercept))
     return 1 / (1 + F.exp(-score)) if family == "binomial" else score

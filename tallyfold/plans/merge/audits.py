@@ -123,7 +123,8 @@ def quota_attainment(quotas: DataFrame, orders: DataFrame) -> DataFrame:
     )
     periods = quotas.select(PERSON, "quota_date", "sales_quota")
     measures = ["order_count", "order_total"]
-    return sum_into_periods(periods, sales, PERSON, "quota_date", "order_date", measures, QUOTA_PERIOD_DAYS).withColumns(
+    totals = sum_into_periods(periods, sales, PERSON, "quota_date", "order_date", measures, QUOTA_PERIOD_DAYS)
+    return totals.withColumns(
         {
             "order_total": F.col("order_total").cast(MONEY_TOTAL),
             "attainment": F.expr("try_divide(double(order_total), double(sales_quota))"),

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.integrity import IntegrityError, count_violations
-from tallyfold.operators.joins import broadcast_if_small, semi_join
+from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.relational import stack_labelled
 from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES
-from tallyfold.plans.merge.run import merge_batch
-from tallyfold.plans.merge.validation import VALIDATION_TABLES, accepted_requests
+from tallyfold.plans.merge.run import REFUSALS, merge_batch
 from tallyfold.sources.schemas import MONEY_TOTAL
 from tallyfold.sources.store import Snapshot, TableStore
 
@@ -31,28 +30,28 @@ class InterruptedStore(TableStore):
 
 def restart_drill(store: TableStore, requests: DataFrame, merged_at: datetime) -> DataFrame:
     """What readers see after a batch is 'stopped' midway, after it is 'restarted', and after it is 'repeated'."""
-    accepted = accepted_requests(requests, store.current().tables(VALIDATION_TABLES))
-    sources = broadcast_if_small(accepted.selectExpr("from_id AS sales_person_id"))
-
-    def figures(visible: Snapshot) -> DataFrame:
-        counted = {
-            "address_rows": visible.table("addresses"),
-            "quota_rows": visible.table("quota_history"),
-            "source_orders": semi_join(visible.table("order_headers"), sources),
-        }
-        people = visible.table("salespeople").selectExpr(
-            "count(*) AS salespeople_rows", f"CAST(coalesce(sum(sales_ytd), 0) AS {MONEY_TOTAL}) AS sales_ytd_sum"
-        )
-        counts = [rows.select(F.count("*")).scalar().alias(name) for name, rows in counted.items()]
-        return people.select("salespeople_rows", *counts, "sales_ytd_sum")
-
     with suppress(DrillStop):
         merge_batch(InterruptedStore(store.spark, store.root), requests, merged_at)
-    seen = {"stopped": figures(store.current())}
+    seen = {"stopped": store.current()}
     for moment in ("restarted", "repeated"):
         merge_batch(store, requests, merged_at)
-        seen[moment] = figures(store.current())
-    return stack_labelled(seen, "moment")
+        seen[moment] = store.current()
+    accepted = requests.join(seen["restarted"].table(REFUSALS), "request_id", "left_anti")
+    sources = broadcast_if_small(accepted.selectExpr("from_id AS sales_person_id"))
+    return stack_labelled({moment: _figures(visible, sources) for moment, visible in seen.items()}, "moment")
+
+
+def _figures(visible: Snapshot, sources: DataFrame) -> DataFrame:
+    counted = {
+        "address_rows": visible.table("addresses"),
+        "quota_rows": visible.table("quota_history"),
+        "source_orders": visible.table("order_headers").join(sources, "sales_person_id", "left_semi"),
+    }
+    people = visible.table("salespeople").selectExpr(
+        "count(*) AS salespeople_rows", f"CAST(coalesce(sum(sales_ytd), 0) AS {MONEY_TOTAL}) AS sales_ytd_sum"
+    )
+    counts = [rows.select(F.count("*")).scalar().alias(name) for name, rows in counted.items()]
+    return people.select("salespeople_rows", *counts, "sales_ytd_sum")
 
 
 def rollback_drill(store: TableStore, requests: DataFrame, merged_at: datetime) -> DataFrame:

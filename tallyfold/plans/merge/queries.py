@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tallyfold.operators.mutations import CAUSE, changed_rows, new_state
 from tallyfold.operators.relational import stack_labelled
 from tallyfold.plans.merge import audits, drills, duplicates, replay, run
-from tallyfold.plans.merge.effects import IS_EMPLOYEE, IS_STORE, PERSON, SALES_TABLES, Merge
+from tallyfold.plans.merge.effects import IS_EMPLOYEE, IS_STORE, PERSON, SALES_TABLES
 from tallyfold.plans.merge.inputs import MERGE_TIME, planned_merge, request_tables, sales_store
 from tallyfold.plans.merge.validation import accepted_requests, validate_requests
 from tallyfold.session import scratch_folder
 from tallyfold.sources.schemas import ADDRESS_FIELDS
 from tallyfold.sources.store import TableStore
-from tallyfold.sources.tables import Tables, read_table, read_tables
+from tallyfold.sources.tables import read_table, read_tables
 
 _STAMPS = ("rowguid", "modified_date")
 

@@ -18,7 +18,8 @@ from tallyfold.sources.tables import Tables
 def resolve_chains(requests: DataFrame, salespeople: DataFrame) -> DataFrame:
     """Where each source's first sound request finally leads, regardless of the order of the requests."""
     sound = screen_requests(requests, salespeople).where("status IS NULL")
-    links = first_per_key(sound.selectExpr("from_id", "request_id", "to_id AS survivor_id"), ["from_id"], ["request_id"])
+    offered = sound.selectExpr("from_id", "request_id", "to_id AS survivor_id")
+    links = first_per_key(offered, ["from_id"], ["request_id"])
     return follow_chains(links, "from_id", "survivor_id").selectExpr("*", "hops IS NULL AS endless")
 
 

@@ -102,7 +102,8 @@ def merge_salesperson(
     """
     address = (address_line1, address_line2, city, state_province_id, postal_code, spatial_location)
     values = zip(_REQUEST_COLUMNS.items(), (0, from_id, to_id, *address, address_type_id), strict=True)
-    request = store.spark.sql("SELECT 1").select(*[F.lit(value).cast(kind).alias(name) for (name, kind), value in values])
+    cells = [F.lit(value).cast(kind).alias(name) for (name, kind), value in values]
+    request = store.spark.range(0, 1, numPartitions=1).select(*cells)
     try:
         draft = store.draft()
         tables = draft.tables(SALES_TABLES)

@@ -109,7 +109,9 @@ def _locations_with_roles(tables: Tables) -> DataFrame:
 def _with_regional_mean(known: DataFrame, region: Sequence[str], parent_mean: Column, out: str) -> DataFrame:
     """Add the mean label of the row's region. The row's own fold is left out, or its label would leak in."""
     whole_region = Window.partitionBy(*region)
-    folds = known.groupBy(*region, "fold").agg(F.zeroifnull(F.sum("label")).alias("sum"), F.count("label").alias("count"))
+    folds = known.groupBy(*region, "fold").agg(
+        F.zeroifnull(F.sum("label")).alias("sum"), F.count("label").alias("count")
+    )
     others = folds.withColumns({name: F.sum(name).over(whole_region) - F.col(name) for name in ("sum", "count")})
     mean = (F.col("sum") + PARENT_WEIGHT * parent_mean) / (F.col("count") + PARENT_WEIGHT)
     return lookup(known, others, [*region, "fold"]).select(*known.columns, mean.alias(out))

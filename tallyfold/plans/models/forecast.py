@@ -19,7 +19,7 @@ def forecast_week(facts: DataFrame, first_day: date) -> DataFrame:
     """Forecast the seven days from `first_day` for each location that reported in the seven before.
 
     One model for all locations predicts the growth of ln(1 + cases) from the level and the course of
-    the last four weeks. Rows from `first_day` on feed only `actual`, for judging the forecast.
+    the last four weeks. Rows from `first_day` on feed only `actual`, for measuring the error.
     """
     weeks = materialize(_weekly_history(facts, first_day))
     level = F.log1p("cases")

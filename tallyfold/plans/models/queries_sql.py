@@ -1,4 +1,4 @@
-"""The model result that plain DuckDB SQL can state. The tests judge the other models by their quality."""
+"""The model result that plain DuckDB SQL can state. The other models are tested by their quality."""
 
 from tallyfold.plans.regional.queries_sql import ALL_REPORTS
 

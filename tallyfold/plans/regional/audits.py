@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallyfold.functions.dates import month_start, parse_date
 from tallyfold.functions.numbers import clean_count, integer_value, net_count
 from tallyfold.functions.text import is_blank, name_key
-from tallyfold.operators.joins import flag_matches
+from tallyfold.operators.joins import anti_join, broadcast_if_small, flag_matches
 from tallyfold.operators.relational import any_of, stack_labelled
 from tallyfold.plans.regional.facts import dated, has_positive_count, is_empty, reportable
 from tallyfold.plans.regional.locations import LEVELS, head_counts, places
 from tallyfold.plans.regional.summaries import copies_of, key_months
+from tallyfold.session import materialize
 from tallyfold.sources.schemas import COUNT_COLUMNS
 from tallyfold.sources.tables import Tables
 
@@ -19,8 +20,10 @@ FAULT_FLAGS = ("bad_date", "bad_count", "unknown_location")
 
 def with_unknown_location(facts: DataFrame, index: DataFrame) -> DataFrame:
     """Flag the facts whose key the index lacks."""
-    flagged = flag_matches(facts, index.select("location_key"), "_known")
-    return flagged.withColumn("unknown_location", ~F.col("_known")).drop("_known")
+    # However large the index is, unknown keys tend to be few. Finding them first, from the key column
+    # alone, spares the facts a shuffle.
+    unknown = materialize(anti_join(facts.select("location_key").distinct(), index.select("location_key")))
+    return flag_matches(facts, broadcast_if_small(unknown), "unknown_location")
 
 
 def flag_faults(facts: DataFrame, index: DataFrame, strict: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import parse_date
 from tallyfold.functions.numbers import clean_count, net_count
-from tallyfold.operators.joins import broadcast_if_small
+from tallyfold.operators.joins import broadcast_if_small, lookup
 from tallyfold.operators.relational import all_of, any_of, clean_counts, delete_where
 from tallyfold.plans.regional.locations import NAME_COLUMNS, at_level, places
 from tallyfold.sources.schemas import COUNT_COLUMNS
@@ -44,9 +44,11 @@ def reportable(facts: DataFrame) -> DataFrame:
 
 def join_places(facts: DataFrame, chosen: DataFrame) -> DataFrame:
     """The reportable facts of the `chosen` places, typed and named. `facts` may be a stream."""
-    named = reportable(facts).select("location_key", "report_date", *COUNT_COLUMNS).join(chosen, "location_key")
-    date = parse_date("report_date").alias("date")
-    return clean_counts(named.select("aggregate_level", "location_key", date, *NAME_COLUMNS, *COUNT_COLUMNS), COUNT_COLUMNS)
+    counts = clean_counts(reportable(facts), COUNT_COLUMNS).select(
+        "location_key", parse_date("report_date").alias("date"), *COUNT_COLUMNS
+    )
+    named = lookup(counts, chosen, ["location_key"], "inner")
+    return named.select("aggregate_level", "location_key", "date", *NAME_COLUMNS, *COUNT_COLUMNS)
 
 
 def daily_facts(facts: DataFrame, index: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ class KeyedTables:
         # A bucketed scan gives each bucket to one task, and one key may hold a third of the facts.
         # Read as plain files they split by size, and being sorted they shrink well before the shuffle.
         imports = (
-            self.spark.read.parquet(f"{self.folder}/epidemiology")
+            self.spark.read.schema(self.spark.table(self.prefix + "epidemiology").schema)
+            .parquet(f"{self.folder}/epidemiology")
             .groupBy("location_key")
             .agg(
                 F.count("*").alias("epidemiology"),

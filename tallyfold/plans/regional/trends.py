@@ -68,17 +68,19 @@ def rolling_trend(facts: DataFrame) -> DataFrame:
 
 def reporting_gaps(facts: DataFrame, min_days: int = 7) -> DataFrame:
     """The stretches of at least `min_days` between two reports in which a location filed nothing."""
-    previous = F.lag("date").over(Window.partitionBy("location_key").orderBy("date"))
+    # No gap fits inside a block of min_days + 1 days, so only each block's first and last report matter.
+    block = F.floor(F.unix_date("date") / (min_days + 1))
+    previous = F.lag("last_day").over(Window.partitionBy("location_key").orderBy("first_day"))
     return (
         dated(facts)
-        .select("location_key", "date")
-        .distinct()
+        .groupBy("location_key", block)
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
         .withColumn("previous", previous)
         .selectExpr(
             "location_key",
             "date_add(previous, 1) AS gap_start",
-            "date_sub(date, 1) AS gap_end",
-            "datediff(date, previous) - 1 AS missing_days",
+            "date_sub(first_day, 1) AS gap_end",
+            "datediff(first_day, previous) - 1 AS missing_days",
         )
         .where(F.col("missing_days") >= min_days)
     )

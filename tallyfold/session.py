@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out: executors of a cluster share no temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not context.master.startswith("local"):
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir() or ""
+    if shared and urlsplit(shared).path.rstrip("/") + "/" not in in_use:
+        context.setCheckpointDir(shared)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyfold-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
     return context.getCheckpointDir()
 
 

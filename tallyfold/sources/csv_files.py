@@ -1,16 +1,17 @@
 """CSV files with a header, read and written without changing a cell."""
 
 import csv
+from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import quoted
-from tallyfold.operators.relational import stack
+from tallyfold.operators.relational import any_of, stack
 from tallyfold.sources.files import without_wildcards
-from tallyfold.sources.tables import MissingColumns, require_columns
+from tallyfold.sources.tables import require_columns
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes, swallow NUL characters and trim cells.
 CSV_OPTIONS = {
@@ -26,21 +27,17 @@ CSV_OPTIONS = {
 }
 
 
-def csv_ingest(
-    spark: SparkSession, path: str, required: Sequence[str] = (), line_breaks_in_cells: bool = True
-) -> DataFrame:
+def csv_ingest(spark: SparkSession, path: str, required: Sequence[str], line_breaks_in_cells: bool = True) -> DataFrame:
     """Load a CSV file, or a folder of them, with every column as text and empty cells as ''.
 
     Columns are matched by header name, so files may order them differently or bring further ones.
     A file that lacks a `required` column is refused before any row is loaded. Spark can split a
     single large file over several tasks only if `line_breaks_in_cells` is turned off.
     """
-    layouts = _files_by_header(spark, path)
-    if not layouts:
-        raise MissingColumns(f"{path} holds no file with a header")
-    options = {**CSV_OPTIONS, "multiLine": line_breaks_in_cells}
+    layouts = _files_by_header(spark, path, required)
+    options = {**CSV_OPTIONS, "multiLine": line_breaks_in_cells, "enforceSchema": False}
     pieces = []
-    for header, files in layouts:
+    for header, files in layouts.items():
         require_columns(files[0], header, required)
         schema = ", ".join(f"{quoted(name)} string" for name in header)
         paths = [path] if len(layouts) == 1 else [without_wildcards(file) for file in files]
@@ -49,15 +46,18 @@ def csv_ingest(
     return cells.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in map(quoted, cells.columns)])
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header below `path` with the files that carry it."""
-    layouts = (
-        spark.read.text(path)
-        .where("_metadata.file_block_start = 0 AND value <> ''")
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(F.first("value").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file"))
+def _files_by_header(spark: SparkSession, path: str, required: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files below `path` by their header, which is the first line that names a required column."""
+    lines = spark.read.text(path)
+    first_lines = (
+        lines.where("_metadata.file_block_start = 0")
+        .where(any_of(F.col("value").contains(name) for name in required))
+        .groupBy("_metadata.file_path")
+        .agg(F.first("value"))
         .collect()
     )
-    return [(next(csv.reader([header])), sorted(map(unquote, files))) for header, files in sorted(layouts)]
+    headers = {urlsplit(file): line for file, line in first_lines}
+    layouts = defaultdict(list)
+    for file in sorted(lines.inputFiles()) or [path]:
+        layouts[tuple(next(csv.reader([headers.get(urlsplit(file), "")])))].append(unquote(file))
+    return layouts

@@ -19,7 +19,8 @@ def spelled_date(text):
 def test_only_exact_real_dates_are_read(spark):
     texts = {*DIRTY_DATES, "2020-02-29", "2021-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "12345-03-4"}
     # Made-up corruptions: every way to replace two characters of a date.
-    for (i, j), (a, b) in itertools.product(itertools.combinations(range(10), 2), itertools.product("1-+ T\n\x7f", repeat=2)):
+    intruders = "1-+ T\n\x7f"
+    for (i, j), a, b in itertools.product(itertools.combinations(range(10), 2), intruders, intruders):
         letters = list("2021-03-04")
         letters[i], letters[j] = a, b
         texts.add("".join(letters))

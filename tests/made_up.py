@@ -156,12 +156,13 @@ def small_sales_tables():
             (3, None, None, None, None, LONG_AGO),
         ],
         "business_entities": [
-            *[(person, "employee", "Ann Berg", None, 1, [f"{person}@corp.example"], None, *old) for person in (1, 2, 3)],
+            *[(n, "employee", "Ann Berg", None, 1, [f"ann{n}@corp.example"], None, *old) for n in (1, 2, 3)],
             (51, "store", "Depot", None, None, None, 1, *old),
             (52, "store", "Outlet", None, None, None, 3, *old),
         ],
         "order_headers": [
-            (order, person, date(2020, 2, 1), Decimal(1), None, LONG_AGO) for order, person in enumerate((1, 2, 3, None))
+            (order, person, date(2020, 2, 1), Decimal(1), None, LONG_AGO)
+            for order, person in enumerate((1, 2, 3, None))
         ],
         "addresses": [(number, "1 Made-up Way", None, "Town", 1, "01", None, *old) for number in (10, 11, 12)],
         "entity_addresses": [(1, 12, 2, *old), (2, 11, 3, *old), (3, 10, 2, *old)],

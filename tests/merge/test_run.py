@@ -112,7 +112,7 @@ def test_a_backlog_equals_all_its_requests_called_singly(spark, store, odd_dir):
 
 def test_further_columns_are_carried_through(store, start):
     requests, draft = start(), store.draft()
-    draft.write_all({name: table.selectExpr("'kept' AS `my note`", "*") for name, table in draft.tables(SALES_TABLES).items()})
+    draft.write_all({name: draft.table(name).selectExpr("'kept' AS `my note`", "*") for name in SALES_TABLES})
     widened = draft.publish()
     merged = run.merge_batch(store, requests, MERGE_TIME)
     for name in SALES_TABLES:

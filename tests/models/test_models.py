@@ -1,4 +1,4 @@
-"""The models, judged by exact fits, held-out accuracy and what they must not look at."""
+"""The models, checked by exact fits, held-out accuracy and what they must not look at."""
 
 import random
 import zlib
@@ -70,8 +70,7 @@ def test_the_ages_of_held_out_locations_change_no_estimate(spark, odd_dir):
     tables = read_tables(spark, odd_dir, REGIONAL_TABLES)
     oldest = F.when(F.crc32("location_key") % 5 == 0, "1").otherwise(F.col(AGE_BANDS[-1]))
     altered = tables | {"location_demographics": tables["location_demographics"].withColumn(AGE_BANDS[-1], oldest)}
-    estimates = [age_structure.impute_senior_share(each)["location_key", "predicted_share"] for each in (tables, altered)]
-    assert_same_rows(*estimates)
+    assert_same_rows(*[age_structure.impute_senior_share(each).drop("actual_share") for each in (tables, altered)])
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_sample_dir):
@@ -102,7 +101,8 @@ def test_withheld_requests_for_namesakes_are_proposed_again(spark, large_sample_
     # Many requests hand an account to a colleague. Those between people born on one day are duplicates.
     withheld = duck(large_sample_dir).execute("""
         SELECT from_id, to_id FROM merge_requests
-        JOIN business_entities a ON a.business_entity_id = from_id JOIN business_entities b ON b.business_entity_id = to_id
+        JOIN business_entities a ON a.business_entity_id = from_id
+        JOIN business_entities b ON b.business_entity_id = to_id
         WHERE a.birth_date = b.birth_date AND from_id <> to_id GROUP BY 1, 2 HAVING bool_and(request_id % 4 = 0)""")
     pairs = {frozenset(pair) for pair in withheld.fetchall()}
     assert len(pairs & {frozenset(proposal[:2]) for proposal in proposals}) >= 0.75 * len(pairs) > 200

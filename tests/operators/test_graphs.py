@@ -43,8 +43,8 @@ SHAPES = {
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_components_are_found_in_few_passes_when_no_task_sees_one_whole(spark, monkeypatch, shape):
-    passes, contract = [], graphs._contract
-    monkeypatch.setattr(graphs, "_contract", lambda edges: passes.append(1) or contract(edges))
+    passes, condense = [], graphs._condense
+    monkeypatch.setattr(graphs, "_condense", lambda edges: passes.append(1) or condense(edges))
     edges = random.Random(4).sample(SHAPES[shape], len(SHAPES[shape]))
     with settings(spark, AS_IF_LARGE):
         assert_same_rows(graphs.connected_components(frame(spark, "a bigint, b bigint", edges)), components(edges))

@@ -30,8 +30,9 @@ def test_tables_appear_together_and_old_versions_stay_readable(spark, store):
 
 def test_a_failed_write_changes_nothing(spark, store):
     publish(store, a=spark.range(1), b=spark.range(2))
+    failing = spark.range(5).selectExpr("if(id < 4, id, raise_error('disk on fire')) AS id")
     with pytest.raises(Exception, match="disk on fire"):
-        publish(store, a=spark.range(10), b=spark.range(5).selectExpr("if(id < 4, id, raise_error('disk on fire')) AS id"))
+        publish(store, a=spark.range(10), b=failing)
     assert sizes(store.current()) == {"a": 1, "b": 2}
 
 
