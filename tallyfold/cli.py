@@ -13,7 +13,7 @@ from tallyfold.plans.merge import queries as merge_queries
 from tallyfold.plans.merge import steps as merge_steps
 from tallyfold.plans.merge.effects import SALES_TABLES
 from tallyfold.plans.merge.inputs import planned_merge
-from tallyfold.plans.merge.run import row_counts, run_merge
+from tallyfold.plans.merge.run import run_merge
 from tallyfold.plans.models import queries as model_queries
 from tallyfold.plans.regional import queries as regional_queries
 from tallyfold.plans.regional import steps as regional_steps
@@ -64,7 +64,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a batch of merge requests, and publish all changed tables or none."""
     requests = spark.read.parquet(args.requests)
-    row_counts(run_merge(args.tables, requests, args.at or datetime.now(), args.output, args.legacy)).show()
+    _describe(run_merge(args.tables, requests, args.at or datetime.now(), args.output, args.legacy))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,7 +110,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _describe(snapshot: Snapshot, **more) -> None:
-    tables = {name: snapshot.folders(name) for name in snapshot.names}
+    tables = {name: snapshot.paths(name) for name in snapshot.names}
     print(json.dumps({"version": snapshot.version, "tables": tables, "notes": snapshot.notes, **more}, indent=2))
 
 

@@ -57,7 +57,7 @@ def check_integrity(tables: Mapping[str, DataFrame], constraints: Constraints) -
 
 def count_violations(tables: Mapping[str, DataFrame], constraints: Constraints) -> Violations:
     """`check_integrity` as a dictionary by table and rule."""
-    return {(table, rule): count for table, rule, count in check_integrity(tables, constraints).collect()}
+    return {(table, rule): count for table, rule, count in sorted(check_integrity(tables, constraints).collect())}
 
 
 def refuse_new_violations(

@@ -3,6 +3,7 @@
 from contextlib import suppress
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +64,16 @@ def rollback_drill(store: TableStore, requests: DataFrame, merged_at: datetime)
     except IntegrityError as refusal:
         before, after = refusal.before, refusal.after
     visible = store.current()
-    findings = store.spark.createDataFrame(
-        [(*rule, before[rule], after[rule], visible.version > start.version) for rule in after],
-        "table_name string, rule string, violations_before bigint, violations_after bigint, published boolean",
-    )
+    findings = [
+        {
+            "table_name": table,
+            "rule": rule,
+            "violations_before": before[table, rule],
+            "violations_after": violations,
+            "published": visible.version > start.version,
+        }
+        for (table, rule), violations in after.items()
+    ]
     sizes = {name: table.selectExpr("count(*) AS visible_rows") for name, table in visible.tables(SALES_TABLES).items()}
-    return findings.join(stack_labelled(sizes, "table_name"), "table_name")
+    report = store.spark.createDataFrame(pa.Table.from_pylist(findings))
+    return report.join(stack_labelled(sizes, "table_name"), "table_name")

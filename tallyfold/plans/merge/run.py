@@ -5,27 +5,22 @@ from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.integrity import refuse_new_violations
-from tallyfold.operators.mutations import CHANGE, new_state
 from tallyfold.operators.relational import fingerprint, stack_labelled
 from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES, Merge
 from tallyfold.plans.merge.replay import replay_requests
 from tallyfold.plans.merge.validation import validate_requests
 from tallyfold.session import concurrently
+from tallyfold.sources.rewrites import CHANGE_COUNTS, store_changes, with_origin
 from tallyfold.sources.schemas import COLUMN_TYPES
 from tallyfold.sources.store import Draft, Snapshot, TableStore
+from tallyfold.sources.tables import Tables
 
 REFUSALS = "refused_requests"
 _REQUEST_COLUMNS = COLUMN_TYPES["merge_requests"]
-_ROW_COUNTS = {
-    "rows_before": f"count_if({CHANGE} IS DISTINCT FROM 'insert')",
-    "rows_deleted": f"count_if({CHANGE} = 'delete')",
-    "rows_inserted": f"count_if({CHANGE} = 'insert')",
-    "rows_updated": f"count_if({CHANGE} = 'update')",
-}
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +64,7 @@ def merge_batch(
         log.info("Batch %s has already been applied.", batch)
         return draft.base
     finished.append(batch)
-    tables = draft.tables(SALES_TABLES)
+    tables = _sales_tables(draft)
     validated = validate_requests(requests, tables)
     is_applied = F.col("status").isin("accepted", *forced)
     merge = Merge.of_batch(tables, validated.where(is_applied), merged_at, legacy)
@@ -79,7 +74,7 @@ def merge_batch(
 
 def merge_backlog(draft: Draft, requests: DataFrame, merged_at: datetime) -> None:
     """Apply requests to a draft as if they were called one by one, chains included."""
-    replay = replay_requests(requests.select(*_REQUEST_COLUMNS), draft.tables(SALES_TABLES))
+    replay = replay_requests(requests.select(*_REQUEST_COLUMNS), _sales_tables(draft))
     _write_checked(draft, replay.as_merge(merged_at), replay.outcomes.where("status <> 'applied'"))
 
 
@@ -98,7 +93,7 @@ def merge_salesperson(
 ) -> Snapshot:
     """Fold one salesperson into another. The target gets the address if it has none of that type.
 
-    Every call rewrites the tables, so collect many merges into a batch.
+    Only the files that hold changed rows are rewritten, but every call reads all keys to check them.
     """
     address = (address_line1, address_line2, city, state_province_id, postal_code, spatial_location)
     values = zip(_REQUEST_COLUMNS.items(), (0, from_id, to_id, *address, address_type_id), strict=True)
@@ -106,7 +101,7 @@ def merge_salesperson(
     request = store.spark.range(0, 1, numPartitions=1).select(*cells)
     try:
         draft = store.draft()
-        tables = draft.tables(SALES_TABLES)
+        tables = _sales_tables(draft)
         status = validate_requests(request, tables).first().status
         if status == "accepted":
             _write_checked(draft, Merge.of_batch(tables, request, merged_at or datetime.now()))
@@ -118,28 +113,34 @@ def merge_salesperson(
 
 def row_counts(snapshot: Snapshot) -> DataFrame:
     """Per table, the rows that the last merge found, deleted, inserted and updated, and those it published."""
-    counts = snapshot.notes["row_counts"]
+    last_merge = snapshot.notes["last_merge"]
+    before, after = (snapshot.store.as_of(last_merge["version"] - back).tables(SALES_TABLES) for back in (1, 0))
     per_table = {
-        name: table.selectExpr(*[f"{counts[name][kind]}L AS {kind}" for kind in _ROW_COUNTS], "count(*) AS rows_after")
-        for name, table in snapshot.tables(SALES_TABLES).items()
+        name: stack_labelled({"before": before[name], "after": after[name]}, "_state").selectExpr(
+            "count_if(_state = 'before') AS rows_before",
+            *[f"{last_merge['changes'][name][count]}L AS {count}" for count in CHANGE_COUNTS],
+            "count_if(_state = 'after') AS rows_after",
+        )
+        for name in SALES_TABLES
     }
     return stack_labelled(per_table, "table_name")
 
 
+def _sales_tables(draft: Draft) -> Tables:
+    return concurrently(draft.store.spark, lambda name: with_origin(draft.table(name)), SALES_TABLES)
+
+
 def _write_checked(draft: Draft, merge: Merge, refused: DataFrame | None = None) -> None:
-    """Write the seven tables, counting changes on the way, and check the keys of what was written."""
+    """Write the seven tables and the refusals side by side, and check the keys of what was written."""
     merge = replace(merge, retired_address_id=draft.notes.get("retired_address_id", 0))
-    spark, counts = draft.store.spark, {}
-    tallies = [F.expr(f"{count} AS {kind}") for kind, count in _ROW_COUNTS.items()]
+    merges = merge.pairs.count()
 
-    def write(name: str) -> None:
+    def write(name: str) -> dict[str, int] | None:
         if name == REFUSALS:
-            draft.append(name, refused.select(*_REQUEST_COLUMNS, "status"))
-            return
-        observation = Observation()
-        draft.write(name, new_state(merge.marked(name).observe(observation, *tallies)))
-        counts[name] = observation.get
-
-    concurrently(spark, write, SALES_TABLES if refused is None else (*SALES_TABLES, REFUSALS))
-    draft.notes.update(row_counts=counts, retired_address_id=merge.last_address_id)
+            return draft.append(name, refused.select(*_REQUEST_COLUMNS, "status"))
+        return store_changes(draft, name, merge.marked(name), merges)
+
+    changes = concurrently(draft.store.spark, write, SALES_TABLES if refused is None else (*SALES_TABLES, REFUSALS))
+    draft.notes["last_merge"] = {"version": draft.version, "changes": {name: changes[name] for name in SALES_TABLES}}
+    draft.notes["retired_address_id"] = merge.last_address_id
     refuse_new_violations(merge.tables, draft.tables(SALES_TABLES), SALES_CONSTRAINTS)

@@ -27,7 +27,7 @@ def source_address_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deleted_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that those ids find."""
+    """The addresses that are deleted because a source links to them."""
     return _with_request(planned_merge(spark, data_dir, "addresses").address_removal(), "delete")
 
 
@@ -42,7 +42,7 @@ def missing_address_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_address_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id that each of those requests' addresses is given."""
+    """The id of each new address, by the request that supplies it."""
     return planned_merge(spark, data_dir, "addresses").new_addresses.select("request_id", "address_id")
 
 

@@ -40,15 +40,13 @@ _EVIDENCE = (
 )
 
 
-def propose_merges(
-    requests: DataFrame, salespeople: DataFrame, entities: DataFrame, min_score: float = 0.5
-) -> DataFrame:
-    """New requests `from_id` into `to_id`, with both names and a `score` that the two are one person.
+def propose_merges(requests: DataFrame, salespeople: DataFrame, entities: DataFrame) -> DataFrame:
+    """New requests `from_id` into `to_id`, with both names and a `score`: how often pairs like it were merged.
 
     A candidate pair is a positive example if past requests connect it. The other pairs mix strangers
-    with duplicates that nobody has noticed, so probabilities are scaled by the one that the known
-    duplicates reach (Elkan and Noto, "Learning Classifiers from Only Positive and Unlabeled Data",
-    2008). Each source is proposed once, and only if no past request already merges it away.
+    with duplicates that nobody has noticed. A pair is therefore more likely one person than two as soon
+    as it reaches half the score of the known duplicates (Elkan and Noto, "Learning Classifiers from Only
+    Positive and Unlabeled Data", 2008). Each source is proposed once, unless a past request merges it away.
     """
     past = materialize(screen_requests(requests, salespeople).where("status IS NULL").select("from_id", "to_id"))
     people = _describe(salesperson_entities(salespeople, entities))
@@ -70,12 +68,9 @@ def propose_merges(
         )
     )
     scored = pairs.withColumn("score", fit_logistic(pairs, list(map(F.col, evidence)), F.col("known")))
-    typical_score = scored.where("known").agg(F.avg("score")).first()[0] or 1.0
-    proposals = (
-        scored.withColumn("score", F.least(F.round(F.col("score") / typical_score, 6), F.lit(1.0)))
-        .where(~F.col("known") & ~F.col("is_source") & (F.col("score") >= min_score))
-        .select("from_id", "to_id", "from_name", "to_name", "score")
-    )
+    known_score = scored.where("known").agg(F.avg("score")).first()[0] or 1.0
+    likely = scored.where("NOT known AND NOT is_source").where(F.col("score") >= known_score / 2)
+    proposals = likely.select("from_id", "to_id", "from_name", "to_name", "score")
     return last_per_key(proposals, ["from_id"], ["score"])
 
 

@@ -40,7 +40,7 @@ def place_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def places_of_state(spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE) -> DataFrame:
-    """The places that carry both names."""
+    """The places that carry the given country name and state code."""
     return filter_equals(place_levels(spark, data_dir), country_name=country, state=state)
 
 

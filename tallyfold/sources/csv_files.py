@@ -3,14 +3,13 @@
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import quoted
 from tallyfold.operators.relational import any_of, stack
-from tallyfold.sources.files import without_wildcards
+from tallyfold.sources.files import plain_path, without_wildcards
 from tallyfold.sources.tables import require_columns
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes, swallow NUL characters and trim cells.
@@ -56,8 +55,8 @@ def _files_by_header(spark: SparkSession, path: str, required: Sequence[str]) ->
         .agg(F.first("value"))
         .collect()
     )
-    headers = {urlsplit(file): line for file, line in first_lines}
+    headers = {plain_path(file): tuple(next(csv.reader([line]))) for file, line in first_lines}
     layouts = defaultdict(list)
-    for file in sorted(lines.inputFiles()) or [path]:
-        layouts[tuple(next(csv.reader([headers.get(urlsplit(file), "")])))].append(unquote(file))
+    for file in sorted(map(plain_path, lines.inputFiles())) or [path]:
+        layouts[headers.get(file, ())].append(file)
     return layouts

@@ -1,10 +1,16 @@
 """The few file operations that publishing needs, on any file system that Spark can write to."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def plain_path(uri: str) -> str:
+    """A file's URI, which Spark spells in several ways, in the one form that `Files.absolute` has."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def without_wildcards(path: str) -> str:
     """A pattern that matches `path` alone."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

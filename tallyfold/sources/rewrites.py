@@ -1,0 +1,36 @@
+"""Storing the changes of a marked table, without copying the files that hold no changed row."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tallyfold.operators.mutations import CHANGE, changed_rows, new_state
+from tallyfold.sources.files import plain_path
+from tallyfold.sources.store import Draft
+
+CHANGE_COUNTS = {"rows_deleted": "delete", "rows_inserted": "insert", "rows_updated": "update"}
+_FILE = "_file"
+
+
+def with_origin(table: DataFrame) -> DataFrame:
+    """A stored table whose rows remember their file, as `store_changes` needs it."""
+    return table.withColumn(_FILE, F.col("_metadata.file_path"))
+
+
+def store_changes(draft: Draft, name: str, marked: DataFrame, causes: int) -> dict[str, int]:
+    """Put the new state of a table into the draft, and return its `CHANGE_COUNTS`.
+
+    With at least as many `causes` of change as files, hardly a file is spared, so none is looked for.
+    """
+    files, kept = set(map(plain_path, draft.table(name).inputFiles())), set()
+    # A file below a column=value folder is incomplete without that folder, and cannot be kept alone.
+    if causes < len(files) and not any("=" in file for file in files):
+        origins = changed_rows(marked, *CHANGE_COUNTS.values()).select(_FILE).distinct().collect()
+        if not origins:
+            return dict.fromkeys(CHANGE_COUNTS, 0)
+        touched = [file for (file,) in origins if file]
+        kept = files - set(map(plain_path, touched))
+        marked = marked.where(F.col(_FILE).isin(touched) | F.isnull(_FILE))
+    counts = Observation()
+    tallies = [F.expr(f"count_if({CHANGE} = '{change}') AS {count}") for count, change in CHANGE_COUNTS.items()]
+    draft.write_beside(name, new_state(marked.drop(_FILE).observe(counts, *tallies)), kept)
+    return counts.get

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallyfold.session import concurrently
 from tallyfold.sources.csv_files import CSV_OPTIONS
-from tallyfold.sources.files import Files
+from tallyfold.sources.files import Files, without_wildcards
 from tallyfold.sources.tables import Tables, table_path
 
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
@@ -42,11 +42,15 @@ class TableStore:
         self.root = self._files.absolute(root)
 
     def current(self) -> "Snapshot":
-        """What readers see now. Version 0 is the empty store."""
+        """What readers see now."""
         newest = self._files.last_name(f"{self.root}/_versions")
-        if newest is None:
+        return self.as_of(int(newest.removesuffix(".json")) if newest else 0)
+
+    def as_of(self, version: int) -> "Snapshot":
+        """An earlier version. Version 0 is the empty store."""
+        if version == 0:
             return Snapshot(self, {"version": 0, "tables": {}, "notes": {}})
-        return Snapshot(self, json.loads(self._files.read_text(f"{self.root}/_versions/{newest}")))
+        return Snapshot(self, json.loads(self._files.read_text(self._manifest_path(version))))
 
     def draft(self) -> "Draft":
         """Begin the next version."""
@@ -65,11 +69,12 @@ class TableStore:
 
         The folders of a running job are among them, so ask while no job is writing.
         """
-        current = self.current()
-        live = {folder.split(f"/{_PERIOD}=")[0] for name in current.names for folder in current.folders(name)}
-        homes = [f"{self.root}/{name}" for name in current.names]
-        written = [f"{home}/{write_id}" for home in homes for write_id in self._files.names(home)]
-        return [folder for folder in written if folder not in live]
+        current, superseded = self.current(), []
+        for name in current.names:
+            home = f"{self.root}/{name}"
+            live = {path.removeprefix(f"{home}/").partition("/")[0] for path in current.paths(name)}
+            superseded += [f"{home}/{write_id}" for write_id in self._files.names(home) if write_id not in live]
+        return superseded
 
     def write_folder(self, name: str, df: DataFrame, file_format: str, period: Column | None) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each period."""
@@ -86,9 +91,12 @@ class TableStore:
         """Make a version visible in one rename."""
         pending = f"{self.root}/_pending/{uuid.uuid4().hex}.json"
         self._files.write_text(pending, json.dumps(manifest))
-        if not self._files.rename_if_free(pending, f"{self.root}/_versions/{manifest['version']:010d}.json"):
+        if not self._files.rename_if_free(pending, self._manifest_path(manifest["version"])):
             raise StaleDraft(f"Another job has published version {manifest['version']} of {self.root}.")
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:010d}.json"
+
 
 class Snapshot:
     """One version of all tables in a store, with the notes that its writers left."""
@@ -110,18 +118,18 @@ class Snapshot:
     def names(self) -> list[str]:
         return sorted(self.manifest["tables"])
 
-    def folders(self, name: str, periods: Collection[str] | None = None) -> list[str]:
-        """The folders that hold a table, or only some periods of it."""
-        stored = self.manifest["tables"][name]["folders"]
+    def paths(self, name: str, periods: Collection[str] | None = None) -> list[str]:
+        """The folders and files that hold a table, or only some periods of it."""
+        stored = self.manifest["tables"][name]["paths"]
         return [path for period in stored if periods is None or period in periods for path in stored[period]]
 
     def table(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
         """Read a table, or only some periods of it."""
         entry = self.manifest["tables"][name]
+        reader = self.store.spark.read.schema(StructType.fromJson(entry["schema"]))
         # A recursive lookup keeps Spark from turning the period folders into a column.
-        reader = self.store.spark.read.option("recursiveFileLookup", _WHOLE_TABLE not in entry["folders"])
-        schema = StructType.fromJson(entry["schema"])
-        return reader.load(self.folders(name, periods), entry["format"], schema, **FORMAT_OPTIONS[entry["format"]])
+        options = {**FORMAT_OPTIONS[entry["format"]], "recursiveFileLookup": _WHOLE_TABLE not in entry["paths"]}
+        return reader.load([without_wildcards(path) for path in self.paths(name, periods)], entry["format"], **options)
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Read several tables of this one version."""
@@ -148,14 +156,19 @@ class Draft(Snapshot):
         """Replace the periods that occur in `df` and keep the others. `period` is a date or a year."""
         written = self.store.write_folder(name, df, "parquet", period)
         replaced = {label: [folder] for label, folder in written.items()}
-        self._record(name, df, "parquet", self._folders_by_period(name) | replaced)
+        self._record(name, df, "parquet", self._paths_by_period(name) | replaced)
+
+    def write_beside(self, name: str, df: DataFrame, kept_files: Iterable[str]) -> None:
+        """Make a table consist of `df` and some of its present files."""
+        self._record(name, df, "parquet", {_WHOLE_TABLE: sorted(kept_files)})
+        self.append(name, df)
 
     def append(self, name: str, df: DataFrame, period: Column | None = None) -> None:
         """Add rows to a table, creating it if need be."""
-        folders = self._folders_by_period(name)
+        paths = self._paths_by_period(name)
         for label, folder in self.store.write_folder(name, df, "parquet", period).items():
-            folders.setdefault(label, []).append(folder)
-        self._record(name, df, "parquet", folders)
+            paths.setdefault(label, []).append(folder)
+        self._record(name, df, "parquet", paths)
 
     def adopt(self, name: str, path: str) -> None:
         """Take existing Parquet data as a table. It is only ever read."""
@@ -167,11 +180,11 @@ class Draft(Snapshot):
         self.store.write_manifest(self.manifest)
         return Snapshot(self.store, copy.deepcopy(self.manifest))
 
-    def _folders_by_period(self, name: str) -> dict[str, list[str]]:
-        return self.manifest["tables"].get(name, {}).get("folders", {})
+    def _paths_by_period(self, name: str) -> dict[str, list[str]]:
+        return self.manifest["tables"].get(name, {}).get("paths", {})
 
-    def _record(self, name: str, df: DataFrame, file_format: str, folders: dict[str, list[str]]) -> None:
-        self.manifest["tables"][name] = {"format": file_format, "schema": df.schema.jsonValue(), "folders": folders}
+    def _record(self, name: str, df: DataFrame, file_format: str, paths: dict[str, list[str]]) -> None:
+        self.manifest["tables"][name] = {"format": file_format, "schema": df.schema.jsonValue(), "paths": paths}
 
 
 def period_label(period: Column) -> Column:

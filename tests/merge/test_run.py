@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import islice
 
 import pytest
 
@@ -10,6 +11,7 @@ from tallyfold.plans.merge import run
 from tallyfold.plans.merge.drills import DrillStop, InterruptedStore
 from tallyfold.plans.merge.effects import SALES_TABLES
 from tallyfold.plans.merge.inputs import MERGE_TIME
+from tallyfold.sources.store import TableStore
 from tallyfold.sources.tables import read_table
 from tests.made_up import LONG_AGO, small_sales_tables
 from tests.one_by_one import OneByOne
@@ -86,7 +88,7 @@ def test_a_merge_that_breaks_keys_names_them_and_publishes_nothing(store, start)
         territory_history=[(2, 4, date(2019, 1, 1), None, "old", LONG_AGO)],
         entity_addresses=[(3, 12, 1, "old", LONG_AGO)],
     )
-    with pytest.raises(IntegrityError, match="duplicate_key in territory_history.*orphan in entity_addresses"):
+    with pytest.raises(IntegrityError, match="orphan in entity_addresses.*duplicate_key in territory_history"):
         run.merge_batch(store, requests, MERGE_TIME, forced=["shared_address"])
     assert store.current().version == 1
 
@@ -110,6 +112,31 @@ def test_a_backlog_equals_all_its_requests_called_singly(spark, store, odd_dir):
     singly.assert_published_as(draft.publish())
 
 
+def test_few_merges_rewrite_only_the_files_that_they_touch(spark, odd_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "a store, 100%"))
+    draft = store.draft()
+    draft.write_all({name: read_table(spark, odd_dir, name).repartition(12) for name in SALES_TABLES})
+    first = draft.publish()
+    singly = OneByOne(odd_dir)
+    applied = (request for request in singly.requests if singly.call(request) == "applied")
+    for request in islice(applied, 2):
+        merged = run.merge_salesperson(store, *list(request.values())[1:], MERGE_TIME)
+    singly.assert_published_as(merged)
+    for name, before, deleted, inserted, _, after in run.row_counts(merged).collect():
+        assert before - deleted + inserted == after
+        assert set(merged.table(name).inputFiles()) & set(first.table(name).inputFiles())
+        assert not any(path.startswith(tuple(store.superseded_folders())) for path in merged.paths(name))
+
+
+def test_a_table_in_partition_folders_keeps_that_column(store, start, tmp_path):
+    requests, draft = start(), store.draft()
+    draft.table("order_headers").write.partitionBy("sales_order_id").parquet(str(tmp_path / "orders"))
+    draft.adopt("order_headers", str(tmp_path / "orders"))
+    draft.publish()
+    orders = run.merge_batch(store, requests, MERGE_TIME).table("order_headers")
+    assert_same_rows(orders.select("sales_order_id", "sales_person_id"), [(0, 2), (1, 2), (2, 3), (3, None)])
+
+
 def test_further_columns_are_carried_through(store, start):
     requests, draft = start(), store.draft()
     draft.write_all({name: draft.table(name).selectExpr("'kept' AS `my note`", "*") for name in SALES_TABLES})
@@ -117,7 +144,7 @@ def test_further_columns_are_carried_through(store, start):
     merged = run.merge_batch(store, requests, MERGE_TIME)
     for name in SALES_TABLES:
         assert merged.table(name).dtypes == widened.table(name).dtypes
-        new_rows = merged.notes["row_counts"][name]["rows_inserted"]
+        new_rows = merged.notes["last_merge"]["changes"][name]["rows_inserted"]
         assert merged.table(name).where("`my note` IS NULL").count() == new_rows
 
 

@@ -29,7 +29,7 @@ def test_a_stopped_run_resumes_and_publishes_all_six_reports(spark, tmp_path):
     assert stopped.names == sorted(EXTRACT_COLUMNS)
 
     finished = run.run_regional_reporting(*arguments)
-    assert finished.version == 3 and finished.folders("epidemiology") == stopped.folders("epidemiology")
+    assert finished.version == 3 and finished.paths("epidemiology") == stopped.paths("epidemiology")
     blanked = {name: [tuple("" if cell is None else cell for cell in row) for row in tables[name]] for name in tables}
     loaded_dir = write_tables(tmp_path / "loaded", blanked)
     for name in REPORTS:

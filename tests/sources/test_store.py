@@ -25,7 +25,7 @@ def test_tables_appear_together_and_old_versions_stay_readable(spark, store):
     draft.publish()
     assert sizes(store.current()) == {"a": 10, "b": 20, "kept": 3}
     assert sizes(first) == {"a": 1, "b": 2, "kept": 3}
-    assert store.superseded_folders() == first.folders("a") + first.folders("b")
+    assert store.superseded_folders() == first.paths("a") + first.paths("b")
 
 
 def test_a_failed_write_changes_nothing(spark, store):
@@ -60,7 +60,7 @@ def test_only_the_periods_of_a_batch_are_rewritten(spark, store):
     before = add((2020, 1), (2021, 2), (None, 3))
     after = add((2021, 10), (2022, 20), (None, 30))
     assert_same_rows(after.table("totals"), [(2020, 1), (2021, 12), (2022, 20), (None, 33)])
-    assert after.folders("totals", ["2020"]) == before.folders("totals", ["2020"])
+    assert after.paths("totals", ["2020"]) == before.paths("totals", ["2020"])
     assert_same_rows(add().table("totals"), after.table("totals"))
 
 
