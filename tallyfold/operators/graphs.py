@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.relational import stack
-from tallyfold.operators.task_code import link_to_lowest
+from tallyfold.operators.task_code import label_by_lowest
 from tallyfold.session import materialize_as_table
 
 
@@ -36,30 +36,29 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the edges in a two-column frame, each `node` with its `component`: the lowest id it connects to.
 
-    Tasks first join up the edges that they hold. What that leaves open is settled by alternating
-    large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014), in which no node's neighbours are ever gathered in one place.
+    Tasks first label what the edges that they hold connect. A node that got several labels bridges
+    them, and the same is repeated on the graph of those bridges, from which finished components have
+    dropped out. Bridging and `_skip_ahead` are the small-star and large-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014. Neither gathers a node's neighbours in one place.
     """
     links = _condense(edges)
-    is_torn = F.expr("min(component) <> max(component) AS is_torn")
-    while not links.groupBy("node").agg(is_torn).where("is_torn").isEmpty():
-        links = _condense(_small_star(_large_star(links.distinct())))
-    return links.distinct()
+    labels = links.groupBy("node").agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
+    torn = labels.where("lowest <> highest")
+    if torn.isEmpty():
+        return labels.selectExpr("node", "lowest AS component")
+    bridges = lookup(links, torn, ["node"], "inner").where("label <> lowest").select("label", "lowest").distinct()
+    joined = connected_components(_skip_ahead(materialize_as_table(bridges))).toDF("lowest", "component")
+    relabelled = lookup(labels, joined, ["lowest"]).selectExpr("node", "coalesce(component, lowest) AS component")
+    return materialize_as_table(relabelled)
 
 
 def _condense(edges: DataFrame) -> DataFrame:
-    # The links depend on the order in which a task gets its edges. They are stored before any shuffle,
+    # The labels depend on the order in which a task gets its edges. They are stored before any shuffle,
     # so that the output of a lost task and that of its second attempt can never be mixed.
-    return materialize_as_table(edges.mapInArrow(link_to_lowest, "node bigint, component bigint"))
+    return materialize_as_table(edges.mapInArrow(label_by_lowest, "node bigint, label bigint"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link every node to the lowest neighbour of the node that it points to."""
-    lowest = links.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("lowest"))
-    return lookup(links, lowest, ["component"]).selectExpr("node", "lowest AS component")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and all that it points to, to the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("component").alias("lowest"))
-    return lookup(links, lowest, ["node"]).selectExpr("explode(array(node, component))", "lowest")
+def _skip_ahead(bridges: DataFrame) -> DataFrame:
+    """Move each bridge's lower end on to where that end's own lowest bridge leads, which halves long paths."""
+    onward = bridges.groupBy("label").agg(F.min("lowest")).toDF("lowest", "beyond")
+    return lookup(bridges, onward, ["lowest"]).selectExpr("label", "coalesce(beyond, lowest) AS lowest")

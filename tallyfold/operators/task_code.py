@@ -15,8 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OUTPUT_BATCH_ROWS = 10_000
 
 
-def link_to_lowest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by one link per node, to the lowest node it reaches within the batch."""
+def label_by_lowest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label the nodes of each batch of edges with the lowest node that they reach within the batch."""
     for batch in batches:
         nodes, positions = np.unique(np.concatenate([ends.to_numpy() for ends in batch.columns]), return_inverse=True)
         left, right = positions.reshape(2, batch.num_rows)
@@ -25,7 +25,7 @@ def link_to_lowest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             np.minimum.at(lowest, np.maximum(lowest[left], lowest[right]), np.minimum(lowest[left], lowest[right]))
             while (lowest != lowest[lowest]).any():
                 lowest = lowest[lowest]
-        yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
+        yield pa.record_batch({"node": nodes, "label": nodes[lowest]})
 
 
 def fold_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
