@@ -13,7 +13,7 @@ from tallyfold.operators.relational import fingerprint, stack_labelled
 from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES, Merge
 from tallyfold.plans.merge.replay import replay_requests
 from tallyfold.plans.merge.validation import validate_requests
-from tallyfold.session import concurrently
+from tallyfold.session import concurrently, materialize
 from tallyfold.sources.rewrites import CHANGE_COUNTS, store_changes, with_origin
 from tallyfold.sources.schemas import COLUMN_TYPES
 from tallyfold.sources.store import Draft, Snapshot, TableStore
@@ -98,8 +98,8 @@ def merge_salesperson(
     address = (address_line1, address_line2, city, state_province_id, postal_code, spatial_location)
     values = zip(_REQUEST_COLUMNS.items(), (0, from_id, to_id, *address, address_type_id), strict=True)
     cells = [F.lit(value).cast(kind).alias(name) for (name, kind), value in values]
-    request = store.spark.range(0, 1, numPartitions=1).select(*cells)
     try:
+        request = materialize(store.spark.range(0, 1, numPartitions=1).select(*cells))
         draft = store.draft()
         tables = _sales_tables(draft)
         status = validate_requests(request, tables).first().status

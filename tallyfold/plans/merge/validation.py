@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.relational import stack
-from tallyfold.session import materialize
+from tallyfold.session import materialize, materialize_as_table
 from tallyfold.sources.tables import Tables
 
 VALIDATION_TABLES = ("salespeople", "entity_addresses", "territory_history")
@@ -63,7 +63,7 @@ def accepted_requests(requests: DataFrame, tables: Tables) -> DataFrame:
 
 def _judge(screened: DataFrame, tables: Tables) -> DataFrame:
     """Each source's first sound request, with its `status`."""
-    people = materialize(_roles(screened, tables["entity_addresses"]))
+    people = materialize_as_table(_roles(screened, tables["entity_addresses"]))
     # A target's own assignments count as brought by a null request, ahead of all others.
     parties = people.where("is_target OR NOT shares").selectExpr(
         "person AS business_entity_id",

@@ -18,12 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def run_regional_reporting(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    country_name: str,
-    last_stage: str = "report",
-    line_breaks_in_cells: bool = True,
+    spark: SparkSession, input_dir: str, output_dir: str, country_name: str, last_stage: str = "report"
 ) -> Snapshot:
     """Run the `STAGES` up to `last_stage`, and return what readers of `output_dir` then see.
 
@@ -34,7 +29,7 @@ def run_regional_reporting(
     store = TableStore(spark, output_dir)
     extracts = _extracts_fingerprint(spark, input_dir)
     stages = {
-        "load": (extracts, lambda draft: load_extracts(draft, input_dir, line_breaks_in_cells)),
+        "load": (extracts, lambda draft: load_extracts(draft, input_dir)),
         "purge": (extracts, purge_empty_facts),
         "report": (f"{extracts} {country_name}", lambda draft: write_reports(draft, country_name)),
     }

@@ -23,12 +23,12 @@ def extract_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.csv"
 
 
-def load_extracts(draft: Draft, input_dir: str, line_breaks_in_cells: bool = True) -> None:
+def load_extracts(draft: Draft, input_dir: str) -> None:
     """Replace the four staging tables by the CSV extracts in `input_dir`."""
     spark = draft.store.spark
 
     def ingest(name: str) -> DataFrame:
-        return csv_ingest(spark, extract_path(input_dir, name), EXTRACT_COLUMNS[name], line_breaks_in_cells)
+        return csv_ingest(spark, extract_path(input_dir, name), EXTRACT_COLUMNS[name])
 
     draft.write_all(concurrently(spark, ingest, REGIONAL_TABLES))
 

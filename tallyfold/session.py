@@ -65,8 +65,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_as_table(df: DataFrame) -> DataFrame:
     """Like `materialize`, but through Parquet files, from which Spark learns the true size.
 
-    Loops need this. A checkpoint keeps the estimate of its plan, and every join multiplies estimates,
-    so after a dozen passes the number itself no longer fits in memory.
+    A checkpoint keeps the estimate of its plan, and every join multiplies estimates. A small result then
+    looks too large to broadcast, and after a dozen passes of a loop the number no longer fits in memory.
     """
     folder = scratch_folder(df.sparkSession, "table")
     df.write.parquet(folder)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import quoted
+from tallyfold.operators.joins import broadcast_if_small
+from tallyfold.operators.ranking import number_rows
 from tallyfold.operators.relational import any_of, stack
+from tallyfold.session import materialize
 from tallyfold.sources.files import plain_path, without_wildcards
 from tallyfold.sources.tables import require_columns
 
@@ -25,38 +28,77 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# Spark gives a file whose cells may hold line breaks to a single task. Larger ones take a parallel route.
+MAX_WHOLE_FILE_BYTES = 2**30
 
-def csv_ingest(spark: SparkSession, path: str, required: Sequence[str], line_breaks_in_cells: bool = True) -> DataFrame:
+
+def csv_ingest(
+    spark: SparkSession, path: str, required: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
     """Load a CSV file, or a folder of them, with every column as text and empty cells as ''.
 
     Columns are matched by header name, so files may order them differently or bring further ones.
-    A file that lacks a `required` column is refused before any row is loaded. Spark can split a
-    single large file over several tasks only if `line_breaks_in_cells` is turned off.
+    A file that lacks a `required` column is refused before any row is loaded.
     """
-    layouts = _files_by_header(spark, path, required)
-    options = {**CSV_OPTIONS, "multiLine": line_breaks_in_cells, "enforceSchema": False}
+    layouts = defaultdict(list)
+    for file, (header, size) in _headers_and_sizes(spark, path, required).items():
+        require_columns(file, header, required)
+        layouts[header, size > max_whole_file_bytes].append(without_wildcards(file))
     pieces = []
-    for header, files in layouts.items():
-        require_columns(files[0], header, required)
+    for (header, is_large), files in layouts.items():
+        read = _read_in_pieces if is_large else _read_whole
         schema = ", ".join(f"{quoted(name)} string" for name in header)
-        paths = [path] if len(layouts) == 1 else [without_wildcards(file) for file in files]
-        pieces.append(spark.read.options(**options).schema(schema).csv(paths))
+        pieces.append(read(spark, [path] if len(layouts) == 1 else files, schema))
     cells = stack(pieces)
     return cells.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in map(quoted, cells.columns)])
 
 
-def _files_by_header(spark: SparkSession, path: str, required: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files below `path` by their header, which is the first line that names a required column."""
+def _headers_and_sizes(spark: SparkSession, path: str, required: Sequence[str]) -> dict[str, tuple[tuple, int]]:
+    """Header and size of each file below `path`. A header is the first line that names a required column."""
     lines = spark.read.text(path)
     first_lines = (
         lines.where("_metadata.file_block_start = 0")
         .where(any_of(F.col("value").contains(name) for name in required))
-        .groupBy("_metadata.file_path")
+        .groupBy("_metadata.file_path", "_metadata.file_size")
         .agg(F.first("value"))
         .collect()
     )
-    headers = {plain_path(file): tuple(next(csv.reader([line]))) for file, line in first_lines}
-    layouts = defaultdict(list)
-    for file in sorted(map(plain_path, lines.inputFiles())) or [path]:
-        layouts[headers.get(file, ())].append(file)
-    return layouts
+    found = {plain_path(file): (tuple(next(csv.reader([line]))), size) for file, size, line in first_lines}
+    return {file: found.get(file, ((), 0)) for file in sorted(map(plain_path, lines.inputFiles())) or [path]}
+
+
+def _read_whole(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return spark.read.options(**CSV_OPTIONS, enforceSchema=False).schema(schema).csv(paths)
+
+
+def _read_in_pieces(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """Read files as lines, which splits anywhere, and rejoin the records that span several."""
+    text = spark.read.text(paths, lineSep="\n").selectExpr(
+        "value",
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+    )
+    lines = number_rows(text, ["file", "block", "place"], "line")
+    # Only the first and the last line of a broken record have an odd number of quotes.
+    is_end = F.expr("""(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1""")
+    broken = (
+        number_rows(lines.where(is_end).select("line"), ["line"], "end")
+        .groupBy(F.expr("end DIV 2"))
+        .agg(F.min("line").alias("record"), F.max("line").alias("last"))
+        .selectExpr("explode(sequence(record, last)) AS line", "record")
+    )
+    headers = lines.groupBy("file").agg(F.min("line").alias("line")).select("line")
+    special = broadcast_if_small(materialize(stack([broken, headers])))
+    rejoined = (
+        lines.join(special.where("record IS NOT NULL"), "line")
+        .groupBy("record")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n").alias("value"))
+    )
+    records = stack([lines.join(special, "line", "left_anti"), rejoined])
+    return (
+        records.select(F.rtrim("value", F.lit("\r")).alias("value"))
+        .where("value <> ''")
+        .select(F.from_csv("value", schema, CSV_OPTIONS).alias("cells"))
+        .select("cells.*")
+    )

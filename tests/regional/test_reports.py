@@ -111,6 +111,7 @@ def test_sql_arguments_are_named_optional_and_plain_text(spark, small):
     def counties(name):
         return spark.sql("SELECT * FROM report_county(county => :name)", {"name": name}).count()
 
+    # The fourth name is a made-up injection attempt.
     assert [counties(name) for name in ("o'pine ", " ", None, "x' OR '1' = '1", "Oak")] == [1, 1, 1, 0, 0]
 
 

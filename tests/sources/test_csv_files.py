@@ -1,30 +1,47 @@
 import gzip
 import itertools
+from functools import partial
 
 import pytest
 
 from tallyfold.sources.csv_files import CSV_OPTIONS, csv_ingest
 from tallyfold.sources.tables import MissingColumns
-from tests.support import assert_same_rows, frame
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings
 
 
-def test_every_cell_survives_writing_and_loading(spark, tmp_path):
+@pytest.fixture(params=["whole", "in pieces"])
+def ingest(spark, request):
+    """Both routes; the second with splits so small that many of them fall inside a cell."""
+    if request.param == "whole":
+        yield partial(csv_ingest, spark)
+        return
+    with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "3000"}):
+        yield partial(csv_ingest, spark, max_whole_file_bytes=0)
+
+
+def test_every_cell_survives_writing_and_loading(spark, ingest, tmp_path):
     # Made-up cells: all short mixes of the characters that CSV treats specially.
     cells = ["".join(letters) for size in range(4) for letters in itertools.product('",\\ \n\r\t#é\0', repeat=size)]
-    cells += [None, "NA", "NULL", "null", "007", "\ufeffmark", "😀", "long " * 50_000]
+    cells += [None, "NA", "NULL", "null", "007", "\ufeffmark", "😀", "long " * 5000, "looks,like a row\n" * 500]
     rows = [(cell, cell) for cell in cells]
     frame(spark, "first string, last string", rows).write.options(**CSV_OPTIONS).csv(str(tmp_path / "cells"))
-    assert_same_rows(csv_ingest(spark, str(tmp_path / "cells"), ["first"]), [(cell or "",) * 2 for cell in cells])
+    assert_same_rows(ingest(str(tmp_path / "cells"), ["first"]), [(cell or "",) * 2 for cell in cells])
 
 
-def test_files_are_matched_by_header_and_further_columns_are_kept(spark, tmp_path):
-    (tmp_path / "a [1].csv").write_text("key,count\nA,1\nB,\n")
+def test_files_are_matched_by_header_and_further_columns_are_kept(ingest, tmp_path):
+    (tmp_path / "a [1].csv").write_text("key,count\nA,1\n\nB,")
     (tmp_path / "b 100%.csv").write_bytes('\ufeff"count",note.text,key\r\n2,"x, y",C\r\n'.encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"key,count\nD,4\n"))
-    loaded = csv_ingest(spark, str(tmp_path), ["key", "count"]).select("key", "count", "`note.text`")
+    loaded = ingest(str(tmp_path), ["key", "count"]).select("key", "count", "`note.text`")
     assert_same_rows(loaded, [("A", "1", ""), ("B", "", ""), ("C", "2", "x, y"), ("D", "4", "")])
 
 
+def test_a_row_with_too_many_cells_fails_instead_of_losing_one(ingest, tmp_path):
+    (tmp_path / "ragged.csv").write_text("key,count\nA,1,000\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        ingest(str(tmp_path), ["key"]).collect()
+
+
 def test_one_file_without_a_required_column_refuses_the_load(spark, tmp_path):
     (tmp_path / "good.csv").write_text("key,count\nA,1\n")
     (tmp_path / "short.csv").write_text("key\nB\n")
@@ -39,13 +56,9 @@ def test_a_file_without_a_header_is_refused(spark, tmp_path, content):
         csv_ingest(spark, str(tmp_path), ["key", "count"])
 
 
-def test_a_row_with_too_many_cells_fails_instead_of_losing_one(spark, tmp_path):
-    (tmp_path / "ragged.csv").write_text("key,count\nA,1,000\n")
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
-        csv_ingest(spark, str(tmp_path), ["key"]).collect()
-
-
-def test_a_file_without_line_breaks_in_cells_is_read_by_several_tasks(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("key,note\n" + f"A,{'x' * 1000}\n" * 9000)
-    loaded = csv_ingest(spark, str(tmp_path), ["key"], line_breaks_in_cells=False)
-    assert loaded.rdd.getNumPartitions() > 1 and loaded.count() == 9000
+def test_one_large_file_with_line_breaks_in_cells_is_loaded_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("key,note\n" + 'A,plain\nB,"two\nlines"\n' * 3000)
+    with settings(spark, AS_IF_LARGE):
+        loaded = csv_ingest(spark, str(tmp_path), ["key"], max_whole_file_bytes=1000)
+        sizes = loaded.rdd.glom().map(len).collect()
+    assert sum(sizes) == 6000 and max(sizes) < 2000
