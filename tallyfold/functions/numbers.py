@@ -10,20 +10,20 @@ from pyspark.sql.types import DataType
 from tallyfold.functions.text import quoted
 
 # The shape is tested before every cast, because Spark's cast forgives padding and pays for an exception
-# on each cell that it rejects. Most cells are blank or one digit, and comparisons alone settle those:
-# text begins with a digit if it sorts from '0' up to ':', the character after '9'.
-_ONLY_DIGITS = """{text} >= '0' AND {text} < ':'
-    AND (octet_length({text}) = 1 OR trim(LEADING '0123456789' FROM {text}) = '')"""
-_SIGNED_OR_PADDED = r"{text} <> '' AND {text} RLIKE r'\A *[+-]?[0-9]+ *\z'"
+# on each cell that it rejects. Keep the tests short: a dozen of them end up in one generated method,
+# and the JVM does not compile a method of more than 8,000 bytes.
+_ONLY_DIGITS = "trim(LEADING '0123456789' FROM {text}) = ''"
+_SIGNED_OR_PADDED = r"{text} RLIKE r'\A *[+-]?[0-9]+ *\z'"
 _AS_BIGINT = "try_cast({text} AS BIGINT)"
 
-CLEAN_COUNT_TEMPLATE = f"coalesce(CASE WHEN {_ONLY_DIGITS} THEN {_AS_BIGINT} END, 0L)"
-_INTEGER_TEMPLATE = f"CASE WHEN ({_ONLY_DIGITS}) OR ({_SIGNED_OR_PADDED}) THEN {_AS_BIGINT} END"
+# Most cells are blank or 0, and the comparison alone settles those.
+CLEAN_COUNT_TEMPLATE = f"if({{text}} > '0' AND {_ONLY_DIGITS}, coalesce({_AS_BIGINT}, 0L), 0L)"
+_INTEGER_TEMPLATE = f"if({{text}} <> '' AND ({_ONLY_DIGITS} OR {_SIGNED_OR_PADDED}), {_AS_BIGINT}, NULL)"
 
 CELL_CLASSES = ("blank", "digit", "oversized", "signed_or_padded", "other")
 _CELL_CLASS_TEMPLATE = f"""
-    CASE WHEN {_ONLY_DIGITS} THEN if({_AS_BIGINT} IS NULL, 'oversized', 'digit')
-         WHEN coalesce(rtrim({{text}}), '') = '' THEN 'blank'
+    CASE WHEN coalesce(rtrim({{text}}), '') = '' THEN 'blank'
+         WHEN {_ONLY_DIGITS} THEN if({_AS_BIGINT} IS NULL, 'oversized', 'digit')
          WHEN {_SIGNED_OR_PADDED} AND {_AS_BIGINT} IS NOT NULL THEN 'signed_or_padded'
          ELSE 'other' END"""
 

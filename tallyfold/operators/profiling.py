@@ -9,14 +9,9 @@ from tallyfold.functions.text import quoted
 
 def text_column_counts(df: DataFrame) -> DataFrame:
     """Per column: its rows, its empty strings, its different values and its characters."""
-    cells = df.select(F.posexplode(F.array(*map(quoted, df.columns))).alias("position", "value"))
-    occurrences = cells.groupBy("position", "value").agg(F.count("*").alias("cells"))
-    # Without these weightless rows an empty table would list no column.
-    columns = df.sparkSession.range(0, len(df.columns), numPartitions=1)
-    weightless = columns.selectExpr("int(id) AS position", "string(NULL) AS value", "0L AS cells")
     return (
-        occurrences.unionByName(weightless)
-        .groupBy(F.lit(df.columns)[F.col("position")].alias("column_name"))
+        _value_counts(df)
+        .groupBy("column_name")
         .agg(
             F.sum("cells").alias("row_count"),
             F.expr("sum(if(value = '', cells, 0))").alias("empty_cells"),
@@ -28,12 +23,15 @@ def text_column_counts(df: DataFrame) -> DataFrame:
 
 def cell_class_counts(df: DataFrame) -> DataFrame:
     """Per column of numeric text: how many cells fall into each of `CELL_CLASSES`."""
-    classes = df.select(*[cell_class(name).alias(name) for name in df.columns])
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[F.expr(f"count_if({quoted(name)} = '{kind}') AS {kind}_cells") for kind in CELL_CLASSES],
-        )
-        for name in df.columns
-    ]
-    return classes.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    per_class = [F.expr(f"sum(if(class = '{kind}', cells, 0)) AS {kind}_cells") for kind in CELL_CLASSES]
+    return _value_counts(df).withColumn("class", cell_class("value")).groupBy("column_name").agg(*per_class)
+
+
+def _value_counts(df: DataFrame) -> DataFrame:
+    """In how many `cells` each `value` occurs per `column_name`, from one pass over the table."""
+    cells = df.select(F.posexplode(F.array(*map(quoted, df.columns))).alias("position", "value"))
+    occurrences = cells.groupBy("position", "value").agg(F.count("*").alias("cells"))
+    # Without these weightless rows an empty table would list no column.
+    columns = df.sparkSession.range(0, len(df.columns), numPartitions=1)
+    weightless = columns.selectExpr("int(id) AS position", "string(NULL) AS value", "0L AS cells")
+    return occurrences.unionByName(weightless).withColumn("column_name", F.lit(df.columns)[F.col("position")])

@@ -18,7 +18,7 @@ from tallyfold.operators.mutations import (
     surviving_history,
 )
 from tallyfold.operators.relational import stack, stack_labelled
-from tallyfold.plans.merge.effects import IS_EMPLOYEE, IS_STORE, PERSON, SALES_TABLES, TABLE_KEYS, Merge
+from tallyfold.plans.merge.effects import PERSON, SALES_TABLES, TABLE_KEYS, Merge
 from tallyfold.session import materialize
 from tallyfold.sources.schemas import MONEY_TOTAL
 
@@ -43,18 +43,17 @@ def change_log(merge: Merge) -> DataFrame:
 
 def dry_run(merge: Merge) -> DataFrame:
     """Per request, how many rows it would move and drop, and whether it would add an address."""
-    mailboxes = {"_emails": F.zeroifnull(F.array_size("email_addresses"))}
-    entities = _remembering(merge, business_entities=mailboxes).business_entities()
+    entities = merge.tables["business_entities"].withColumn("_emails", F.array_size("email_addresses"))
     tallies = [
         (merge.order_headers(), {"orders_moved": "1"}),
-        (entities, {"stores_moved": f"int({IS_STORE})"}),
+        (merge.store_handover(), {"stores_moved": "1"}),
         (merge.territory_history(), {"territories_moved": "1"}),
         (
             merge.quota_history(),
             {"quotas_moved": f"int({CHANGE} = 'update')", "quotas_dropped": f"int({CHANGE} = 'delete')"},
         ),
         (merge.address_removal(), {"addresses_deleted": "1"}),
-        (entities, {"emails_deleted": f"if({IS_EMPLOYEE}, _emails, 0)"}),
+        (merge.retirement(entities), {"emails_deleted": "_emails"}),
     ]
     effects = [
         changed_rows(marked, "update", "delete").selectExpr(

@@ -92,14 +92,19 @@ class Merge:
         return mutations.accumulate_balances(self.tables["salespeople"], self.pairs, PERSON, AMOUNT_COLUMNS, forfeited)
 
     def business_entities(self) -> DataFrame:
-        """Stores go to the target. The source stays on as an inactive employee without e-mail addresses."""
-        handed_on = mutations.remap_key(
-            self.tables["business_entities"], self.pairs, "sales_person_id", only=F.expr(IS_STORE)
-        )
+        """Both `store_handover` and `retirement`, since stores and employees share one table."""
+        return self.retirement(self.store_handover())
+
+    def store_handover(self) -> DataFrame:
+        """Stores go to the target."""
+        entities = self.tables["business_entities"]
+        handed_on = mutations.remap_key(entities, self.pairs, "sales_person_id", only=F.expr(IS_STORE))
+        return self._stamped(handed_on, "business_entities")
+
+    def retirement(self, entities: DataFrame) -> DataFrame:
+        """The source stays on as an inactive employee without e-mail addresses, and without a new stamp."""
         retired = {"current_flag": F.lit(0), "email_addresses": F.array()}
-        return mutations.soft_delete(
-            self._stamped(handed_on, "business_entities"), self.pairs, PERSON, retired, only=F.expr(IS_EMPLOYEE)
-        )
+        return mutations.soft_delete(entities, self.pairs, PERSON, retired, only=F.expr(IS_EMPLOYEE))
 
     def addresses(self) -> DataFrame:
         """The source's addresses are deleted, and the `new_addresses` are added."""

@@ -128,7 +128,7 @@ def merge_quota_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stores, with those of the sources handed to their targets and stamped."""
-    entities = new_state(planned_merge(spark, data_dir, "business_entities").business_entities())
+    entities = new_state(planned_merge(spark, data_dir, "business_entities").store_handover())
     return entities.where(IS_STORE).select(PERSON, "entity_name", "sales_person_id", *_STAMPS)
 
 
@@ -139,7 +139,8 @@ def merge_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_retire_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """All employees, with the sources inactive and without e-mail addresses."""
-    entities = new_state(planned_merge(spark, data_dir, "business_entities").business_entities())
+    merge = planned_merge(spark, data_dir, "business_entities")
+    entities = new_state(merge.retirement(merge.tables["business_entities"]))
     return entities.where(IS_EMPLOYEE).select(PERSON, "current_flag", "email_addresses", *_STAMPS)
 
 

@@ -39,7 +39,10 @@ def publish_each_batch(
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = store.draft()
-        if number > draft.notes.get("stream_batch", -1):
+        last_published = draft.notes.get("stream_batch", -1)
+        if number < last_published:
+            raise RuntimeError(f"{store.root} is at batch {last_published}, but its checkpoint is at {number}.")
+        if number > last_published:
             apply(draft, batch)
             draft.notes["stream_batch"] = number
             draft.publish()

@@ -1,5 +1,6 @@
 """Results worked out by hand, the order of rows, and the shape of the plans."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -92,6 +93,15 @@ def test_a_report_reads_four_fact_columns_once_and_sums_them_before_any_join(odd
     assert not any("Python" in line for line in lines)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.location_profile, queries.daily_facts, queries.fact_row_fates, queries.count_cell_audit]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, odd_dir, capsys, query):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, odd_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_preview_holds_a_thousand_real_rows(spark, odd_dir, odd):
     rows = queries.fact_preview(spark, odd_dir).collect()
     assert len(rows) == 1000 and {row.total_rows for row in rows} == {odd["epidemiology"].count()}

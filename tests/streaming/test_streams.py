@@ -94,3 +94,13 @@ def test_a_batch_that_fails_midway_is_applied_once_after_the_restart(spark, stor
     assert store.current().names == []
     publish_each_batch(facts, store, append).awaitTermination()
     assert store.current().table("facts").count() == len(FACTS)
+
+
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, store, tmp_path):
+    draft = store.draft()
+    draft.notes["stream_batch"] = 5
+    draft.publish()
+    write_rows(tmp_path / "inbox" / "facts.parquet", "epidemiology", FACTS)
+    facts = arriving(spark, str(tmp_path / "inbox"), "epidemiology")
+    with pytest.raises(Exception, match="is at batch 5, but its checkpoint is at 0"):
+        regional.append_first_arrivals(facts, store).awaitTermination()
