@@ -13,7 +13,7 @@ from tallyfold.plans.merge import queries as merge_queries
 from tallyfold.plans.merge import steps as merge_steps
 from tallyfold.plans.merge.effects import SALES_TABLES
 from tallyfold.plans.merge.inputs import planned_merge
-from tallyfold.plans.merge.run import run_merge
+from tallyfold.plans.merge.run import merge_salesperson, run_merge
 from tallyfold.plans.models import queries as model_queries
 from tallyfold.plans.regional import queries as regional_queries
 from tallyfold.plans.regional import steps as regional_steps
@@ -21,9 +21,9 @@ from tallyfold.plans.regional.locations import LEVELS
 from tallyfold.plans.regional.reports import export_reports, regional_report
 from tallyfold.plans.regional.run import STAGES, run_regional_reporting
 from tallyfold.session import build_session
-from tallyfold.sources.schemas import LOCATION_TABLES, REGIONAL_TABLES
+from tallyfold.sources.schemas import ADDRESS_FIELDS, LOCATION_TABLES, REGIONAL_TABLES
 from tallyfold.sources.store import FORMAT_OPTIONS, Snapshot, TableStore
-from tallyfold.sources.tables import read_table, read_tables
+from tallyfold.sources.tables import Tables, read_table, read_tables
 from tallyfold.streaming import merge as merge_streams
 from tallyfold.streaming import regional as regional_streams
 from tallyfold.streaming.batches import arriving
@@ -51,13 +51,13 @@ def regional_run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or write the report of one level."""
-    tables = read_tables(spark, args.tables, REGIONAL_TABLES)
+    tables = _regional_tables(spark, args.tables)
     _deliver(regional_report(tables, args.level, args.country, args.state, args.county), args)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the three level reports as Parquet and as CSV."""
-    _describe(export_reports(read_tables(spark, args.tables, REGIONAL_TABLES), TableStore(spark, args.output)))
+    _describe(export_reports(_regional_tables(spark, args.tables), TableStore(spark, args.output)))
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,6 +66,14 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     _describe(run_merge(args.tables, requests, args.at or datetime.now(), args.output, args.legacy))
 
 
+def merge_one(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold one salesperson into another, with an address for the target should it lack that type."""
+    store = TableStore(spark, args.output)
+    store.start_from(args.tables, SALES_TABLES)
+    address = [getattr(args, name) for name in ADDRESS_FIELDS]
+    _describe(merge_salesperson(store, args.from_id, args.to_id, *address, args.address_type_id))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the files that arrive in an inbox; resumes after a stop."""
     rows = arriving(spark, args.inbox, STREAM_INPUTS[args.job], args.files_per_batch)
@@ -101,6 +109,12 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
     _describe(store.current(), superseded=store.superseded_folders())
 
 
+def _regional_tables(spark: SparkSession, folder: str) -> Tables:
+    """The four regional tables from a folder of tables, or from what `regional-run` has published."""
+    published = TableStore(spark, folder).current()
+    return published.tables(REGIONAL_TABLES) if published.version else read_tables(spark, folder, REGIONAL_TABLES)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.options(**FORMAT_OPTIONS[args.format]).save(args.output, args.format)
@@ -150,6 +164,13 @@ def build_parser() -> argparse.ArgumentParser:
     option("--at", type=datetime.fromisoformat, help="the time to stamp on changed rows; by default now")
     option("--legacy", action="store_true", help="drop the sources' quotas, as earlier merges did")
 
+    option = command(merge_one, tables, publishing)
+    option("from_id", type=int, help="the source, who goes")
+    option("to_id", type=int, help="the target, who stays")
+    option("--address-type-id", type=int, required=True)
+    for name, kind in ADDRESS_FIELDS.items():
+        option(f"--{name.replace('_', '-')}", type=int if kind == "bigint" else str)
+
     option = command(stream, tables, publishing)
     option("job", choices=STREAM_INPUTS)
     option("--inbox", required=True, help="folder in which Parquet files arrive")

@@ -33,7 +33,7 @@ def forecast_week(facts: DataFrame, first_day: date) -> DataFrame:
         "location_key",
         F.col("cases").alias("last_week"),
         F.col("next_cases").alias("actual"),
-        F.greatest(F.expm1(level + expected_growth), F.lit(0.0)).alias("forecast"),
+        F.greatest(F.expm1(level + F.least(expected_growth, F.lit(MAX_GROWTH))), F.lit(0.0)).alias("forecast"),
     )
 
 

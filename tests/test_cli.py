@@ -3,6 +3,8 @@ import json
 import pytest
 
 from tallyfold import cli
+from tallyfold.sources.schemas import REGIONAL_TABLES
+from tallyfold.sources.store import TableStore
 from tests.made_up import small_regional_tables, small_sales_tables
 from tests.support import write_rows, write_tables
 
@@ -32,6 +34,17 @@ def test_a_merge_is_published_and_listed(tables, store, capsys):
     assert listing["version"] == 2 and len(listing["tables"]) == 8 and listing["superseded"] == []
 
 
+def test_one_merge_takes_its_address_from_the_options(tables, store):
+    cli.main(["merge-one", "1", "2", "--address-type-id=5", "--city=Town", "--tables", tables, "--output", store.root])
+    assert store.current().table("addresses").where("address_id = 13").first().city == "Town"
+
+
+def test_reports_are_exported_from_published_tables(spark, tables, store, tmp_path):
+    store.start_from(tables, REGIONAL_TABLES)
+    cli.main(["export", "--tables", store.root, "--output", str(tmp_path / "exports")])
+    assert TableStore(spark, str(tmp_path / "exports")).current().table("report_state_csv").count() == 1
+
+
 def test_a_stream_works_off_its_inbox(tables, store, tmp_path):
     write_rows(tmp_path / "inbox" / "facts.parquet", "epidemiology", small_regional_tables()["epidemiology"])
     cli.main(["stream", "reports", "--tables", tables, "--inbox", str(tmp_path / "inbox"), "--output", store.root])
