@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.functions.dates import month_start, parse_date, week_start
-from tallyfold.operators.joins import lookup, prefilter
+from tallyfold.operators.joins import prefilter
+from tallyfold.operators.relational import stack
 from tallyfold.plans.regional.facts import TOTALLED_COUNTS, daily_facts, dated
 from tallyfold.plans.regional.locations import location_profile
 from tallyfold.plans.regional.refresh import add_key_totals, stored_summaries
@@ -77,10 +78,14 @@ def append_first_arrivals(facts: DataFrame, store: TableStore, interval: str | N
     text_hash = F.xxhash64(*SUBMISSION_TEXT).alias("text_hash")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        firsts = batch.groupBy(*SUBMISSION_TEXT).agg(F.min("loaded_at").alias("loaded_at"))
+        sightings = batch.withColumn("is_stored", F.lit(False))
         if "submissions" in draft.names:
             stored = draft.table("submissions", periods_of(batch, month)).select(*SUBMISSION_TEXT, text_hash)
-            firsts = lookup(firsts, prefilter(stored, batch.select(text_hash)), SUBMISSION_TEXT, "left_anti")
-        draft.append("submissions", firsts, month)
+            possible_originals = prefilter(stored, batch.select(text_hash))
+            sightings = stack([sightings, possible_originals.withColumn("is_stored", F.lit(True))])
+        submissions = sightings.groupBy(*SUBMISSION_TEXT).agg(
+            F.min("loaded_at").alias("loaded_at"), F.bool_or("is_stored").alias("is_stored")
+        )
+        draft.append("submissions", submissions.where("NOT is_stored").drop("is_stored"), month)
 
     return publish_each_batch(facts, store, apply, interval)
