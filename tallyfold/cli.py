@@ -171,8 +171,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, kind in ADDRESS_FIELDS.items():
         option(f"--{name.replace('_', '-')}", type=int if kind == "bigint" else str)
 
-    option = command(stream, tables, publishing)
+    option = command(stream, publishing)
     option("job", choices=STREAM_INPUTS)
+    option("--tables", default=".", help="folder with the static tables, for the jobs that join any")
     option("--inbox", required=True, help="folder in which Parquet files arrive")
     option("--interval", help="such as '1 minute'; without it, the job stops once the inbox is done")
     option("--files-per-batch", type=int)

@@ -65,9 +65,7 @@ def _flag_hubs(calls: DataFrame, min_hub_calls: int) -> DataFrame:
     return flag_matches(calls, hubs.where("is_hub").select("to_id"), "to_hub")
 
 
-def _independent_groups(
-    calls: DataFrame, claims: DataFrame, has_hubs: bool, max_rows: int | None
-) -> DataFrame | None:
+def _independent_groups(calls: DataFrame, claims: DataFrame, has_hubs: bool, max_rows: int | None) -> DataFrame | None:
     """The calls and the claims that matter to them, by `component`; None if one has more than `max_rows`."""
     claim = [name for name in claims.columns if name != "holder"]
     edges = calls.selectExpr("from_id", "if(to_hub, from_id, to_id) AS to_id")

@@ -1,6 +1,6 @@
 """Projections, filters, aggregations and sorts that several jobs share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -71,7 +71,7 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, order, F.max)
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = [name for name in df.columns if name not in (*keys, *order)]
     picked = df.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.select(*[name if name in keys else f"_row.{name}" for name in df.columns])

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.operators.regression import fit_linear
@@ -41,7 +41,7 @@ def _weekly_history(facts: DataFrame, first_day: date) -> DataFrame:
     """Cases per location and week, beside those of the weeks around it. Week 0 is the one to forecast."""
     timeline = Window.partitionBy("location_key").orderBy("week")
 
-    def cases_at(offset: int):
+    def cases_at(offset: int) -> Column:
         return F.sum("cases").over(timeline.rangeBetween(offset, offset))
 
     return (

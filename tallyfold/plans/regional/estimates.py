@@ -3,7 +3,7 @@
 There are few such groups and each is huge, so tasks send on fixed-size sketches or sums, never rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import month_start
@@ -23,7 +23,7 @@ QUANTILE_SKETCH_SIZE = 4096
 SHARE_TOLERANCE = 1e-12
 
 
-def _by_level_and_month(daily: DataFrame):
+def _by_level_and_month(daily: DataFrame) -> GroupedData:
     placed = daily.where("aggregate_level IS NOT NULL AND date IS NOT NULL")
     return placed.groupBy("aggregate_level", month_start("date").alias("month_start"))
 

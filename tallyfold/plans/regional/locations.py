@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import exact_ratio
 from tallyfold.functions.text import name_key
+from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import with_position
 from tallyfold.operators.relational import clean_counts, filter_all_positive, filter_optional
 from tallyfold.sources.schemas import EXTRACT_COLUMNS, POPULATION_COLUMNS, SENIOR_BANDS
@@ -72,7 +73,8 @@ def head_counts(demographics: DataFrame) -> DataFrame:
 
 def join_dimensions(index: DataFrame, geography: DataFrame, demographics: DataFrame) -> DataFrame:
     """Every combination of rows with one key: a key missing anywhere vanishes, a repeated one multiplies."""
-    return index.join(geography, "location_key").join(demographics, "location_key")
+    # Two joins of one kind would share a shuffle, and a key with very many copies could not be split.
+    return lookup(index, geography, ["location_key"], "inner").join(demographics, "location_key")
 
 
 def location_profile(tables: Tables) -> DataFrame:

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.operators.joins import lookup
 from tallyfold.operators.relational import sort_within_parents, stack_labelled
 from tallyfold.plans.regional.locations import (
     LEVELS,
@@ -27,7 +28,7 @@ EXPORT_FORMATS = ("parquet", "csv")
 
 def join_profile(summaries: DataFrame, profile: DataFrame) -> DataFrame:
     """Turn summary rows into report rows. A place without a profile is dropped; repeated profiles multiply."""
-    joined = summaries.join(profile.select("location_key", *PROFILE_MEASURES), "location_key")
+    joined = lookup(profile.select("location_key", *PROFILE_MEASURES), summaries, ["location_key"], "inner")
     return joined.select(*[name for name in PLACE_COLUMNS if name in summaries.columns], *REPORT_MEASURES)
 
 

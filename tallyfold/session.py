@@ -73,9 +73,7 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one independent Spark action per item side by side, under the caller's job group.
 
     Every action has ended by the time the first failure is raised.

@@ -1,15 +1,7 @@
 import pytest
 
 from tallyfold.operators import joins
-from tests.support import assert_same_rows, final_plan, frame, settings
-
-SPLIT_SMALL_PARTITIONS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.shuffle.partitions": "40",
-}
+from tests.support import SPLIT_SMALL_PARTITIONS, assert_same_rows, final_plan, frame, settings
 
 
 def test_matching_multiplies_nothing_and_treats_null_as_a_key(spark):

@@ -32,6 +32,14 @@ AS_IF_LARGE = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     "spark.sql.shuffle.partitions": "3",
 }
+# Settings under which a few thousand rows on one key count as skew.
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.shuffle.partitions": "40",
+}
 
 
 def frame(spark, schema, rows):
