@@ -1,15 +1,33 @@
 """Each operator with its production settings, applied to the corpus tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm.corpus import read_corpus_table
+from tallyfold.llm.corpus import document_texts, read_corpus_table
+from tallyfold.llm.decontamination import flag_contaminated
+from tallyfold.llm.jaccard_join import jaccard_components
 from tallyfold.llm.packing import pack_documents
+from tallyfold.llm.pseudo_likelihood import score_documents, train_masked_model
+from tallyfold.llm.quality import ACCEPTED_SCORE, fit_quality_model, quality_score
 from tallyfold.llm.search import integer_vectors, top_k_search
+from tallyfold.llm.seed_extend import remove_repeated_words
+from tallyfold.llm.suffix_dedup import remove_earlier_bytes
 from tallyfold.llm.token_files import read_token_files, write_token_files
 from tallyfold.session import scratch_folder
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict. A fifth of the ids is held out from learning, to measure it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    score = quality_score(spark, fit_quality_model(docs, labels.where(~_is_held_out())))
+    scored = document_texts(docs).select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once the corpus is packed into sequences of 1,024 tokens."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), with_ids=False)
@@ -21,6 +39,36 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when all repeated runs of 35 words go."""
+    trimmed = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"), min_words=35)
+    return trimmed.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a masked model that is trained on the corpus itself."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, train_masked_model(docs))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds four fifths of the five-word shingles of a benchmark item."""
+    return flag_contaminated(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when 50-byte strings of earlier documents go."""
+    trimmed = remove_earlier_bytes(read_corpus_table(spark, data_dir, "documents"), min_bytes=50)
+    return trimmed.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, when sets of four-word shingles link at a Jaccard similarity of 0.85."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place, length and checksum as read back."""
     folder = scratch_folder(spark, "tokens")

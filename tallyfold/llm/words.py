@@ -16,9 +16,13 @@ class Words(NamedTuple):
     codes: np.ndarray
     bounds: np.ndarray
 
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash for each distinct word, the same in every batch."""
+        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash for every word, the same in every batch."""
-        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary.to_numpy(False)), np.uint64)[self.codes]
+        """The hash of every word of every text."""
+        return self.vocabulary_hashes()[self.codes]
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
