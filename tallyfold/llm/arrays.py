@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 WORKING_BYTES = 2 * 2**20
 
@@ -78,6 +79,19 @@ def binary_column(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def compressed_column(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like `binary_column`, with each row compressed. Like bytes of its elements are put side by side first."""
+    compress, planes = zstandard.ZstdCompressor(level=1).compress, flat.view(np.uint8).reshape(-1, flat.itemsize)
+    return pa.array([compress(planes[start:end].T.tobytes()) for start, end in pairwise(bounds.tolist())], pa.binary())
+
+
+def decompressed_values(column: pa.ChunkedArray, dtype: np.dtype | str = "u1") -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `compressed_column`."""
+    decompress, width = zstandard.ZstdDecompressor().decompress, np.dtype(dtype).itemsize
+    rows = [np.frombuffer(decompress(row.as_py()), np.uint8).reshape(width, -1).T.tobytes() for row in column]
+    return np.frombuffer(b"".join(rows), dtype), bounds_of(np.fromiter(map(len, rows), np.int64)) // width
+
+
 def working_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = WORKING_BYTES
 ) -> Iterator[pa.RecordBatch]:

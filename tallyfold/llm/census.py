@@ -47,7 +47,7 @@ class Census(NamedTuple):
 
         def report(block: Block) -> pa.Table:
             hashes, tags = enumerate_block(block)
-            entries = np.sort(self._keys(hashes) << 8 | tags)
+            entries = np.sort(self.keys(hashes) << 8 | tags)
             repeats = run_bounds(entries)
             entries = entries[repeats[:-1]]
             bounds = run_bounds(entries >> 40)
@@ -73,13 +73,13 @@ class Census(NamedTuple):
         answers = [np.append(flat_values(notes[name])[0], np.uint8(0)) for name in Counts._fields]
 
         def look_up(hashes: np.ndarray) -> Counts:
-            found = pc.index_in(self._keys(hashes), repeated).fill_null(-1).to_numpy()
+            found = pc.index_in(self.keys(hashes), repeated).fill_null(-1).to_numpy()
             return Counts(*(answer[found] for answer in answers))
 
         return look_up
 
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The bucket in the upper half, and the hash's own lower half."""
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """What is counted of each hash: its bucket in the upper half, and its own lower half."""
         return (hashes >> 32) * np.uint64(self.buckets) & ~_LOW_BITS | hashes & _LOW_BITS
 
 

@@ -7,28 +7,47 @@
 4. The marks return to the blocks, which apply them to every occurrence of their segments.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyfold.llm.arrays import binary_column, bounds_of, merge_ranges, ranges, row_numbers, run_bounds
-from tallyfold.llm.blocks import Block, Blocks, notes_with
+from tallyfold.llm.arrays import (
+    binary_column,
+    bounds_of,
+    compressed_column,
+    decompressed_values,
+    merge_ranges,
+    ranges,
+    row_numbers,
+    run_bounds,
+)
+from tallyfold.llm.blocks import Block, Blocks
 from tallyfold.llm.census import Census
 from tallyfold.llm.winnowing import Segments, Winnower
 
 CROWDED_VARIETY = 32
-COMPARED_BYTES = 8 * 2**20
+COMPARED_BYTES = 6 * 2**20
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 _SEGMENTS_PER_GATHER = 2**13
-_SEGMENT_SCHEMA = (
-    "anchor bigint, segment binary, anchor_offset int, occurrences int, first_id bigint, last_id bigint, "
-    "block bigint, number int"
+
+# Segments and marks are many and short, so those between one block and one bucket travel as one compressed row.
+_SEGMENT_TYPE = np.dtype(
+    [
+        ("anchor", "<u4"),
+        ("number", "<u4"),
+        ("n_bytes", "<i4"),
+        ("anchor_offset", "<i4"),
+        ("occurrences", "<i4"),
+        ("first_id", "<i8"),
+        ("has_later_ids", "?"),
+    ]
 )
-_MARK_SCHEMA = "block bigint, number int, mark_start int, mark_end int, from_id bigint"
+_MARK_TYPE = np.dtype([("number", "<u4"), ("start", "<i4"), ("end", "<i4"), ("from_id", "<i8")])
 
 
 class Units(NamedTuple):
@@ -99,8 +118,8 @@ def remove_repeats(
         units = method.split(block.rows["text"])
         return _distinct_segments(block, units, *_shared_segments(block, units, method, census))
 
-    def mark_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _mark_stream(batches, method)
+    def mark_bucket(parcels: pa.Table) -> pa.Table:
+        return _mark_bucket(parcels, method)
 
     def apply_marks(block: Block) -> pa.Table:
         units = method.split(block.rows["text"])
@@ -110,13 +129,13 @@ def remove_repeats(
         return describe(block, _cut_out(units, starts, ends))
 
     counts = census.take(blocks, list_anchors)
-    segments = blocks.visit(send_segments, _SEGMENT_SCHEMA, counts)
-    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor", "first_id")
-    return blocks.visit(apply_marks, schema, counts, by_anchor.mapInArrow(mark_segments, _MARK_SCHEMA))
+    parcels = blocks.visit(send_segments, "bucket bigint, block bigint, segments binary, texts binary", counts)
+    marks = parcels.groupBy("bucket").applyInArrow(mark_bucket, "block bigint, marks binary")
+    return blocks.visit(apply_marks, schema, counts, marks)
 
 
 def _shared_segments(block: Block, units: Units, method: Method, census: Census) -> tuple[Segments, np.ndarray]:
-    """The block's segments whose anchor recurs, with equal ones side by side, and the bounds of those runs."""
+    """The block's segments whose anchor recurs, by bucket and with equal ones in runs, and the bounds of those."""
     winnower = Winnower(method.window, method.gram)
     segments = winnower.segments(units.values, units.bounds, block.is_original)
     counts = census.reader(block)(segments.anchors)
@@ -126,9 +145,10 @@ def _shared_segments(block: Block, units: Units, method: Method, census: Census)
     lengths = np.full(len(starts), method.window)
     windows = Segments(starts, lengths, np.zeros_like(starts), winnower.fingerprints(units.values, starts, lengths))
     contents = np.append(winnower.fingerprints(units.values, whole.starts, whole.lengths), windows.anchors)
-    order = np.argsort(contents, kind="stable")
-    shared = Segments(*map(np.append, whole, windows)).select(order)
-    return shared, run_bounds(contents[order], shared.anchors)
+    shared = Segments(*map(np.append, whole, windows))
+    keys = census.keys(shared.anchors)
+    order = np.argsort(keys >> 32 << 40 | contents >> 24, kind="stable")
+    return shared._replace(anchors=keys).select(order), run_bounds(contents[order], keys[order])
 
 
 def _rows_at(units: Units, positions: np.ndarray) -> np.ndarray:
@@ -139,76 +159,65 @@ def _distinct_segments(block: Block, units: Units, shared: Segments, runs: np.nd
     distinct, doc_ids = shared.select(runs[:-1]), block.doc_ids[_rows_at(units, shared.starts)]
     starts = units.byte_positions(distinct.starts)
     sizes = units.byte_positions(distinct.starts + distinct.lengths) - starts
-    gathers = (slice(first, first + _SEGMENTS_PER_GATHER) for first in range(0, len(starts), _SEGMENTS_PER_GATHER))
-    texts = [binary_column(units.data[ranges(starts[some], sizes[some])], bounds_of(sizes[some])) for some in gathers]
+    first_ids, last_ids = doc_ids[runs[:-1]], doc_ids[runs[1:] - 1]
+    fields = distinct.anchors, np.arange(len(starts)), sizes, distinct.anchor_offsets, np.diff(runs), first_ids
+    records = np.rec.fromarrays([*fields, last_ids > first_ids], _SEGMENT_TYPE)
+    gathers = (slice(first, first + _SEGMENTS_PER_GATHER) for first in range(0, len(starts) + 1, _SEGMENTS_PER_GATHER))
+    texts = np.concatenate([units.data[ranges(starts[some], sizes[some])] for some in gathers])
+    buckets = (distinct.anchors >> 32).astype(np.int64)
+    bounds = run_bounds(buckets)
     return pa.table(
         {
-            "anchor": distinct.anchors.view(np.int64),
-            "segment": pa.chunked_array(texts, pa.binary()),
-            "anchor_offset": distinct.anchor_offsets.astype(np.int32),
-            "occurrences": np.diff(runs).astype(np.int32),
-            "first_id": doc_ids[runs[:-1]],
-            "last_id": doc_ids[runs[1:] - 1],
-            "block": np.full(len(starts), block.number),
-            "number": np.arange(len(starts), dtype=np.int32),
+            "bucket": buckets[bounds[:-1]],
+            "block": np.full(len(bounds) - 1, block.number),
+            "segments": compressed_column(records, bounds),
+            "texts": compressed_column(texts, bounds_of(sizes)[bounds]),
         }
     )
 
 
-def _mark_stream(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.RecordBatch]:
-    """Mark rows that arrive by anchor and `first_id`, a bounded stretch at a time.
-
-    An anchor may go on in the next stretch, so the first row of each of its distinct segments is carried over.
-    """
-    waiting, new_bytes = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        new_bytes += batch["segment"].nbytes
-        if new_bytes >= COMPARED_BYTES:
-            marks, carried = _mark_rows(pa.concat_batches(waiting), method)
-            waiting, new_bytes = [carried], 0
-            yield marks
-    if new_bytes:
-        yield _mark_rows(pa.concat_batches(waiting), method)[0]
-
-
-def _mark_rows(rows: pa.RecordBatch, method: Method) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    anchors, occurrences = rows["anchor"].to_numpy(), rows["occurrences"].to_numpy()
-    anchor_of_row = row_numbers(run_bounds(anchors))
-    has_company = np.bincount(anchor_of_row, occurrences)[anchor_of_row] > 1
-    rows = rows.filter(has_company | (anchors == anchors[-1]))
+def _mark_bucket(parcels: pa.Table, method: Method) -> pa.Table:
+    """Compare the distinct segments of a bucket, and address the marks to every block that sent such a segment."""
+    sent, parcel_bounds = decompressed_values(parcels["segments"], _SEGMENT_TYPE)
+    order = np.lexsort((sent["first_id"], sent["anchor"]))
+    anchor_numbers = row_numbers(run_bounds(sent["anchor"][order]))
+    order = order[np.bincount(anchor_numbers, sent["occurrences"][order])[anchor_numbers] > 1]
+    texts = binary_column(decompressed_values(parcels["texts"])[0], bounds_of(sent["n_bytes"]))
     # Equal segments have equal anchors, so numbering them as they first appear keeps an anchor's together.
-    encoded = rows["segment"].dictionary_encode()
-    segment_of_row = encoded.indices.to_numpy()
-    distinct = rows.take(np.unique(segment_of_row, return_index=True)[1])
-    groups = run_bounds(distinct["anchor"].to_numpy())
-    occurrences = np.bincount(segment_of_row, rows["occurrences"].to_numpy())
-    offsets, first_ids = distinct["anchor_offset"].to_numpy(), distinct["first_id"].to_numpy()
-    marks = method.compare(Meeting(encoded.dictionary, groups, offsets, first_ids, occurrences), method.window)
-
-    mark_bounds = np.searchsorted(marks.segments, np.arange(distinct.num_rows + 1))
-    marks_per_row = np.diff(mark_bounds)[segment_of_row]
-    mark, row = ranges(mark_bounds[segment_of_row], marks_per_row), np.repeat(np.arange(rows.num_rows), marks_per_row)
-    applies = marks.from_ids[mark] <= rows["last_id"].to_numpy()[row]
-    mark, row = mark[applies], row[applies]
-    addressed = {
-        "block": rows["block"].take(row),
-        "number": rows["number"].take(row),
-        "mark_start": marks.starts[mark].astype(np.int32),
-        "mark_end": marks.ends[mark].astype(np.int32),
-        "from_id": marks.from_ids[mark],
-    }
-    return pa.record_batch(addressed), distinct.slice(groups[-2])
+    encoded = texts.take(order).dictionary_encode()
+    segments = encoded.indices.to_numpy()
+    distinct = sent[order[np.unique(segments, return_index=True)[1]]]
+    marks = _compare(method, encoded.dictionary, distinct, np.bincount(segments, sent["occurrences"][order]))
+
+    as_sent, mark_bounds = np.argsort(order), np.searchsorted(marks.segments, np.arange(len(distinct) + 1))
+    n_marks = np.diff(mark_bounds)[segments[as_sent]]
+    mark, entry = ranges(mark_bounds[segments[as_sent]], n_marks), np.repeat(order[as_sent], n_marks)
+    may_apply = sent["has_later_ids"][entry] | (marks.from_ids[mark] <= sent["first_id"][entry])
+    mark, entry = mark[may_apply], entry[may_apply]
+    records = np.rec.fromarrays([sent["number"][entry], *(column[mark] for column in marks[1:])], _MARK_TYPE)
+    bounds = np.searchsorted(entry, parcel_bounds)
+    answers = pa.table({"block": parcels["block"], "marks": compressed_column(records, bounds)})
+    return answers.filter(np.diff(bounds) > 0)
+
+
+def _compare(method: Method, texts: pa.Array, distinct: np.ndarray, occurrences: np.ndarray) -> Marks:
+    """Apply the method to a bounded stretch of anchors at a time."""
+    groups, found = run_bounds(distinct["anchor"]), [Marks(*np.empty((4, 0), np.int64))]
+    for low, high in pairwise(run_bounds(bounds_of(distinct["n_bytes"])[groups[:-1]] // COMPARED_BYTES)):
+        some, bounds = slice(groups[low], groups[high]), groups[low : high + 1] - groups[low]
+        offsets, first_ids = distinct["anchor_offset"][some], distinct["first_id"][some]
+        marks = method.compare(Meeting(texts[some], bounds, offsets, first_ids, occurrences[some]), method.window)
+        found.append(marks._replace(segments=marks.segments + some.start))
+    return Marks(*map(np.concatenate, zip(*found)))
 
 
 def _marked_ranges(block: Block, units: Units, shared: Segments, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    marks = notes_with(block.notes.select(["number", "mark_start", "mark_end", "from_id"]), "number")
-    numbers, mark_starts, mark_ends, from_ids = (column.to_numpy() for column in marks.columns)
-    occurrences = np.diff(runs)[numbers]
-    mark, starts = np.repeat(np.arange(len(numbers)), occurrences), shared.starts[ranges(runs[numbers], occurrences)]
-    applies = block.doc_ids[_rows_at(units, starts)] >= from_ids[mark]
+    marks, _ = decompressed_values(block.notes["marks"].drop_null(), _MARK_TYPE)
+    occurrences = np.diff(runs)[marks["number"]]
+    mark, starts = row_numbers(bounds_of(occurrences)), shared.starts[ranges(runs[marks["number"]], occurrences)]
+    applies = block.doc_ids[_rows_at(units, starts)] >= marks["from_id"][mark]
     mark, starts = mark[applies], starts[applies]
-    return starts + mark_starts[mark], starts + mark_ends[mark]
+    return starts + marks["start"][mark], starts + marks["end"][mark]
 
 
 def _cut_out(units: Units, starts: np.ndarray, ends: np.ndarray) -> Removal:
