@@ -57,7 +57,8 @@ def test_held_out_texts_beat_their_own_words_shuffled(spark):
     model = train_masked_model(documents(spark, list(enumerate(texts[20:]))))
     held_out = [(2 * n, text) for n, text in enumerate(texts[:20])]
     held_out += [(doc_id + 1, " ".join(rng.sample(text.split(), 240))) for doc_id, text in held_out]
-    perplexity = {row.doc_id: row.pseudo_perplexity for row in score_documents(documents(spark, held_out), model).collect()}
+    scored = score_documents(documents(spark, held_out), model)
+    perplexity = dict(scored.select("doc_id", "pseudo_perplexity").collect())
     assert all(10 * perplexity[2 * n] < perplexity[2 * n + 1] for n in range(20))
 
 

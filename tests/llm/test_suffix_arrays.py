@@ -24,9 +24,9 @@ def test_any_texts_side_by_side(texts):
     assert_sorted_like_python(texts)
 
 
-@pytest.mark.parametrize("text", [b"a" * 500, b"ab" * 300, bytes(range(256)), bytes(range(256))[::-1], b"aab" * 99 + b"b"])
+@pytest.mark.parametrize("text", [b"a" * 500, b"aab" * 99 + b"b", bytes(range(256)), bytes(range(256))[::-1]])
 def test_periodic_and_monotone_texts(text):
-    assert_sorted_like_python([text, b"", text[1:]])
+    assert_sorted_like_python([text, b"", text[1:], b"ab" * 300])
 
 
 def test_more_texts_than_go_side_by_side():
