@@ -1,18 +1,28 @@
-"""CSV files with a header, read and written without changing a cell."""
+"""CSV files with a header, read and written without changing a cell.
+
+Spark's own reader gives a file whose cells may hold line breaks to a single task. Here files of every size
+are read as splits of lines instead. A first pass notes for each split how it would end if it began inside or
+outside a quoted cell. That small table settles how each really begins, and a second pass parses the records
+where they lie. Only the records that cross the border of a split are ever shuffled.
+"""
 
-import csv
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import quoted
-from tallyfold.operators.joins import broadcast_if_small
-from tallyfold.operators.ranking import number_rows
-from tallyfold.operators.relational import any_of, stack
-from tallyfold.session import materialize
-from tallyfold.sources.files import plain_path, without_wildcards
+from tallyfold.operators.joins import fits_broadcast
+from tallyfold.session import materialize_as_table
+from tallyfold.sources.csv_splits import (
+    PLAN_SCHEMA,
+    SURVEY_SCHEMA,
+    MalformedCsv,
+    SplitReader,
+    column_names,
+    parse_records,
+)
+from tallyfold.sources.files import Files, plain_path
 from tallyfold.sources.tables import require_columns
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes, swallow NUL characters and trim cells.
@@ -27,78 +37,88 @@ CSV_OPTIONS = {
     "quoteAll": "true",
     "mode": "FAILFAST",
 }
+FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+
+# A longer record is refused, so that a stray quote cannot make a task gather the rest of a file.
+MAX_RECORD_BYTES = 2**20
 
-# Spark gives a file whose cells may hold line breaks to a single task. Larger ones take a parallel route.
-MAX_WHOLE_FILE_BYTES = 2**30
+_PEEKED_BYTES = 2**16
 
 
 def csv_ingest(
-    spark: SparkSession, path: str, required: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession, path: str, required: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """Load a CSV file, or a folder of them, with every column as text and empty cells as ''.
+    """Load a UTF-8 CSV file, or a folder of them, with every column as text and empty cells as ''.
 
-    Columns are matched by header name, so files may order them differently or bring further ones.
-    A file that lacks a `required` column is refused before any row is loaded.
+    Records end with LF, CRLF or CR, and empty lines are skipped. A file's first line is its header, and columns
+    are matched by name, so files may order them differently or bring further ones. A quote within an unquoted
+    cell is plain text. A file that lacks a `required` column or never closes a quoted cell is refused before any
+    row is loaded. A record with too many or too few cells, or of more than `max_record_bytes`, fails the load.
     """
-    layouts = defaultdict(list)
-    for file, (header, size) in _headers_and_sizes(spark, path, required).items():
-        require_columns(file, header, required)
-        layouts[header, size > max_whole_file_bytes].append(without_wildcards(file))
-    pieces = []
-    for (header, is_large), files in layouts.items():
-        read = _read_in_pieces if is_large else _read_whole
-        schema = ", ".join(f"{quoted(name)} string" for name in header)
-        pieces.append(read(spark, [path] if len(layouts) == 1 else files, schema))
-    cells = stack(pieces)
-    return cells.selectExpr(*[f"coalesce({name}, '') AS {name}" for name in map(quoted, cells.columns)])
-
-
-def _headers_and_sizes(spark: SparkSession, path: str, required: Sequence[str]) -> dict[str, tuple[tuple, int]]:
-    """Header and size of each file below `path`. A header is the first line that names a required column."""
-    lines = spark.read.text(path)
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0")
-        .where(any_of(F.col("value").contains(name) for name in required))
-        .groupBy("_metadata.file_path", "_metadata.file_size")
-        .agg(F.first("value"))
-        .collect()
+    reader = SplitReader(_line_separator(spark, path), max_record_bytes)
+    text = spark.read.text(path, lineSep=reader.separator.decode())
+    lines = _with_fixed_splits(
+        text.select(_file_id(), F.expr("_metadata.file_block_start AS split"), F.expr("binary(value) AS line"))
     )
-    found = {plain_path(file): (tuple(next(csv.reader([line]))), size) for file, size, line in first_lines}
-    return {file: found.get(file, ((), 0)) for file in sorted(map(plain_path, lines.inputFiles())) or [path]}
+    surveyed = lines.mapInArrow(lambda batches: reader.survey(batches), SURVEY_SCHEMA)
+    plan = materialize_as_table(surveyed.groupBy("file").applyInArrow(lambda rows: reader.plan_file(rows), PLAN_SCHEMA))
 
+    headers = _checked_headers(plan, text, path, required)
+    layouts = [column_names(header) for header in headers]
+    columns = list(dict.fromkeys(name for layout in layouts for name in layout))
+    schema = ", ".join(f"{quoted(name)} string" for name in columns)
+    plan = plan.withColumn("layout", F.array_position(F.array(*map(F.lit, headers)), F.col("header")) - 1)
+    inner = _with_plan(lines, plan).mapInArrow(
+        lambda batches: parse_records(reader.inner_records(batches), layouts, columns), schema
+    )
+    crossing = plan.where("length(crossing) > 0").mapInArrow(
+        lambda batches: parse_records(reader.crossing_records(batches), layouts, columns), schema
+    )
+    return inner.union(crossing)
 
-def _read_whole(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS, enforceSchema=False).schema(schema).csv(paths)
 
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("file")
 
-def _read_in_pieces(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """Read files as lines, which splits anywhere, and rejoin the records that span several."""
-    text = spark.read.text(paths, lineSep="\n").selectExpr(
-        "value",
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-    )
-    lines = number_rows(text, ["file", "block", "place"], "line")
-    # Only the first and the last line of a broken record have an odd number of quotes.
-    is_end = F.expr("""(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1""")
-    broken = (
-        number_rows(lines.where(is_end).select("line"), ["line"], "end")
-        .groupBy(F.expr("end DIV 2"))
-        .agg(F.min("line").alias("record"), F.max("line").alias("last"))
-        .selectExpr("explode(sequence(record, last)) AS line", "record")
-    )
-    headers = lines.groupBy("file").agg(F.min("line").alias("line")).select("line")
-    special = broadcast_if_small(materialize(stack([broken, headers])))
-    rejoined = (
-        lines.join(special.where("record IS NOT NULL"), "line")
-        .groupBy("record")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n").alias("value"))
-    )
-    records = stack([lines.join(special, "line", "left_anti"), rejoined])
-    return (
-        records.select(F.rtrim("value", F.lit("\r")).alias("value"))
-        .where("value <> ''")
-        .select(F.from_csv("value", schema, CSV_OPTIONS).alias("cells"))
-        .select("cells.*")
-    )
+
+def _line_separator(spark: SparkSession, path: str) -> bytes:
+    """Where Spark cuts the files into lines. No row depends on it; it keeps a file with only CRs splittable."""
+    for file in map(plain_path, spark.read.text(path).inputFiles()[:1]):
+        head = Files(spark, file).read_head(file, _PEEKED_BYTES)
+        if len(head) == _PEEKED_BYTES and b"\r" in head and b"\n" not in head:
+            return b"\r"
+    return b"\n"
+
+
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """Plan the scan once. Spark would cut other splits for the second pass if executors came or went meanwhile."""
+    spark = lines.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+
+
+def _with_plan(lines: DataFrame, plan: DataFrame) -> DataFrame:
+    """The lines, still in their order, each with the plan of its split."""
+    split = ["file", "split"]
+    plan = plan.select(*split, "layout", "has_header", "starts_inside")
+    if fits_broadcast(plan):
+        return lines.join(F.broadcast(plan), split)
+    numbered = lines.withColumn("place", F.monotonically_increasing_id())
+    return numbered.join(plan, split).repartition(*split).sortWithinPartitions(*split, "place")
+
+
+def _checked_headers(plan: DataFrame, text: DataFrame, path: str, required: Sequence[str]) -> list[bytes]:
+    """The different header lines. Files are only looked up by name if one has to be refused."""
+    kinds = plan.groupBy("header", "fault").agg(F.min("file"), F.count_distinct("file")).orderBy("header").collect()
+    named = text.select(_file_id(), "_metadata.file_path")
+    for header, fault, file, _ in kinds:
+        names = column_names(header)
+        fault = fault or ("names a column twice" if len(set(names)) < len(names) else None)
+        if fault or not names or not set(required) <= set(names):
+            name = plain_path(named.where(F.col("file") == file).first().file_path)
+            require_columns(name, names, required)
+            raise MalformedCsv(f"{name} {fault or 'has no header'}")
+    files = set(map(plain_path, text.inputFiles())) or {path}
+    if sum(count for *_, count in kinds) < len(files):
+        empty = files - {plain_path(row.file_path) for row in named.distinct().toLocalIterator()}
+        require_columns(min(empty), (), required)
+    return [bytes(header) for header, *_ in kinds]

@@ -27,6 +27,10 @@ class Files:
         """`path` with its scheme, so that it means the same from any working directory."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if it does not exist."""
         return [status.getPath().getName() for status in self._listing(folder)]
@@ -44,6 +48,14 @@ class Files:
         finally:
             stream.close()
 
+    def read_head(self, path: str, size: int) -> bytes:
+        """The first `size` bytes of a file, or all of a shorter one."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that must not exist yet."""
         stream = self._system.create(self._path(path), False)

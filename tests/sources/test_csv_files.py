@@ -1,47 +1,100 @@
+import csv
 import gzip
+import io
 import itertools
+import random
 from functools import partial
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from tallyfold.sources.csv_files import CSV_OPTIONS, csv_ingest
+from tallyfold.sources.csv_splits import MalformedCsv, SplitReader, parse_records
 from tallyfold.sources.tables import MissingColumns
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, frame, settings
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
-@pytest.fixture(params=["whole", "in pieces"])
+# Made-up cells as they stand in a file: plain ones that may hold bare quotes, and quoted ones that may hold anything.
+PLAIN_CELLS = st.text('a" é', max_size=4).filter(lambda cell: not cell.startswith('"'))
+QUOTED_CELLS = st.text('a",\r\n', max_size=6).map(lambda cell: '"' + cell.replace('"', '""') + '"')
+LINE_ENDS = st.sampled_from(["\n", "\r\n", "\r", "\n\n"])
+RECORDS = st.tuples(PLAIN_CELLS | QUOTED_CELLS, st.just(","), PLAIN_CELLS | QUOTED_CELLS, LINE_ENDS).map("".join)
+
+
+@pytest.fixture(params=["whole", "in splits"])
 def ingest(spark, request):
-    """Both routes; the second with splits so small that many of them fall inside a cell."""
-    if request.param == "whole":
+    """Files in one split each, and in splits so small that most lines have their own."""
+    with settings(spark, {} if request.param == "whole" else AS_IF_LARGE | {SPLIT_BYTES: "12"}):
         yield partial(csv_ingest, spark)
-        return
-    with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "3000"}):
-        yield partial(csv_ingest, spark, max_whole_file_bytes=0)
 
 
-def test_every_cell_survives_writing_and_loading(spark, ingest, tmp_path):
+@hypothesis_settings(max_examples=300, deadline=None)
+@given(st.sampled_from(["", "\n", "\r\n\n"]), LINE_ENDS, st.lists(RECORDS, max_size=8), st.randoms())
+def test_any_splits_give_the_rows_of_a_sequential_reader(blank, header_end, records, rng):
+    content, separator = f"{blank}a,b{header_end}{''.join(records)}", rng.choice([b"\n", b"\r"])
+    reader, lines = SplitReader(separator, 1000), content.encode().split(separator)
+    splits = list(itertools.accumulate(rng.randrange(2) for _ in lines))
+    table = pa.table({"file": [0] * len(lines), "split": splits, "line": lines})
+    plan = reader.plan_file(pa.Table.from_batches(reader.survey(table.to_batches(3))))
+    plan = plan.append_column("layout", plan["file"])
+    planned = plan.take([split - splits[0] for split in splits]).append_column("line", table["line"])
+    texts = itertools.chain(
+        reader.inner_records(planned.to_batches(2)),
+        reader.crossing_records(plan.filter(plan["crossing"].is_valid()).to_batches()),
+    )
+    rows = [row.values() for batch in parse_records(texts, [["a", "b"]], ["a", "b"]) for row in batch.to_pylist()]
+    assert_same_rows(rows, list(filter(None, csv.reader(io.StringIO(content, newline=""))))[1:])
+
+
+@pytest.mark.parametrize("conditions", [{}, {SPLIT_BYTES: "3000"}, AS_IF_LARGE | {SPLIT_BYTES: "3000"}])
+def test_every_cell_survives_writing_and_loading(spark, conditions, tmp_path):
     # Made-up cells: all short mixes of the characters that CSV treats specially.
     cells = ["".join(letters) for size in range(4) for letters in itertools.product('",\\ \n\r\t#é\0', repeat=size)]
-    cells += [None, "NA", "NULL", "null", "007", "\ufeffmark", "😀", "long " * 5000, "looks,like a row\n" * 500]
+    cells += [None, "NA", "NULL", "null", "007", "﻿mark", "😀", "long " * 5000, "looks,like a row\n" * 500]
     rows = [(cell, cell) for cell in cells]
     frame(spark, "first string, last string", rows).write.options(**CSV_OPTIONS).csv(str(tmp_path / "cells"))
-    assert_same_rows(ingest(str(tmp_path / "cells"), ["first"]), [(cell or "",) * 2 for cell in cells])
+    with settings(spark, conditions):
+        assert_same_rows(csv_ingest(spark, str(tmp_path / "cells"), ["first"]), [(cell or "",) * 2 for cell in cells])
 
 
 def test_files_are_matched_by_header_and_further_columns_are_kept(ingest, tmp_path):
     (tmp_path / "a [1].csv").write_text("key,count\nA,1\n\nB,")
-    (tmp_path / "b 100%.csv").write_bytes('\ufeff"count",note.text,key\r\n2,"x, y",C\r\n'.encode())
+    (tmp_path / "b 100%.csv").write_bytes('﻿"count",note.text,key\r\n2,"x, y",C\r\n'.encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"key,count\nD,4\n"))
     loaded = ingest(str(tmp_path), ["key", "count"]).select("key", "count", "`note.text`")
     assert_same_rows(loaded, [("A", "1", ""), ("B", "", ""), ("C", "2", "x, y"), ("D", "4", "")])
 
 
+def test_old_line_ends_leading_blank_lines_and_bare_quotes(ingest, tmp_path):
+    (tmp_path / "cr.csv").write_bytes(b"key,note\rA,1\rB,2\r")
+    (tmp_path / "blank.csv").write_bytes(b"\nkey,note\nC,1\nD,2\n")
+    (tmp_path / "inches.csv").write_bytes(b'key,note\nE,5" pipe\nF,x\nG,6" pipe\n')
+    expected = [("A", "1"), ("B", "2"), ("C", "1"), ("D", "2"), ("E", '5" pipe'), ("F", "x"), ("G", '6" pipe')]
+    assert_same_rows(ingest(str(tmp_path), ["key"]), expected)
+
+
 def test_a_row_with_too_many_cells_fails_instead_of_losing_one(ingest, tmp_path):
     (tmp_path / "ragged.csv").write_text("key,count\nA,1,000\n")
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="does not fit its header"):
         ingest(str(tmp_path), ["key"]).collect()
 
 
+def test_a_quote_that_is_never_closed_refuses_the_load(ingest, tmp_path):
+    (tmp_path / "open.csv").write_text('key,note\nA,"stray\nB,2\nC,3\n')
+    with pytest.raises(MalformedCsv, match="open.csv has a quoted cell that is never closed"):
+        ingest(str(tmp_path), ["key"])
+
+
+def test_two_stray_quotes_cannot_gather_the_lines_between_them(ingest, tmp_path):
+    (tmp_path / "stray.csv").write_text('key,note\nA,"stray\n' + "B,2\n" * 20 + 'C,3"\n')
+    with pytest.raises(Exception, match="a record of more than 40 bytes"):
+        ingest(str(tmp_path), ["key"], max_record_bytes=40).collect()
+
+
 def test_one_file_without_a_required_column_refuses_the_load(spark, tmp_path):
     (tmp_path / "good.csv").write_text("key,count\nA,1\n")
     (tmp_path / "short.csv").write_text("key\nB\n")
@@ -49,16 +102,20 @@ def test_one_file_without_a_required_column_refuses_the_load(spark, tmp_path):
         csv_ingest(spark, str(tmp_path), ["key", "count"])
 
 
-@pytest.mark.parametrize("content", ["", "A,1\n"])
+@pytest.mark.parametrize("content", ["", "\n", "A,1\n"])
 def test_a_file_without_a_header_is_refused(spark, tmp_path, content):
     (tmp_path / "bare.csv").write_text(content)
     with pytest.raises(MissingColumns, match="bare.csv lacks the required columns key, count"):
         csv_ingest(spark, str(tmp_path), ["key", "count"])
 
 
-def test_one_large_file_with_line_breaks_in_cells_is_loaded_by_several_tasks(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("key,note\n" + 'A,plain\nB,"two\nlines"\n' * 3000)
-    with settings(spark, AS_IF_LARGE):
-        loaded = csv_ingest(spark, str(tmp_path), ["key"], max_whole_file_bytes=1000)
-        sizes = loaded.rdd.glom().map(len).collect()
-    assert sum(sizes) == 6000 and max(sizes) < 2000
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_one_large_file_is_loaded_by_several_tasks_without_a_shuffle(spark, tmp_path, capsys, line_end):
+    notes = random.Random(0).choices(["plain", f"two{line_end}lines"], k=6000)
+    (tmp_path / "large.csv").write_text(line_end.join(["key,note", *(f'A,"{note}"' for note in notes)]), newline="")
+    with settings(spark, {SPLIT_BYTES: "12000"}):
+        loaded = csv_ingest(spark, str(tmp_path), ["key"])
+    # The setting is back to normal here, which must not move the splits between the two passes.
+    assert_same_rows(loaded, [("A", note) for note in notes])
+    assert max(loaded.rdd.glom().map(len).collect()) < 2000
+    assert "Shuffle" not in final_plan(loaded, capsys)
