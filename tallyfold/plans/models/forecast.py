@@ -9,7 +9,6 @@ from tallyfold.operators.regression import fit_linear
 from tallyfold.plans.regional.facts import dated
 from tallyfold.session import materialize
 
-TRAINING_WEEKS = 52
 EARLIER_WEEKS = (1, 2, 3)
 # On the log scale. A larger jump is an outage or a typing error, and must not dominate the fit.
 MAX_GROWTH = 3
@@ -19,7 +18,8 @@ def forecast_week(facts: DataFrame, first_day: date) -> DataFrame:
     """Forecast the seven days from `first_day` for each location that reported in the seven before.
 
     One model for all locations predicts the growth of ln(1 + cases) from the level and the course of
-    the last four weeks. Rows from `first_day` on feed only `actual`, for measuring the error.
+    the last four weeks. It learns from every earlier week. Rows from `first_day` on feed only `actual`,
+    for measuring the error.
     """
     weeks = materialize(_weekly_history(facts, first_day))
     level = F.log1p("cases")
@@ -28,7 +28,7 @@ def forecast_week(facts: DataFrame, first_day: date) -> DataFrame:
     changes = [F.zeroifnull(F.log1p(f"cases_{back}_before") - level) for back in EARLIER_WEEKS]
     features = [level, chance, *changes, *[change * chance for change in changes]]
     growth = F.least(F.greatest(F.log1p("next_cases") - level, F.lit(-MAX_GROWTH)), F.lit(MAX_GROWTH))
-    expected_growth = fit_linear(weeks.where(F.col("week").between(-TRAINING_WEEKS - 1, -2)), features, growth)
+    expected_growth = fit_linear(weeks.where("week <= -2"), features, growth)
     return weeks.where("week = -1").select(
         "location_key",
         F.col("cases").alias("last_week"),
@@ -47,7 +47,7 @@ def _weekly_history(facts: DataFrame, first_day: date) -> DataFrame:
     return (
         dated(facts)
         .withColumn("week", F.floor(F.datediff("date", F.lit(first_day)) / 7))
-        .where(F.col("week").between(-TRAINING_WEEKS - 1 - max(EARLIER_WEEKS), 0))
+        .where("week <= 0")
         .groupBy("location_key", "week")
         .agg(F.sum("new_confirmed").alias("cases"))
         .withColumns(

@@ -1,5 +1,8 @@
 """Learning from past merge requests which salespeople have been entered twice."""
 
+from collections.abc import Sequence
+from itertools import chain, combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,9 @@ BLOCKING_KEYS = (
     ("given", "login"),
     ("family", "login"),
 )
+# A block of more people than this is crowded, and is split by what else its members have in common.
+SMALL_BLOCK = 32
+SPLITTING_EVIDENCE = ("name", "birth_date", "login")
 
 _EVIDENCE = (
     "try_divide(levenshtein(a.name, b.name), greatest(length(a.name), length(b.name)))",
@@ -92,22 +98,36 @@ def _describe(people: DataFrame) -> DataFrame:
 def _candidate_pairs(people: DataFrame) -> DataFrame:
     """Records `a` and `b` that share a blocking key or a personal address.
 
-    Each member of a block is paired with the block's lowest id, so pairs grow with the number of people
-    even if a third of them bear one name. Members who agree in more meet again in a finer block.
+    Within a small block everyone is compared with everyone. A crowded block is split by each combination of
+    `SPLITTING_EVIDENCE`, and its parts are blocks in turn. The members of a crowd are also compared with its
+    lowest id, which stands for all of them once they agree in everything. So pairs grow with the number of
+    people, even if a third of them bear one name.
     """
-    keys = [
-        f"if({' OR '.join(f'{part} IS NULL' for part in key)}, NULL, concat_ws('|', {number}, {', '.join(key)}))"
-        for number, key in enumerate(BLOCKING_KEYS)
-    ]
+    keys = [_block_name(str(number), key) for number, key in enumerate(BLOCKING_KEYS)]
     blocks = f"explode(array_compact(concat(array({', '.join(keys)}), coalesce(emails, array())))) AS block"
-    members = people.selectExpr(f"{PERSON} AS a_id", blocks)
-    anchors = members.groupBy("block").agg(F.min("a_id").alias("b_id"), F.count("*").alias("size")).where("size > 1")
+    members = materialize(_with_block_sizes(people.selectExpr(f"{PERSON} AS a_id", *SPLITTING_EVIDENCE, blocks)))
+    splits = chain.from_iterable(combinations(SPLITTING_EVIDENCE, n + 1) for n in range(len(SPLITTING_EVIDENCE)))
+    parts = ", ".join(f"to_json(struct(block, {number} AS split, {', '.join(by)}))" for number, by in enumerate(splits))
+    is_crowded = F.col("size") > SMALL_BLOCK
+    split = members.where(is_crowded).selectExpr("a_id", f"explode(array({parts})) AS block")
+    members = members.drop(*SPLITTING_EVIDENCE).unionByName(materialize(_with_block_sizes(split)))
+    small = members.where(~is_crowded)
+    neighbours = small.join(small.selectExpr("block", "a_id AS b_id"), "block")
     pairs = (
-        lookup(members, anchors, ["block"], "inner")
-        .where("a_id <> b_id")
+        neighbours.unionByName(members.where(is_crowded).withColumn("b_id", F.col("lowest_id")))
+        .where("a_id > b_id")
         .groupBy("a_id", "b_id")
         .agg(F.min("size").alias("smallest_block"))
     )
     for side in "ab":
         pairs = lookup(pairs, people.selectExpr(f"{PERSON} AS {side}_id", f"struct(*) AS {side}"), [f"{side}_id"])
     return pairs
+
+
+def _block_name(kind: str, key: Sequence[str]) -> str:
+    return f"if({' OR '.join(f'{part} IS NULL' for part in key)}, NULL, concat_ws('|', {kind}, {', '.join(key)}))"
+
+
+def _with_block_sizes(members: DataFrame) -> DataFrame:
+    blocks = members.groupBy("block").agg(F.min("a_id").alias("lowest_id"), F.count("*").alias("size"))
+    return lookup(members, blocks.where("size > 1"), ["block"], "inner")

@@ -14,7 +14,7 @@ from tallyfold.plans.regional.summaries import FATALITY
 from tallyfold.sources.schemas import AGE_BANDS, REGIONAL_TABLES
 from tallyfold.sources.tables import read_table, read_tables
 from tests.made_up import LONG_AGO
-from tests.support import assert_matches_sql, assert_same_rows, duck, frame, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, bag, duck, frame, write_tables
 
 
 def test_the_regression_is_the_weighted_least_squares_line(spark, odd_dir):
@@ -93,6 +93,13 @@ def test_later_rows_change_no_forecast(spark, odd_dir):
     assert_same_rows(*[forecast.forecast_week(rows, queries.FORECAST_WEEK).drop("actual") for rows in (facts, past)])
 
 
+def test_rows_of_more_than_a_year_ago_still_shape_the_forecast(spark, sample_dir):
+    facts = read_table(spark, sample_dir, "epidemiology")
+    altered = facts.withColumn("new_confirmed", F.expr("if(report_date LIKE '2020-07-%', '500', new_confirmed)"))
+    one, other = (bag(forecast.forecast_week(rows, queries.FORECAST_WEEK)) for rows in (facts, altered))
+    assert one != other
+
+
 def test_withheld_requests_for_namesakes_are_proposed_again(spark, large_sample_dir):
     requests, people, entities = read_tables(
         spark, large_sample_dir, ("merge_requests", "salespeople", "business_entities")
@@ -118,19 +125,25 @@ def test_duplicates_are_told_from_a_crowd_of_namesakes(spark, tmp_path):
         return number, "employee", name, date(1960, 1, 1) + timedelta(born), 1, list(emails), None, "", LONG_AGO
 
     entities = [person(1000 + n, "Jo Smith", n, "desk@corp.example", f"jsmith{n}@corp.example") for n in range(150)]
+    # Two of the crowd are one person.
+    entities.append(person(2000, "Jo Smith", 77, "desk@corp.example"))
     entities.append((999, "employee", None, None, None, None, None, "", LONG_AGO))
     for n in range(150):
         given, family = ("".join(rng.choices("abdeiklmnorstu", k=6)) for _ in range(2))
         email = f"{given[0]}{family}{n}@corp.example"
         entities.append(person(n, f"{given} {family}", 40 * n, email))
         entities.append(person(500 + n, respellings[n % 5].format(given, family).upper(), 40 * n, *[email] * (n % 2)))
+        # For a shortened name without a mailbox, this stranger has the lowest id of the only block in common.
+        if n % 3 == 0:
+            entities.append(person(-1 - n, f"Wyxz {family}", 40 * n))
     tables = {
         "business_entities": entities,
         "salespeople": [entity[:1] for entity in entities],
         "merge_requests": [dict(request_id=n, from_id=500 + n, to_id=n, address_type_id=1) for n in range(100)],
     }
     proposals = queries.duplicate_salesperson_model(spark, write_tables(tmp_path, tables))
-    assert_same_rows(proposals.select("from_id", "to_id"), [(500 + n, n) for n in range(100, 150)])
+    expected = [(2000, 1077), *((500 + n, n) for n in range(100, 150))]
+    assert_same_rows(proposals.select("from_id", "to_id"), expected)
 
 
 @pytest.mark.parametrize(
