@@ -5,8 +5,11 @@ takes over the source's claims. Calls affect one another only through the entiti
 they are split into groups that tasks decide independently. Two things bound the size of a group:
 
 - A *hub*, the target of many calls and the source of none, is always there. Its callers affect one
-  another only if they bring it the same new claim, so otherwise they stay in separate groups.
-- If a group is too large even so, the earlier half of all calls is settled first, then the later half.
+  another only if they bring it the same new claim, so otherwise they stay in separate groups. A busy
+  target's own calls that already collide can never work, since claims only grow, and do not count.
+- A group that is too large even so is cut in two, and its earlier calls are settled before its later ones.
+  The cut lies at a busy target's own call, before which that target is a hub, or else in the middle.
+  All other groups finish at once.
 """
 
 from pyspark.sql import DataFrame
@@ -36,51 +39,83 @@ def merge_in_order(
         held = claims
         if earlier is not None:
             window, held = _still_possible(window, earlier), _inherited(claims, earlier)
-        window = materialize_as_table(_flag_hubs(window, min_hub_calls))
-        first, last, has_hubs = window.selectExpr("min(request_id)", "max(request_id)", "bool_or(to_hub)").first()
-        work = _independent_groups(window, held, has_hubs, None if first == last else max_group_rows)
-        if work is None:
-            is_early = F.col("request_id") <= min(_median_request(window), last - 1)
-            window = window.drop("to_hub")
-            return settle(window.where(~is_early), settle(window.where(is_early), earlier))
-        pairs = (
-            work.repartition("component")
-            .sortWithinPartitions("component", F.asc_nulls_first("request_id"))
-            .mapInArrow(fold_groups, "request_id bigint, from_id bigint, to_id bigint, precedence array<bigint>")
-        )
-        return materialize_as_table(pairs if earlier is None else _followed_by(earlier, materialize(pairs)))
+        window, has_hubs = _flag_hubs(window, held, min_hub_calls)
+        work = _independent_groups(window, held, has_hubs, max_group_rows)
+        oversized = work.groupBy("component").agg(F.count("*").alias("rows"), F.count("request_id").alias("calls"))
+        oversized = oversized.where(f"rows > {max_group_rows} AND calls > 1").select("component")
+        if oversized.isEmpty():
+            return _fold(work, earlier)
+        halves = materialize_as_table(_cut_in_two(semi_join(work.where("request_id IS NOT NULL"), oversized)))
+        settled = _fold(anti_join(work, oversized), earlier)
+        for half in ("is_early", "NOT is_early"):
+            settled = settle(halves.where(half).drop("is_early"), settled)
+        return settled
 
     # Entities never return and claims only grow, so a call that repeats an earlier one cannot work.
     return settle(calls.groupBy("from_id", "to_id").agg(F.min("request_id").alias("request_id")), None)
 
 
-def _median_request(calls: DataFrame) -> int:
-    # Unlike percentile_approx, this sketch keeps all 64 bits of an id.
-    return calls.selectExpr("kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(request_id), 0.5)").first()[0]
-
-
-def _flag_hubs(calls: DataFrame, min_hub_calls: int) -> DataFrame:
-    mentions = calls.selectExpr("stack(2, to_id, false, from_id, true) AS (to_id, is_source)")
-    hubs = mentions.groupBy("to_id").agg(F.expr(f"count(*) >= {min_hub_calls} AND NOT bool_or(is_source) AS is_hub"))
-    return flag_matches(calls, hubs.where("is_hub").select("to_id"), "to_hub")
+def _fold(work: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Let tasks decide the groups, and add the calls that work to the `earlier` ones."""
+    pairs = (
+        work.drop("is_exit")
+        .repartition("component")
+        .sortWithinPartitions("component", F.asc_nulls_first("request_id"))
+        .mapInArrow(fold_groups, "request_id bigint, from_id bigint, to_id bigint, precedence array<bigint>")
+    )
+    return materialize_as_table(pairs if earlier is None else _followed_by(earlier, materialize(pairs)))
 
 
-def _independent_groups(calls: DataFrame, claims: DataFrame, has_hubs: bool, max_rows: int | None) -> DataFrame | None:
-    """The calls and the claims that matter to them, by `component`; None if one has more than `max_rows`."""
+def _cut_in_two(calls: DataFrame) -> DataFrame:
+    """Flag the calls of each group that come before its cut, and always its first."""
+    # Unlike percentile_approx, this sketch keeps all 64 bits of an id.
+    median = F.expr("kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(request_id), 0.5) AS median")
+    cuts = (
+        calls.groupBy("component", "is_exit")
+        .agg(median, F.min("request_id").alias("first"))
+        .groupBy("component")
+        .agg(F.expr("greatest(max_by(median, is_exit), min(first) + 1) AS cut"))
+    )
+    cut = lookup(calls, cuts, ["component"])
+    return cut.selectExpr("request_id", "holder AS from_id", "to_id", "request_id < cut AS is_early")
+
+
+def _flag_hubs(calls: DataFrame, claims: DataFrame, min_hub_calls: int) -> tuple[DataFrame, bool]:
+    """The calls with `to_hub` and, for a busy target's own, `is_exit`; and whether there is a busy target."""
+    calls = materialize_as_table(calls)
+    busy = calls.groupBy("to_id").count().where(F.col("count") >= min_hub_calls).select("to_id")
+    if busy.isEmpty():
+        return calls.selectExpr("*", "false AS is_exit", "false AS to_hub"), False
+    calls = flag_matches(calls, busy.toDF("from_id"), "is_exit")
+    target_claims = lookup(claims.withColumnRenamed("holder", "to_id"), calls.where("is_exit"), ["to_id"], "inner")
+    doomed = semi_join(target_claims, claims.withColumnRenamed("holder", "from_id")).select("request_id")
+    calls = materialize_as_table(anti_join(calls, doomed))
+    hubs = anti_join(busy, calls.where("is_exit").selectExpr("from_id AS to_id"))
+    return materialize_as_table(flag_matches(calls, hubs, "to_hub")), True
+
+
+def _independent_groups(calls: DataFrame, claims: DataFrame, has_hubs: bool, max_rows: int) -> DataFrame:
+    """The calls and the claims that matter to them, by `component`."""
     claim = [name for name in claims.columns if name != "holder"]
-    edges = calls.selectExpr("from_id", "if(to_hub, from_id, to_id) AS to_id")
+    edges = calls.selectExpr("from_id", f"if({has_hubs} AND to_hub, from_id, to_id) AS to_id")
     members = connected_components(edges).withColumnRenamed("node", "holder")
     grouped_calls = lookup(calls.withColumnRenamed("from_id", "holder"), members, ["holder"])
     grouped_claims = lookup(claims, members, ["holder"], "inner")
     if has_hubs:
-        if _has_larger_group(grouped_calls, max_rows):
-            return None
+        if _offers_too_much(grouped_calls, grouped_claims, max_rows):
+            return _independent_groups(calls, claims, False, max_rows)
         grouped_calls, grouped_claims = _join_rivals(grouped_calls, grouped_claims, claims)
     # A claim that only one member of a group holds cannot collide.
     disputed = grouped_claims.groupBy("component", *claim).count().where("count > 1").drop("count")
     rows = stack([grouped_calls, semi_join(grouped_claims, disputed)])
-    work = materialize(rows.select("component", "request_id", "holder", "to_id", *claim))
-    return None if _has_larger_group(work, max_rows) else work
+    return materialize(rows.select("component", "request_id", "holder", "to_id", *claim, "is_exit"))
+
+
+def _offers_too_much(calls: DataFrame, claims: DataFrame, max_rows: int) -> bool:
+    """Whether offering a group's claims to each of its hubs would add more than `max_rows` rows."""
+    groups = stack([calls.where("to_hub").select("component", "to_id"), claims.select("component", "holder")])
+    added = groups.groupBy("component").agg(F.expr("(count(DISTINCT to_id) - 1) * count(holder) AS rows"))
+    return not added.where(F.col("rows") > max_rows).isEmpty()
 
 
 def _join_rivals(calls: DataFrame, claims: DataFrame, all_claims: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,10 +134,6 @@ def _join_rivals(calls: DataFrame, claims: DataFrame, all_claims: DataFrame) ->
     return unite(calls), unite(stack([claims, offers.where("taken")]))
 
 
-def _has_larger_group(rows: DataFrame, max_rows: int | None) -> bool:
-    return max_rows is not None and not rows.groupBy("component").count().where(F.col("count") > max_rows).isEmpty()
-
-
 def _still_possible(calls: DataFrame, earlier: DataFrame) -> DataFrame:
     return anti_join(anti_join(calls, earlier.select("from_id")), earlier.selectExpr("from_id AS to_id"))
 

@@ -33,15 +33,13 @@ def by_survivor(pairs):
 @pytest.fixture
 def group_sizes(monkeypatch):
     """The size of the largest group in each set of groups that tasks were given."""
-    sizes, original = [], ordered_merges._independent_groups
+    sizes, original = [], ordered_merges._fold
 
-    def recording(*arguments):
-        work = original(*arguments)
-        if work is not None:
-            sizes.append(max((size for _, size in work.groupBy("component").count().collect()), default=0))
-        return work
+    def recording(work, earlier):
+        sizes.append(max((size for _, size in work.groupBy("component").count().collect()), default=0))
+        return original(work, earlier)
 
-    monkeypatch.setattr(ordered_merges, "_independent_groups", recording)
+    monkeypatch.setattr(ordered_merges, "_fold", recording)
     return sizes
 
 
@@ -72,6 +70,17 @@ def test_the_callers_of_a_hub_are_decided_apart_and_at_once(spark, group_sizes):
     assert len(group_sizes) == 1 and group_sizes[0] <= 60
 
 
+@pytest.mark.parametrize("clashes_with, passes", [("the hub", 1), ("an early caller", 3), ("nobody", 5)])
+def test_a_hub_that_is_also_a_source_needs_few_passes_for_many_callers(spark, group_sizes, clashes_with, passes):
+    calls = [(10 * source, source, 0) for source in range(1, 2001)]
+    exits = 1 if clashes_with == "nobody" else 8 if clashes_with == "the hub" else 2
+    calls += [(1005 + 2000 * n, 0, 5000 + n) for n in range(exits)]
+    holder = {"the hub": 0, "an early caller": 7, "nobody": 9999}[clashes_with]
+    claims = [(holder, 1), *((5000 + n, 1) for n in range(exits))]
+    assert_as_one_by_one(spark, calls, claims, max_group_rows=60, min_hub_calls=20)
+    assert len(group_sizes) == passes and max(group_sizes) <= 60
+
+
 def test_a_tangle_too_large_for_a_task_is_settled_in_halves(spark, group_sizes):
     rng = random.Random(8)
     ends = [rng.sample(range(90), 2) if rng.random() < 2 / 3 else (rng.randrange(1, 90), 0) for _ in range(160)]
