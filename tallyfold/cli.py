@@ -13,16 +13,19 @@ from tallyfold.plans.merge import queries as merge_queries
 from tallyfold.plans.merge import steps as merge_steps
 from tallyfold.plans.merge.effects import SALES_TABLES
 from tallyfold.plans.merge.inputs import planned_merge
-from tallyfold.plans.merge.run import merge_salesperson, run_merge
+from tallyfold.plans.merge.run import merge_salesperson, run_backlog, run_merge
 from tallyfold.plans.models import queries as model_queries
 from tallyfold.plans.regional import queries as regional_queries
 from tallyfold.plans.regional import steps as regional_steps
+from tallyfold.plans.regional.exports import export_reports, refresh_dashboard_feed
 from tallyfold.plans.regional.locations import LEVELS
-from tallyfold.plans.regional.reports import export_reports, regional_report
+from tallyfold.plans.regional.reports import regional_report
 from tallyfold.plans.regional.run import STAGES, run_regional_reporting
 from tallyfold.session import build_session
+from tallyfold.sources.csv_files import FORMAT_OPTIONS
+from tallyfold.sources.feeds import Feed
 from tallyfold.sources.schemas import ADDRESS_FIELDS, LOCATION_TABLES, REGIONAL_TABLES
-from tallyfold.sources.store import FORMAT_OPTIONS, Snapshot, TableStore
+from tallyfold.sources.store import Snapshot, TableStore
 from tallyfold.sources.tables import Tables, read_table, read_tables
 from tallyfold.streaming import merge as merge_streams
 from tallyfold.streaming import regional as regional_streams
@@ -56,14 +59,27 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the three level reports as Parquet and as CSV."""
-    _describe(export_reports(_regional_tables(spark, args.tables), TableStore(spark, args.output)))
+    """Keep the three level reports as Parquet and as CSV, in folders that stay the same from run to run."""
+    feed = Feed(spark, args.output)
+    exported = export_reports(_regional_tables(spark, args.tables), feed)
+    print(json.dumps({name: feed.path(name) for name in exported}, indent=2))
+
+
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the six dashboard reports as Parquet, in folders that stay the same from run to run."""
+    paths = refresh_dashboard_feed(_regional_tables(spark, args.tables), Feed(spark, args.output), args.country)
+    print(json.dumps(paths, indent=2))
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a batch of merge requests, and publish all changed tables or none."""
     requests = spark.read.parquet(args.requests)
-    _describe(run_merge(args.tables, requests, args.at or datetime.now(), args.output, args.legacy))
+    _describe(run_merge(args.tables, requests, args.at or datetime.now(), args.output, args.legacy, args.retry))
+
+
+def merge_backlog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work off merge requests in their order, chains included, and publish all changed tables or none."""
+    _describe(run_backlog(args.tables, spark.read.parquet(args.requests), args.at or datetime.now(), args.output))
 
 
 def merge_one(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,6 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
     tables.add_argument("--tables", required=True, help="folder with one <table>.parquet per input table")
     publishing = argparse.ArgumentParser(add_help=False)
     publishing.add_argument("--output", required=True, help="folder to publish in")
+    requests = argparse.ArgumentParser(add_help=False)
+    requests.add_argument("--requests", required=True, help="Parquet file or folder of merge requests")
+    requests.add_argument("--at", type=datetime.fromisoformat, help="the time to stamp on changed rows; by default now")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the whole result; without it, rows are shown")
     result.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
@@ -158,10 +177,11 @@ def build_parser() -> argparse.ArgumentParser:
         option(name, default="", help="blank means all")
 
     command(export, tables, publishing)
+    command(dashboard, tables, publishing)("--country", required=True, help="the country of the filtered reports")
 
-    option = command(merge, tables, publishing)
-    option("--requests", required=True, help="Parquet file or folder of merge requests")
-    option("--at", type=datetime.fromisoformat, help="the time to stamp on changed rows; by default now")
+    command(merge_backlog, tables, publishing, requests)
+    option = command(merge, tables, publishing, requests)
+    option("--retry", action="store_true", help="give the refused requests of a finished batch another attempt")
     option("--legacy", action="store_true", help="drop the sources' quotas, as earlier merges did")
 
     option = command(merge_one, tables, publishing)

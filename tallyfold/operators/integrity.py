@@ -4,10 +4,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfold.operators.relational import group_sum, stack
 
+Tables = Mapping[str, DataFrame]
 Violations = dict[tuple[str, str], int]
+# The first columns of the keys to check. Each has a frame of the values to look at, which must have been
+# measured to fit a broadcast, or None for all of them.
+Scope = Mapping[str, DataFrame | None]
 
 
 @dataclass(frozen=True)
@@ -29,20 +34,20 @@ class Constraints:
 
 
 class IntegrityError(RuntimeError):
-    """A change would break keys or foreign keys."""
+    """A change would break keys or foreign keys. `attempted` holds the tables as it would have left them."""
 
-    def __init__(self, before: Violations, after: Violations):
-        self.before, self.after = before, after
+    def __init__(self, before: Violations, after: Violations, attempted: Tables):
+        self.attempted = attempted
         broken = [
-            f"{rule} in {table} ({before[table, rule]} before, {count} after)"
+            f"{rule} in {table} ({count - before[table, rule]} more)"
             for (table, rule), count in after.items()
             if count > before[table, rule]
         ]
         super().__init__(f"The change is refused, because violations would grow: {'; '.join(broken)}.")
 
 
-def check_integrity(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
-    """The `violations` per `table_name` and `rule`, zeros included.
+def check_integrity(tables: Tables, constraints: Constraints, scope: Scope | None = None) -> DataFrame:
+    """The `violations` per `table_name` and `rule`, zeros included, among all keys or those in `scope`.
 
     `duplicate_key` counts the key values that several rows hold, and `orphan` the rows whose foreign
     key finds nothing.
@@ -51,31 +56,34 @@ def check_integrity(tables: Mapping[str, DataFrame], constraints: Constraints) -
     rules += [(link.table, "orphan") for link in constraints.foreign_keys]
     spark = next(iter(tables.values())).sparkSession
     zeros = spark.sql(f"SELECT {_findings([(*rule, '0L') for rule in rules])}")
-    found = [_check_key(tables, name, constraints) for name in constraints.keys]
+    found = [
+        _check_key(tables, name, constraints, scope and scope[key[0]])
+        for name, key in constraints.keys.items()
+        if scope is None or key[0] in scope
+    ]
     return group_sum(stack([zeros, *found]), ["table_name", "rule"], ["violations"])
 
 
-def count_violations(tables: Mapping[str, DataFrame], constraints: Constraints) -> Violations:
+def count_violations(tables: Tables, constraints: Constraints, scope: Scope | None = None) -> Violations:
     """`check_integrity` as a dictionary by table and rule."""
-    return {(table, rule): count for table, rule, count in sorted(check_integrity(tables, constraints).collect())}
+    found = check_integrity(tables, constraints, scope).collect()
+    return {(table, rule): count for table, rule, count in sorted(found)}
 
 
-def refuse_new_violations(
-    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], constraints: Constraints
-) -> None:
-    """Raise `IntegrityError` if any rule has more violations `after`. Old ones do not block a change."""
-    found = count_violations(after, constraints)
+def refuse_new_violations(before: Tables, after: Tables, constraints: Constraints, scope: Scope) -> None:
+    """Raise `IntegrityError` if a change to the keys in `scope` adds violations. Old ones do not block it."""
+    found = count_violations(after, constraints, scope)
     if any(found.values()):
-        known = count_violations(before, constraints)
+        known = count_violations(before, constraints, scope)
         if any(count > known[rule] for rule, count in found.items()):
-            raise IntegrityError(known, found)
+            raise IntegrityError(known, found, after)
 
 
-def _check_key(tables: Mapping[str, DataFrame], name: str, constraints: Constraints) -> DataFrame:
+def _check_key(tables: Tables, name: str, constraints: Constraints, touched: DataFrame | None) -> DataFrame:
     """The violations of one table's key and of all foreign keys that point to it.
 
-    They share one aggregation and need no join: each row reports the key value that it holds or points
-    to, so a value that millions of rows point to is summed up before the shuffle.
+    They share one aggregation: each row reports the key value that it holds or points to, so a value that
+    millions of rows point to is summed up before the shuffle.
     """
     key = constraints.keys[name]
     mentions = [tables[name].selectExpr(*key, "1 AS holders")]
@@ -86,6 +94,8 @@ def _check_key(tables: Mapping[str, DataFrame], name: str, constraints: Constrai
             mentions.append(pointing.selectExpr(f"{link.column} AS {key[0]}", f"1 AS pointers_{number}"))
             findings.append((link.table, "orphan", f"if(holders IS NULL, pointers_{number}, 0)"))
     mentioned = stack(mentions)
+    if touched is not None:
+        mentioned = mentioned.join(F.broadcast(touched), key[0], "left_semi")
     per_value = group_sum(mentioned, key, mentioned.columns[len(key) :])
     return per_value.where("holders IS DISTINCT FROM 1").selectExpr(_findings(findings))
 

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from tallyfold.functions.text import quoted
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_CELL = 16
 
+KeyJoin = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key. Null matches null.
@@ -23,6 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
 
 
+def bucket_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` for tables that are bucketed by `keys`, where plain equality needs no shuffle. Null matches nothing."""
+    return rows.join(table, list(keys), how)
+
+
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns."""
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")

@@ -20,9 +20,17 @@ from tallyfold.operators.mutations import (
 from tallyfold.operators.relational import stack, stack_labelled
 from tallyfold.plans.merge.effects import PERSON, SALES_TABLES, TABLE_KEYS, Merge
 from tallyfold.session import materialize
-from tallyfold.sources.schemas import MONEY_TOTAL
+from tallyfold.sources.schemas import ADDRESS_FIELDS, AMOUNT_COLUMNS, MONEY_TOTAL
+from tallyfold.sources.tables import Tables
 
 QUOTA_PERIOD_DAYS = 92
+# The columns of all seven tables, each once.
+SALES_COLUMNS = (
+    *(PERSON, "sales_person_id", "sales_order_id", "order_date", "total_due", "order_note"),
+    *("address_id", "address_type_id", *ADDRESS_FIELDS),
+    *("territory_id", "start_date", "end_date", "quota_date", *AMOUNT_COLUMNS),
+    *("entity_type", "entity_name", "birth_date", "current_flag", "email_addresses", "rowguid", "modified_date"),
+)
 
 
 def _remembering(merge: Merge, **columns: dict) -> Merge:
@@ -41,6 +49,21 @@ def change_log(merge: Merge) -> DataFrame:
     return stack_labelled(entries, "table_name")
 
 
+def keyed_rows(tables: Tables, last_old_address_id: int) -> DataFrame:
+    """The rows of the seven tables, stacked, each with its key as text, for comparing the outcomes of two runs.
+
+    The ids of added addresses may differ between runs, so these and their links go by owner and type instead.
+    """
+    is_added = F.col("address_id") > last_old_address_id
+    by_owner = F.concat(F.lit("new|"), key_text((PERSON, "address_type_id")))
+    links = tables["entity_addresses"].withColumn("_added", F.when(is_added, by_owner))
+    addresses = tables["addresses"].join(links.where(is_added).select("address_id", "_added"), "address_id", "left")
+    labelled = {**tables, "addresses": addresses, "entity_addresses": links}
+    keyed = {name: labelled[name].withColumn("_key", key_text(key)) for name, key in TABLE_KEYS.items()}
+    row_key = F.coalesce("_added", "_key").alias("row_key")
+    return stack_labelled(keyed, "table_name").select("table_name", row_key, *SALES_COLUMNS)
+
+
 def dry_run(merge: Merge) -> DataFrame:
     """Per request, how many rows it would move and drop, and whether it would add an address."""
     entities = merge.tables["business_entities"].withColumn("_emails", F.array_size("email_addresses"))

@@ -1,58 +1,15 @@
-"""Rehearsals of a merge going wrong, to show on real tables and storage that readers stay safe."""
+"""A rehearsal of a merge going wrong, to show on real tables and storage that readers stay safe."""
 
-from contextlib import suppress
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyfold.operators.integrity import IntegrityError, count_violations
-from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.relational import stack_labelled
 from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES
-from tallyfold.plans.merge.run import REFUSALS, merge_batch
-from tallyfold.sources.schemas import MONEY_TOTAL
-from tallyfold.sources.store import Snapshot, TableStore
-
-
-class DrillStop(RuntimeError):
-    """The interruption that a drill causes on purpose."""
-
-
-class InterruptedStore(TableStore):
-    """A store that lets a merge write its first three tables and stops it at any other."""
-
-    def write_folder(self, name: str, df: DataFrame, file_format: str, period: Column | None) -> dict[str, str]:
-        if name not in SALES_TABLES[:3]:
-            raise DrillStop(f"Stopped before writing {name}.")
-        return super().write_folder(name, df, file_format, period)
-
-
-def restart_drill(store: TableStore, requests: DataFrame, merged_at: datetime) -> DataFrame:
-    """What readers see after a batch is 'stopped' midway, after it is 'restarted', and after it is 'repeated'."""
-    with suppress(DrillStop):
-        merge_batch(InterruptedStore(store.spark, store.root), requests, merged_at)
-    seen = {"stopped": store.current()}
-    for moment in ("restarted", "repeated"):
-        merge_batch(store, requests, merged_at)
-        seen[moment] = store.current()
-    accepted = requests.join(seen["restarted"].table(REFUSALS), "request_id", "left_anti")
-    sources = broadcast_if_small(accepted.selectExpr("from_id AS sales_person_id"))
-    return stack_labelled({moment: _figures(visible, sources) for moment, visible in seen.items()}, "moment")
-
-
-def _figures(visible: Snapshot, sources: DataFrame) -> DataFrame:
-    counted = {
-        "address_rows": visible.table("addresses"),
-        "quota_rows": visible.table("quota_history"),
-        "source_orders": visible.table("order_headers").join(sources, "sales_person_id", "left_semi"),
-    }
-    people = visible.table("salespeople").selectExpr(
-        "count(*) AS salespeople_rows", f"CAST(coalesce(sum(sales_ytd), 0) AS {MONEY_TOTAL}) AS sales_ytd_sum"
-    )
-    counts = [rows.select(F.count("*")).scalar().alias(name) for name, rows in counted.items()]
-    return people.select("salespeople_rows", *counts, "sales_ytd_sum")
+from tallyfold.plans.merge.run import merge_batch
+from tallyfold.sources.store import TableStore
 
 
 def rollback_drill(store: TableStore, requests: DataFrame, merged_at: datetime) -> DataFrame:
@@ -60,9 +17,10 @@ def rollback_drill(store: TableStore, requests: DataFrame, merged_at: datetime)
     start = store.current()
     try:
         merged = merge_batch(store, requests, merged_at, forced=("shared_address", "territory_clash"))
-        before, after = (count_violations(state.tables(SALES_TABLES), SALES_CONSTRAINTS) for state in (start, merged))
+        attempted = merged.tables(SALES_TABLES)
     except IntegrityError as refusal:
-        before, after = refusal.before, refusal.after
+        attempted = refusal.attempted
+    before, after = (count_violations(tables, SALES_CONSTRAINTS) for tables in (start.tables(SALES_TABLES), attempted))
     visible = store.current()
     findings = [
         {

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators import mutations
-from tallyfold.operators.integrity import Constraints, ForeignKey
-from tallyfold.operators.joins import broadcast_if_small
+from tallyfold.operators.integrity import Constraints, ForeignKey, Scope
+from tallyfold.operators.joins import broadcast_if_small, fits_broadcast
 from tallyfold.operators.relational import stack
 from tallyfold.sources.schemas import ADDRESS_FIELDS, AMOUNT_COLUMNS
 from tallyfold.sources.tables import Tables
@@ -131,6 +131,15 @@ class Merge:
         )
         return mutations.first_absent(offers, self.tables["entity_addresses"].select(PERSON, "address_type_id"))
 
+    def touched_keys(self) -> Scope:
+        """The people and addresses whose keys the merge can break. It never changes the id of an order."""
+        unlinked = mutations.changed_rows(self.link_removal(), "delete")
+        touched = {
+            PERSON: self.pairs.selectExpr(f"explode(array(from_id, to_id)) AS {PERSON}"),
+            "address_id": unlinked.select("address_id").union(self.new_addresses.select("address_id")),
+        }
+        return touched if fits_broadcast(stack(touched.values())) else dict.fromkeys(touched)
+
     @cached_property
     def last_address_id(self) -> int:
         """The highest address id in use before the merge. Links count too, since one may dangle."""

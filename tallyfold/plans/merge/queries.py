@@ -79,10 +79,11 @@ def merge_integrity_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return drills.rollback_drill(sales_store(spark, data_dir), requests, MERGE_TIME)
 
 
-def merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see when a merge is stopped midway, restarted, and submitted once more."""
+def merge_backlog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables as all requests leave them when called one by one, and stack the rows of all seven."""
     requests = read_table(spark, data_dir, "merge_requests")
-    return drills.restart_drill(sales_store(spark, data_dir), requests, MERGE_TIME)
+    published = run.run_backlog(data_dir, requests, MERGE_TIME, scratch_folder(spark, "sales"))
+    return audits.keyed_rows(published.tables(SALES_TABLES), published.notes["retired_address_id"])
 
 
 # The tables after the merge

@@ -63,4 +63,4 @@ def replay_requests(requests: DataFrame, tables: Tables) -> Replay:
                 ELSE 'territory_clash' END AS status""",
         "if(_source_left = request_id, _survivor, NULL) AS survivor_id",
     )
-    return Replay(tables, outcomes, pairs)
+    return Replay(tables, materialize(outcomes), pairs)

@@ -4,23 +4,30 @@ import logging
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.integrity import refuse_new_violations
+from tallyfold.operators.joins import anti_join
+from tallyfold.operators.mutations import CHANGE, new_state
 from tallyfold.operators.relational import fingerprint, stack_labelled
 from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES, Merge
 from tallyfold.plans.merge.replay import replay_requests
-from tallyfold.plans.merge.validation import validate_requests
+from tallyfold.plans.merge.validation import rows_concerning, validate_requests
 from tallyfold.session import concurrently, materialize
-from tallyfold.sources.rewrites import CHANGE_COUNTS, store_changes, with_origin
 from tallyfold.sources.schemas import COLUMN_TYPES
 from tallyfold.sources.store import Draft, Snapshot, TableStore
 from tallyfold.sources.tables import Tables
 
+APPLIED = "applied_requests"
 REFUSALS = "refused_requests"
+CHANGE_COUNTS = {"rows_deleted": "delete", "rows_inserted": "insert", "rows_updated": "update"}
+
 _REQUEST_COLUMNS = COLUMN_TYPES["merge_requests"]
+# Two batches may number their requests alike, so the id alone does not identify one.
+_REQUEST_IDENTITY = ("request_id", "from_id", "to_id")
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +37,26 @@ class MergeError(RuntimeError):
 
 
 def run_merge(
-    tables_dir: str, requests: DataFrame, merged_at: datetime, output_dir: str, legacy: bool = False
+    tables_dir: str,
+    requests: DataFrame,
+    merged_at: datetime,
+    output_dir: str,
+    legacy: bool = False,
+    retry: bool = False,
 ) -> Snapshot:
     """Apply a batch of requests and publish the result in `output_dir`.
 
     The first batch starts from the tables in `tables_dir`, which are only read. Each later batch
     starts from what the one before it published.
     """
-    store = TableStore(requests.sparkSession, output_dir)
-    store.start_from(tables_dir, SALES_TABLES)
-    return merge_batch(store, requests, merged_at, legacy)
+    return merge_batch(_opened(requests.sparkSession, tables_dir, output_dir), requests, merged_at, legacy, retry=retry)
+
+
+def run_backlog(tables_dir: str, requests: DataFrame, merged_at: datetime, output_dir: str) -> Snapshot:
+    """Like `run_merge`, but with the requests taken one by one in their order, chains included."""
+    draft = _opened(requests.sparkSession, tables_dir, output_dir).draft()
+    merge_backlog(draft, requests, merged_at)
+    return draft.publish()
 
 
 def merge_batch(
@@ -48,34 +65,35 @@ def merge_batch(
     merged_at: datetime,
     legacy: bool = False,
     forced: Collection[str] = (),
+    retry: bool = False,
 ) -> Snapshot:
     """Apply the requests that can run together, and add the others to `refused_requests` with their reasons.
 
-    A batch is known by its content, so submitting a finished one again changes nothing. Requests with
-    a `forced` status, 'shared_address' or 'territory_clash', are left to the final integrity check.
+    A request that is in `applied_requests` never runs again. A finished batch is known by its content, and
+    submitting it again changes nothing, so a scheduler may repeat a job. Its refused requests get another
+    attempt if the tables have been repaired since, that is, published by anything but a merge, or with `retry`.
+    Requests with a `forced` status, 'shared_address' or 'territory_clash', are left to the final integrity check.
     """
     if not set(forced) <= {"shared_address", "territory_clash"}:
         raise ValueError("Only shared_address and territory_clash can be forced.")
     draft = store.draft()
-    requests = requests.select(*_REQUEST_COLUMNS)
-    batch = fingerprint(requests)
-    finished = draft.notes.setdefault("merged_batches", [])
-    if batch in finished:
-        log.info("Batch %s has already been applied.", batch)
+    batch = fingerprint(requests.select(*_REQUEST_COLUMNS))
+    if batch in _batches_since_repair(draft) and not retry:
+        log.warning("Batch %s is finished. To attempt its refusals again, repair the tables or ask for a retry.", batch)
         return draft.base
-    finished.append(batch)
-    tables = _sales_tables(draft)
-    validated = validate_requests(requests, tables)
+    tables = draft.tables(SALES_TABLES)
+    validated = validate_requests(_not_yet_applied(draft, requests), tables)
     is_applied = F.col("status").isin("accepted", *forced)
     merge = Merge.of_batch(tables, validated.where(is_applied), merged_at, legacy)
-    _write_checked(draft, merge, validated.where(~is_applied))
+    _write_checked(draft, merge, _request_records(draft, validated, is_applied), batch)
     return draft.publish()
 
 
 def merge_backlog(draft: Draft, requests: DataFrame, merged_at: datetime) -> None:
-    """Apply requests to a draft as if they were called one by one, chains included."""
-    replay = replay_requests(requests.select(*_REQUEST_COLUMNS), _sales_tables(draft))
-    _write_checked(draft, replay.as_merge(merged_at), replay.outcomes.where("status <> 'applied'"))
+    """Apply requests to a draft as if they were called one by one, chains included. Applied ones are skipped."""
+    replay = replay_requests(_not_yet_applied(draft, requests), draft.tables(SALES_TABLES))
+    records = _request_records(draft, replay.outcomes, F.col("status") == "applied")
+    _write_checked(draft, replay.as_merge(merged_at), records)
 
 
 def merge_salesperson(
@@ -93,7 +111,7 @@ def merge_salesperson(
 ) -> Snapshot:
     """Fold one salesperson into another. The target gets the address if it has none of that type.
 
-    Only the files that hold changed rows are rewritten, but every call reads all keys to check them.
+    Only the rows of these two are validated and checked, but every call writes all seven tables.
     """
     address = (address_line1, address_line2, city, state_province_id, postal_code, spatial_location)
     values = zip(_REQUEST_COLUMNS.items(), (0, from_id, to_id, *address, address_type_id), strict=True)
@@ -101,10 +119,10 @@ def merge_salesperson(
     try:
         request = materialize(store.spark.range(0, 1, numPartitions=1).select(*cells))
         draft = store.draft()
-        tables = _sales_tables(draft)
-        status = validate_requests(request, tables).first().status
+        tables = draft.tables(SALES_TABLES)
+        status = validate_requests(request, rows_concerning(tables, from_id, to_id)).first().status
         if status == "accepted":
-            _write_checked(draft, Merge.of_batch(tables, request, merged_at or datetime.now()))
+            _write_checked(draft, Merge.of_batch(tables, request, merged_at or datetime.now()), {})
             return draft.publish()
     except Exception as cause:
         raise MergeError(f"Merging {from_id} into {to_id} failed: {cause}") from cause
@@ -126,21 +144,50 @@ def row_counts(snapshot: Snapshot) -> DataFrame:
     return stack_labelled(per_table, "table_name")
 
 
-def _sales_tables(draft: Draft) -> Tables:
-    return concurrently(draft.store.spark, lambda name: with_origin(draft.table(name)), SALES_TABLES)
+def _opened(spark: SparkSession, tables_dir: str, output_dir: str) -> TableStore:
+    store = TableStore(spark, output_dir)
+    store.start_from(tables_dir, SALES_TABLES)
+    return store
 
 
-def _write_checked(draft: Draft, merge: Merge, refused: DataFrame | None = None) -> None:
-    """Write the seven tables and the refusals side by side, and check the keys of what was written."""
-    merge = replace(merge, retired_address_id=draft.notes.get("retired_address_id", 0))
-    merges = merge.pairs.count()
+def _batches_since_repair(draft: Draft) -> list[str]:
+    """The finished batches, unless something other than a merge has published since."""
+    last_merge = draft.base.notes.get("last_merge", {})
+    return last_merge.get("finished_batches", []) if last_merge.get("version") == draft.base.version else []
 
-    def write(name: str) -> dict[str, int] | None:
-        if name == REFUSALS:
-            return draft.append(name, refused.select(*_REQUEST_COLUMNS, "status"))
-        return store_changes(draft, name, merge.marked(name), merges)
 
-    changes = concurrently(draft.store.spark, write, SALES_TABLES if refused is None else (*SALES_TABLES, REFUSALS))
-    draft.notes["last_merge"] = {"version": draft.version, "changes": {name: changes[name] for name in SALES_TABLES}}
+def _not_yet_applied(draft: Draft, requests: DataFrame) -> DataFrame:
+    requests = requests.select(*_REQUEST_COLUMNS)
+    return anti_join(requests, draft.table(APPLIED).select(*_REQUEST_IDENTITY)) if APPLIED in draft.names else requests
+
+
+def _request_records(draft: Draft, judged: DataFrame, is_applied: Column) -> Tables:
+    """The additions to the two tables of requests. `version` is the version of the store that decided them."""
+    version = F.lit(draft.version).alias("version")
+    return {
+        APPLIED: judged.where(is_applied).select(*_REQUEST_IDENTITY, version),
+        REFUSALS: judged.where(~is_applied).select(*_REQUEST_COLUMNS, "status", version),
+    }
+
+
+def _write_checked(draft: Draft, merge: Merge, records: Tables, *finished_batches: str) -> None:
+    """Write the seven tables in full and add the `records`, all side by side, and check the keys that changed."""
+    merge = replace(merge, retired_address_id=draft.notes.get("retired_address_id", 0))
+    steps = {name: partial(_write_new_state, draft, merge, name) for name in SALES_TABLES}
+    steps["touched_keys"] = merge.touched_keys
+    steps |= {name: partial(draft.append, name, rows) for name, rows in records.items()}
+    results = concurrently(draft.store.spark, lambda step: steps[step](), steps)
+    draft.notes["last_merge"] = {
+        "version": draft.version,
+        "changes": {name: results[name] for name in SALES_TABLES},
+        "finished_batches": sorted({*_batches_since_repair(draft), *finished_batches}),
+    }
     draft.notes["retired_address_id"] = merge.last_address_id
-    refuse_new_violations(merge.tables, draft.tables(SALES_TABLES), SALES_CONSTRAINTS)
+    refuse_new_violations(merge.tables, draft.tables(SALES_TABLES), SALES_CONSTRAINTS, results["touched_keys"])
+
+
+def _write_new_state(draft: Draft, merge: Merge, name: str) -> dict[str, int]:
+    counts = Observation()
+    tallies = [F.expr(f"count_if({CHANGE} = '{change}') AS {count}") for count, change in CHANGE_COUNTS.items()]
+    draft.write(name, new_state(merge.marked(name).observe(counts, *tallies)))
+    return counts.get

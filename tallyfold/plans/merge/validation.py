@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import lookup
+from tallyfold.operators.joins import lookup, prefilter
 from tallyfold.operators.relational import stack
 from tallyfold.session import materialize, materialize_as_table
 from tallyfold.sources.tables import Tables
@@ -35,6 +35,13 @@ def address_sharers(links: DataFrame) -> DataFrame:
     return lookup(links, shared, ["address_id"], "left_semi")
 
 
+def rows_concerning(tables: Tables, *people: int | None) -> Tables:
+    """The `VALIDATION_TABLES`, cut down to the rows that decide about requests among a few people."""
+    own = {name: tables[name].where(F.col("business_entity_id").isin(*people)) for name in VALIDATION_TABLES}
+    links = prefilter(tables["entity_addresses"], own["entity_addresses"].select("address_id"))
+    return own | {"entity_addresses": links}
+
+
 def validate_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     """The requests with a `status`: 'accepted', or the first of these tests that a request fails.
 

@@ -96,8 +96,7 @@ def level_reconciliation(facts: DataFrame, index: DataFrame) -> DataFrame:
     ]
     gaps = {f"{level}_gap": F.expr(f"country_confirmed - {level}_confirmed") for level in ("state", "county")}
     return (
-        key_months(reportable(facts))
-        .join(copies_of(named, ["location_key", "aggregate_level", "country"]), "location_key")
+        key_months(reportable(facts), copies_of(named, ["location_key", "aggregate_level", "country"]))
         .groupBy("country", "month_start")
         .agg(*per_level)
         .withColumns(gaps)

@@ -57,11 +57,8 @@ def heavy_locations(facts: DataFrame, index: DataFrame, min_share: float = 0.01)
 
     Sums per location and month are small enough that the shares need no sketch.
     """
-    located = (
-        key_months(reportable(facts))
-        .join(copies_of(places(index), ["aggregate_level", "location_key"]), "location_key")
-        .selectExpr(*GROUP, "location_key", "double(new_confirmed) * copies AS cases")
-    )
+    months = key_months(reportable(facts), copies_of(places(index), ["aggregate_level", "location_key"]))
+    located = months.selectExpr(*GROUP, "location_key", "double(new_confirmed) * copies AS cases")
     # Three levels times the months of the calendar bound the size of this broadcast.
     totals = F.broadcast(group_sum(located, GROUP, ["cases"]).withColumnRenamed("cases", "total"))
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import exact_ratio
 from tallyfold.functions.text import name_key
-from tallyfold.operators.joins import lookup
+from tallyfold.operators.joins import KeyJoin, lookup
 from tallyfold.operators.ranking import with_position
 from tallyfold.operators.relational import clean_counts, filter_all_positive, filter_optional
 from tallyfold.sources.schemas import EXTRACT_COLUMNS, POPULATION_COLUMNS, SENIOR_BANDS
@@ -71,18 +71,21 @@ def head_counts(demographics: DataFrame) -> DataFrame:
     )
 
 
-def join_dimensions(index: DataFrame, geography: DataFrame, demographics: DataFrame) -> DataFrame:
+def join_dimensions(
+    index: DataFrame, geography: DataFrame, demographics: DataFrame, join: KeyJoin = lookup
+) -> DataFrame:
     """Every combination of rows with one key: a key missing anywhere vanishes, a repeated one multiplies."""
     # Two joins of one kind would share a shuffle, and a key with very many copies could not be split.
-    return lookup(index, geography, ["location_key"], "inner").join(demographics, "location_key")
+    return join(index, geography, ["location_key"], "inner").join(demographics, "location_key")
 
 
-def location_profile(tables: Tables) -> DataFrame:
+def location_profile(tables: Tables, join: KeyJoin = lookup) -> DataFrame:
     """Level, names, coordinates and head counts of every location that has them all."""
     joined = join_dimensions(
         places(tables["location_index"]),
         tables["location_geography"].select(*EXTRACT_COLUMNS["location_geography"]),
         head_counts(tables["location_demographics"]),
+        join,
     )
     return joined.select(*PLACE_COLUMNS, "latitude", "longitude", *POPULATION_COLUMNS, *SENIOR_COLUMNS)
 

@@ -10,11 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.text import name_key
 from tallyfold.operators.profiling import cell_class_counts
+from tallyfold.operators.ranking import with_position
 from tallyfold.operators.relational import preview, stack, stack_labelled
 from tallyfold.plans.regional import (
     audits,
     estimates,
+    exports,
     facts,
     locations,
     refresh,
@@ -24,7 +27,9 @@ from tallyfold.plans.regional import (
     summaries,
     trends,
 )
-from tallyfold.session import materialize, scratch_folder
+from tallyfold.plans.regional.keyed import KeyedTables
+from tallyfold.session import concurrently, materialize, scratch_folder
+from tallyfold.sources.feeds import Feed
 from tallyfold.sources.schemas import COUNT_COLUMNS, LOCATION_TABLES, POPULATION_COLUMNS, REGIONAL_TABLES
 from tallyfold.sources.store import TableStore
 from tallyfold.sources.tables import Tables, read_table, read_tables
@@ -55,6 +60,21 @@ def _numeric_text(spark: SparkSession, data_dir: str) -> Tables:
     return {name: table.select(*columns[name]) for name, table in read_tables(spark, data_dir, columns).items()}
 
 
+def _new_keyed_tables(spark: SparkSession) -> KeyedTables:
+    return KeyedTables(spark, f"keyed_{uuid.uuid4().hex}_", scratch_folder(spark, "keyed"))
+
+
+def _drill_down(country: str, state: str, county: str) -> list[tuple[str, ...]]:
+    return [
+        ("country",),
+        ("country", country),
+        ("state", country),
+        ("state", country, state),
+        ("county", country, state),
+        ("county", country, state, county),
+    ]
+
+
 # Staging
 
 
@@ -86,7 +106,7 @@ def fact_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_store_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the four-table join per key, answered from tables stored by that key."""
-    keyed = staging.KeyedTables(spark, f"keyed_{uuid.uuid4().hex}_", scratch_folder(spark, "keyed"))
+    keyed = _new_keyed_tables(spark)
     keyed.write(_tables(spark, data_dir), buckets=spark.sparkContext.defaultParallelism)
     return keyed.join_sizes()
 
@@ -182,14 +202,7 @@ def regional_report_calls(
 ) -> DataFrame:
     """The six report calls with which a dashboard drills from all countries down to one county."""
     stored = materialize(reports.all_reports(_tables(spark, data_dir)))
-    calls = [
-        ("country",),
-        ("country", country),
-        ("state", country),
-        ("state", country, state),
-        ("county", country, state),
-        ("county", country, state, county),
-    ]
+    calls = _drill_down(country, state, county)
     answers = {number: reports.serve_report(stored, *call) for number, call in enumerate(calls, start=1)}
     return stack_labelled(answers, "call_number").select(
         "call_number", "location_key", *locations.NAME_COLUMNS, *reports.REPORT_MEASURES
@@ -213,14 +226,12 @@ def state_fatality(spark: SparkSession, data_dir: str, country: str = COUNTRY) -
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports exported as Parquet and as CSV, and read back."""
-    exported = reports.export_reports(_tables(spark, data_dir), TableStore(spark, scratch_folder(spark, "export")))
+    exported = exports.export_reports(_tables(spark, data_dir), Feed(spark, scratch_folder(spark, "export")))
 
     def read_back(file_format: str) -> DataFrame:
-        return reports.stack_levels(
-            {level: reports.read_export(exported, level, file_format) for level in locations.LEVELS}
-        )
+        return reports.stack_levels({level: exported[f"report_{level}_{file_format}"] for level in locations.LEVELS})
 
-    return stack_labelled({name: read_back(name) for name in reports.EXPORT_FORMATS}, "file_format")
+    return stack_labelled({name: read_back(name) for name in exports.EXPORT_FORMATS}, "file_format")
 
 
 def fatality_by_senior_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,6 +278,28 @@ def sql_report_calls(
     )
 
 
+def regional_report_store(
+    spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE, county: str = COUNTY
+) -> DataFrame:
+    """A drill-down and the full state and county reports, called from SQL on a store arranged by location key."""
+    keyed = _new_keyed_tables(spark)
+    keyed.write_for_reporting(_tables(spark, data_dir), buckets=spark.sparkContext.defaultParallelism)
+    keyed.serve_reports()
+    calls = dict(enumerate([*_drill_down(country, state, county), ("state",), ("county",)], start=1))
+
+    def call(number: int) -> DataFrame:
+        level, *names = calls[number]
+        rows = spark.sql(f"SELECT * FROM report_{level}({', '.join('?' * len(names))})", names)
+        parents = locations.LEVEL_NAMES[level][:-1]
+        return materialize(rows.withColumns({f"_{name}": name_key(name) for name in parents}))
+
+    answers = stack_labelled(concurrently(spark, call, calls), "call_number")
+    order = [F.col("_country_name"), F.col("_state"), -F.col("new_confirmed_sum"), F.col("location_key")]
+    return with_position(answers, ["call_number"], order, "list_position").select(
+        "call_number", "list_position", "location_key", *locations.NAME_COLUMNS, *reports.REPORT_MEASURES
+    )
+
+
 # Audits
 
 

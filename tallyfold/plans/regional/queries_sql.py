@@ -182,6 +182,17 @@ SELECT * EXCLUDE (aggregate_level) FROM (
     UNION ALL SELECT 6, * FROM reports
               WHERE aggregate_level = 'county' AND {IN_STATE} AND {named("county", COUNTY)})"""
 
+REGIONAL_REPORT_STORE = f"""
+SELECT call_number,
+       rank() OVER (PARTITION BY call_number
+                    ORDER BY if(call_number > 2, lower(rtrim(country_name, ' ')), NULL) NULLS FIRST,
+                             if(call_number IN (5, 6, 8), lower(rtrim(state, ' ')), NULL) NULLS FIRST,
+                             new_confirmed_sum DESC, location_key) AS list_position,
+       * EXCLUDE (call_number)
+FROM (SELECT * FROM ({REGIONAL_REPORT_CALLS})
+      UNION ALL SELECT if(aggregate_level = 'state', 7, 8), * EXCLUDE (aggregate_level)
+                FROM ({ALL_REPORTS}) WHERE aggregate_level <> 'country')"""
+
 STATE_DAILY_EXTRACT = f"SELECT * FROM ({DAILY_FACTS}) WHERE aggregate_level = 'state' AND {IN_COUNTRY}"
 
 MONTHLY_TOTALS = f"""

@@ -7,24 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import month_start
-from tallyfold.operators.relational import clean_counts, last_per_key
+from tallyfold.operators.relational import clean_counts
 from tallyfold.plans.regional.facts import TOTALLED_COUNTS, dated
 from tallyfold.plans.regional.locations import places
 from tallyfold.plans.regional.summaries import summarize
+from tallyfold.session import scratch_folder
 from tallyfold.sources.schemas import COUNT_COLUMNS
-from tallyfold.sources.store import Draft, Snapshot, TableStore, periods_of
-from tallyfold.sources.upserts import add_to_totals, fold_into
+from tallyfold.sources.store import Draft, Snapshot, TableStore
+from tallyfold.sources.upserts import add_to_totals, upsert_latest
 
 SUBMISSION = ("location_key", "date", "reporter")
 
+_INITIAL_LOAD = "initial"
+
 
 def monthly_imports(facts: DataFrame, first_month: date) -> Iterator[tuple[str, DataFrame]]:
-    """Facts as named batches: all that was loaded before `first_month`, then each month's imports."""
+    """Facts as named batches: all that was loaded before `first_month`, then each month's imports.
+
+    One pass splits the facts into a folder per batch, so reading a batch touches no other's rows.
+    """
+    imports = TableStore(facts.sparkSession, scratch_folder(facts.sparkSession, "imports")).draft()
     loaded = F.to_date("loaded_at")
-    yield f"before {first_month}", facts.where(loaded < first_month)
-    later = facts.where(loaded >= first_month)
-    for month in sorted(periods_of(later, month_start(loaded))):
-        yield month, later.where(month_start(loaded) == date.fromisoformat(month))
+    batch = F.when(loaded >= first_month, month_start(loaded).cast("string")).otherwise(_INITIAL_LOAD)
+    imports.write_periods("facts", facts, batch)
+    for name in (_INITIAL_LOAD, *sorted(imports.periods("facts") - {_INITIAL_LOAD})):
+        yield name, imports.table("facts", [name])
 
 
 def upsert_latest_facts(store: TableStore, facts: DataFrame) -> Snapshot:
@@ -34,23 +41,20 @@ def upsert_latest_facts(store: TableStore, facts: DataFrame) -> Snapshot:
     months that the batch reports on are rewritten.
     """
     draft = store.draft()
-    fold_into(
-        draft,
-        "latest_facts",
-        dated(facts).select(*SUBMISSION, *COUNT_COLUMNS, "loaded_at"),
-        lambda rows: last_per_key(rows, SUBMISSION, ("loaded_at", *COUNT_COLUMNS)),
-        month_start("date"),
-    )
+    rows = dated(facts).select(*SUBMISSION, *COUNT_COLUMNS, "loaded_at")
+    upsert_latest(draft, "latest_facts", rows, SUBMISSION, ("loaded_at", *COUNT_COLUMNS), month_start("date"))
     return draft.publish()
 
 
 def add_key_totals(draft: Draft, facts: DataFrame) -> None:
     """Add raw facts to `key_totals`.
 
-    The table keeps unknown keys and keys without a case too, since either may change later.
+    The table keeps unknown keys and keys without a case too, since either may change later. Its
+    totals are wider than those of the summaries, so a key that no summary shows cannot block a batch.
     """
     counts = clean_counts(facts.select("location_key", *TOTALLED_COUNTS), TOTALLED_COUNTS)
-    add_to_totals(draft, "key_totals", counts, ["location_key"])
+    wide = counts.withColumns({name: F.col(name).cast("decimal(38,0)") for name in TOTALLED_COUNTS})
+    add_to_totals(draft, "key_totals", wide, ["location_key"])
 
 
 def refresh_totals(store: TableStore, batch_name: str, facts: DataFrame) -> bool:
@@ -67,4 +71,5 @@ def refresh_totals(store: TableStore, batch_name: str, facts: DataFrame) -> bool
 
 def stored_summaries(snapshot: Snapshot, index: DataFrame) -> DataFrame:
     """The summaries of all levels, stacked, from the stored totals and today's index."""
-    return summarize(snapshot.table("key_totals"), places(index))
+    narrowed = {name: F.col(name).try_cast("bigint") for name in TOTALLED_COUNTS}
+    return summarize(snapshot.table("key_totals").withColumns(narrowed), places(index))

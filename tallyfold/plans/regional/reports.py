@@ -1,6 +1,5 @@
 """The reports that reporting tools read: totals together with coordinates and population."""
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.relational import sort_within_parents, stack_labelled
+from tallyfold.plans.regional.facts import state_daily_extract
 from tallyfold.plans.regional.locations import (
     LEVELS,
     PLACE_COLUMNS,
@@ -16,14 +16,13 @@ from tallyfold.plans.regional.locations import (
     level_names,
     location_profile,
 )
-from tallyfold.plans.regional.summaries import FATALITY, all_summaries, summary, with_fatality
-from tallyfold.session import concurrently, materialize
-from tallyfold.sources.store import Snapshot, TableStore
+from tallyfold.plans.regional.summaries import FATALITY, all_summaries, monthly_totals, summary, with_fatality
+from tallyfold.session import materialize
+from tallyfold.sources.store import Snapshot
 from tallyfold.sources.tables import Tables
 
 PROFILE_MEASURES = ("latitude", "longitude", "population", *SENIOR_COLUMNS)
 REPORT_MEASURES = ("new_confirmed_sum", "new_deceased_sum", FATALITY, *PROFILE_MEASURES)
-EXPORT_FORMATS = ("parquet", "csv")
 
 
 def join_profile(summaries: DataFrame, profile: DataFrame) -> DataFrame:
@@ -68,6 +67,17 @@ def level_reports(reports: DataFrame) -> dict[str, DataFrame]:
     return {f"report_{level}": serve_report(stored, level) for level in LEVELS}
 
 
+def dashboard_reports(tables: Tables, country_name: str) -> dict[str, DataFrame]:
+    """The three level reports and the three reports on one country, by name."""
+    facts, index = tables["epidemiology"], tables["location_index"]
+    return {
+        **level_reports(all_reports(tables)),
+        "state_daily_extract": state_daily_extract(facts, index, country_name),
+        "monthly_totals": monthly_totals(facts, index, country_name),
+        "state_fatality": summary(facts, index, "state", country_name=country_name),
+    }
+
+
 def stack_levels(by_level: Tables) -> DataFrame:
     """Stack one report per level into the columns of `all_reports`."""
     return stack_labelled(by_level, "aggregate_level").select(*PLACE_COLUMNS, *REPORT_MEASURES)
@@ -78,21 +88,6 @@ def published_reports(snapshot: Snapshot) -> DataFrame:
     return stack_levels({level: snapshot.table(f"report_{level}") for level in LEVELS})
 
 
-def export_reports(tables: Tables, store: TableStore, formats: Sequence[str] = EXPORT_FORMATS) -> Snapshot:
-    """Publish one folder per report and format, such as `report_state_csv`, in place of the earlier export."""
-    reports = level_reports(all_reports(tables))
-    exports = {f"{name}_{file_format}": (reports[name], file_format) for name in reports for file_format in formats}
-    draft = store.draft()
-    concurrently(store.spark, lambda name: draft.write(name, *exports[name]), exports)
-    return draft.publish()
-
-
-def read_export(snapshot: Snapshot, level: str, file_format: str) -> DataFrame:
-    """One exported report. CSV cannot tell null text from empty text, so there both come back empty."""
-    report = snapshot.table(f"report_{level}_{file_format}")
-    return report.fillna("") if file_format == "csv" else report
-
-
 def fatality_by_senior_share(reports: DataFrame, band_width: Decimal = Decimal("0.05")) -> DataFrame:
     """Cases, deaths and fatality per level and band of senior share, from `all_reports` rows."""
     band_start = F.expr(f"population_senior_percentage - population_senior_percentage % {band_width}BD")

@@ -5,10 +5,8 @@ import logging
 from pyspark.sql import SparkSession
 
 from tallyfold.operators.relational import fingerprint
-from tallyfold.plans.regional.facts import state_daily_extract
-from tallyfold.plans.regional.reports import all_reports, level_reports
+from tallyfold.plans.regional.reports import dashboard_reports
 from tallyfold.plans.regional.staging import extract_path, load_extracts, purge_empty_facts
-from tallyfold.plans.regional.summaries import monthly_totals, summary
 from tallyfold.sources.schemas import REGIONAL_TABLES
 from tallyfold.sources.store import Draft, Snapshot, TableStore
 
@@ -48,16 +46,7 @@ def run_regional_reporting(
 
 def write_reports(draft: Draft, country_name: str) -> None:
     """Write the three level reports and the three reports on one country from the stored staging tables."""
-    tables = draft.tables(REGIONAL_TABLES)
-    facts, index = tables["epidemiology"], tables["location_index"]
-    draft.write_all(
-        {
-            **level_reports(all_reports(tables)),
-            "state_daily_extract": state_daily_extract(facts, index, country_name),
-            "monthly_totals": monthly_totals(facts, index, country_name),
-            "state_fatality": summary(facts, index, "state", country_name=country_name),
-        }
-    )
+    draft.write_all(dashboard_reports(draft.tables(REGIONAL_TABLES), country_name))
 
 
 def _extracts_fingerprint(spark: SparkSession, input_dir: str) -> str:

@@ -6,14 +6,17 @@ Everything is defined for the session and holds no data.
 from pyspark.sql import SparkSession
 
 from tallyfold.functions.numbers import CLEAN_COUNT_TEMPLATE, exact_ratio_sql
+from tallyfold.operators.joins import bucket_join, fits_broadcast, lookup
 from tallyfold.plans.regional.facts import TOTALLED_COUNTS, daily_facts
-from tallyfold.plans.regional.locations import LEVEL_NAMES, LEVELS, location_profile
-from tallyfold.plans.regional.reports import REPORT_MEASURES, all_reports
+from tallyfold.plans.regional.locations import LEVEL_NAMES, LEVELS, location_profile, places
+from tallyfold.plans.regional.reports import PROFILE_MEASURES, REPORT_MEASURES
 from tallyfold.plans.regional.summaries import FATALITY
 from tallyfold.sources.tables import Tables
 
 VIEW_NAMES = ("location_profile", "daily_facts", *(f"summary_{level}" for level in LEVELS))
 
+_REPORTED_COUNTS = ("new_confirmed", "new_deceased")
+
 
 def create_views(spark: SparkSession, tables: Tables) -> None:
     """Create or replace the views of `VIEW_NAMES`. The summaries select from the view `daily_facts`."""
@@ -38,21 +41,44 @@ def create_clean_count_function(spark: SparkSession) -> None:
         RETURN {CLEAN_COUNT_TEMPLATE.format(text="cell")}""")
 
 
-def create_report_functions(spark: SparkSession, tables: Tables) -> None:
-    """Make each report callable, as in `SELECT * FROM report_county(state => 'KT')`.
+def create_report_functions(spark: SparkSession, tables: Tables, buckets: int | None = None) -> None:
+    """Make each report callable, as in `SELECT * FROM report_county(state => 'KT')`, with its rows in order.
 
-    A function takes the names of its level, and an omitted or blank one means all.
+    A function takes the names of its level, and an omitted or blank one means all. If the index's keys fit a
+    broadcast, the facts of other places are dropped before any is cleaned or summed. If the location tables
+    are stored in `buckets` by key, they are joined where they lie and only the facts' sums travel to them.
     """
-    all_reports(tables).createOrReplaceTempView("regional_reports")
-    for level, names in LEVEL_NAMES.items():
-        function = f"report_{level}"
-        parameters = ", ".join(f"{name} STRING DEFAULT ''" for name in names)
-        # A parameter has to be qualified, or the column of the same name would hide it.
-        filters = " AND ".join(
-            f"lower(rtrim(coalesce({function}.{name}, ''))) IN ('', lower(rtrim(report.{name})))" for name in names
-        )
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {function}({parameters}) RETURNS TABLE
-            RETURN SELECT location_key, {", ".join((*names, *REPORT_MEASURES))}
-                   FROM regional_reports AS report
-                   WHERE aggregate_level = '{level}' AND {filters}""")
+    index = tables["location_index"]
+    places(index).createOrReplaceTempView("report_places")
+    location_profile(tables, bucket_join if buckets else lookup).createOrReplaceTempView("report_profiles")
+    tables["epidemiology"].createOrReplaceTempView("report_facts")
+    facts = "report_facts"
+    if fits_broadcast(index.select("location_key")):
+        facts = "(SELECT /*+ BROADCAST(chosen) */ * FROM report_facts LEFT SEMI JOIN chosen USING (location_key))"
+    sums = ", ".join(f"try_sum({CLEAN_COUNT_TEMPLATE.format(text=count)}) AS {count}" for count in _REPORTED_COUNTS)
+    hint = f"/*+ REPARTITION({buckets}, location_key) */" if buckets else ""
+    for level in LEVELS:
+        spark.sql(_report_function(level, f"SELECT {hint} location_key, {sums} FROM {facts} GROUP BY location_key"))
+
+
+def _report_function(level: str, totals: str) -> str:
+    function, names = f"report_{level}", LEVEL_NAMES[level]
+    parameters = ", ".join(f"{name} STRING DEFAULT ''" for name in names)
+    # A parameter has to be qualified, or the column of the same name would hide it.
+    filters = [f"lower(rtrim(coalesce({function}.{name}, ''))) IN ('', lower(rtrim(place.{name})))" for name in names]
+    sums = [
+        f"coalesce(try_multiply({count}, copies), raise_error('{count}_sum is too large for its type')) AS {count}_sum"
+        for count in _REPORTED_COUNTS
+    ]
+    order = [*(f"lower(rtrim(report.{name}))" for name in names[:-1]), "new_confirmed_sum DESC", "location_key"]
+    return f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {function}({parameters}) RETURNS TABLE RETURN
+        WITH chosen AS (SELECT location_key, {", ".join(names)} FROM report_places AS place
+                        WHERE aggregate_level = '{level}' AND {" AND ".join(filters)}),
+             listed AS (SELECT *, count(*) AS copies FROM chosen GROUP BY ALL),
+             totals AS ({totals}),
+             summaries AS (SELECT listed.*, {", ".join(sums)} FROM listed JOIN totals USING (location_key)),
+             report AS (SELECT summaries.*, {", ".join(PROFILE_MEASURES)},
+                               {exact_ratio_sql("new_deceased_sum", "new_confirmed_sum")} AS {FATALITY}
+                        FROM summaries JOIN report_profiles USING (location_key) WHERE new_confirmed_sum > 0)
+        SELECT location_key, {", ".join((*names, *REPORT_MEASURES))} FROM report ORDER BY {", ".join(order)}"""

@@ -1,9 +1,6 @@
-"""Jobs on the stored staging tables: load, validate, purge and arrange by key."""
+"""Jobs on the stored staging tables: load, validate and purge."""
 
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.profiling import text_column_counts
@@ -11,11 +8,9 @@ from tallyfold.operators.relational import stack_labelled
 from tallyfold.plans.regional.audits import FAULT_FLAGS, flag_faults
 from tallyfold.plans.regional.facts import purged
 from tallyfold.session import concurrently
-from tallyfold.sources.bucketed import bucketed_layout
 from tallyfold.sources.csv_files import csv_ingest
-from tallyfold.sources.schemas import EXTRACT_COLUMNS, LOCATION_TABLES, REGIONAL_TABLES
+from tallyfold.sources.schemas import EXTRACT_COLUMNS, REGIONAL_TABLES
 from tallyfold.sources.store import Draft, Snapshot
-from tallyfold.sources.tables import Tables
 
 
 def extract_path(input_dir: str, name: str) -> str:
@@ -57,47 +52,3 @@ def quarantine_facts(draft: Draft, facts: DataFrame, index: DataFrame, strict: b
     draft.write_all(
         {"passed_facts": flagged.where(~faulty).drop(*FAULT_FLAGS), "quarantined_facts": flagged.where(faulty)}
     )
-
-
-@dataclass(frozen=True)
-class KeyedTables:
-    """The staging tables as catalog tables `<prefix><table>`, bucketed and sorted by location key."""
-
-    spark: SparkSession
-    prefix: str
-    folder: str
-
-    def write(self, tables: Tables, buckets: int) -> None:
-        """Create the four tables. Choose `buckets` so that a bucket of the location tables suits one task."""
-
-        def write_one(name: str) -> None:
-            bucketed_layout(tables[name], self.prefix + name, "location_key", buckets, f"{self.folder}/{name}")
-
-        concurrently(self.spark, write_one, REGIONAL_TABLES)
-
-    def rows_of(self, name: str, location_key: str) -> DataFrame:
-        """The rows of one key, read from its bucket alone."""
-        return self.spark.table(self.prefix + name).where(F.col("location_key") == location_key)
-
-    def join_sizes(self) -> DataFrame:
-        """Per key that all four tables hold: the size of their join, and its first and last import."""
-        # A bucketed scan gives each bucket to one task, and one key may hold a third of the facts.
-        # Read as plain files they split by size, and being sorted they shrink well before the shuffle.
-        imports = (
-            self.spark.read.schema(self.spark.table(self.prefix + "epidemiology").schema)
-            .parquet(f"{self.folder}/epidemiology")
-            .groupBy("location_key")
-            .agg(
-                F.count("*").alias("epidemiology"),
-                F.min("loaded_at").alias("first_loaded_at"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            )
-        )
-        counts = [
-            self.spark.table(self.prefix + name).groupBy("location_key").agg(F.count("*").alias(name))
-            for name in LOCATION_TABLES
-        ]
-        joined = reduce(lambda left, right: left.join(right, "location_key"), [*counts, imports])
-        return joined.selectExpr(
-            "location_key", f"{' * '.join(REGIONAL_TABLES)} AS joined_rows", "first_loaded_at", "last_loaded_at"
-        )

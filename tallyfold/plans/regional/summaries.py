@@ -8,7 +8,7 @@ of the only large shuffle, and no name travels with a fact. The row filters of `
 left out on this path, since a row that they drop adds 0 to every total.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tallyfold.functions.numbers import clean_count, exact_ratio, or_overflow
 from tallyfold.functions.text import name_key
 from tallyfold.operators.joins import lookup, prefilter
 from tallyfold.operators.ranking import top_ranks, with_position
-from tallyfold.operators.relational import group_sum, stack
+from tallyfold.operators.relational import stack
 from tallyfold.plans.regional.facts import TOTALLED_COUNTS, dated, reportable
 from tallyfold.plans.regional.locations import (
     NAME_COLUMNS,
@@ -43,6 +43,11 @@ def key_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy("location_key").agg(*[F.try_sum(clean_count(name)).alias(name) for name in TOTALLED_COUNTS])
 
 
+def in_range(totals: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """Fail the job if one of these rows has a total beyond 64 bits. Apply it once the rows to be shown are known."""
+    return totals.withColumns({name: or_overflow(F.col(name), name) for name in measures})
+
+
 def with_fatality(totals: DataFrame) -> DataFrame:
     """Add deaths over confirmed cases: a ratio of sums, and a fraction that may exceed 1."""
     return totals.withColumn(FATALITY, exact_ratio("new_deceased_sum", "new_confirmed_sum"))
@@ -100,19 +105,24 @@ def ranked_lists(facts: DataFrame, index: DataFrame, measure: str, country_name:
     )
 
 
-def key_months(facts: DataFrame) -> DataFrame:
-    """Confirmed cases and deaths per location key and `month_start`."""
-    keys = ["location_key", month_start("date").alias("month_start")]
-    return group_sum(dated(facts), keys, ("new_confirmed", "new_deceased"))
+def key_months(facts: DataFrame, shown: DataFrame | None = None) -> DataFrame:
+    """Confirmed cases and deaths per location key and `month_start`, joined to the `shown` locations if given.
+
+    A total beyond 64 bits fails the job only if its key is shown.
+    """
+    measures = ("new_confirmed", "new_deceased")
+    by_month = dated(facts).groupBy("location_key", month_start("date").alias("month_start"))
+    months = by_month.agg(*[F.try_sum(name).alias(name) for name in measures])
+    return in_range(months if shown is None else months.join(shown, "location_key"), measures)
 
 
 def monthly_totals(facts: DataFrame, index: DataFrame, country_name: str) -> DataFrame:
     """One country's own cases and deaths per calendar month, for each stored spelling of its name."""
     chosen = at_level(places(index), "country", country_name=country_name)
-    months = key_months(reportable(prefilter(facts, chosen.select("location_key"))))
+    own_facts = reportable(prefilter(facts, chosen.select("location_key")))
     calendar = date_parts("month_start")
     return (
-        months.join(copies_of(chosen, ["location_key", "country_name"]), "location_key")
+        key_months(own_facts, copies_of(chosen, ["location_key", "country_name"]))
         .withColumns(calendar)
         .groupBy("country_name", *calendar)
         .agg(

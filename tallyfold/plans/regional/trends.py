@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import month_start
-from tallyfold.functions.numbers import exact_ratio
+from tallyfold.functions.numbers import exact_ratio, or_overflow
 from tallyfold.plans.regional.facts import dated, reportable
 from tallyfold.plans.regional.locations import places, profile_per_key
 from tallyfold.plans.regional.summaries import copies_of, key_months
@@ -23,12 +23,12 @@ def monthly_averages(facts: DataFrame, index: DataFrame) -> DataFrame:
         .groupBy("location_key", month_start("date").alias("month_start"))
         .agg(
             F.expr("bit_count(bit_or(shiftleft(1L, day(date))))").alias("days_reported"),
-            F.sum("new_confirmed").alias("confirmed"),
+            F.try_sum("new_confirmed").alias("confirmed"),
         )
     )
     return (
         months.join(copies_of(places(index), ["aggregate_level", "location_key"]), "location_key")
-        .withColumn("sum_new_confirmed", F.expr("confirmed * copies"))
+        .withColumn("sum_new_confirmed", or_overflow(F.try_multiply("confirmed", "copies"), "sum_new_confirmed"))
         .select("aggregate_level", "location_key", "month_start", "days_reported", "sum_new_confirmed")
         .withColumn("average_new_confirmed", exact_ratio("sum_new_confirmed", "days_reported"))
     )
@@ -42,9 +42,8 @@ def monthly_incidence(tables: Tables) -> DataFrame:
         for name in ("confirmed", "deceased")
     }
     return (
-        key_months(tables["epidemiology"])
+        key_months(tables["epidemiology"], populations)
         .withColumnsRenamed({"new_confirmed": "confirmed", "new_deceased": "deceased"})
-        .join(populations, "location_key")
         .select("location_key", "month_start", "population", "confirmed", "deceased")
         .withColumns(rates)
     )

@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.session import concurrently
-from tallyfold.sources.csv_files import CSV_OPTIONS
 from tallyfold.sources.files import Files, without_wildcards
 from tallyfold.sources.tables import Tables, table_path
 
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 _PERIOD = "stored_period"
 _WHOLE_TABLE = "all"
 
@@ -76,14 +74,13 @@ class TableStore:
             superseded += [f"{home}/{write_id}" for write_id in self._files.names(home) if write_id not in live]
         return superseded
 
-    def write_folder(self, name: str, df: DataFrame, file_format: str, period: Column | None) -> dict[str, str]:
+    def write_folder(self, name: str, df: DataFrame, period: Column | None) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each period."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         if period is None:
-            df.write.options(**FORMAT_OPTIONS[file_format]).save(folder, file_format)
+            df.write.parquet(folder)
             return {_WHOLE_TABLE: folder}
-        dated = df.withColumn(_PERIOD, period_label(period))
-        dated.write.options(**FORMAT_OPTIONS[file_format]).save(folder, file_format, partitionBy=_PERIOD)
+        df.withColumn(_PERIOD, period_label(period)).write.parquet(folder, partitionBy=_PERIOD)
         children = [child for child in self._files.names(folder) if child.startswith(f"{_PERIOD}=")]
         return {child.partition("=")[2]: f"{folder}/{child}" for child in children}
 
@@ -118,8 +115,12 @@ class Snapshot:
     def names(self) -> list[str]:
         return sorted(self.manifest["tables"])
 
+    def periods(self, name: str) -> set[str]:
+        """The labels of the periods that a table has rows in."""
+        return set(self.manifest["tables"][name]["paths"])
+
     def paths(self, name: str, periods: Collection[str] | None = None) -> list[str]:
-        """The folders and files that hold a table, or only some periods of it."""
+        """The folders that hold a table, or only some periods of it."""
         stored = self.manifest["tables"][name]["paths"]
         return [path for period in stored if periods is None or period in periods for path in stored[period]]
 
@@ -128,8 +129,8 @@ class Snapshot:
         entry = self.manifest["tables"][name]
         reader = self.store.spark.read.schema(StructType.fromJson(entry["schema"]))
         # A recursive lookup keeps Spark from turning the period folders into a column.
-        options = {**FORMAT_OPTIONS[entry["format"]], "recursiveFileLookup": _WHOLE_TABLE not in entry["paths"]}
-        return reader.load([without_wildcards(path) for path in self.paths(name, periods)], entry["format"], **options)
+        reader = reader.option("recursiveFileLookup", _WHOLE_TABLE not in entry["paths"])
+        return reader.parquet(*map(without_wildcards, self.paths(name, periods)))
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Read several tables of this one version."""
@@ -143,10 +144,10 @@ class Draft(Snapshot):
         super().__init__(base.store, {**copy.deepcopy(base.manifest), "version": base.version + 1})
         self.base = base
 
-    def write(self, name: str, df: DataFrame, file_format: str = "parquet") -> None:
+    def write(self, name: str, df: DataFrame) -> None:
         """Replace a whole table."""
-        written = self.store.write_folder(name, df, file_format, None)
-        self._record(name, df, file_format, {_WHOLE_TABLE: [written[_WHOLE_TABLE]]})
+        written = self.store.write_folder(name, df, None)
+        self._record(name, df, {_WHOLE_TABLE: [written[_WHOLE_TABLE]]})
 
     def write_all(self, tables: Tables) -> None:
         """Replace several whole tables, side by side."""
@@ -154,26 +155,21 @@ class Draft(Snapshot):
 
     def write_periods(self, name: str, df: DataFrame, period: Column) -> None:
         """Replace the periods that occur in `df` and keep the others. `period` is a date or a year."""
-        written = self.store.write_folder(name, df, "parquet", period)
+        written = self.store.write_folder(name, df, period)
         replaced = {label: [folder] for label, folder in written.items()}
-        self._record(name, df, "parquet", self._paths_by_period(name) | replaced)
-
-    def write_beside(self, name: str, df: DataFrame, kept_files: Iterable[str]) -> None:
-        """Make a table consist of `df` and some of its present files."""
-        self._record(name, df, "parquet", {_WHOLE_TABLE: sorted(kept_files)})
-        self.append(name, df)
+        self._record(name, df, self._paths_by_period(name) | replaced)
 
     def append(self, name: str, df: DataFrame, period: Column | None = None) -> None:
         """Add rows to a table, creating it if need be."""
         paths = self._paths_by_period(name)
-        for label, folder in self.store.write_folder(name, df, "parquet", period).items():
+        for label, folder in self.store.write_folder(name, df, period).items():
             paths.setdefault(label, []).append(folder)
-        self._record(name, df, "parquet", paths)
+        self._record(name, df, paths)
 
     def adopt(self, name: str, path: str) -> None:
         """Take existing Parquet data as a table. It is only ever read."""
         spark = self.store.spark
-        self._record(name, spark.read.parquet(path), "parquet", {_WHOLE_TABLE: [Files(spark, path).absolute(path)]})
+        self._record(name, spark.read.parquet(path), {_WHOLE_TABLE: [Files(spark, path).absolute(path)]})
 
     def publish(self) -> Snapshot:
         """Show all of the draft's tables and notes to readers at once."""
@@ -183,8 +179,8 @@ class Draft(Snapshot):
     def _paths_by_period(self, name: str) -> dict[str, list[str]]:
         return self.manifest["tables"].get(name, {}).get("paths", {})
 
-    def _record(self, name: str, df: DataFrame, file_format: str, paths: dict[str, list[str]]) -> None:
-        self.manifest["tables"][name] = {"format": file_format, "schema": df.schema.jsonValue(), "paths": paths}
+    def _record(self, name: str, df: DataFrame, paths: dict[str, list[str]]) -> None:
+        self.manifest["tables"][name] = {"schema": df.schema.jsonValue(), "paths": paths}
 
 
 def period_label(period: Column) -> Column:

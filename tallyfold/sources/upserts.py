@@ -1,39 +1,44 @@
 """Folding a batch of rows into a stored table, rewriting only the periods that the batch touches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from tallyfold.operators.relational import group_sum
+from tallyfold.operators.joins import broadcast_if_small, lookup
+from tallyfold.operators.relational import group_sum, last_per_key
+from tallyfold.session import materialize_as_table
 from tallyfold.sources.store import Draft, periods_of
 
 
-def fold_into(
-    draft: Draft,
-    name: str,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    period: Column | None = None,
+def upsert_latest(
+    draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: Column
 ) -> None:
-    """Store `combine` of the table's rows and the new ones. Rows that combine must share their `period`."""
+    """Keep each key's row that sorts last by `order`, stored or new. The keys must determine the `period`."""
+    latest = last_per_key(rows, keys, order)
     if name in draft.names:
-        touched = None if period is None else periods_of(rows, period)
-        rows = draft.table(name, touched).unionByName(rows)
-    if period is None:
-        draft.write(name, combine(rows))
-    else:
-        draft.write_periods(name, combine(rows), period)
+        latest = materialize_as_table(latest)
+        latest = with_revisions(draft.table(name, periods_of(latest, period)), latest, keys, order)
+    draft.write_periods(name, latest, period)
+
+
+def with_revisions(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Two tables with one row per key as one. If the batch's keys fit a broadcast, no other stored row is shuffled."""
+    batch_keys = broadcast_if_small(batch.select(*keys))
+    contested = lookup(stored, batch_keys, keys, "left_semi").unionByName(batch)
+    return lookup(stored, batch_keys, keys, "left_anti").unionByName(last_per_key(contested, keys, order))
 
 
 def add_to_totals(
     draft: Draft, name: str, increments: DataFrame, keys: Sequence[str], period: Column | None = None
 ) -> None:
-    """Add every column of `increments` but the keys to the stored totals."""
-    measures = [column for column in increments.columns if column not in keys]
-
-    def combine(rows: DataFrame) -> DataFrame:
-        # Summing widens decimals; the stored types must not grow from batch to batch.
-        types = [f"CAST({column} AS {data_type}) AS {column}" for column, data_type in increments.dtypes]
-        return group_sum(rows, keys, measures).selectExpr(*types)
-
-    fold_into(draft, name, increments, combine, period)
+    """Add every column of `increments` but the keys to the stored totals. The keys must determine the `period`."""
+    rows = increments
+    if name in draft.names:
+        rows = draft.table(name, None if period is None else periods_of(increments, period)).unionByName(increments)
+    totals = group_sum(rows, keys, [column for column in increments.columns if column not in keys])
+    # Summing widens decimals; the stored types must not grow from batch to batch.
+    totals = totals.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in increments.dtypes])
+    if period is None:
+        draft.write(name, totals)
+    else:
+        draft.write_periods(name, totals, period)

@@ -72,20 +72,20 @@ def append_first_arrivals(facts: DataFrame, store: TableStore, interval: str | N
     """Append each submission to `submissions` once, with the time of its first import.
 
     Rows are the same submission if all their text is equal. A copy has its original's date, so only
-    the stored months that a batch reports on are searched.
+    the stored weeks that a batch reports on are searched.
     """
-    month = month_start(parse_date("report_date"))
+    week = week_start(parse_date("report_date"))
     text_hash = F.xxhash64(*SUBMISSION_TEXT).alias("text_hash")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         sightings = batch.withColumn("is_stored", F.lit(False))
         if "submissions" in draft.names:
-            stored = draft.table("submissions", periods_of(batch, month)).select(*SUBMISSION_TEXT, text_hash)
+            stored = draft.table("submissions", periods_of(batch, week)).select(*SUBMISSION_TEXT, text_hash)
             possible_originals = prefilter(stored, batch.select(text_hash))
             sightings = stack([sightings, possible_originals.withColumn("is_stored", F.lit(True))])
         submissions = sightings.groupBy(*SUBMISSION_TEXT).agg(
             F.min("loaded_at").alias("loaded_at"), F.bool_or("is_stored").alias("is_stored")
         )
-        draft.append("submissions", submissions.where("NOT is_stored").drop("is_stored"), month)
+        draft.append("submissions", submissions.where("NOT is_stored").drop("is_stored"), week)
 
     return publish_each_batch(facts, store, apply, interval)

@@ -6,20 +6,28 @@ from itertools import islice
 
 import pytest
 
-from tallyfold.operators.integrity import IntegrityError
+from tallyfold.operators.integrity import IntegrityError, check_integrity
 from tallyfold.plans.merge import run
-from tallyfold.plans.merge.drills import DrillStop, InterruptedStore
-from tallyfold.plans.merge.effects import SALES_TABLES
+from tallyfold.plans.merge.effects import SALES_CONSTRAINTS, SALES_TABLES, Merge
 from tallyfold.plans.merge.inputs import MERGE_TIME
 from tallyfold.sources.store import TableStore
 from tallyfold.sources.tables import read_table
 from tests.made_up import LONG_AGO, small_sales_tables
 from tests.one_by_one import OneByOne
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, final_plan, settings, write_tables
 
 ADDRESS = ("9 Made-up Road", None, "Town", 20, "01411", None)
 
 
+class InterruptedStore(TableStore):
+    """Lets a merge write its first three tables and stops it at any other."""
+
+    def write_folder(self, name, df, period):
+        if name not in SALES_TABLES[:3]:
+            raise InterruptedError(f"Stopped before writing {name}.")
+        return super().write_folder(name, df, period)
+
+
 @pytest.fixture
 def start(spark, store, tmp_path):
     """Fill the store with the small sales tables and any further rows, and return the request to merge 1 into 2."""
@@ -80,15 +88,17 @@ def test_a_failed_call_carries_its_cause_and_publishes_nothing(spark, store, sta
     start()
     with pytest.raises(run.MergeError, match="Merging 1 into 2 failed: Stopped before writing") as failure:
         run.merge_salesperson(InterruptedStore(spark, store.root), 1, 2, *ADDRESS, 2)
-    assert isinstance(failure.value.__cause__, DrillStop) and store.current().version == 1
+    assert isinstance(failure.value.__cause__, InterruptedError) and store.current().version == 1
 
 
-def test_a_merge_that_breaks_keys_names_them_and_publishes_nothing(store, start):
+@pytest.mark.parametrize("conditions", [{}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}])
+def test_a_merge_that_breaks_keys_names_them_and_publishes_nothing(spark, store, start, conditions):
     requests = start(
         territory_history=[(2, 4, date(2019, 1, 1), None, "old", LONG_AGO)],
         entity_addresses=[(3, 12, 1, "old", LONG_AGO)],
     )
-    with pytest.raises(IntegrityError, match="orphan in entity_addresses.*duplicate_key in territory_history"):
+    broken = "orphan in entity_addresses.*duplicate_key in territory_history"
+    with settings(spark, conditions), pytest.raises(IntegrityError, match=broken):
         run.merge_batch(store, requests, MERGE_TIME, forced=["shared_address"])
     assert store.current().version == 1
 
@@ -112,20 +122,59 @@ def test_a_backlog_equals_all_its_requests_called_singly(spark, store, odd_dir):
     singly.assert_published_as(draft.publish())
 
 
-def test_few_merges_rewrite_only_the_files_that_they_touch(spark, odd_dir, tmp_path):
+def test_single_calls_on_many_files_publish_everything_below_the_output(spark, odd_dir, tmp_path):
+    for name in SALES_TABLES:
+        read_table(spark, odd_dir, name).repartition(8).write.parquet(str(tmp_path / "input" / f"{name}.parquet"))
     store = TableStore(spark, str(tmp_path / "a store, 100%"))
-    draft = store.draft()
-    draft.write_all({name: read_table(spark, odd_dir, name).repartition(12) for name in SALES_TABLES})
-    first = draft.publish()
+    store.start_from(str(tmp_path / "input"), SALES_TABLES)
     singly = OneByOne(odd_dir)
     applied = (request for request in singly.requests if singly.call(request) == "applied")
     for request in islice(applied, 2):
         merged = run.merge_salesperson(store, *list(request.values())[1:], MERGE_TIME)
+        assert all(path.startswith(f"{store.root}/") for name in SALES_TABLES for path in merged.paths(name))
     singly.assert_published_as(merged)
-    for name, before, deleted, inserted, _, after in run.row_counts(merged).collect():
+    for _, before, deleted, inserted, _, after in run.row_counts(merged).collect():
         assert before - deleted + inserted == after
-        assert set(merged.table(name).inputFiles()) & set(first.table(name).inputFiles())
-        assert not any(path.startswith(tuple(store.superseded_folders())) for path in merged.paths(name))
+
+
+def test_a_stopped_batch_shows_nothing_and_finishes_on_restart(spark, store, start):
+    requests = start()
+    with pytest.raises(InterruptedError):
+        run.merge_batch(InterruptedStore(spark, store.root), requests, MERGE_TIME)
+    assert store.current().version == 1
+    assert_same_rows(run.merge_batch(store, requests, MERGE_TIME).table(run.APPLIED), [(1, 1, 2, 2)])
+
+
+def test_a_refused_request_is_applied_once_its_table_is_repaired(store, start):
+    requests = start(territory_history=[(2, 4, date(2019, 1, 1), None, "clash", LONG_AGO)])
+    refused = run.merge_batch(store, requests, MERGE_TIME)
+    assert run.merge_batch(store, requests, MERGE_TIME).version == refused.version
+    repair = store.draft()
+    repair.write("territory_history", repair.table("territory_history").where("rowguid <> 'clash'"))
+    repair.publish()
+    merged = run.merge_batch(store, requests, MERGE_TIME)
+    assert_same_rows(merged.table(run.REFUSALS).select("request_id", "status", "version"), [(1, "territory_clash", 2)])
+    assert_same_rows(merged.table(run.APPLIED), [(1, 1, 2, 4)])
+    assert_same_rows(merged.table("salespeople").select("business_entity_id"), [(2,), (3,)])
+
+
+def test_a_retry_attempts_the_refused_requests_and_never_the_applied_ones(store, start):
+    requests = start(merge_requests=[(2, 2, 3, *ADDRESS, 2)])
+    run.merge_batch(store, requests, MERGE_TIME)
+    merged = run.merge_batch(store, requests, MERGE_TIME, retry=True)
+    assert_same_rows(merged.table(run.REFUSALS).select("request_id", "status"), [(2, "chained")])
+    assert_same_rows(merged.table(run.APPLIED), [(1, 1, 2, 2), (2, 2, 3, 3)])
+    assert_same_rows(merged.table("salespeople").select("business_entity_id", "sales_ytd"), [(3, Decimal("1200.75"))])
+
+
+def test_one_merge_neither_shuffles_the_orders_nor_checks_their_ids(store, start, capsys):
+    requests = start()
+    merge = Merge.of_batch(store.current().tables(SALES_TABLES), requests, MERGE_TIME)
+    assert "Shuffle" not in final_plan(merge.order_headers(), capsys)
+    lines = final_plan(check_integrity(merge.tables, SALES_CONSTRAINTS, merge.touched_keys()), capsys).splitlines()
+    assert not any("sales_order_id" in line for line in lines)
+    orders = next(number for number, line in enumerate(lines) if "FileScan parquet [sales_person_id#" in line)
+    assert "BroadcastHashJoin" in next(line for line in reversed(lines[:orders]) if "Join" in line or "Shuffle" in line)
 
 
 def test_a_table_in_partition_folders_keeps_that_column(store, start, tmp_path):

@@ -6,8 +6,12 @@ from decimal import Decimal
 import pytest
 
 from tallyfold.plans.regional import queries, sql_access
+from tallyfold.plans.regional.exports import export_reports, refresh_dashboard_feed
 from tallyfold.plans.regional.locations import LEVEL_NAMES, LEVELS
-from tallyfold.plans.regional.reports import export_reports, read_export, regional_report
+from tallyfold.plans.regional.reports import dashboard_reports, published_reports, regional_report
+from tallyfold.sources.feeds import Feed
+from tallyfold.streaming.batches import arriving
+from tallyfold.streaming.regional import maintain_reports
 from tests.made_up import LONG_AGO, small_regional_tables
 from tests.support import assert_same_rows, bag, final_plan, settings, write_tables
 
@@ -84,6 +88,34 @@ def test_a_total_beyond_64_bits_fails_only_the_summary_that_shows_it(spark, tmp_
             queries.summary_state(spark, folder).collect()
 
 
+@pytest.mark.parametrize("broadcasts", ["10m", "-1"])
+def test_a_total_beyond_64_bits_on_an_unknown_key_changes_nothing(spark, small, small_dir, store, tmp_path, broadcasts):
+    tables = small_regional_tables()
+    tables["epidemiology"] += [("QQ", "2021-01-01", str(2**63 - 1), "", "", "", "", LONG_AGO)] * 2
+    folder = write_tables(tmp_path / "huge", tables)
+    summing_first = (
+        queries.incremental_summary_refresh,
+        queries.monthly_totals,
+        queries.monthly_incidence,
+        queries.monthly_average_cases,
+        queries.level_reconciliation,
+        queries.approx_heavy_locations,
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcasts}):
+        for query in summing_first:
+            country = ["Avalon"] if query is queries.monthly_totals else []
+            assert_same_rows(query(spark, folder, *country), query(spark, small_dir, *country))
+        maintain_reports(arriving(spark, f"{folder}/epidemiology*", "epidemiology"), small, store).awaitTermination()
+    assert published_reports(store.current()).count() == 3
+
+
+def test_a_monthly_total_beyond_64_bits_fails_where_it_is_shown(spark, tmp_path):
+    tables = small_regional_tables()
+    tables["epidemiology"] += [("AA", "2021-01-01", str(2**63 - 1), "", "", "", "", LONG_AGO)] * 2
+    with pytest.raises(Exception, match="new_confirmed is too large"):
+        queries.monthly_totals(spark, write_tables(tmp_path, tables), "Avalon").collect()
+
+
 def test_a_report_reads_four_fact_columns_once_and_sums_them_before_any_join(odd, capsys):
     lines = final_plan(regional_report(odd, "county"), capsys).splitlines()
     (scan,) = [number for number, line in enumerate(lines) if "FileScan" in line and "new_confirmed" in line]
@@ -108,11 +140,18 @@ def test_a_preview_holds_a_thousand_real_rows(spark, odd_dir, odd):
     assert bag(row[:-1] for row in rows) <= bag(odd["epidemiology"])
 
 
-def test_an_export_replaces_the_one_before(store, odd, small):
-    export_reports(odd, store)
-    export_reports(small, store)
-    assert_same_rows(read_export(store.current(), "county", "csv"), regional_report(small, "county"))
-    assert len(store.superseded_folders()) == 6
+def test_an_export_replaces_the_one_before(spark, tmp_path, odd, small):
+    export_reports(odd, Feed(spark, str(tmp_path)))
+    exported = export_reports(small, Feed(spark, str(tmp_path)))
+    assert_same_rows(exported["report_county_csv"], regional_report(small, "county"))
+    outside_view = spark.read.parquet(f"{tmp_path}/report_state_parquet", recursiveFileLookup=True)
+    assert_same_rows(outside_view, regional_report(small, "state"))
+
+
+def test_a_dashboard_finds_all_six_reports_by_their_names(spark, tmp_path, small):
+    assert len(refresh_dashboard_feed(small, Feed(spark, str(tmp_path)), "Avalon")) == 6
+    for name, report in dashboard_reports(small, "Avalon").items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), report)
 
 
 def test_sql_arguments_are_named_optional_and_plain_text(spark, small):
@@ -125,6 +164,22 @@ def test_sql_arguments_are_named_optional_and_plain_text(spark, small):
     assert [counties(name) for name in ("o'pine ", " ", None, "x' OR '1' = '1", "Oak")] == [1, 1, 1, 0, 0]
 
 
+@pytest.mark.parametrize("level", LEVELS)
+def test_sql_reports_come_in_the_order_of_the_reports(spark, odd, level):
+    sql_access.create_report_functions(spark, odd)
+    called, wanted = spark.sql(f"SELECT * FROM report_{level}()").collect(), regional_report(odd, level).collect()
+    assert_same_rows(called, wanted)
+    assert [row.location_key for row in called] == [row.location_key for row in wanted]
+
+
+def test_a_sql_call_drops_the_facts_of_other_places_before_it_sums(spark, odd, capsys):
+    sql_access.create_report_functions(spark, odd)
+    lines = final_plan(spark.sql("SELECT * FROM report_county(county => 'Oak')"), capsys).splitlines()
+    (scan,) = [number for number, line in enumerate(lines) if "FileScan" in line and "new_confirmed" in line]
+    assert "LeftSemi" in next(line for line in reversed(lines[:scan]) if "Aggregate" in line or "Join" in line)
+    assert "oak" in next(line for line in lines[scan + 1 :] if "Filter" in line)
+
+
 def test_the_cleaning_rule_works_in_sql_filters(spark, small):
     sql_access.create_clean_count_function(spark)
     sevens = spark.sql("SELECT location_key FROM {t} WHERE clean_count(new_confirmed) = 7", t=small["epidemiology"])

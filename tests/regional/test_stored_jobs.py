@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
+from tallyfold.operators.joins import bucket_join
 from tallyfold.plans.regional import queries, queries_sql, refresh, run, staging
+from tallyfold.plans.regional.keyed import KeyedTables
 from tallyfold.sources.schemas import EXTRACT_COLUMNS
 from tallyfold.sources.tables import MissingColumns
 from tests.made_up import odd_regional_tables, small_regional_tables
-from tests.support import assert_matches_sql, assert_same_rows, bag, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, bag, final_plan, settings, write_tables
 
 REPORTS = ("report_country", "report_state", "report_county", "state_daily_extract", "monthly_totals", "state_fatality")
 
@@ -86,7 +88,7 @@ def test_strict_validation_fails_on_a_bad_date_only(store, odd, small):
 
 
 def test_keyed_tables_keep_their_rows_and_find_a_key_in_one_bucket(spark, odd, tmp_path):
-    keyed = staging.KeyedTables(spark, "by_key_", str(tmp_path))
+    keyed = KeyedTables(spark, "by_key_", str(tmp_path))
     keyed.write(odd, buckets=4)
     assert_same_rows(spark.table("by_key_epidemiology"), odd["epidemiology"])
     rows = keyed.rows_of("epidemiology", "K7")
@@ -94,6 +96,25 @@ def test_keyed_tables_keep_their_rows_and_find_a_key_in_one_bucket(spark, odd, t
     assert_same_rows(rows, odd["epidemiology"].where("location_key = 'K7'"))
 
 
+def test_keyed_tables_join_in_place_and_a_report_shuffles_only_the_sums(spark, odd, tmp_path, capsys):
+    keyed = KeyedTables(spark, "for_reports_", str(tmp_path))
+    keyed.write_for_reporting(odd, buckets=4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = bucket_join(keyed.table("epidemiology"), keyed.table("location_index"), ["location_key"])
+        assert "Exchange" not in final_plan(joined, capsys)
+        keyed.serve_reports()
+        lines = final_plan(spark.sql("SELECT * FROM report_state()"), capsys).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert all("try_sum" in line for line in shuffled) and "partial_try_sum" in shuffled[-1]
+
+
+def test_a_refresh_reads_no_file_with_older_facts(spark, odd):
+    batches = dict(refresh.monthly_imports(odd["epidemiology"], date(2021, 11, 1)))
+    assert list(batches) == ["initial", "2021-11-01", "2021-12-01", "2022-01-01"]
+    november = odd["epidemiology"].where("month(loaded_at) = 11")
+    assert_same_rows(spark.read.parquet(*batches["2021-11-01"].inputFiles()), november)
+
+
 def test_upserts_may_come_in_any_order_and_twice(store, odd, odd_dir):
     batches = [batch for _, batch in refresh.monthly_imports(odd["epidemiology"], date(2021, 11, 1))]
     for batch in [*reversed(batches), batches[1]]:

@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.sources.store import StaleDraft
 from tallyfold.sources.tables import MissingColumns, read_table
-from tallyfold.sources.upserts import add_to_totals
-from tests.support import assert_same_rows, frame
+from tallyfold.sources.upserts import add_to_totals, with_revisions
+from tests.support import assert_same_rows, final_plan, frame
 
 
 def publish(store, **tables):
@@ -64,6 +64,15 @@ def test_only_the_periods_of_a_batch_are_rewritten(spark, store):
     assert_same_rows(add().table("totals"), after.table("totals"))
 
 
+def test_an_upsert_shuffles_only_the_stored_rows_that_share_a_key_with_the_batch(spark, store, capsys):
+    stored = publish(store, rows=frame(spark, "key int, at int", [(1, 5), (2, 5), (3, 5), (None, 5)])).table("rows")
+    batch = frame(spark, "key int, at int", [(2, 4), (3, 6), (None, 7), (4, 1)])
+    merged = with_revisions(stored, batch, ["key"], ["at"])
+    assert_same_rows(merged, [(1, 5), (2, 5), (3, 6), (None, 7), (4, 1)])
+    steps = [line for line in final_plan(merged, capsys).splitlines() if "ColumnarToRow" not in line]
+    assert ["BroadcastHashJoin" in above for above, line in zip(steps, steps[1:]) if "FileScan" in line] == [True] * 2
+
+
 def test_an_input_table_without_a_required_column_is_refused(spark, tmp_path):
     frame(spark, "location_key string", [("A",)]).write.parquet(str(tmp_path / "location_geography.parquet"))
     with pytest.raises(MissingColumns, match="latitude, longitude"):

@@ -4,7 +4,6 @@ import pytest
 
 from tallyfold import cli
 from tallyfold.sources.schemas import REGIONAL_TABLES
-from tallyfold.sources.store import TableStore
 from tests.made_up import small_regional_tables, small_sales_tables
 from tests.support import write_rows, write_tables
 
@@ -31,7 +30,7 @@ def test_a_merge_is_published_and_listed(tables, store, capsys):
     assert "rows_updated" in capsys.readouterr().out
     cli.main(["status", store.root])
     listing = json.loads(capsys.readouterr().out)
-    assert listing["version"] == 2 and len(listing["tables"]) == 8 and listing["superseded"] == []
+    assert listing["version"] == 2 and len(listing["tables"]) == 9 and listing["superseded"] == []
 
 
 def test_one_merge_takes_its_address_from_the_options(tables, store):
@@ -42,7 +41,18 @@ def test_one_merge_takes_its_address_from_the_options(tables, store):
 def test_reports_are_exported_from_published_tables(spark, tables, store, tmp_path):
     store.start_from(tables, REGIONAL_TABLES)
     cli.main(["export", "--tables", store.root, "--output", str(tmp_path / "exports")])
-    assert TableStore(spark, str(tmp_path / "exports")).current().table("report_state_csv").count() == 1
+    assert spark.read.csv(str(tmp_path / "exports" / "report_state_csv"), header=True).count() == 1
+
+
+def test_a_dashboard_is_told_its_paths(spark, tables, tmp_path, capsys):
+    cli.main(["dashboard", "--tables", tables, "--country", "Avalon", "--output", str(tmp_path / "feed")])
+    assert spark.read.parquet(json.loads(capsys.readouterr().out)["monthly_totals"]).count() == 2
+
+
+def test_a_backlog_is_worked_off(tables, store):
+    requests = f"{tables}/merge_requests.parquet"
+    cli.main(["merge-backlog", "--tables", tables, "--requests", requests, "--output", store.root])
+    assert store.current().table("salespeople").count() == 2
 
 
 def test_a_stream_works_off_its_inbox(tables, store, tmp_path):
