@@ -4,6 +4,7 @@ import inspect
 import os
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -83,11 +84,9 @@ def final_plan(df, capsys):
 def duck(data_dir):
     """A DuckDB connection with a view of each input table in `data_dir`."""
     connection = duckdb.connect()
-    for name in COLUMN_TYPES:
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
