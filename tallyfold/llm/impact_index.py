@@ -15,6 +15,7 @@ IMPACT_LEVELS = 24
 _PROOF_POINTS = (0.6, 0.7, 0.8, 0.9, 1.0)
 # Reading more postings costs more than rescoring once only this share of the vectors is still possible.
 _RESCORED_SHARE = 1 / 8
+_SCORE_RANGE = np.iinfo(np.int64)
 
 
 class ImpactIndex(NamedTuple):
@@ -44,7 +45,7 @@ def build_index(ids: np.ndarray, vectors: np.ndarray) -> ImpactIndex:
     ids, vectors = ids[by_id], vectors[by_id]
     dimensions, rows = np.nonzero(vectors.T)
     components = vectors[rows, dimensions]
-    impacts = components // (np.abs(components).max(initial=0) // IMPACT_LEVELS + 1)
+    impacts = components // (np.abs(components // IMPACT_LEVELS).max(initial=0) + 1)
     order = np.lexsort((-impacts, dimensions))
     dimensions, components = dimensions[order], components[order]
     bounds = run_bounds(dimensions, impacts[order])
@@ -84,15 +85,22 @@ class Searcher:
             self._accumulate(accumulators, order[done:stop], gains)
             done, unread = stop, np.zeros(len(query))
             np.maximum.at(unread, self._dimensions[order[done:]], gains[order[done:]])
-            floor = (vectors[np.argpartition(accumulators, -k)[-k:]] @ query).min()
-            possible = np.flatnonzero(accumulators >= floor - unread.sum() - rounding)
+            floor = _exact_scores(vectors[np.argpartition(accumulators, -k)[-k:]], query).min()
+            needed = floor - unread.sum() - rounding if floor > _SCORE_RANGE.min else np.finfo(np.float64).min
+            possible = np.flatnonzero(accumulators >= needed)
             if len(possible) <= max(k, _RESCORED_SHARE * len(ids)):
                 break
-        scores = vectors[possible] @ query
-        best = np.argsort(-scores, kind="stable")[:k]
+        scores = _exact_scores(vectors[possible], query)
+        best = np.argsort(~scores, kind="stable")[:k]
         return Hits(ids[possible[best]], scores[best], int(postings_read[done]))
 
     def _accumulate(self, accumulators: np.ndarray, segments: np.ndarray, gains: np.ndarray) -> None:
         if len(segments):
             rows = np.concatenate([self._postings[segment] for segment in segments.tolist()])
             np.add.at(accumulators, rows, np.repeat(gains[segments], self._sizes[segments]))
+
+
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    if (np.abs(vectors, dtype=np.float64) @ np.abs(query, dtype=np.float64)).max() < _SCORE_RANGE.max / 2:
+        return vectors @ query
+    return (vectors.astype(object) @ query.astype(object)).clip(_SCORE_RANGE.min, _SCORE_RANGE.max).astype(np.int64)

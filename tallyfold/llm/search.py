@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, over shards of an impact-ordered index."""
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,6 @@ from tallyfold.llm.impact_index import ImpactIndex, Searcher, build_index
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 4096
 
-# The inner product of two vectors below this squared length fits a signed 64-bit integer.
-_MAX_SQUARED_LENGTH = 9.2e18
 _INDEX_SCHEMA = "shard bigint, ids binary, vectors binary, segments binary, postings binary"
 _HIT_COLUMNS = ("query_id", "variant", "vec_id", "score")
 
@@ -23,15 +21,13 @@ _HIT_COLUMNS = ("query_id", "variant", "vec_id", "score")
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`vec_id` and `vector`, in which each component x of `embedding` has become floor(scale * x).
 
-    Rows without an id or a vector take no part, nor do vectors with a null or non-finite component or
-    so large that their own inner product would not fit 64 bits. Other columns are ignored.
+    Rows without an id or a vector take no part, nor do vectors with a null or non-finite component. A component
+    beyond 64 bits becomes the nearest integer that fits. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), scaled.alias("vector"))
-    # Null stays null in the sum, and Spark sorts NaN above every number.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = rows.where(F.isnotnull("vec_id") & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    # A null component makes this null, and Spark sorts NaN above infinity.
+    usable = rows.where(F.isnotnull("vec_id") & F.forall("embedding", lambda x: F.abs(x) < inf))
+    return usable.select("vec_id", F.transform("embedding", lambda x: F.floor(x * scale)).alias("vector"))
 
 
 def top_k_search(
@@ -49,7 +45,8 @@ def top_k_search(
 
     Ties go to the smaller `vec_id`. A shorter vector counts as padded with zeros. A repeated vector row is a
     candidate each time; a repeated query is answered once, and different queries under one id each get their
-    own list. With fewer than `k` candidates all are returned, and an empty input gives no rows.
+    own list. A score beyond 64 bits counts as the nearest that fits. With fewer than `k` candidates all are
+    returned, and an empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

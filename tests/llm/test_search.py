@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -12,11 +13,15 @@ from tests.llm.made_up import with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
-COMPONENTS = st.integers(-3, 3) | st.integers(-300, 300) | st.integers(-(10**9), 10**9)
+COMPONENTS = st.integers(-3, 3) | st.integers(-300, 300) | st.integers(-(2**63), 2**63 - 1)
+
+
+def fitted(number):
+    return min(max(number, -(2**63)), 2**63 - 1)
 
 
 def brute_force(vectors, query_id, query, k):
-    scores = [(sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+    scores = [(fitted(sum(map(mul, query, vector))), vec_id) for vec_id, vector in vectors if vec_id != query_id]
     return [(vec_id, score) for score, vec_id in sorted(scores, key=lambda hit: (-hit[0], hit[1]))[:k]]
 
 
@@ -43,11 +48,11 @@ def test_the_proof_ends_the_search_early_without_changing_it():
 def test_odd_vectors_over_several_shards_and_blocks(spark):
     rng = np.random.default_rng(3)
     usable = [(vec_id, rng.normal(0, 0.2, 4).tolist()) for vec_id in range(-5, 40)]
-    usable += [(50 + n, [0.5, 0.5, 0.5, 0.5]) for n in range(8)]
+    usable += [(50 + n, [0.5, 0.5, 0.5, 0.5]) for n in range(8)] + [(58, [1e30]), (59, [0.0, -1e9])]
     usable += [(60, [0.0] * 4), (61, []), (62, [0.9]), (63, [0.1] * 6), (64, [-0.001] * 4), *[(65, [0.7] * 4)] * 5]
-    unusable = [(70, None), (71, [1.0, None]), (72, [math.nan]), (73, [-math.inf]), (74, [1e30]), (None, [1.0])]
+    unusable = [(70, None), (71, [1.0, None]), (72, [math.nan]), (73, [-math.inf]), (None, [1.0])]
     vectors = integer_vectors(with_clashing_columns(frame(spark, EMBEDDINGS, usable + unusable)))
-    integers = [(vec_id, tuple(math.floor(256 * x) for x in vector)) for vec_id, vector in usable]
+    integers = [(vec_id, tuple(fitted(math.floor(256 * x)) for x in vector)) for vec_id, vector in usable]
     expected = [
         (query_id, rank, *hit)
         for query_id, query in set(integers)
