@@ -1,5 +1,4 @@
 import random
-import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,25 +12,9 @@ from tallyfold.llm.arrays import bounds_of
 from tallyfold.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tallyfold.llm.set_trie import build_trie, similar_pairs
 from tests import support
-from tests.llm.made_up import documents, edited, identified, odd_documents, prose
-
-
-def is_similar(one, other, threshold):
-    return bool(one and other) and len(one & other) >= threshold * len(one | other)
-
-
-def brute_force(rows, width, threshold):
-    sets = []
-    for doc_id, text in identified(rows):
-        words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower())
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append((doc_id, {tuple(words[start : start + width]) for start in starts}))
-    component = {doc_id: doc_id for doc_id, _ in sets}
-    for (one_id, one), (other_id, other) in combinations(sets, 2):
-        low, high = sorted((component[one_id], component[other_id]))
-        if low != high and is_similar(one, other, threshold):
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
-    return [(doc_id, len(shingles), component[doc_id]) for doc_id, shingles in sets]
+from tests.llm import brute_force
+from tests.llm.brute_force import is_similar
+from tests.llm.made_up import documents, edited, odd_documents, prose
 
 
 @settings(deadline=None)
@@ -61,7 +44,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     # 17 of 20 shingles are exactly 0.85, and 16 of 19 are just below.
     rows += [(70, " ".join(words)), (71, " ".join(words[:20]))]
     rows += [(72, " ".join(words[::-1][:22])), (73, " ".join(words[::-1][:19]))]
-    expected = brute_force(rows, 4, Fraction(85, 100))
+    expected = brute_force.components(rows, 4, Fraction(85, 100))
     assert {(71, 17, 70), (73, 16, 73), (60, 197, 51), (4, 1, 3), (1, 0, 1)} <= set(expected)
     support.assert_same_rows(jaccard_components(documents(spark, rows), 4, 0.85, block_bytes=20_000), expected)
 
@@ -69,7 +52,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 def test_tiles_lose_no_link_in_a_crowd_that_is_only_partly_linked(spark):
     rng, base = random.Random(2), prose("crowd", 60)
     rows = [(n, edited(base, *rng.sample(range(3, 60, 4), rng.choice([2, 3, 4])))) for n in range(90)]
-    expected = brute_force(rows, 3, Fraction(85, 100))
+    expected = brute_force.components(rows, 3, Fraction(85, 100))
     assert 10 < len({component for *_, component in expected}) < 80
     with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         support.assert_same_rows(jaccard_components(documents(spark, rows), 3, 0.85, tile_sets=8), expected)

@@ -2,8 +2,6 @@
 
 import random
 import re
-from collections import Counter
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -15,39 +13,8 @@ from tallyfold.llm.seed_extend import remove_repeated_words
 from tallyfold.llm.suffix_dedup import remove_earlier_bytes, trim_documents
 from tallyfold.llm.winnowing import Winnower
 from tests import support
-from tests.llm.made_up import documents, edited, identified, odd_documents, prose
-
-
-def without_windows(units, starts, window):
-    """The number of units, how many the windows cover, their maximal spans, and the other units."""
-    covered = [False] * len(units)
-    for start in starts:
-        covered[start : start + window] = [True] * window
-    runs = [list(run) for is_covered, run in groupby(range(len(units)), covered.__getitem__) if is_covered]
-    kept = [unit for unit, is_covered in zip(units, covered) if not is_covered]
-    return len(units), sum(covered), [(run[0], run[-1] + 1) for run in runs], kept
-
-
-def windows_of(units, window):
-    return [units[start : start + window] for start in range(len(units) - window + 1)]
-
-
-def brute_force_words(rows, window):
-    texts = [(doc_id, tuple(re.findall(r"[^\x20\x09-\x0D]+", text))) for doc_id, text in identified(rows)]
-    uses = Counter(run for _, words in texts for run in windows_of(words, window))
-    for doc_id, words in texts:
-        starts = [start for start, run in enumerate(windows_of(words, window)) if uses[run] > 1]
-        *figures, kept = without_windows(words, starts, window)
-        yield doc_id, *figures, " ".join(kept)
-
-
-def brute_force_bytes(rows, window):
-    first_holder = {}
-    for doc_id, text in sorted(identified(rows)):
-        strings = enumerate(windows_of(text.encode(), window))
-        starts = [start for start, string in strings if first_holder.setdefault(string, doc_id) < doc_id]
-        *figures, kept = without_windows(text.encode(), starts, window)
-        yield doc_id, *figures, bytes(kept)
+from tests.llm.brute_force import earlier_bytes, repeated_words
+from tests.llm.made_up import documents, edited, odd_documents, prose
 
 
 def planted_corpus():
@@ -68,8 +35,8 @@ def tangled_corpus():
 
 
 CASES = [
-    pytest.param(remove_repeated_words, brute_force_words, 35, 5, id="words"),
-    pytest.param(remove_earlier_bytes, brute_force_bytes, 50, 8, id="bytes"),
+    pytest.param(remove_repeated_words, repeated_words, 35, 5, id="words"),
+    pytest.param(remove_earlier_bytes, earlier_bytes, 50, 8, id="bytes"),
 ]
 
 
