@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.dates import local_timestamp
 from tallyfold.functions.identifiers import name_based_uuid
 from tallyfold.functions.numbers import add_null_safe
-from tallyfold.operators.joins import anti_join, lookup, semi_join
+from tallyfold.operators.joins import anti_join, broadcast_if_small, lookup, semi_join
 from tallyfold.operators.ranking import number_rows
 from tallyfold.operators.relational import first_per_key, stack
 
@@ -65,7 +65,7 @@ def soft_delete(
 def delete_cascade(records: DataFrame, marked_links: DataFrame, key: str) -> DataFrame:
     """Delete the records that a deleted link pointed to, even if other links remain."""
     unlinked = changed_rows(marked_links, "delete").groupBy(key).agg(F.min(CAUSE).alias(_REQUEST))
-    return _mark(lookup(records, unlinked, [key]), "delete")
+    return _mark(lookup(records, broadcast_if_small(unlinked), [key]), "delete")
 
 
 def source_rows(df: DataFrame, pairs: DataFrame, key: str) -> DataFrame:

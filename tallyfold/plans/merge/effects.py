@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators import mutations
 from tallyfold.operators.integrity import Constraints, ForeignKey, Scope
-from tallyfold.operators.joins import broadcast_if_small, fits_broadcast
+from tallyfold.operators.joins import broadcast_if_small, fits_broadcast, semi_join
 from tallyfold.operators.relational import stack
 from tallyfold.sources.schemas import ADDRESS_FIELDS, AMOUNT_COLUMNS
 from tallyfold.sources.tables import Tables
@@ -129,7 +129,8 @@ class Merge:
         offers = self.address_requests.selectExpr(
             "request_id", f"to_id AS {PERSON}", "address_type_id", *ADDRESS_FIELDS
         )
-        return mutations.first_absent(offers, self.tables["entity_addresses"].select(PERSON, "address_type_id"))
+        held = semi_join(self.tables["entity_addresses"], self.pairs.selectExpr(f"to_id AS {PERSON}"))
+        return mutations.first_absent(offers, held.select(PERSON, "address_type_id"))
 
     def touched_keys(self) -> Scope:
         """The people and addresses whose keys the merge can break. It never changes the id of an order."""
