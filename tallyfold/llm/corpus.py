@@ -6,6 +6,8 @@
 - Further columns never influence a result, whatever their names.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +38,10 @@ def text_or_empty(name: str = "text") -> Column:
 def document_texts(docs: DataFrame, *further: Column) -> DataFrame:
     """`doc_id` and `text` of every document, neither of them null, and any `further` expressions."""
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), text_or_empty(), *further)
+
+
+def exact_threshold(shingle_words: int, threshold: float) -> Fraction:
+    """Check the settings of a shingle comparison, and give its threshold as a fraction, so that ties are exact."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10**6)

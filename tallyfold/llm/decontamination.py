@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.corpus import document_texts, text_or_empty
+from tallyfold.llm.corpus import document_texts, exact_threshold, text_or_empty
 from tallyfold.operators.joins import broadcast_if_small, lookup
 from tallyfold.session import materialize_as_table
 
@@ -42,9 +42,7 @@ def find_leaks(
     null or without words match nothing. Repeated rows count once, `text_hash` tells different texts of one id
     apart, and documents without an id are left out. An empty input gives no rows; other columns are ignored.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
-    share = Fraction(threshold).limit_denominator(10**6)
+    share = exact_threshold(shingle_words, threshold)
     items = materialize_as_table(_signed_items(benchmark, shingle_words, share))
     texts = document_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     cutoffs = dict(items.groupBy("partition").agg(F.max(F.array_max("signature"))).collect())

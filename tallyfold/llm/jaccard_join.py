@@ -15,13 +15,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import quoted
 from tallyfold.llm.arrays import WORKING_BYTES, binary_column, bounds_of, flat_values, ranges, row_numbers, run_bounds
 from tallyfold.llm.blocks import Block, Blocks
 from tallyfold.llm.census import Census
+from tallyfold.llm.corpus import exact_threshold
 from tallyfold.llm.set_trie import similar_pairs
 from tallyfold.llm.words import shingle_hashes, split_words
 from tallyfold.operators.graphs import connected_components
@@ -31,7 +32,7 @@ from tallyfold.session import materialize_as_table
 
 TILE_SETS = 256
 
-# A set counts towards the size of a tile once for every so many shingles.
+# A set counts towards the size of a tile once for every so many shingles, up to a quarter of the tile.
 _SHINGLES_PER_SET = 1024
 _SET_KEY = ["doc_id", "row_hash"]
 _SET_SCHEMA = "doc_id bigint, row_hash bigint, first_id bigint, n_shingles bigint, shared binary, rarest array<bigint>"
@@ -54,13 +55,10 @@ def jaccard_components(
     nothing. Rows with the same id each get a result and share one component; rows without an id are left out.
     No documents give no rows, and other columns are ignored.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
-    similarity = Fraction(threshold).limit_denominator(10**6)
+    similarity = exact_threshold(shingle_words, threshold)
     sets = materialize_as_table(_ordered_sets(Blocks.deal(docs, block_bytes=block_bytes), shingle_words, similarity))
     members = materialize_as_table(_with_tiles(_meetings(sets), tile_sets))
-    copies = sets.where("doc_id <> first_id AND n_shingles > 0").select("doc_id", "first_id")
-    components = connected_components(_join_cells(_neighbour_cells(members), sets, similarity).union(copies))
+    components = connected_components(_join_cells(_neighbour_cells(members), sets, similarity).union(_copies(sets)))
     crowded = members.where("tiles > 2")
     if not crowded.isEmpty():
         cells = materialize_as_table(_outsider_cells(crowded, components, tile_sets))
@@ -70,6 +68,26 @@ def jaccard_components(
     return labelled.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
 
 
+def jaccard_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = TILE_SETS
+) -> DataFrame:
+    """The links behind `jaccard_components`: `doc_id`, a larger `other_id`, and their `similarity`.
+
+    The smallest id of each text stands for its exact copies, which are linked to it alone. Every link between
+    different texts is listed, so unlike the components this result grows with the square of a group of near copies.
+    """
+    similarity = exact_threshold(shingle_words, threshold)
+    sets = materialize_as_table(_ordered_sets(Blocks.deal(docs), shingle_words, similarity))
+
+    def join_cell(rows: pa.Table) -> pa.Table:
+        return pa.table(_links_in_cell(rows, similarity))
+
+    tiled = _with_tiles(_meetings(sets), tile_sets).selectExpr("*", "tiles AS outer", "true AS outside", "0L AS inner")
+    cells = _sets_by_cell(_tile_pairs(tiled), sets)
+    links = cells.applyInArrow(join_cell, "doc_id bigint, other_id bigint, similarity double")
+    return links.where("doc_id <> other_id").union(_copies(sets).withColumn("similarity", F.lit(1.0))).distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """`docs` with all its columns, but of each component of `jaccard_components` only the smallest id.
 
@@ -146,7 +164,8 @@ def _meetings(sets: DataFrame) -> DataFrame:
 
 
 def _tile_count(tile_sets: int, counted: str = "true") -> Column:
-    return F.expr(f"ceil(sum(if({counted}, greatest(n_shingles / {_SHINGLES_PER_SET}, 1), 0)) / {tile_sets})")
+    weight = f"greatest(least(n_shingles DIV {_SHINGLES_PER_SET}, {tile_sets // 4}), 1)"
+    return F.expr(f"ceil(sum(if({counted}, {weight}, 0)) / {tile_sets})")
 
 
 def _with_tiles(members: DataFrame, tile_sets: int) -> DataFrame:
@@ -170,24 +189,43 @@ def _outsider_cells(members: DataFrame, components: DataFrame, tile_sets: int) -
     tiles = sided.groupBy("meeting").agg(
         _tile_count(tile_sets, "outside").alias("outer"), _tile_count(tile_sets, "NOT outside").alias("inner")
     )
-    tiled = lookup(sided, tiles.where("`outer` > 0"), ["meeting"], "inner").selectExpr(
+    return _tile_pairs(lookup(sided, tiles.where("`outer` > 0"), ["meeting"], "inner"))
+
+
+def _tile_pairs(members: DataFrame) -> DataFrame:
+    """A cell for each of a meeting's `outer` tiles with each other tile, or for its only tile."""
+    tiled = members.selectExpr(
         "*",
         "if(outside, pmod(xxhash64(row_hash), `outer`), `outer` + pmod(xxhash64(row_hash), `inner`)) AS tile",
         "sequence(0L, `outer` - 1 + if(outside, `inner`, 0)) AS partners",
     )
     cell = "least(tile, other) * (`outer` + `inner`) + greatest(tile, other)"
-    return tiled.selectExpr("meeting", *_SET_KEY, f"transform(array_remove(partners, tile), other -> {cell}) AS cells")
+    others = "if(`outer` + `inner` = 1, partners, array_remove(partners, tile))"
+    return tiled.selectExpr("meeting", *_SET_KEY, f"transform({others}, other -> {cell}) AS cells")
 
 
 def _join_cells(cells: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Join the sets of each cell. A cell gives one edge per linked set, to the smallest id that it reaches there."""
 
     def join_cell(rows: pa.Table) -> pa.Table:
-        pairs = similar_pairs(*flat_values(rows["shared"], "<u8"), rows["n_shingles"].to_numpy(), similarity)
-        links = pa.record_batch(list(rows["doc_id"].to_numpy()[pairs]), ["one", "other"])
+        links = _links_in_cell(rows, similarity).drop_columns("similarity")
         edges = pa.Table.from_batches(label_by_lowest([links]))
         return edges.filter(pc.not_equal(edges["node"], edges["label"]))
 
+    return _sets_by_cell(cells, sets).applyInArrow(join_cell, "node bigint, label bigint")
+
+
+def _sets_by_cell(cells: DataFrame, sets: DataFrame) -> GroupedData:
     contents = sets.where("length(shared) > 0").select(*_SET_KEY, "n_shingles", "shared")
     placed = cells.join(contents, _SET_KEY).withColumn("cell", F.explode("cells")).drop("cells", "row_hash")
-    return placed.groupBy("meeting", "cell").applyInArrow(join_cell, "node bigint, label bigint")
+    return placed.groupBy("meeting", "cell")
+
+
+def _links_in_cell(rows: pa.Table, similarity: Fraction) -> pa.RecordBatch:
+    pairs, similarities = similar_pairs(*flat_values(rows["shared"], "<u8"), rows["n_shingles"].to_numpy(), similarity)
+    doc_ids, other_ids = np.sort(rows["doc_id"].to_numpy()[pairs], axis=0)
+    return pa.record_batch({"doc_id": doc_ids, "other_id": other_ids, "similarity": similarities})
+
+
+def _copies(sets: DataFrame) -> DataFrame:
+    return sets.where("doc_id <> first_id AND n_shingles > 0").select("first_id", "doc_id")

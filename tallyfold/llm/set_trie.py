@@ -29,16 +29,19 @@ class Node(NamedTuple):
     children: list["Node"]
 
 
-def similar_pairs(elements: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """The pairs of sets, as two rows of set numbers, whose Jaccard similarity is at least `threshold`.
+def similar_pairs(
+    elements: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of sets, as two rows of set numbers, that reach `threshold`, and their Jaccard similarities.
 
     The sets are ragged `elements`, each ascending. `sizes` may be larger, for elements that no other set has.
     """
     paths, width = _local_paths(elements, bounds)
     order = np.array(sorted(range(len(paths)), key=lambda number: paths[number].astype(">u4").tobytes()))
     paths, sizes = [paths[number] for number in order], sizes[order]
-    pairs = _walk(build_trie(paths, sizes), _Probes(paths, width), sizes, threshold)
-    return order[np.hstack([np.empty((2, 0), np.int64), *pairs])]
+    found = _walk(build_trie(paths, sizes), _Probes(paths, width), sizes, threshold)
+    pairs, (overlaps,) = np.split(np.hstack([np.empty((3, 0), np.int64), *found]), [2])
+    return order[pairs], overlaps / (sizes[pairs].sum(axis=0) - overlaps)
 
 
 def build_trie(paths: list[np.ndarray], sizes: np.ndarray) -> Node:
@@ -96,7 +99,7 @@ def _walk(root: Node, sets: _Probes, sizes: np.ndarray, threshold: Fraction) ->
         if len(probes) and node.children:
             pending.extend((child, probes, overlaps) for child in node.children)
         elif len(probes):
-            yield np.array([probes, np.full(len(probes), node.first)])
+            yield np.array([probes, np.full(len(probes), node.first), overlaps])
 
 
 def _local_paths(elements: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], int]:

@@ -43,15 +43,25 @@ def is_similar(one, other, threshold):
     return bool(one and other) and len(one & other) >= threshold * len(one | other)
 
 
-def components(rows, width, threshold):
+def shingle_sets(rows, width):
     sets = []
     for doc_id, text in identified(rows):
         words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower())
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append((doc_id, {tuple(words[start : start + width]) for start in starts}))
+    return sets
+
+
+def links(rows, width, threshold):
+    for (one_id, one), (other_id, other) in combinations(shingle_sets(rows, width), 2):
+        if is_similar(one, other, threshold):
+            yield *sorted((one_id, other_id)), len(one & other) / len(one | other)
+
+
+def components(rows, width, threshold):
+    sets = shingle_sets(rows, width)
     component = {doc_id: doc_id for doc_id, _ in sets}
-    for (one_id, one), (other_id, other) in combinations(sets, 2):
+    for one_id, other_id, _ in links(rows, width, threshold):
         low, high = sorted((component[one_id], component[other_id]))
-        if low != high and is_similar(one, other, threshold):
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+        component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return [(doc_id, len(shingles), component[doc_id]) for doc_id, shingles in sets]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallyfold.llm import jaccard_join
 from tallyfold.llm.arrays import bounds_of
-from tallyfold.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tallyfold.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from tallyfold.llm.set_trie import build_trie, similar_pairs
 from tests import support
 from tests.llm import brute_force
@@ -26,7 +26,7 @@ from tests.llm.made_up import documents, edited, odd_documents, prose
 def test_the_tree_finds_exactly_the_similar_pairs(seeds, spread, threshold):
     sets = [{element * spread + step for element in seed for step in range(spread)} for seed in seeds]
     sizes = np.array([len(members) for members in sets])
-    pairs = similar_pairs(np.concatenate([sorted(members) for members in sets]), bounds_of(sizes), sizes, threshold)
+    pairs, _ = similar_pairs(np.concatenate([sorted(members) for members in sets]), bounds_of(sizes), sizes, threshold)
     expected = [[i, j] for i, j in combinations(range(len(sets)), 2) if is_similar(sets[i], sets[j], threshold)]
     assert sorted(map(sorted, pairs.T.tolist())) == expected
 
@@ -57,6 +57,12 @@ def test_tiles_lose_no_link_in_a_crowd_that_is_only_partly_linked(spark):
     with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         support.assert_same_rows(jaccard_components(documents(spark, rows), 3, 0.85, tile_sets=8), expected)
 
+    rows += [(100, prose("pair", 60)), (101, prose("pair", 59))]
+    first_ids = {text: doc_id for doc_id, text in reversed(rows)}
+    copies = [(first_ids[text], doc_id, 1.0) for doc_id, text in rows if first_ids[text] != doc_id]
+    between_texts = brute_force.links(zip(first_ids.values(), first_ids), 3, Fraction(85, 100))
+    support.assert_same_rows(jaccard_links(documents(spark, rows), 3, 0.85, tile_sets=30), [*copies, *between_texts])
+
 
 def test_a_large_group_of_near_copies_costs_a_few_cells_per_member(spark, monkeypatch):
     placements, join_cells = [], jaccard_join._join_cells
