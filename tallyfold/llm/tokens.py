@@ -7,7 +7,7 @@ without touching each id and a trainer reads with `numpy.frombuffer(ids, "<u4")`
 import json
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,8 @@ ID_TYPE = np.dtype("<u4")
 END_ID = 0
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_BYTES = 16 * 2**20
+_MAX_REMEMBERED_BYTES = 160 * 2**20
+_BYTES_PER_ENTRY = 110
 _BYTES_PER_CALL = 2**12
 
 
@@ -31,19 +32,20 @@ def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file to the executors. The default lies in the folder that `TOKENIZER_DIR` names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = Path(path).read_text(encoding="utf-8")
-    return spark.sparkContext.broadcast((definition, _encodes_words_apart(json.loads(definition))))
+    words_apart = _encodes_words_apart(json.loads(definition))
+    return spark.sparkContext.broadcast({"definition": definition, "words_apart": words_apart})
 
 
 def tokenized_batches(
     batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For batches of (doc_id, text), the document ids and, as ragged data, their tokens followed by `end_id`."""
-    encoder = None
     for batch in working_batches(batches):
-        if encoder is None:
-            definition, words_apart = tokenizer.value
-            encoder = (_WordEncoder if words_apart else _TextEncoder)(definition)
-        ids, bounds = encoder.encode(batch["text"])
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that the encoder knows.
+        shipped = tokenizer.value
+        if "encoder" not in shipped:
+            shipped["encoder"] = (_WordEncoder if shipped["words_apart"] else _TextEncoder)(shipped["definition"])
+        ids, bounds = shipped["encoder"].encode(batch["text"])
         yield batch["doc_id"].to_numpy(), np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
@@ -56,13 +58,15 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"] or not token["content"].isascii()
-            for token in definition["added_tokens"]
-        )
+        and all(map(_lies_within_a_word, definition["added_tokens"]))
     )
 
 
+def _lies_within_a_word(token: dict) -> bool:
+    reads_context = any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+    return not reads_context and token["content"].isascii() and set(token["content"]).isdisjoint(" ,.")
+
+
 class _TextEncoder:
     """Hands every text to the tokenizer."""
 
@@ -86,7 +90,8 @@ class _WordEncoder(_TextEncoder):
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_values(texts)
@@ -94,38 +99,37 @@ class _WordEncoder(_TextEncoder):
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
-        entries = self._look_up(words.dictionary)
+        ids, bounds = flat_values(self._look_up(words.dictionary), ID_TYPE)
         codes = words.indices.to_numpy()
-        lengths = (self._bounds[entries + 1] - self._bounds[entries])[codes]
-        ids = self._ids[ranges(self._bounds[entries][codes], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = entries < 0
-        entries[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._remember(words.filter(is_new))
-        return entries
-
-    def _remember(self, words: pa.Array) -> None:
+        lengths = np.diff(bounds)[codes]
+        return ids[ranges(bounds[codes], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._known_bytes > _MAX_REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        keys = words.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, keys)), pa.binary())
+        is_new = found.is_null()
+        new_words = words.filter(is_new)
+        new_ids = self._encode_words(new_words)
+        self._known.update(zip(keys[is_new.to_numpy(zero_copy_only=False)], new_ids.to_numpy(zero_copy_only=False)))
+        self._known_bytes += new_words.nbytes + new_ids.nbytes + _BYTES_PER_ENTRY * len(new_words)
+        return pc.replace_with_mask(found, is_new, new_ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their tokens apart by the bytes that each spells."""
         data, bounds = flat_values(words)
         opens_call = ~_word_breaks(data)[bounds] | (np.diff(bounds // _BYTES_PER_CALL, prepend=0) > 0)
         ids, _ = super().encode(binary_column(data, bounds[opens_call]).cast(pa.string()))
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
-        self._words = pa.concat_arrays([self._words, words])
-        self._bounds = np.append(self._bounds, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
+        return binary_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that follow a character of one or two bytes that cannot be white space."""
-    after_word = np.zeros(len(data) + 1, bool)
+    """Mark where no token can reach across: at a space behind a word, and at a comma or stop behind a letter."""
+    after_letter, after_word = np.zeros((2, len(data) + 1), bool)
+    after_letter[1:] = (data | 32) - np.uint8(ord("a")) < 26
     after_word[1:] = (data > ord(" ")) & (data < 0x7F)
+    # Of the characters beyond ASCII, those of two bytes from U+00C0 on are never white space.
     after_word[2:] |= data[:-1] >= 0xC3
-    return after_word & np.append(data == ord(" "), False)
+    following = np.append(data, np.uint8(0))
+    return after_word & (following == ord(" ")) | after_letter & ((following == ord(",")) | (following == ord(".")))

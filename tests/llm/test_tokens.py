@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from tallyfold.llm import tokens
 from tests.llm.made_up import identified, odd_documents, plain_ids, prose, vocabulary_path
 
-PARTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "'", "s", "'ll", "a", "é", "à", "語", "😀", "7", "!"]
-TEXTS = st.lists(st.sampled_from([*PARTS, "<|endoftext|>"]), max_size=25).map("".join) | st.text(max_size=20)
+SPACES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"]
+PARTS = [*SPACES, "'", "s", "'ll", "a", "Z", "é", "à", "語", "😀", "7", "!", ".", ",", "[", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PARTS), max_size=25).map("".join) | st.text(max_size=20)
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,7 @@ def test_any_vocabulary_gives_the_ids_of_its_tokenizer(name, words_apart):
     assert tokens._encodes_words_apart(json.loads(definition)) == words_apart
     doc_ids, texts = zip(*identified(odd_documents()))
     batch = pa.record_batch({"doc_id": doc_ids, "text": texts})
-    ((found_ids, ids, bounds),) = tokens.tokenized_batches([batch], SimpleNamespace(value=(definition, words_apart)), 0)
+    shipped = SimpleNamespace(value={"definition": definition, "words_apart": words_apart})
+    ((found_ids, ids, bounds),) = tokens.tokenized_batches([batch], shipped, 0)
     assert tuple(found_ids) == doc_ids
     assert rows_of(ids, bounds) == [plain_ids(text, name) for text in texts]
