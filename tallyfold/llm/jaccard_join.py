@@ -57,7 +57,7 @@ def jaccard_components(
     """
     similarity = exact_threshold(shingle_words, threshold)
     sets = materialize_as_table(_ordered_sets(Blocks.deal(docs, block_bytes=block_bytes), shingle_words, similarity))
-    members = materialize_as_table(_with_tiles(_meetings(sets), tile_sets))
+    members = materialize_as_table(_with_tiles(_meetings(sets, similarity), tile_sets))
     components = connected_components(_join_cells(_neighbour_cells(members), sets, similarity).union(_copies(sets)))
     crowded = members.where("tiles > 2")
     if not crowded.isEmpty():
@@ -82,8 +82,8 @@ def jaccard_links(
     def join_cell(rows: pa.Table) -> pa.Table:
         return pa.table(_links_in_cell(rows, similarity))
 
-    tiled = _with_tiles(_meetings(sets), tile_sets).selectExpr("*", "tiles AS outer", "true AS outside", "0L AS inner")
-    cells = _sets_by_cell(_tile_pairs(tiled), sets)
+    tiled = _with_tiles(_meetings(sets, similarity), tile_sets)
+    cells = _sets_by_cell(_tile_pairs(tiled.selectExpr("*", "true AS outside", "tiles AS outer", "0L AS inner")), sets)
     links = cells.applyInArrow(join_cell, "doc_id bigint, other_id bigint, similarity double")
     return links.where("doc_id <> other_id").union(_copies(sets).withColumn("similarity", F.lit(1.0))).distinct()
 
@@ -152,11 +152,14 @@ def _ordered_sets(blocks: Blocks, shingle_words: int, similarity: Fraction) -> D
     return blocks.visit(order_sets, _SET_SCHEMA, census.take(blocks, list_shingles))
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """Which set attends which meeting. Any two sets with a rare shingle in common attend one together."""
-    holders = sets.select(*_SET_KEY, "n_shingles", F.explode("rarest").alias("shingle"))
-    hosts = holders.groupBy("shingle").agg(F.min("doc_id").alias("host"), F.max("doc_id").alias("last"))
-    guests = lookup(holders, hosts.where("host <> last"), ["shingle"], "inner")
+def _meetings(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Which set attends which meeting. Two sets of fitting sizes with a rare shingle in common attend one together."""
+    # Sizes are banded by powers of two, so a long text does not travel to every short one that it quotes.
+    smallest_partner = f"n_shingles * {similarity.numerator} DIV {similarity.denominator}"
+    bands = F.expr(f"explode(sequence(length(bin({smallest_partner})), length(bin(n_shingles))))")
+    holders = sets.select(*_SET_KEY, "n_shingles", F.explode("rarest").alias("shingle")).withColumn("band", bands)
+    hosts = holders.groupBy("shingle", "band").agg(F.min("doc_id").alias("host"), F.max("doc_id").alias("last"))
+    guests = lookup(holders, hosts.where("host <> last"), ["shingle", "band"], "inner")
     guests = materialize_as_table(guests.select("host", *_SET_KEY, "n_shingles").distinct())
     # A host that is itself a guest takes its own guests along, so a group of copies meets once.
     moved = guests.groupBy("doc_id").agg(F.min("host")).toDF("host", "meeting")

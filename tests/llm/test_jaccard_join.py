@@ -64,18 +64,20 @@ def test_tiles_lose_no_link_in_a_crowd_that_is_only_partly_linked(spark):
     support.assert_same_rows(jaccard_links(documents(spark, rows), 3, 0.85, tile_sets=30), [*copies, *between_texts])
 
 
-def test_a_large_group_of_near_copies_costs_a_few_cells_per_member(spark, monkeypatch):
-    placements, join_cells = [], jaccard_join._join_cells
+def test_neither_a_large_group_nor_an_anthology_sends_a_set_to_many_cells(spark, monkeypatch):
+    most_cells, join_cells = [], jaccard_join._join_cells
 
     def counting(cells, *rest):
-        placements.append(cells.selectExpr("sum(size(cells))").first()[0])
+        per_set = cells.selectExpr("doc_id", "size(cells) AS n").groupBy("doc_id").sum("n")
+        most_cells.append(max(count for _, count in per_set.collect()))
         return join_cells(cells, *rest)
 
     monkeypatch.setattr(jaccard_join, "_join_cells", counting)
-    rows = [(n, f"{prose('hot', 80)} tail{n}") for n in range(400)]
+    rows = [(n, f"{prose('hot', 80)} tail{n}") for n in range(400)] + [(500 + n, prose(n, 80)) for n in range(50)]
+    rows.append((550, " ".join(text for _, text in rows[400:])))
     components = jaccard_components(documents(spark, rows), tile_sets=20).collect()
-    assert {row.component_id for row in components} == {0}
-    assert sum(placements) <= 3 * len(rows)
+    assert {row.component_id for row in components} == {0, *range(500, 551)}
+    assert sum(most_cells) <= 3
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
