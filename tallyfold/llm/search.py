@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm.impact_index import ImpactIndex, Searcher, build_index
 
 SHARD_VECTORS = 4096
-BLOCK_QUERIES = 4096
+BLOCK_QUERIES = 65_536
 
 _INDEX_SCHEMA = "shard bigint, ids binary, vectors binary, segments binary, postings binary"
 _HIT_COLUMNS = ("query_id", "variant", "vec_id", "score")
