@@ -16,7 +16,7 @@ from tallyfold.operators.joins import fits_broadcast
 from tallyfold.session import materialize_as_table
 from tallyfold.sources.csv_splits import (
     PLAN_SCHEMA,
-    SURVEY_SCHEMA,
+    PROBE_SCHEMA,
     MalformedCsv,
     SplitReader,
     column_names,
@@ -60,8 +60,8 @@ def csv_ingest(
     lines = _with_fixed_splits(
         text.select(_file_id(), F.expr("_metadata.file_block_start AS split"), F.expr("binary(value) AS line"))
     )
-    surveyed = lines.mapInArrow(lambda batches: reader.survey(batches), SURVEY_SCHEMA)
-    plan = materialize_as_table(surveyed.groupBy("file").applyInArrow(lambda rows: reader.plan_file(rows), PLAN_SCHEMA))
+    probed = lines.mapInArrow(lambda batches: reader.probe(batches), PROBE_SCHEMA)
+    plan = materialize_as_table(probed.groupBy("file").applyInArrow(lambda rows: reader.plan_file(rows), PLAN_SCHEMA))
 
     headers = _checked_headers(plan, text, path, required)
     layouts = [column_names(header) for header in headers]

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SURVEY_SCHEMA = (
+PROBE_SCHEMA = (
     "file bigint, split bigint, first_line binary, starts_inside boolean, ends_inside boolean, head binary, tail binary"
 )
 PLAN_SCHEMA = (
@@ -52,7 +52,7 @@ class SplitReader:
         self.separator, self.max_record_bytes = separator, max_record_bytes
         self.too_long = f"has a record of more than {max_record_bytes} bytes, perhaps for want of a closing quote"
 
-    def survey(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each split and both ways in which it may start: how it ends, and its unfinished records."""
         for (file, split), pieces in _by_split(batches):
             cutters, first_line = [_Cutter(self, False), _Cutter(self, True)], None
@@ -73,10 +73,10 @@ class SplitReader:
                 }
             )
 
-    def plan_file(self, surveyed: pa.Table) -> pa.Table:
+    def plan_file(self, probed: pa.Table) -> pa.Table:
         """Carry the quote state through one file's splits, and rejoin the records that cross their borders."""
         splits, header, inside, carried = [], None, False, b""
-        for _, readings in groupby(surveyed.sort_by("split").to_pylist(), lambda reading: reading["split"]):
+        for _, readings in groupby(probed.sort_by("split").to_pylist(), lambda reading: reading["split"]):
             (split,) = (reading for reading in readings if reading["starts_inside"] == inside)
             split["has_header"] = header is None and split["first_line"] is not None
             split["crossing"] = None

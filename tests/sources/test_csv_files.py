@@ -39,7 +39,7 @@ def test_any_splits_give_the_rows_of_a_sequential_reader(blank, header_end, reco
     reader, lines = SplitReader(separator, 1000), content.encode().split(separator)
     splits = list(itertools.accumulate(rng.randrange(2) for _ in lines))
     table = pa.table({"file": [0] * len(lines), "split": splits, "line": lines})
-    plan = reader.plan_file(pa.Table.from_batches(reader.survey(table.to_batches(3))))
+    plan = reader.plan_file(pa.Table.from_batches(reader.probe(table.to_batches(3))))
     plan = plan.append_column("layout", plan["file"])
     planned = plan.take([split - splits[0] for split in splits]).append_column("line", table["line"])
     texts = itertools.chain(
@@ -54,7 +54,7 @@ def test_any_splits_give_the_rows_of_a_sequential_reader(blank, header_end, reco
 def test_every_cell_survives_writing_and_loading(spark, conditions, tmp_path):
     # Made-up cells: all short mixes of the characters that CSV treats specially.
     cells = ["".join(letters) for size in range(4) for letters in itertools.product('",\\ \n\r\t#é\0', repeat=size)]
-    cells += [None, "NA", "NULL", "null", "007", "﻿mark", "😀", "long " * 5000, "looks,like a row\n" * 500]
+    cells += [None, "NA", "NULL", "null", "007", "\ufeffmark", "😀", "long " * 5000, "looks,like a row\n" * 500]
     rows = [(cell, cell) for cell in cells]
     frame(spark, "first string, last string", rows).write.options(**CSV_OPTIONS).csv(str(tmp_path / "cells"))
     with settings(spark, conditions):
@@ -63,7 +63,7 @@ def test_every_cell_survives_writing_and_loading(spark, conditions, tmp_path):
 
 def test_files_are_matched_by_header_and_further_columns_are_kept(ingest, tmp_path):
     (tmp_path / "a [1].csv").write_text("key,count\nA,1\n\nB,")
-    (tmp_path / "b 100%.csv").write_bytes('﻿"count",note.text,key\r\n2,"x, y",C\r\n'.encode())
+    (tmp_path / "b 100%.csv").write_bytes('\ufeff"count",note.text,key\r\n2,"x, y",C\r\n'.encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"key,count\nD,4\n"))
     loaded = ingest(str(tmp_path), ["key", "count"]).select("key", "count", "`note.text`")
     assert_same_rows(loaded, [("A", "1", ""), ("B", "", ""), ("C", "2", "x, y"), ("D", "4", "")])
