@@ -37,7 +37,7 @@ def odd_documents():
         (2, " \t\r\n\x0b\x0c"),
         (3, "one"),
         (4, "ONE"),
-        (5, "nul\x00byte  no break 　 wide 😀 it's 'twas <|endoftext|> 12 345 \x85 end \n"),
+        (5, "nul\x00byte  no\xa0break \u3000 wide 😀 it's 'twas <|endoftext|> 12 345 \x85 end \n"),
         (6, prose("copy", 80)),
         (7, prose("copy", 80)),
         (8, prose("twice", 70)),
