@@ -215,7 +215,8 @@ def _join_cells(cells: DataFrame, sets: DataFrame, similarity: Fraction) -> Data
         edges = pa.Table.from_batches(label_by_lowest([links]))
         return edges.filter(pc.not_equal(edges["node"], edges["label"]))
 
-    return _sets_by_cell(cells, sets).applyInArrow(join_cell, "node bigint, label bigint")
+    # Stored, because a second Python step in the same task would double the workers that an executor keeps.
+    return materialize_as_table(_sets_by_cell(cells, sets).applyInArrow(join_cell, "node bigint, label bigint"))
 
 
 def _sets_by_cell(cells: DataFrame, sets: DataFrame) -> GroupedData:

@@ -11,12 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.llm.arrays import binary_column, ranges
 from tallyfold.llm.corpus import document_texts
-from tallyfold.llm.tokens import END_ID, ID_TYPE, ship_tokenizer, tokenized_batches
+from tallyfold.llm.tokens import CACHE_BYTES, END_ID, ID_TYPE, ship_tokenizer, tokenized_batches
 from tallyfold.session import materialize_as_table
 
 SEQUENCE_LENGTH = 1024
@@ -45,6 +46,7 @@ def pack_documents(
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
     with_ids: bool = True,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """Tokenize documents, cut them every `capacity` tokens and give each piece its place in a sequence.
 
@@ -59,7 +61,8 @@ def pack_documents(
         raise ValueError("A sequence must hold at least one token.")
     payload = ["ids"] if with_ids else []
     described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    cut = _cut_pieces(docs, capacity, tokenizer_path, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path, cache_bytes)
+    cut = _cut_pieces(docs, capacity, tokenizer, end_id).withColumn("ids_crc32", F.crc32("ids"))
     pieces = materialize_as_table(cut.select(*described, *payload))
     histogram = dict(pieces.groupBy("length").count().collect())
     # At most 3 * capacity patterns, each with fewer than sqrt(2 * capacity) distinct lengths.
@@ -124,9 +127,7 @@ def _slot_table(patterns: Iterable[Pattern]) -> pa.Table:
     return pa.table(dict(zip(_SLOT_COLUMNS, np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T)))
 
 
-def _cut_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int) -> DataFrame:
-    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
-
+def _cut_pieces(docs: DataFrame, capacity: int, tokenizer: Broadcast, end_id: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, bounds in tokenized_batches(batches, tokenizer, end_id):
             doc_tokens = np.diff(bounds)

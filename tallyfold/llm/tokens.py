@@ -22,18 +22,19 @@ from tallyfold.llm.arrays import binary_column, bounds_of, flat_values, ranges,
 ID_TYPE = np.dtype("<u4")
 END_ID = 0
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+# The memory that each Python worker may spend on remembering encoded words.
+CACHE_BYTES = 160 * 2**20
 
-_MAX_REMEMBERED_BYTES = 160 * 2**20
 _BYTES_PER_ENTRY = 110
 _BYTES_PER_CALL = 2**12
 
 
-def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
+def ship_tokenizer(spark: SparkSession, path: str | None = None, cache_bytes: int = CACHE_BYTES) -> Broadcast:
     """Send a vocabulary file to the executors. The default lies in the folder that `TOKENIZER_DIR` names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = Path(path).read_text(encoding="utf-8")
-    words_apart = _encodes_words_apart(json.loads(definition))
-    return spark.sparkContext.broadcast({"definition": definition, "words_apart": words_apart})
+    cache_bytes = cache_bytes if _encodes_words_apart(json.loads(definition)) else 0
+    return spark.sparkContext.broadcast({"definition": definition, "cache_bytes": cache_bytes})
 
 
 def tokenized_batches(
@@ -44,7 +45,8 @@ def tokenized_batches(
         # A worker keeps its copy of a broadcast from task to task, and with it the words that the encoder knows.
         shipped = tokenizer.value
         if "encoder" not in shipped:
-            shipped["encoder"] = (_WordEncoder if shipped["words_apart"] else _TextEncoder)(shipped["definition"])
+            definition, cache_bytes = shipped["definition"], shipped["cache_bytes"]
+            shipped["encoder"] = _WordEncoder(definition, cache_bytes) if cache_bytes else _TextEncoder(definition)
         ids, bounds = shipped["encoder"].encode(batch["text"])
         yield batch["doc_id"].to_numpy(), np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
@@ -85,13 +87,13 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Hands each distinct word to the tokenizer once, which gives the same ids several times faster."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int):
         super().__init__(definition)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_bytes, self._cache_bytes = 0, cache_bytes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_values(texts)
@@ -105,7 +107,7 @@ class _WordEncoder(_TextEncoder):
         return ids[ranges(bounds[codes], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
+        if self._known_bytes > self._cache_bytes:
             self._known, self._known_bytes = {}, 0
         keys = words.to_numpy(zero_copy_only=False)
         found = pa.array(list(map(self._known.get, keys)), pa.binary())

@@ -17,7 +17,7 @@ TEXTS = st.lists(st.sampled_from(PARTS), max_size=25).map("".join) | st.text(max
 
 @pytest.fixture(scope="module")
 def word_encoder():
-    return tokens._WordEncoder(Path(vocabulary_path()).read_text())
+    return tokens._WordEncoder(Path(vocabulary_path()).read_text(), tokens.CACHE_BYTES)
 
 
 def rows_of(ids, bounds):
@@ -30,8 +30,8 @@ def test_remembering_words_never_changes_the_ids(word_encoder, texts):
     assert rows_of(*word_encoder.encode(pa.array(texts))) == [plain_ids(text)[:-1] for text in texts]
 
 
-def test_a_full_memory_starts_afresh(word_encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 100)
+def test_a_full_memory_starts_afresh():
+    word_encoder = tokens._WordEncoder(Path(vocabulary_path()).read_text(), cache_bytes=100)
     for seed in range(3):
         text = prose(seed, 3000)
         assert rows_of(*word_encoder.encode(pa.array([text]))) == [plain_ids(text)[:-1]]
@@ -43,7 +43,7 @@ def test_any_vocabulary_gives_the_ids_of_its_tokenizer(name, words_apart):
     assert tokens._encodes_words_apart(json.loads(definition)) == words_apart
     doc_ids, texts = zip(*identified(odd_documents()))
     batch = pa.record_batch({"doc_id": doc_ids, "text": texts})
-    shipped = SimpleNamespace(value={"definition": definition, "words_apart": words_apart})
+    shipped = SimpleNamespace(value={"definition": definition, "cache_bytes": tokens.CACHE_BYTES * words_apart})
     ((found_ids, ids, bounds),) = tokens.tokenized_batches([batch], shipped, 0)
     assert tuple(found_ids) == doc_ids
     assert rows_of(ids, bounds) == [plain_ids(text, name) for text in texts]
