@@ -49,7 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's pieces with their token ids and their places in sequences. An empty text is just the end id."""
-    return pack_documents(docs)
+    # The workers still hold memory from the earlier stages, so they remember fewer words than usual.
+    return pack_documents(docs, cache_bytes=64 * 2**20)
 
 
 STAGES = [
