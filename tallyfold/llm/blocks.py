@@ -74,7 +74,7 @@ class Blocks:
         block = F.pmod("row_hash", F.lit(count)).alias("block")
         texts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         copied = lookup(digests, texts.where("copies > 1"), ["digest"], "inner")
-        copied = copied.select(block, "doc_id", "row_hash", "first_id", "copies")
+        copied = materialize_as_table(copied.select(block, "doc_id", "row_hash", "first_id", "copies"))
         return cls(rows.select("*", block), copied, total_bytes)
 
     def visit(self, function: Callable[[Block], pa.Table], schema: str, *notes: DataFrame) -> DataFrame:
