@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,14 +88,9 @@ class Blocks:
         return self.rows.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(visit_block, schema)
 
 
-def notes_with(notes: pa.Table, column: str) -> pa.Table:
-    """The notes of the kind that fills `column`."""
-    return notes.filter(pc.is_valid(notes[column]))
-
-
 def _open_block(rows: pa.Table, notes: pa.Table) -> Block:
     rows = rows.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
-    copied = notes_with(notes.select(["doc_id", "row_hash", "first_id", "copies"]), "copies")
+    copied = notes.select(["doc_id", "row_hash", "first_id", "copies"]).drop_null()
     known = {row[:2]: row[2:] for row in zip(*copied.to_pydict().values())}
     keys = zip(rows["doc_id"].to_pylist(), rows["row_hash"].to_pylist())
     first_ids, copies = np.array([known.get(key, (key[0], 1)) for key in keys], np.int64).T

@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfold.llm.arrays import binary_column, flat_values, ranges, run_bounds
-from tallyfold.llm.blocks import Block, Blocks, notes_with
+from tallyfold.llm.blocks import Block, Blocks
 
 TEXT_BYTES_PER_BUCKET = 12 * 2**20
 
@@ -33,16 +34,19 @@ class Counts(NamedTuple):
 
 
 class Census(NamedTuple):
-    """A count that is split into `buckets` by hash."""
+    """A count that is split into `buckets` by hash. Its `name` tells its notes from those of another."""
 
+    name: str
     buckets: int
 
     @staticmethod
-    def sized_for(blocks: Blocks) -> Census:
+    def sized_for(blocks: Blocks, name: str) -> Census:
         """A census whose buckets each fit one task."""
-        return Census(min(ceil(blocks.total_bytes / TEXT_BYTES_PER_BUCKET), _MAX_BUCKETS))
+        return Census(name, min(ceil(blocks.total_bytes / TEXT_BYTES_PER_BUCKET), _MAX_BUCKETS))
 
-    def take(self, blocks: Blocks, enumerate_block: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    def take(
+        self, blocks: Blocks, enumerate_block: Callable[[Block], tuple[np.ndarray, np.ndarray]], *notes: DataFrame
+    ) -> DataFrame:
         """Count the 64-bit hashes that `enumerate_block` lists, each with an 8-bit tag. Gives notes for `reader`."""
 
         def report(block: Block) -> pa.Table:
@@ -61,13 +65,13 @@ class Census(NamedTuple):
                 }
             )
 
-        reports = blocks.visit(report, "bucket bigint, block bigint, keys binary, tags binary, counts binary")
+        reports = blocks.visit(report, "bucket bigint, block bigint, keys binary, tags binary, counts binary", *notes)
         answer = "bucket bigint, block bigint, keys binary, magnitudes binary, varieties binary"
-        return reports.groupBy("bucket").applyInArrow(_count_bucket, answer)
+        return reports.groupBy("bucket").applyInArrow(_count_bucket, answer).withColumn("census", F.lit(self.name))
 
     def reader(self, block: Block) -> Callable[[np.ndarray], Counts]:
         """A function that looks up hashes of `block` in the notes that it received."""
-        notes = notes_with(block.notes.select(["bucket", "keys", *Counts._fields]), "bucket")
+        notes = block.notes.filter(pc.equal(block.notes["census"], self.name))
         low_bits, bounds = flat_values(notes["keys"], "<u4")
         repeated = pa.array(np.repeat(notes["bucket"].to_numpy().astype(np.uint64), np.diff(bounds)) << 32 | low_bits)
         answers = [np.append(flat_values(notes[name])[0], np.uint8(0)) for name in Counts._fields]

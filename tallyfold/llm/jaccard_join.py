@@ -119,7 +119,7 @@ def _sort_rows(flat: np.ndarray, bounds: np.ndarray) -> None:
 
 def _ordered_sets(blocks: Blocks, shingle_words: int, similarity: Fraction) -> DataFrame:
     """Every row's set size and, if it may have a link, its `shared` shingles in the global order and the `rarest`."""
-    census = Census.sized_for(blocks)
+    census = Census.sized_for(blocks, "shingles")
 
     def list_shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
         hashes, bounds = _shingle_sets(block, shingle_words)

@@ -1,8 +1,9 @@
 """Bringing equal windows of a corpus together in one task, without shuffling a row per window.
 
 1. A census of winnowed anchors finds those that occur more than once. Only their segments can hold a repeat.
-2. Each block sends every distinct such segment once, keyed by its anchor. The segments of an anchor that is
-   crowded, because it has many different surroundings, are sent as single windows keyed by their own content.
+2. Each block sends every distinct such segment once, keyed by its anchor. An anchor with many different
+   surroundings is crowded. Its segments are split into windows, of which a second census keeps those that
+   occur more than once, and these are keyed by their own content.
 3. The operator's own method compares the distinct segments of each key and marks the ranges that repeat.
 4. The marks return to the blocks, which apply them to every occurrence of their segments.
 """
@@ -107,48 +108,67 @@ def remove_repeats(
     """Find the repeats of the corpus by `method`, and let `describe` turn each block's removal into rows."""
     if not 1 <= method.gram <= method.window:
         raise ValueError("An anchor must be at least 1 long and no longer than a window.")
-    census = Census.sized_for(blocks)
-
-    def list_anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        units, winnower = method.split(block.rows["text"]), Winnower(method.window, method.gram)
-        segments = winnower.segments(units.values, units.bounds, block.is_original)
-        return segments.anchors, winnower.fingerprints(units.values, segments.starts, segments.lengths).astype(np.uint8)
+    search = _Search(method, Census.sized_for(blocks, "anchors"), Census.sized_for(blocks, "windows"))
 
     def send_segments(block: Block) -> pa.Table:
         units = method.split(block.rows["text"])
-        return _distinct_segments(block, units, *_shared_segments(block, units, method, census))
+        return _distinct_segments(block, units, *search.shared_segments(block, units))
 
     def mark_bucket(parcels: pa.Table) -> pa.Table:
         return _mark_bucket(parcels, method)
 
     def apply_marks(block: Block) -> pa.Table:
         units = method.split(block.rows["text"])
-        starts, ends = _marked_ranges(block, units, *_shared_segments(block, units, method, census))
+        starts, ends = _marked_ranges(block, units, *search.shared_segments(block, units))
         whole = np.flatnonzero(method.is_repeated_whole(block) & (np.diff(units.bounds) >= method.window))
         starts, ends = np.append(starts, units.bounds[whole]), np.append(ends, units.bounds[whole + 1])
         return describe(block, _cut_out(units, starts, ends))
 
-    counts = census.take(blocks, list_anchors)
-    parcels = blocks.visit(send_segments, "bucket bigint, block bigint, segments binary, texts binary", counts)
+    anchor_counts = search.anchors.take(blocks, search.list_anchors)
+    counts = anchor_counts, search.windows.take(blocks, search.list_crowded_windows, anchor_counts)
+    parcels = blocks.visit(send_segments, "bucket bigint, block bigint, segments binary, texts binary", *counts)
     marks = parcels.groupBy("bucket").applyInArrow(mark_bucket, "block bigint, marks binary")
-    return blocks.visit(apply_marks, schema, counts, marks)
-
-
-def _shared_segments(block: Block, units: Units, method: Method, census: Census) -> tuple[Segments, np.ndarray]:
-    """The block's segments whose anchor recurs, by bucket and with equal ones in runs, and the bounds of those."""
-    winnower = Winnower(method.window, method.gram)
-    segments = winnower.segments(units.values, units.bounds, block.is_original)
-    counts = census.reader(block)(segments.anchors)
-    whole = segments.select((counts.magnitudes > 0) & (counts.varieties <= CROWDED_VARIETY))
-    crowded = segments.select(counts.varieties > CROWDED_VARIETY)
-    starts = ranges(crowded.starts, crowded.lengths - method.window + 1)
-    lengths = np.full(len(starts), method.window)
-    windows = Segments(starts, lengths, np.zeros_like(starts), winnower.fingerprints(units.values, starts, lengths))
-    contents = np.append(winnower.fingerprints(units.values, whole.starts, whole.lengths), windows.anchors)
-    shared = Segments(*map(np.append, whole, windows))
-    keys = census.keys(shared.anchors)
-    order = np.argsort(keys >> 32 << 40 | contents >> 24, kind="stable")
-    return shared._replace(anchors=keys).select(order), run_bounds(contents[order], keys[order])
+    return blocks.visit(apply_marks, schema, *counts, marks)
+
+
+class _Search(NamedTuple):
+    """What a block works out about itself. Doing so again on each visit costs less than storing it."""
+
+    method: Method
+    anchors: Census
+    windows: Census
+
+    def list_anchors(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Every anchor, tagged by its surroundings."""
+        units, winnower = self.method.split(block.rows["text"]), Winnower(self.method.window, self.method.gram)
+        segments = winnower.segments(units.values, units.bounds, block.is_original)
+        return segments.anchors, winnower.fingerprints(units.values, segments.starts, segments.lengths).astype(np.uint8)
+
+    def list_crowded_windows(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprint of every window whose anchor is crowded."""
+        _, windows = self._candidates(block, self.method.split(block.rows["text"]))
+        return windows.anchors, np.zeros(len(windows.anchors), np.uint8)
+
+    def shared_segments(self, block: Block, units: Units) -> tuple[Segments, np.ndarray]:
+        """The segments that may hold a repeat, by bucket and with equal ones in runs, and the bounds of those."""
+        whole, windows = self._candidates(block, units)
+        windows = windows.select(self.windows.reader(block)(windows.anchors).magnitudes > 0)
+        winnower = Winnower(self.method.window, self.method.gram)
+        contents = np.append(winnower.fingerprints(units.values, whole.starts, whole.lengths), windows.anchors)
+        shared = Segments(*map(np.append, whole, windows))
+        keys = self.anchors.keys(shared.anchors)
+        order = np.argsort(keys >> 32 << 40 | contents >> 24, kind="stable")
+        return shared._replace(anchors=keys).select(order), run_bounds(contents[order], keys[order])
+
+    def _candidates(self, block: Block, units: Units) -> tuple[Segments, Segments]:
+        window, winnower = self.method.window, Winnower(self.method.window, self.method.gram)
+        segments = winnower.segments(units.values, units.bounds, block.is_original)
+        counts = self.anchors.reader(block)(segments.anchors)
+        crowded = segments.select(counts.varieties > CROWDED_VARIETY)
+        starts = ranges(crowded.starts, crowded.lengths - window + 1)
+        lengths = np.full(len(starts), window)
+        windows = Segments(starts, lengths, np.zeros_like(starts), winnower.fingerprints(units.values, starts, lengths))
+        return segments.select((counts.magnitudes > 0) & (counts.varieties <= CROWDED_VARIETY)), windows
 
 
 def _rows_at(units: Units, positions: np.ndarray) -> np.ndarray:
