@@ -12,7 +12,8 @@ from tallyfold.llm.corpus import text_or_empty
 TURN_OPEN, ROLE_CLOSE, TURN_CLOSE = "<turn ", ">", "</turn>\n"
 # In the order of escaping; the escape character itself comes first.
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
-EXAMPLES_PER_SHARE = 32
+# A conversation whose turns times its bytes exceed this is expanded by several tasks.
+EXPANSION_PER_TASK = 2**28
 
 
 def escape(text: Column) -> Column:
@@ -29,7 +30,9 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def expand_conversations(turns: DataFrame, target_role: str = "assistant") -> DataFrame:
+def expand_conversations(
+    turns: DataFrame, target_role: str = "assistant", expansion_per_task: int = EXPANSION_PER_TASK
+) -> DataFrame:
     """One example for every turn of `target_role`, which holds the conversation up to and including that turn.
 
     Columns: `conv_id`, `n_turns` in the example, `text`, the loss mask as `loss_start` and `loss_length` in
@@ -42,21 +45,19 @@ def expand_conversations(turns: DataFrame, target_role: str = "assistant") -> Da
     give no examples, and other columns are ignored. An example is one value, so a conversation must stay
     below Spark's 2 GB for a value; its examples, which grow with its square, are spread over many tasks.
     """
+    present = turns.where(F.isnotnull("conv_id")).select("conv_id", "turn", text_or_empty("role"), text_or_empty())
     conversations = (
-        _written_turns(turns, target_role)
+        _written_turns(present, target_role)
         .groupBy("conv_id")
         .agg(
             F.expr("array_join(sort_array(collect_list(struct(n_turns, written))).written, '')").alias("text"),
             F.sort_array(F.collect_list("example")).alias("examples"),
         )
     )
-    shares = (
-        conversations.selectExpr("*", f"explode(sequence(1, size(examples), {EXAMPLES_PER_SHARE})) AS share")
-        .withColumn("examples", F.slice("examples", "share", EXAMPLES_PER_SHARE))
-        .withColumn("text", F.expr("left(text, element_at(examples, -1).end)"))
-        .repartition("conv_id", "share")
-    )
-    return shares.selectExpr("conv_id", "text", "inline(examples)").selectExpr(
+    expansions = present.groupBy("conv_id").agg(F.expr("double(count(*)) * sum(octet_length(text) + 1) AS bytes"))
+    if not expansions.where(F.col("bytes") > expansion_per_task).isEmpty():
+        conversations = _spread_long_ones(conversations, expansion_per_task)
+    return conversations.selectExpr("conv_id", "text", "inline(examples)").selectExpr(
         "conv_id", "n_turns", "left(text, `end`) AS text", "loss_start", "loss_length", "trainable", "is_last"
     )
 
@@ -111,13 +112,25 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     )
 
 
+def _spread_long_ones(conversations: DataFrame, expansion_per_task: int) -> DataFrame:
+    """Deal the examples of each long conversation out in shares, each with the text that it needs."""
+    sized = conversations.selectExpr("*", f"int(greatest({expansion_per_task} DIV octet_length(text), 1)) AS step")
+    shares = (
+        sized.where("size(examples) > step")
+        .selectExpr("*", "explode(sequence(1, size(examples), step)) AS share")
+        .withColumn("examples", F.slice("examples", "share", "step"))
+        .withColumn("text", F.expr("left(text, element_at(examples, -1).end)"))
+        .repartition("conv_id", "share")
+    )
+    return sized.where("size(examples) <= step").unionByName(shares.drop("share"))
+
+
 def _written_turns(turns: DataFrame, target_role: str) -> DataFrame:
     """Each turn in the template and, if an example ends with it, where that example and its mask lie."""
-    present = turns.where(F.isnotnull("conv_id")).select("conv_id", "turn", text_or_empty("role"), text_or_empty())
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     said = escape(F.col("text"))
     written = F.concat(F.lit(TURN_OPEN), escape(F.col("role")), F.lit(ROLE_CLOSE), said, F.lit(TURN_CLOSE))
-    placed = present.select(
+    placed = turns.select(
         "*",
         F.row_number().over(in_order).alias("n_turns"),
         F.sum(F.length(written)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("end"),

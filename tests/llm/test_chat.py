@@ -1,7 +1,9 @@
 from hashlib import sha256
 from itertools import groupby
 
-from tallyfold.llm.chat import conversation_digests, expand_conversations
+import pytest
+
+from tallyfold.llm.chat import EXPANSION_PER_TASK, conversation_digests, expand_conversations
 from tests.llm.made_up import prose, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, frame
 
@@ -52,13 +54,16 @@ def test_each_reply_is_the_only_trainable_text_of_its_own_example(spark):
     ]
 
 
-def test_odd_conversations_read_back_exactly_without_python(spark, capsys):
-    examples = expand_conversations(with_clashing_columns(frame(spark, TURNS, ODD_TURNS)).repartition(3))
+@pytest.mark.parametrize("expansion_per_task", [EXPANSION_PER_TASK, 50_000])
+def test_odd_conversations_read_back_exactly_without_python(spark, capsys, expansion_per_task):
+    turns = with_clashing_columns(frame(spark, TURNS, ODD_TURNS)).repartition(3)
+    examples = expand_conversations(turns, expansion_per_task=expansion_per_task)
     digests = conversation_digests(examples)
     assert_same_rows(digests.drop("formatted_chars"), expected_digests(ODD_TURNS))
     assert examples.where("conv_id = 7 AND trainable").count() == 75
     plan = final_plan(digests, capsys)
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+    assert ("share#" in plan) == (expansion_per_task < EXPANSION_PER_TASK)
 
 
 def test_no_turns_give_no_examples(spark):
