@@ -4,8 +4,11 @@ import os
 import random
 from functools import cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
+from tallyfold.sources.tables import table_path
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -13,9 +16,17 @@ _SYLLABLES = "ba be bi bo ka ke ki ko la le li lo ma me mi mo na ne ni no ra re
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "anchor block count digest hash id ids item_id length n_shingles offset quality rank score share start value words"
+    "anchor block count digest hash id ids item_id length n_shingles offset quality rank score share start value words "
+    "column_0 component_id first_id label no_text row row_hash text_hash vector _lookup_doc_id row.text"
 ).split()
 
+_COLUMN_TYPES = {
+    "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
+    "labels": {"doc_id": "int64", "quality": "int32"},
+    "benchmark": {"item_id": "int64", "text": "string"},
+    "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32())},
+}
+
 
 def prose(seed, n_words):
     """A text that shares no run of several words with the text of another seed."""
@@ -60,6 +71,15 @@ def documents(spark, rows):
     return with_clashing_columns(frame(spark, DOCUMENTS, rows)).repartition(3)
 
 
+def write_corpus_table(folder, name, rows):
+    """Write tuples as one of the corpus tables, with clashing extra columns."""
+    types = _COLUMN_TYPES[name]
+    extra = {clashing: "clash" for clashing in CLASHING_NAMES if clashing not in types}
+    schema = pa.schema(types | dict.fromkeys(extra, "string"))
+    records = [dict(zip(types, row, strict=True)) | extra for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), table_path(folder, name))
+
+
 def identified(rows):
     """The rows as the operators take them: only those with an id, and null as the empty text."""
     return [(doc_id, text or "") for doc_id, text in rows if doc_id is not None]
