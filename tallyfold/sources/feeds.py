@@ -7,6 +7,7 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ class Feed:
         """Put `tables` in place of their earlier versions, as Parquet unless `formats` says otherwise.
 
         No path changes until all tables are written, so a job that stops before leaves the earlier ones.
-        Each table then takes its place by two renames. Only folders that a refresh wrote are ever moved.
+        Each table then takes its place by two renames. If one of them fails, those before it are undone, so that
+        no path stays empty and no two refreshes stay mixed. Only folders that a refresh wrote are ever moved.
         """
         for name in tables:
             if self._files.exists(self.path(name)) and not self._files.exists(f"{self.path(name)}/{_MARKER}"):
@@ -49,10 +51,16 @@ class Feed:
         def stage(name: str) -> None:
             self.write_folder(name, tables[name], (formats or {}).get(name, "parquet"), f"{staging}/{name}")
 
+        moves = []
         for name in concurrently(self.spark, stage, tables):
             if self._files.exists(self.path(name)):
-                self._move(self.path(name), f"{superseded}/{name}")
-            self._move(f"{staging}/{name}", self.path(name))
+                moves.append((self.path(name), f"{superseded}/{name}"))
+            moves.append((f"{staging}/{name}", self.path(name)))
+        with ExitStack() as undo:
+            for source, target in moves:
+                self._move(source, target)
+                undo.callback(self._move, target, source)
+            undo.pop_all()
 
     def write_folder(self, name: str, df: DataFrame, file_format: str, folder: str) -> None:
         """Write a table where no reader looks yet."""

@@ -1,6 +1,9 @@
+from itertools import count
+
 import pytest
 
 from tallyfold.sources.feeds import Feed, ForeignFolder
+from tallyfold.sources.files import Files
 
 
 @pytest.fixture
@@ -27,6 +30,16 @@ def test_a_refresh_that_fails_midway_changes_no_path(spark, feed):
     assert sizes(feed) == [1, 2]
 
 
+@pytest.mark.parametrize("failing", [1, 2, 3])
+def test_a_rename_that_fails_puts_every_earlier_table_back(spark, feed, monkeypatch, failing):
+    feed.refresh({"a": spark.range(1), "b": spark.range(2)})
+    renames, rename = count(), Files.rename_if_free
+    monkeypatch.setattr(Files, "rename_if_free", lambda *arguments: next(renames) != failing and rename(*arguments))
+    with pytest.raises(OSError, match="could not be renamed"):
+        feed.refresh({"a": spark.range(10), "b": spark.range(20)})
+    assert sizes(feed) == [1, 2]
+
+
 def test_a_folder_that_no_refresh_wrote_is_left_alone(spark, feed):
     spark.range(3).write.parquet(feed.path("a"))
     with pytest.raises(ForeignFolder):
