@@ -40,10 +40,11 @@ def expand_conversations(
     the final reply's text and nothing else. So that no turn is lost, a conversation that ends with another
     role gets a last example with an empty mask, which is not `trainable`.
 
-    Null roles and texts are empty. Turns are ordered by `turn` with null last, ties by role and text, and a
-    repeated row is a further turn. Rows without a `conv_id` belong to no conversation and are left out. No turns
-    give no examples, and other columns are ignored. An example is one value, so a conversation must stay
-    below Spark's 2 GB for a value; its examples, which grow with its square, are spread over many tasks.
+    Null roles and texts are empty, an empty reply has an empty mask, and a very long text is never cut. Turns are
+    ordered by `turn` with null last, ties by role and text, and a repeated row is a further turn. Rows without a
+    `conv_id` belong to no conversation and are left out. No turns give no examples, and other columns are ignored.
+    An example is one value, so a conversation must stay below Spark's 2 GB for a value; its examples, which grow
+    with its square, are spread over many tasks.
     """
     present = turns.where(F.isnotnull("conv_id")).select("conv_id", "turn", text_or_empty("role"), text_or_empty())
     conversations = (

@@ -2,6 +2,7 @@
 
 - A row without a `doc_id` is no document and is left out.
 - A null text is the empty text.
+- A very long text is taken whole, by one task, whose memory therefore grows with the longest text.
 - Every other row is a document of its own, even if its id or the whole row is repeated.
 - Further columns never influence a result, whatever their names.
 """

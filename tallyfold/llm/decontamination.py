@@ -39,8 +39,9 @@ def find_leaks(
 
     Words are runs of letters and digits in lower case, so changes of case, spacing and punctuation hide nothing.
     A text with fewer words than a shingle is one shingle, and so matches only the same few words. Texts that are
-    null or without words match nothing. Repeated rows count once, `text_hash` tells different texts of one id
-    apart, and documents without an id are left out. An empty input gives no rows; other columns are ignored.
+    null or without words match nothing, very long ones are searched whole, and exactly the threshold is enough.
+    Repeated rows count once, `text_hash` tells different texts of one id apart, and documents without an id are
+    left out, while items without one still match. An empty input gives no rows; other columns are ignored.
     """
     share = exact_threshold(shingle_words, threshold)
     items = materialize_as_table(_signed_items(benchmark, shingle_words, share))

@@ -51,9 +51,9 @@ def jaccard_components(
     `threshold`; exactly the threshold is enough. Shingles are compared by their hashes of 58 bits.
     `tile_sets` and `block_bytes` change the cost but not the result.
 
-    A text with fewer words than a shingle is one shingle. A null, empty or blank text has none and links with
-    nothing. Rows with the same id each get a result and share one component; rows without an id are left out.
-    No documents give no rows, and other columns are ignored.
+    A very long text brings all its shingles, and one with fewer words than a shingle is one shingle. A null, empty
+    or blank text has none and links with nothing. Rows with the same id each get a result and share one component;
+    rows without an id are left out. No documents give no rows, and other columns are ignored.
     """
     similarity = exact_threshold(shingle_words, threshold)
     sets = materialize_as_table(_ordered_sets(Blocks.deal(docs, block_bytes=block_bytes), shingle_words, similarity))

@@ -53,9 +53,9 @@ def pack_documents(
     One row per piece: `doc_id`, `start` in the document, `length`, `ids_crc32`, `doc_tokens`, `sequence_id`,
     `offset` in the sequence and, unless only the layout is wanted, `ids`. Sequence ids have no gaps.
 
-    A null or empty text is a piece of just `end_id`. A repeated row is packed as often as it occurs, a row
-    without an id not at all, and no documents give no pieces. Pieces of equal length take their places in an
-    order that depends on their content alone. Other columns are ignored.
+    A null or empty text is a piece of just `end_id`, and a very long one fills as many sequences as it needs.
+    A repeated row is packed as often as it occurs, a row without an id not at all, and no documents give no pieces.
+    Pieces of equal length take their places in an order that depends on their content alone. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")

@@ -53,8 +53,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, the summed `log_likelihood` and the `pseudo_perplexity` per word.
 
     Words outside the vocabulary share the probability of token 0 evenly. A null, empty or blank text has a
-    log-likelihood of 0 and no perplexity. Every repeated row is scored, rows without an id are left out, no
-    documents give no rows, and other columns are ignored.
+    log-likelihood of 0 and no perplexity, and every word of a very long one counts. Equal texts score alike, up
+    to rounding. Every repeated row is scored, rows without an id are left out, no documents give no rows, and
+    other columns are ignored.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -57,7 +57,8 @@ def fit_quality_model(
 
     Term weights come from all documents. The examples are at most `max_examples` labelled ones, chosen by a
     hash of their id, and only those are fetched. Null and other labels are ignored, several labels of one id
-    are averaged, and an id counts as one example however many rows it has. Other columns are ignored.
+    are averaged, and an id counts as one example however many rows it has. Rows without an id are left out, an
+    empty table gives a model without examples, and other columns are ignored.
     """
     texts = document_texts(docs)
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -81,8 +82,9 @@ def fit_quality_model(
 def quality_score(spark: SparkSession, model: QualityModel, neighbours: int = NEIGHBOURS) -> Column:
     """The score of each row's whole `text`, from 0 to 1: the mean label of its nearest examples by cosine.
 
-    Nothing but the text enters a score. Examples that tie with the last neighbour all vote. A null text is
-    the empty text. A text that resembles no example gets their mean label, and without examples every text gets 0.5.
+    Nothing but the text enters a score, all of it however long, so repeated rows score alike. Examples that tie
+    with the last neighbour all vote. A null text is the empty text, which is scored like any other. A text that
+    resembles no example gets their mean label, and without examples every text gets 0.5.
     """
     shipped = spark.sparkContext.broadcast(tuple(model))
 

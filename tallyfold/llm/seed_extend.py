@@ -27,8 +27,9 @@ def remove_repeated_words(
     `n_removed`, the maximal removed `spans` in words, and as `text` the kept words joined by single spaces.
     `anchor_words` and `block_bytes` change the cost but not the result.
 
-    Null, empty and shorter texts lose nothing. A repeated row is a copy like any other, and each gets its
-    result; rows without an id are left out. No documents give no rows, and other columns are ignored.
+    Null, empty and shorter texts lose nothing, and very long ones are searched whole. Equal texts fare alike,
+    whatever their ids. A repeated row is a copy like any other, and each gets its result; rows without an id are
+    left out. No documents give no rows, and other columns are ignored.
     """
     gram = min(anchor_words, min_words)
     method = Method(min_words, gram, _word_units, extend_matches, lambda block: block.copies > 1)

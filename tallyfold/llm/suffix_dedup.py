@@ -34,9 +34,9 @@ def remove_earlier_bytes(
     `n_removed`, the maximal removed `spans`, and the `kept` bytes, which a cut may leave with parts of characters.
     `anchor_bytes` and `block_bytes` change the cost but not the result.
 
-    Null, empty and shorter texts lose nothing, and neither does a text that only repeats itself. Rows with the
-    same id each get a result and take nothing from one another; rows without an id are left out. No documents
-    give no rows, and other columns are ignored.
+    Null, empty and shorter texts lose nothing, and neither does a text that only repeats itself. Very long texts
+    are searched whole. Rows that tie on their id each get a result and take nothing from one another; rows without
+    an id are left out. No documents give no rows, and other columns are ignored.
     """
 
     def describe(block: Block, removal: Removal) -> pa.Table:

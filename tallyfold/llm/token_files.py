@@ -31,8 +31,9 @@ _CHUNK_OPTIONS = {"compression": "none", "parquet.block.size": str(2**24), "parq
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = END_ID) -> None:
     """Tokenize every document, append `end_id` and write the stream to `folder`, which must hold none yet.
 
-    A null or empty text is just `end_id`. Rows that share an id are all written, in the order of their texts;
-    rows without an id are not. No documents give a folder that reads back empty. Other columns are ignored.
+    A null or empty text is just `end_id`, and a very long one lies whole in one chunk. Rows that share an id are
+    all written, in the order of their texts; rows without an id are not. No documents give a folder that reads
+    back empty. Other columns are ignored.
     """
     spark = docs.sparkSession
     tokenizer = ship_tokenizer(spark, tokenizer_path)
