@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables, and works on everything
-that the stage before it kept. All but the last return the columns of `documents`. Rows without a `doc_id` are
-dropped by every stage, and an empty input gives an empty output.
+that the stage before it kept, and on whole texts however long. All but the last return the columns of their input.
+Columns other than `doc_id` and `text` may hold nulls and bear any name. Rows without a `doc_id` are dropped by every
+stage, and an empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,18 @@ from tallyfold.session import materialize_as_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects after learning from `labels`.
 
-    A null text is judged as the empty one, and repeated rows share their fate. Without labels everything stays.
+    A null text is judged as the empty one, repeated rows share their fate, and exactly the accepted score is enough.
+    Without labels everything stays.
     """
     model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(F.isnotnull("doc_id")).where(quality_score(spark, model) >= ACCEPTED_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near duplicates. Texts without words are in no group."""
+    """Keep one row, with the smallest id, of each group of near duplicates.
+
+    Null texts and those without words are in no group. Of rows that share an id, the first by its values stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -43,12 +48,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains an item of `benchmark`. Null and empty texts contain none."""
+    """Drop every row whose text contains an item of `benchmark`, to four fifths or more.
+
+    Null and empty texts contain none, and repeated rows share their fate. Without items everything stays.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces with their token ids and their places in sequences. An empty text is just the end id."""
+    """Every row's pieces with their token ids and their places in sequences.
+
+    A null or empty text is just the end id, and a repeated row is packed each time.
+    """
     # The workers still hold memory from the earlier stages, so they remember fewer words than usual.
     return pack_documents(docs, cache_bytes=64 * 2**20)
 
