@@ -64,7 +64,7 @@ def test_no_documents_give_no_rows(spark, operator):
 def test_trimming_keeps_columns_and_whole_characters(spark):
     shared = "z" * 60
     rows = [(1, f"é{shared}é"), (2, f"x ĩ{shared}è y"), (3, shared), (4, None), (5, "")]
-    docs = documents(spark, rows).selectExpr("*", "array(doc_id) AS row", "1 AS `a.b`")
+    docs = documents(spark, rows).drop("row").selectExpr("*", "array(doc_id) AS row", "1 AS `a.b`")
     trimmed = trim_documents(docs)
     assert trimmed.dtypes == docs.dtypes
     expected = [(1, rows[0][1], [1]), (2, "x  y", [2]), (4, None, [4]), (5, "", [5])]
