@@ -2,6 +2,10 @@
 
 Every word of a text is hidden in turn and predicted from both sides by a `WindowNetwork`. The network is
 trained on every word of the corpus: tasks train copies on their own rows, and the copies are averaged.
+
+The network predicts a common word directly. A rare word is predicted in two steps: the network gives the
+probability of a rare word, and the word takes the share of it that its own count has among them. These counts
+are a table that grows with the corpus, so they are joined to the documents and never fetched.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +19,15 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.arrays import binary_column, flat_values, row_numbers, working_batches
 from tallyfold.llm.corpus import document_texts
-from tallyfold.llm.window_network import STATE_SIZE, VOCABULARY_SIZE, WindowNetwork, initial_state, token_windows
+from tallyfold.llm.window_network import (
+    EDGE_TOKEN,
+    STATE_SIZE,
+    VOCABULARY_SIZE,
+    WindowNetwork,
+    hashed_tokens,
+    initial_state,
+    token_windows,
+)
 from tallyfold.llm.words import split_words
 from tallyfold.session import materialize_as_table
 
@@ -23,13 +35,17 @@ _WINDOWS_PER_STEP = 1024
 _WORDS_PER_TALLY = 2**20
 _SLICE_BOUNDS = np.append(np.arange(0, STATE_SIZE, 1024), STATE_SIZE)
 _SLICE_SCHEMA = "slice bigint, n_words bigint, weighted binary"
+_SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, log_likelihood double, rare_words array<bigint>"
 
 
 class MaskedModel(NamedTuple):
-    """Token i + 1 is the word with hash `words[i]`. Token 0 stands for any of the `rare_words` others."""
+    """`counts` has the `uses` of every `word` of the corpus, by its hash.
+
+    Token i + 1 is the common word with hash `words[i]`, and token 0 the class of all others, the rare words.
+    """
 
+    counts: DataFrame
     words: np.ndarray
-    rare_words: int
     frequencies: np.ndarray
     state: np.ndarray
 
@@ -38,8 +54,9 @@ def train_masked_model(docs: DataFrame, epochs: int = 1, averagings: int = 3) ->
     """Count all words, with A-Z in lower case, and train on each of them once per epoch.
 
     An epoch deals the documents into `averagings` portions, and the tasks' networks are averaged after each.
-    The weights therefore depend a little on how the corpus is partitioned. Only the model, whose size is
-    fixed, is fetched. Odd rows count as in `score_documents`, and a corpus without words gives an untrained model.
+    The weights therefore depend a little on how the corpus is partitioned. Only the network is fetched; the
+    counts stay on shared storage. Odd rows count as in `score_documents`, and a corpus without words gives an
+    untrained model.
     """
     texts = document_texts(docs)
     model = MaskedModel(*_vocabulary(texts), initial_state())
@@ -52,37 +69,46 @@ def train_masked_model(docs: DataFrame, epochs: int = 1, averagings: int = 3) ->
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, the summed `log_likelihood` and the `pseudo_perplexity` per word.
 
-    Words outside the vocabulary share the probability of token 0 evenly. A null, empty or blank text has a
+    A word that the corpus lacks counts as a rare word that was used once. A null, empty or blank text has a
     log-likelihood of 0 and no perplexity, and every word of a very long one counts. Equal texts score alike, up
     to rounding. Every repeated row is scored, rows without an id are left out, no documents give no rows, and
     other columns are ignored.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shipped = docs.sparkSession.sparkContext.broadcast((model.words, model.frequencies, model.state))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, rare_words, frequencies, state = shipped.value
+        words, frequencies, state = shipped.value
         network = WindowNetwork(state, frequencies)
         for batch in working_batches(batches):
-            tokens, bounds = _tokens(batch["text"], words)
+            tokens, bounds, rare_words = _tokens(batch["text"], words)
             found = np.concatenate([[], *map(network.log_probabilities, _steps(token_windows(tokens, bounds)))])
-            found -= np.log(rare_words) * (tokens == 0)
+            # The denominator of a rare word's share. Its numerator is joined below.
+            found -= np.log(frequencies[0]) * (tokens > EDGE_TOKEN)
             totals = np.bincount(row_numbers(bounds), found, batch.num_rows).astype(np.float64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "log_likelihood": totals})
-
-    scored = document_texts(docs).mapInArrow(score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+            scores = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "log_likelihood": totals}
+            yield pa.record_batch(scores | {"rare_words": rare_words})
+
+    # Ids may be repeated, so the rows are numbered. Storing them fixes the numbers and runs the network only once.
+    numbered = document_texts(docs).mapInArrow(score, _SCORE_SCHEMA).withColumn("row", F.monotonically_increasing_id())
+    predicted = materialize_as_table(numbered)
+    counted = predicted.select("row", F.explode("rare_words").alias("word")).join(model.counts, "word")
+    numerators = counted.groupBy("row").agg(F.sum(F.log("uses")).alias("log_uses"))
+    scored = predicted.join(numerators, "row", "left").selectExpr(
+        "doc_id", "n_tokens", "log_likelihood + coalesce(log_uses, 0) AS log_likelihood"
+    )
     return scored.selectExpr("*", "exp(-try_divide(log_likelihood, n_tokens)) AS pseudo_perplexity")
 
 
-def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, int, np.ndarray]:
+def _vocabulary(texts: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     tallies = texts.select("text").mapInArrow(_tally_words, "word bigint, uses bigint")
     counts = materialize_as_table(tallies.groupBy("word").agg(F.sum("uses").alias("uses")))
     common = counts.orderBy(F.desc("uses"), "word").limit(VOCABULARY_SIZE - 1).toArrow()
-    distinct_words, uses = counts.selectExpr("count(*)", "coalesce(sum(uses), 0)").first()
+    (uses,) = counts.selectExpr("coalesce(sum(uses), 0)").first()
     frequencies = np.zeros(VOCABULARY_SIZE)
     frequencies[1 : common.num_rows + 1] = common["uses"].to_numpy()
     # One rare word more than was seen leaves room for words that the corpus lacks.
     frequencies[0] = uses - frequencies.sum() + 1
-    return common["word"].to_numpy(), distinct_words - common.num_rows + 1, frequencies
+    return counts, common["word"].to_numpy(), frequencies
 
 
 def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +128,15 @@ def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed(waiting)
 
 
-def _tokens(texts: pa.Array, known_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array, common_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The texts' tokens with their bounds, and for each text the hashes of its rare words."""
     words = split_words(texts, lower=True)
-    numbers = pc.index_in(words.vocabulary_hashes().view(np.int64), pa.array(known_words)).fill_null(-1).to_numpy()
-    return (numbers + 1)[words.codes], words.bounds
+    hashes = words.vocabulary_hashes().view(np.int64)
+    numbers = pc.index_in(hashes, pa.array(common_words)).fill_null(-1).to_numpy()
+    tokens = np.where(numbers < 0, hashed_tokens(hashes), numbers + 1).astype(np.uint16)[words.codes]
+    rare = np.flatnonzero(tokens > EDGE_TOKEN)
+    rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), hashes[words.codes[rare]])
+    return tokens, words.bounds, rare_words
 
 
 def _steps(windows: np.ndarray) -> Iterator[np.ndarray]:
@@ -114,14 +145,15 @@ def _steps(windows: np.ndarray) -> Iterator[np.ndarray]:
 
 def _train_and_average(texts: DataFrame, model: MaskedModel, seed: int) -> np.ndarray:
     """The mean of the tasks' trained states, weighted by their words. It is summed in slices, on the executors."""
-    shipped = texts.sparkSession.sparkContext.broadcast(tuple(model))
+    shipped = texts.sparkSession.sparkContext.broadcast((model.words, model.frequencies, model.state))
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, _, frequencies, state = shipped.value
+        words, frequencies, state = shipped.value
         state, rng, n_words = state.copy(), np.random.default_rng(seed), 0
         network = WindowNetwork(state, frequencies)
         for batch in working_batches(batches):
-            windows = token_windows(*_tokens(batch["text"], words))
+            tokens, bounds, _ = _tokens(batch["text"], words)
+            windows = token_windows(tokens, bounds)
             for some in _steps(windows.take(rng.permutation(len(windows)), axis=0)):
                 network.train(some)
             n_words += len(windows)

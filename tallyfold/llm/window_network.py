@@ -4,6 +4,9 @@ The neighbours' embeddings are concatenated and pass one tanh layer. The output
 the base-8 digits of the token's number. Each digit's logits are added to the log-probabilities that the corpus
 frequencies give it after the digits before, so the untrained network is exactly the unigram model and its
 probabilities always sum to 1 over the vocabulary.
+
+A word beyond that vocabulary has a hashed token, which brings its embedding as a neighbour and is predicted as
+token 0, the class of all such words.
 """
 
 from math import prod
@@ -20,15 +23,22 @@ BASE, DIGITS = 8, 5
 VOCABULARY_SIZE = BASE**DIGITS
 # Stands in for the neighbours beyond either end of a text.
 EDGE_TOKEN = VOCABULARY_SIZE
+# The tokens above the edge are the hashed ones.
+TOKEN_COUNT = 2**16
 
 _LEARNING_RATE = 0.1
 _NEIGHBOURS = np.delete(np.arange(2 * RADIUS + 1), RADIUS)
 _LAYER_SHAPES = ((2 * RADIUS * EMBEDDING_WIDTH, HIDDEN_WIDTH), (HIDDEN_WIDTH,), (DIGITS * BASE, HIDDEN_WIDTH))
 # The embeddings and the layers, and then Adagrad's sums of squares: one per token and one per weight of a layer.
-_STATE_SHAPES = ((EDGE_TOKEN + 1, EMBEDDING_WIDTH), *_LAYER_SHAPES, (EDGE_TOKEN + 1,), *_LAYER_SHAPES)
+_STATE_SHAPES = ((TOKEN_COUNT, EMBEDDING_WIDTH), *_LAYER_SHAPES, (TOKEN_COUNT,), *_LAYER_SHAPES)
 STATE_SIZE = sum(map(prod, _STATE_SHAPES))
 
 
+def hashed_tokens(hashes: np.ndarray) -> np.ndarray:
+    """The tokens of words beyond the vocabulary, from the words' hashes."""
+    return EDGE_TOKEN + 1 + hashes % (TOKEN_COUNT - EDGE_TOKEN - 1)
+
+
 def token_windows(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For ragged tokens, a row for each with that token in the middle of its neighbours."""
     firsts = np.arange(len(tokens)) + RADIUS * row_numbers(bounds)
@@ -41,7 +51,9 @@ def initial_state(seed: int = 0) -> np.ndarray:
     """The weights of an untrained network and its optimiser, as one vector that can be averaged."""
     rng, state = np.random.default_rng(seed), np.zeros(STATE_SIZE, np.float32)
     embeddings, hidden, _, _, *squares = _parts(state)
-    embeddings[:] = rng.normal(0, 0.3, embeddings.shape)
+    embeddings[: EDGE_TOKEN + 1] = rng.normal(0, 0.3, (EDGE_TOKEN + 1, EMBEDDING_WIDTH))
+    # Hashed tokens start alike, so that one that is seldom trained still says that its word is rare.
+    embeddings[EDGE_TOKEN + 1 :] = embeddings[0]
     hidden[:] = rng.normal(0, len(hidden) ** -0.5, hidden.shape)
     for sums in squares:
         sums[:] = 1
@@ -86,7 +98,8 @@ class WindowNetwork:
         self._embeddings[tokens] -= gradient * (_LEARNING_RATE / np.sqrt(self._token_squares[tokens]))[:, None]
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        count, targets = len(windows), windows[:, RADIUS]
+        count, middles = len(windows), windows[:, RADIUS]
+        targets = np.where(middles < VOCABULARY_SIZE, middles, 0)
         inputs = self._embeddings.take(windows[:, _NEIGHBOURS], axis=0).reshape(count, -1)
         hidden = np.tanh(inputs @ self._hidden + self._bias)
         logits = self._output @ hidden.T

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,11 @@ def network_trained_on(tokens, bounds):
     return network
 
 
+def text_of_common_words(uses):
+    """Made-up words, enough to take every token that the network predicts."""
+    return " ".join([f"common{n}" for n in range(VOCABULARY_SIZE - 1)] * uses)
+
+
 def test_windows_stop_at_the_ends_of_their_text():
     edge = EDGE_TOKEN
     assert token_windows(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4])).tolist() == [
@@ -51,6 +57,26 @@ def test_an_untrained_model_scores_by_corpus_frequency(spark):
     assert row.pseudo_perplexity == pytest.approx((125 / 3) ** (1 / 3), rel=1e-5)
 
 
+def test_every_rare_word_scores_by_its_own_count(spark):
+    corpus = [text_of_common_words(5), "once twice Twice", "often often often often"]
+    model = train_masked_model(documents(spark, list(enumerate(corpus))), epochs=0)
+    uses = Counter(" ".join(corpus).lower().split()) + Counter(["unseen"])
+    rows = [(1, "once"), (2, "twice"), (2, "often"), (2, "often"), (3, "unseen"), (4, "common7"), (5, "")]
+    rows.append((6, "often common7 twice OFTEN unseen"))
+    expected = [(n, sum(math.log(uses[word] / uses.total()) for word in text.lower().split())) for n, text in rows]
+    scored = sorted(score_documents(documents(spark, rows), model).select("doc_id", "log_likelihood").collect())
+    assert np.array(scored) == pytest.approx(np.array(expected), rel=1e-5)
+
+
+def test_rare_words_are_told_apart_as_neighbours(spark):
+    pairs = [f"{cue}{n} {word}" for n in range(300) for cue, word in (("dawn", "east"), ("dusk", "west"))]
+    docs = documents(spark, list(enumerate([text_of_common_words(4), *pairs * 3]))).coalesce(1)
+    model = train_masked_model(docs, epochs=6, averagings=1)
+    rows = [(doc_id, f"{cue}{n} east") for n in range(300) for doc_id, cue in enumerate(["dawn", "dusk"])]
+    means = dict(score_documents(documents(spark, rows), model).groupBy("doc_id").avg("log_likelihood").collect())
+    assert means[0] > means[1] + 1
+
+
 def test_held_out_texts_beat_their_own_words_shuffled(spark):
     rng, phrases = random.Random(0), [prose(n, 6) for n in range(30)]
     texts = [" ".join(rng.choices(phrases, k=40)) for _ in range(820)]
