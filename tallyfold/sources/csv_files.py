@@ -2,8 +2,8 @@
 
 Spark's own reader gives a file whose cells may hold line breaks to a single task. Here files of every size
 are read as splits of lines instead. A first pass notes for each split how it would end if it began inside or
-outside a quoted cell. That small table settles how each really begins, and a second pass parses the records
-where they lie. Only the records that cross the border of a split are ever shuffled.
+outside a quoted cell. That small table settles how each really begins, and a second pass hands the records
+to Spark's parser where they lie. Only the records that cross the border of a split are ever shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,16 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.text import quoted
 from tallyfold.operators.joins import fits_broadcast
 from tallyfold.session import materialize_as_table
 from tallyfold.sources.csv_splits import (
     PLAN_SCHEMA,
     PROBE_SCHEMA,
+    RECORD_SCHEMA,
     MalformedCsv,
     SplitReader,
     column_names,
-    parse_records,
+    record_batches,
 )
 from tallyfold.sources.files import Files, plain_path
 from tallyfold.sources.tables import require_columns
@@ -43,6 +43,9 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 MAX_RECORD_BYTES = 2**20
 
 _PEEKED_BYTES = 2**16
+_PARALLELISM_SETTING = "spark.sql.leafNodeDefaultParallelism"
+# The parser only marks a record with too many or too few cells, so that the load can fail with a plain reason.
+_MARK_MISFITS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
 
 
 def csv_ingest(
@@ -56,25 +59,43 @@ def csv_ingest(
     row is loaded. A record with too many or too few cells, or of more than `max_record_bytes`, fails the load.
     """
     reader = SplitReader(_line_separator(spark, path), max_record_bytes)
-    text = spark.read.text(path, lineSep=reader.separator.decode())
-    lines = _with_fixed_splits(
-        text.select(_file_id(), F.expr("_metadata.file_block_start AS split"), F.expr("binary(value) AS line"))
-    )
+    text = _with_fixed_splits(spark).read.text(path, lineSep=reader.separator.decode())
+    lines = text.select(_file_id(), F.expr("_metadata.file_block_start AS split"), F.expr("binary(value) AS line"))
+    # A union belongs to the session of its first frame, while the scan keeps the settings of its own.
+    lines = spark.createDataFrame([], lines.schema).limit(0).union(lines)
     probed = lines.mapInArrow(lambda batches: reader.probe(batches), PROBE_SCHEMA)
     plan = materialize_as_table(probed.groupBy("file").applyInArrow(lambda rows: reader.plan_file(rows), PLAN_SCHEMA))
 
     headers = _checked_headers(plan, text, path, required)
     layouts = [column_names(header) for header in headers]
     columns = list(dict.fromkeys(name for layout in layouts for name in layout))
-    schema = ", ".join(f"{quoted(name)} string" for name in columns)
     plan = plan.withColumn("layout", F.array_position(F.array(*map(F.lit, headers)), F.col("header")) - 1)
     inner = _with_plan(lines, plan).mapInArrow(
-        lambda batches: parse_records(reader.inner_records(batches), layouts, columns), schema
+        lambda batches: record_batches(reader.inner_records(batches)), RECORD_SCHEMA
     )
     crossing = plan.where("length(crossing) > 0").mapInArrow(
-        lambda batches: parse_records(reader.crossing_records(batches), layouts, columns), schema
+        lambda batches: record_batches(reader.crossing_records(batches)), RECORD_SCHEMA
     )
-    return inner.union(crossing)
+    return parse_records(inner.union(crossing), layouts, columns)
+
+
+def parse_records(records: DataFrame, layouts: Sequence[Sequence[str]], columns: Sequence[str]) -> DataFrame:
+    """Each `record` as a row of text under `columns`. A column that its `layout` lacks is empty."""
+    rows = [F.when(F.col("layout") == number, _parsed_row(names, columns)) for number, names in enumerate(layouts)]
+    return records.select(F.inline(F.coalesce(*rows))).toDF(*columns)
+
+
+def _parsed_row(names: Sequence[str], columns: Sequence[str]) -> Column:
+    """An array of one row. That way a record is parsed and checked exactly once, whichever columns are used."""
+    fields = {name: f"cell{place}" for place, name in enumerate(names)}
+    schema = ", ".join(f"{field} string" for field in [*fields.values(), "misfit"])
+    refusal = F.raise_error(F.format_string("A file has a record that does not fit its header: %.100s", "record"))
+
+    def arranged(parsed: Column) -> Column:
+        cells = [F.coalesce(parsed[fields[name]], F.lit("")) if name in fields else F.lit("") for name in columns]
+        return F.when(parsed["misfit"].isNull(), F.struct(*cells)).otherwise(refusal)
+
+    return F.transform(F.array(F.from_csv("record", schema, CSV_OPTIONS | _MARK_MISFITS)), arranged)
 
 
 def _file_id() -> Column:
@@ -90,10 +111,13 @@ def _line_separator(spark: SparkSession, path: str) -> bytes:
     return b"\n"
 
 
-def _with_fixed_splits(lines: DataFrame) -> DataFrame:
-    """Plan the scan once. Spark would cut other splits for the second pass if executors came or went meanwhile."""
-    spark = lines.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that cuts the same splits for both passes, even if settings or executors change."""
+    fixed = spark.newSession()
+    settings = {_PARALLELISM_SETTING: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for name, value in settings.items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    return fixed
 
 
 def _with_plan(lines: DataFrame, plan: DataFrame) -> DataFrame:

@@ -1,18 +1,17 @@
 """Finding the CSV records in one split of a file, whose first line may lie inside a quoted cell.
 
-This runs inside tasks, on batches of (file, split, line). Arrow parses the records.
+This runs inside tasks, on batches of (file, split, line). Spark parses the records afterwards.
 """
 
 import csv
 import re
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv as arrow_csv
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,6 +22,7 @@ PROBE_SCHEMA = (
 PLAN_SCHEMA = (
     "file bigint, split bigint, header binary, has_header boolean, starts_inside boolean, crossing binary, fault string"
 )
+RECORD_SCHEMA = "layout bigint, record string"
 
 # A quote opens a cell only as its first character. Anywhere else outside a quoted cell it is plain text.
 _QUOTED_TEXT = r'(?:[^"]|"")*'
@@ -33,6 +33,9 @@ _ENDS_INSIDE = {
     False: rf"\A{_UP_TO_OPEN_QUOTE}{_QUOTED_TEXT}\z",
     True: rf'\A(?:{_QUOTED_TEXT}"{_PLAIN_TEXT}[,\r\n]{_UP_TO_OPEN_QUOTE})?{_QUOTED_TEXT}\z',
 }
+_CELL = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_REGULAR_RECORD = rf"\A{_CELL}(?:,{_CELL})*\z"
+_CELL_PARTS = re.compile(rf'(?<![^,])(?:"({_QUOTED_TEXT})")?([^,]*)')
 _FIRST_LINE = re.compile(rb"[^\r\n]+")
 
 
@@ -90,8 +93,8 @@ class SplitReader:
         kinds |= {"starts_inside": pa.bool_(), "crossing": pa.binary(), "fault": pa.string()}
         return pa.Table.from_pylist([split | {"header": header, "fault": fault} for split in splits], pa.schema(kinds))
 
-    def inner_records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-        """The `layout` and text of the records that lie wholly within planned splits, headers left out."""
+    def inner_records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+        """The `layout` and texts of the records that lie wholly within planned splits, headers left out."""
         for _, pieces in _by_split(batches):
             first = next(pieces)
             (plan,) = first.select(["layout", "has_header", "starts_inside"]).slice(0, 1).to_pylist()
@@ -100,36 +103,41 @@ class SplitReader:
                 records = cutter.feed(_Lines(piece["line"], self.separator))
                 if cutter.longest > self.max_record_bytes:
                     raise MalformedCsv(f"A file {self.too_long}")
-                if header_is_due and (header := _FIRST_LINE.search(records)):
-                    records, header_is_due = records[header.end() :], False
+                if header_is_due and (header := pc.match_substring_regex(records, r"[^\r\n]").index(True).as_py()) >= 0:
+                    records, header_is_due = records[header + 1 :], False
                 yield plan["layout"], records
 
-    def crossing_records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    def crossing_records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
         """The same for the records that `plan_file` has rejoined."""
         for batch in batches:
             for layout, record in zip(batch["layout"].to_pylist(), batch["crossing"].to_pylist()):
                 if len(record) > self.max_record_bytes:
                     raise MalformedCsv(f"A file {self.too_long}")
-                yield layout, record
+                yield layout, pa.array([record], pa.binary())
 
 
-def parse_records(
-    records: Iterable[tuple[int, bytes]], layouts: Sequence[Sequence[str]], columns: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Rows of text under `columns`. A column that a record's layout lacks is empty."""
-    as_text = arrow_csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string()))
-    for layout, text in records:
-        names = layouts[layout]
-        reading = arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 2)
+def record_batches(found: Iterable[tuple[int, pa.Array]]) -> Iterator[pa.RecordBatch]:
+    """The records as `from_csv` needs them: as text, without line ends and without the empty ones."""
+    for layout, records in found:
         try:
-            # The empty line keeps Arrow from taking the start of a cell for a byte order mark.
-            table = arrow_csv.read_csv(
-                pa.BufferReader(b"\n" + text), reading, arrow_csv.ParseOptions(newlines_in_values=True), as_text
-            )
+            records = pc.ascii_rtrim(records.cast(pa.string()), "\r\n")
         except pa.ArrowInvalid as cause:
-            raise MalformedCsv(f"A file has a record that does not fit its header or is not UTF-8: {cause}") from None
-        cells = [table[name] if name in names else pa.repeat("", table.num_rows) for name in columns]
-        yield from pa.table(cells, columns).to_batches()
+            raise MalformedCsv(f"A file has a record that is not UTF-8: {cause}") from None
+        records = records.filter(pc.not_equal(records, ""))
+        # Outside quotes, `from_csv` would end a record at U+FFFF and garble the text after a closing quote.
+        regular = pc.match_substring_regex(records, _REGULAR_RECORD)
+        odd = pc.or_(pc.invert(regular), pc.match_substring(records, "\uffff"))
+        if odd.true_count:
+            records = pc.replace_with_mask(records, odd, pa.array(map(_wholly_quoted, records.filter(odd).to_pylist())))
+        yield pa.record_batch({"layout": pa.repeat(layout, len(records)), "record": records})
+
+
+def _wholly_quoted(record: str) -> str:
+    return _CELL_PARTS.sub(lambda cell: '"' + (cell[1] or "") + cell[2].replace('"', '""') + '"', record)
+
+
+def _cut(text: bytes, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(text)])
 
 
 class _Lines:
@@ -141,8 +149,7 @@ class _Lines:
         is_end = data == ord("\n")
         is_end |= (data == ord("\r")) & ~np.append(is_end[1:], False)
         self.ends = np.flatnonzero(is_end) + 1
-        buffers = [None, pa.py_buffer(np.append(0, self.ends)), pa.py_buffer(self.text)]
-        recut = pa.Array.from_buffers(pa.large_binary(), len(self.ends), buffers)
+        recut = _cut(self.text, np.append(0, self.ends))
         from_outside, from_inside = (
             pc.match_substring_regex(recut, _ENDS_INSIDE[start]).to_numpy(zero_copy_only=False)
             for start in (False, True)
@@ -163,14 +170,14 @@ class _Cutter:
         self._kept_bytes = reader.max_record_bytes + 1
         self.inside, self.head, self.unfinished, self.longest = inside, None if inside else b"", b"", 0
 
-    def feed(self, lines: _Lines) -> bytes:
+    def feed(self, lines: _Lines) -> pa.Array:
         states, text = lines.end_inside(self.inside), self.unfinished + lines.text
         bounds = np.append(0, len(self.unfinished) + lines.ends[~states])
         if self.head is None and len(bounds) > 1:
             self.head, bounds = text[: min(bounds[1], self._kept_bytes)], bounds[1:]
         self.inside, self.unfinished = bool(states[-1]), text[bounds[-1] :][: self._kept_bytes]
         self.longest = np.diff(bounds).max(initial=self.longest)
-        return text[bounds[0] : bounds[-1]]
+        return _cut(text, bounds)
 
 
 def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.RecordBatch]]]:

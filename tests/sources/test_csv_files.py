@@ -11,8 +11,8 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from tallyfold.sources.csv_files import CSV_OPTIONS, csv_ingest
-from tallyfold.sources.csv_splits import MalformedCsv, SplitReader, parse_records
+from tallyfold.sources.csv_files import CSV_OPTIONS, csv_ingest, parse_records
+from tallyfold.sources.csv_splits import MalformedCsv, SplitReader, record_batches
 from tallyfold.sources.tables import MissingColumns
 from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, frame, settings
 
@@ -34,7 +34,7 @@ def ingest(spark, request):
 
 @hypothesis_settings(max_examples=300, deadline=None)
 @given(st.sampled_from(["", "\n", "\r\n\n"]), LINE_ENDS, st.lists(RECORDS, max_size=8), st.randoms())
-def test_any_splits_give_the_rows_of_a_sequential_reader(blank, header_end, records, rng):
+def test_any_splits_give_the_rows_of_a_sequential_reader(spark, blank, header_end, records, rng):
     content, separator = f"{blank}a,b{header_end}{''.join(records)}", rng.choice([b"\n", b"\r"])
     reader, lines = SplitReader(separator, 1000), content.encode().split(separator)
     splits = list(itertools.accumulate(rng.randrange(2) for _ in lines))
@@ -46,7 +46,8 @@ def test_any_splits_give_the_rows_of_a_sequential_reader(blank, header_end, reco
         reader.inner_records(planned.to_batches(2)),
         reader.crossing_records(plan.filter(plan["crossing"].is_valid()).to_batches()),
     )
-    rows = [row.values() for batch in parse_records(texts, [["a", "b"]], ["a", "b"]) for row in batch.to_pylist()]
+    found = spark.createDataFrame(pa.Table.from_batches(record_batches(texts)).combine_chunks())
+    rows = parse_records(found, [["a", "b"]], ["a", "b"])
     assert_same_rows(rows, list(filter(None, csv.reader(io.StringIO(content, newline=""))))[1:])
 
 
@@ -77,6 +78,32 @@ def test_old_line_ends_leading_blank_lines_and_bare_quotes(ingest, tmp_path):
     assert_same_rows(ingest(str(tmp_path), ["key"]), expected)
 
 
+def test_spark_parses_each_record_once_straight_from_the_file_scan(spark, tmp_path, capsys):
+    (tmp_path / "plain.csv").write_text("key,count\nA,1\nB,2\n")
+    loaded = csv_ingest(spark, str(tmp_path), ["key"])
+    plan = final_plan(loaded.where("key = 'A'"), capsys)
+    assert plan.count("from_csv(") == 1
+    assert "FileScan text" in plan and "ExistingRDD" not in plan
+    assert loaded.sparkSession is spark
+
+
+def test_text_after_a_closing_quote_and_noncharacters_survive(spark, tmp_path):
+    # Made-up cells: quoted or not, each followed by all short mixes of characters that a parser may drop.
+    tails = [first + second for first in "a \0\uffff" for second in ["", *'a" \uffff']]
+    cells = [start + tail for start in ["", '""', '"a"', '"a"",\r\n\uffff"'] for tail in ["", *tails]]
+    content = "a,b,c\n" + "".join(f"{cell},,{cell}\n,{cell},\n" for cell in cells)
+    (tmp_path / "odd.csv").write_bytes(content.encode())
+    assert_same_rows(csv_ingest(spark, str(tmp_path), ["a"]), list(csv.reader(io.StringIO(content, newline="")))[1:])
+
+
+# The records are made up: one lacks a cell, and the other has a corrupted byte.
+@pytest.mark.parametrize(("record", "reason"), [(b"A", "does not fit its header"), (b"A,\xff", "is not UTF-8")])
+def test_a_faulty_record_fails_even_if_no_column_is_used(spark, tmp_path, record, reason):
+    (tmp_path / "faulty.csv").write_bytes(b"key,count\n" + record)
+    with pytest.raises(Exception, match=reason):
+        csv_ingest(spark, str(tmp_path), ["key"]).count()
+
+
 def test_a_row_with_too_many_cells_fails_instead_of_losing_one(ingest, tmp_path):
     (tmp_path / "ragged.csv").write_text("key,count\nA,1,000\n")
     with pytest.raises(Exception, match="does not fit its header"):
