@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import quoted
@@ -46,13 +46,18 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return found.withColumn(flag, F.isnotnull(flag))
 
 
+def allows_broadcast(spark: SparkSession) -> bool:
+    """Whether the session leaves broadcast joins switched on."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether `df` is small enough to send to every executor.
 
     Spark's own estimate ignores filters and multiplies the sizes of joined tables. By the time that
     adaptive execution knows better, the large side of the join has already been shuffled.
     """
-    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not allows_broadcast(df.sparkSession):
         return False
     cells = [f"{_BYTES_PER_CELL}L + coalesce(octet_length(string({quoted(name)})), 0)" for name in df.columns]
     (size,) = df.selectExpr(f"coalesce(sum({' + '.join(cells)}), 0)").first()

@@ -13,6 +13,36 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OUTPUT_BATCH_ROWS = 10_000
+_HASHES_PER_PACK = 2**21
+_BUCKET_BITS = 10
+
+
+def pack_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack a column of hashes into one row per bucket, a bounded number at a time and at most two of each."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch.column(0).to_numpy())
+        count += batch.num_rows
+        if count >= _HASHES_PER_PACK:
+            yield _packed(held)
+            held, count = [], 0
+    if count:
+        yield _packed(held)
+
+
+def _packed(held: list[np.ndarray]) -> pa.RecordBatch:
+    hashes = np.sort(np.concatenate(held).view(np.uint64))
+    hashes = np.append(hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]])
+    buckets = (hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    packs = [pack.tobytes() for pack in np.split(hashes, starts[1:])]
+    return pa.record_batch({"bucket": buckets[starts], "hashes": pa.array(packs, pa.binary())})
+
+
+def repeated_hashes(bucket: pa.Table) -> pa.Table:
+    """The hashes that occur more than once in the packs of one bucket."""
+    hashes = np.sort(np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.int64))
+    return pa.table({"_hash": np.unique(hashes[1:][hashes[1:] == hashes[:-1]])})
 
 
 def label_by_lowest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import broadcast_if_small, lookup
+from tallyfold.operators.joins import fits_broadcast, lookup
 from tallyfold.operators.relational import group_sum, last_per_key
+from tallyfold.operators.repeated_keys import split_by_repetition
 from tallyfold.session import materialize_as_table
 from tallyfold.sources.store import Draft, periods_of
 
@@ -14,7 +16,7 @@ def upsert_latest(
     draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: Column
 ) -> None:
     """Keep each key's row that sorts last by `order`, stored or new. The keys must determine the `period`."""
-    latest = last_per_key(rows, keys, order)
+    latest = _without_superseded(rows, keys, order)
     if name in draft.names:
         latest = materialize_as_table(latest)
         latest = with_revisions(draft.table(name, periods_of(latest, period)), latest, keys, order)
@@ -22,12 +24,20 @@ def upsert_latest(
 
 
 def with_revisions(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Two tables with one row per key as one. If the batch's keys fit a broadcast, no other stored row is shuffled."""
-    batch_keys = broadcast_if_small(batch.select(*keys))
+    """Two tables with one row per key as one. Stored rows that the batch cannot revise are not shuffled."""
+    if not fits_broadcast(batch.select(*keys)):
+        return _without_superseded(stored.unionByName(batch), keys, order)
+    batch_keys = F.broadcast(batch.select(*keys))
     contested = lookup(stored, batch_keys, keys, "left_semi").unionByName(batch)
     return lookup(stored, batch_keys, keys, "left_anti").unionByName(last_per_key(contested, keys, order))
 
 
+def _without_superseded(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`last_per_key`, sorting and shuffling only the rows that may share their key."""
+    lone, contested = split_by_repetition(rows, keys)
+    return lone.unionByName(last_per_key(contested, keys, order))
+
+
 def add_to_totals(
     draft: Draft, name: str, increments: DataFrame, keys: Sequence[str], period: Column | None = None
 ) -> None:
