@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import month_start
-from tallyfold.operators.relational import clean_counts
+from tallyfold.operators.relational import clean_counts, delete_where
 from tallyfold.plans.regional.facts import TOTALLED_COUNTS, dated
 from tallyfold.plans.regional.locations import places
 from tallyfold.plans.regional.summaries import summarize
@@ -24,13 +24,15 @@ _INITIAL_LOAD = "initial"
 def monthly_imports(facts: DataFrame, first_month: date) -> Iterator[tuple[str, DataFrame]]:
     """Facts as named batches: all that was loaded before `first_month`, then each month's imports.
 
-    One pass splits the facts into a folder per batch, so reading a batch touches no other's rows.
+    The initial load is read where it lies. One pass splits the later imports into a folder per month, so
+    reading such a batch touches no other's rows.
     """
     imports = TableStore(facts.sparkSession, scratch_folder(facts.sparkSession, "imports")).draft()
     loaded = F.to_date("loaded_at")
-    batch = F.when(loaded >= first_month, month_start(loaded).cast("string")).otherwise(_INITIAL_LOAD)
-    imports.write_periods("facts", facts, batch)
-    for name in (_INITIAL_LOAD, *sorted(imports.periods("facts") - {_INITIAL_LOAD})):
+    is_later = loaded >= first_month
+    imports.write_periods("facts", facts.where(is_later), month_start(loaded))
+    yield _INITIAL_LOAD, delete_where(facts, is_later)
+    for name in sorted(imports.periods("facts")):
         yield name, imports.table("facts", [name])
 
 

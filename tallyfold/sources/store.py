@@ -19,12 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.session import concurrently
+from tallyfold.session import concurrently, default_setting
 from tallyfold.sources.files import Files, without_wildcards
 from tallyfold.sources.tables import Tables, table_path
 
 _PERIOD = "stored_period"
 _WHOLE_TABLE = "all"
+_UNDATED = "undated"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# A task keeps a file open per period, where Spark would by default first sort all of the task's rows in memory.
+# Small row groups bound what each open file buffers.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "100")
+_ROW_GROUP_BYTES = 2**23
 
 
 class StaleDraft(RuntimeError):
@@ -80,9 +87,11 @@ class TableStore:
         if period is None:
             df.write.parquet(folder)
             return {_WHOLE_TABLE: folder}
-        df.withColumn(_PERIOD, period_label(period)).write.parquet(folder, partitionBy=_PERIOD)
+        writer = df.withColumn(_PERIOD, period).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        with default_setting(df.sparkSession, *_OPEN_FILES):
+            writer.parquet(folder, partitionBy=_PERIOD)
         children = [child for child in self._files.names(folder) if child.startswith(f"{_PERIOD}=")]
-        return {child.partition("=")[2]: f"{folder}/{child}" for child in children}
+        return {child.partition("=")[2].replace(_NULL_FOLDER, _UNDATED): f"{folder}/{child}" for child in children}
 
     def write_manifest(self, manifest: dict) -> None:
         """Make a version visible in one rename."""
@@ -185,7 +194,7 @@ class Draft(Snapshot):
 
 def period_label(period: Column) -> Column:
     """How a period is named in manifests and folder names."""
-    return F.coalesce(period.cast("string"), F.lit("undated"))
+    return F.coalesce(period.cast("string"), F.lit(_UNDATED))
 
 
 def periods_of(df: DataFrame, period: Column) -> set[str]:
