@@ -7,18 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfold.functions.dates import month_start, parse_date, week_start
 from tallyfold.operators.joins import prefilter
 from tallyfold.operators.relational import stack
+from tallyfold.operators.repeated_keys import split_by_repetition
 from tallyfold.plans.regional.facts import TOTALLED_COUNTS, daily_facts, dated
 from tallyfold.plans.regional.locations import location_profile
 from tallyfold.plans.regional.refresh import add_key_totals, stored_summaries
 from tallyfold.plans.regional.reports import join_profile, level_reports
 from tallyfold.sources.schemas import EXTRACT_COLUMNS
-from tallyfold.sources.store import Draft, TableStore, periods_of
+from tallyfold.sources.store import Draft, TableStore, period_label
 from tallyfold.sources.tables import Tables
 from tallyfold.sources.upserts import add_to_totals
 from tallyfold.streaming.batches import publish_each_batch, triggered
 
 SUBMISSION_TEXT = EXTRACT_COLUMNS["epidemiology"]
 
+# The hashes of a larger batch are not worth measuring for a broadcast.
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def append_daily_facts(
     facts: DataFrame, index: DataFrame, table_dir: str, interval: str | None = None
@@ -72,20 +76,25 @@ def append_first_arrivals(facts: DataFrame, store: TableStore, interval: str | N
     """Append each submission to `submissions` once, with the time of its first import.
 
     Rows are the same submission if all their text is equal. A copy has its original's date, so only
-    the stored weeks that a batch reports on are searched.
+    the stored weeks that a batch reports on are searched. Only rows that may have a copy are shuffled
+    and compared by their text; the others are appended by the task that reads them.
     """
     week = week_start(parse_date("report_date"))
     text_hash = F.xxhash64(*SUBMISSION_TEXT).alias("text_hash")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        sightings = batch.withColumn("is_stored", F.lit(False))
+        sightings = batch.select(*SUBMISSION_TEXT, "loaded_at", F.lit(False).alias("is_stored"))
         if "submissions" in draft.names:
-            stored = draft.table("submissions", periods_of(batch, week)).select(*SUBMISSION_TEXT, text_hash)
-            possible_originals = prefilter(stored, batch.select(text_hash))
-            sightings = stack([sightings, possible_originals.withColumn("is_stored", F.lit(True))])
-        submissions = sightings.groupBy(*SUBMISSION_TEXT).agg(
+            days = batch.groupBy("report_date").count()
+            rows_by_week = dict(days.groupBy(period_label(week)).sum("count").collect())
+            stored = draft.table("submissions", rows_by_week).select(*SUBMISSION_TEXT, text_hash)
+            if sum(rows_by_week.values()) <= SMALL_BATCH_ROWS:
+                stored = prefilter(stored, batch.select(text_hash))
+            sightings = stack([sightings, stored.select(*SUBMISSION_TEXT, F.lit(True).alias("is_stored"))])
+        lone, contested = split_by_repetition(sightings, SUBMISSION_TEXT)
+        settled = contested.groupBy(*SUBMISSION_TEXT).agg(
             F.min("loaded_at").alias("loaded_at"), F.bool_or("is_stored").alias("is_stored")
         )
-        draft.append("submissions", submissions.where("NOT is_stored").drop("is_stored"), week)
+        draft.append("submissions", stack([lone, settled]).where("NOT is_stored").drop("is_stored"), week)
 
     return publish_each_batch(facts, store, apply, interval)

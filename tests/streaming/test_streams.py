@@ -1,6 +1,7 @@
 """Each stream is fed in several batches, stopped, made to repeat its last batch, and compared with the batch result."""
 
 import os
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
@@ -62,6 +63,24 @@ def test_resent_facts_are_dropped_however_late(feed, odd_dir, store):
     assert_matches_sql(store.current().table("submissions"), tables_sql.FIRST_ARRIVALS, odd_dir)
 
 
+@pytest.mark.parametrize("small_batch_rows", [0, 1000])
+def test_only_facts_with_a_copy_are_grouped_by_their_text(spark, feed, store, monkeypatch, small_batch_rows):
+    frames, grouped = type(spark.range(0)), []
+    group = frames.groupBy
+
+    def counting(df, *columns):
+        if list(map(str, columns)) == list(regional.SUBMISSION_TEXT):
+            grouped.append(df.count())
+        return group(df, *columns)
+
+    monkeypatch.setattr(frames, "groupBy", counting)
+    monkeypatch.setattr(regional, "SMALL_BATCH_ROWS", small_batch_rows)
+    facts = [(f"K{n % 298}", "2021-03-04", "1", "", None, "", "", datetime(2021, 3, 5, n // 100)) for n in range(300)]
+    feed("epidemiology", facts, lambda stream: regional.append_first_arrivals(stream, store))
+    assert_same_rows(store.current().table("submissions"), facts[:298])
+    assert grouped == [0, 0, 4]
+
+
 def test_orders_count_once_and_for_the_target(spark, feed, odd_dir, store):
     pairs, orders = planned_merge(spark, odd_dir).pairs, odd_sales_tables()["order_headers"]
     feed("order_headers", orders, lambda stream: merge.maintain_order_totals(stream, pairs, store))
