@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.graphs import connected_components
-from tallyfold.operators.joins import anti_join, flag_matches, lookup, semi_join
+from tallyfold.operators.joins import anti_join, flag_matches, lookup, prefilter, semi_join
 from tallyfold.operators.relational import stack
 from tallyfold.operators.task_code import fold_groups
 from tallyfold.session import materialize, materialize_as_table
@@ -34,6 +34,8 @@ def merge_in_order(
     that identify a claim. `precedence` puts an entity before those that it had absorbed, and earlier
     arrivals before later ones, which is how collisions fall when the calls run singly.
     """
+    # Every pass joins the claims several times, and only those of entities that a call names can matter.
+    claims = materialize_as_table(prefilter(claims, calls.selectExpr("explode(array(from_id, to_id)) AS holder")))
 
     def settle(window: DataFrame, earlier: DataFrame | None) -> DataFrame:
         held = claims

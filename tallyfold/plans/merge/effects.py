@@ -139,7 +139,7 @@ class Merge:
             PERSON: self.pairs.selectExpr(f"explode(array(from_id, to_id)) AS {PERSON}"),
             "address_id": unlinked.select("address_id").union(self.new_addresses.select("address_id")),
         }
-        return touched if fits_broadcast(stack(touched.values())) else dict.fromkeys(touched)
+        return {column: keys if fits_broadcast(keys) else None for column, keys in touched.items()}
 
     @cached_property
     def last_address_id(self) -> int:

@@ -11,7 +11,7 @@ from tallyfold.operators.ordered_merges import merge_in_order
 from tallyfold.operators.relational import first_per_key
 from tallyfold.plans.merge.effects import Merge
 from tallyfold.plans.merge.validation import ASSIGNMENT, address_sharers, screen_requests
-from tallyfold.session import materialize
+from tallyfold.session import materialize, materialize_as_table
 from tallyfold.sources.tables import Tables
 
 
@@ -45,9 +45,13 @@ def replay_requests(requests: DataFrame, tables: Tables) -> Replay:
     A request is 'invalid' if one of its people is unknown or has left by then. Otherwise it may be a
     'self_merge', have a 'shared_address', or meet a 'territory_clash', inherited assignments included.
     """
+    requests = materialize_as_table(requests)
+    named = _among(tables["salespeople"], requests.selectExpr("explode(array(from_id, to_id)) AS business_entity_id"))
+    own_links = _among(tables["entity_addresses"], requests.selectExpr("from_id AS business_entity_id"))
+    links = _among(tables["entity_addresses"], materialize_as_table(own_links.select("address_id")))
     # Sharing never ends or begins during a replay: sharers cannot leave, and added addresses are new.
-    sharers = address_sharers(tables["entity_addresses"]).selectExpr("business_entity_id AS from_id")
-    screened = materialize(flag_matches(screen_requests(requests, tables["salespeople"]), sharers, "_shared"))
+    sharers = address_sharers(links).selectExpr("business_entity_id AS from_id")
+    screened = materialize(flag_matches(screen_requests(requests, named), sharers, "_shared"))
     pairs = merge_in_order(
         screened.where("status IS NULL AND NOT _shared").select("request_id", "from_id", "to_id"),
         tables["territory_history"].selectExpr("business_entity_id AS holder", *ASSIGNMENT),
@@ -64,3 +68,8 @@ def replay_requests(requests: DataFrame, tables: Tables) -> Replay:
         "if(_source_left = request_id, _survivor, NULL) AS survivor_id",
     )
     return Replay(tables, materialize(outcomes), pairs)
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of `keys`. If those fit a broadcast, no row is shuffled."""
+    return lookup(rows, broadcast_if_small(keys), keys.columns, "left_semi")
