@@ -12,6 +12,7 @@ from tallyfold.sources.schemas import COUNT_COLUMNS
 
 # Recoveries are carried along, but they neither keep a row nor are they ever totalled.
 TOTALLED_COUNTS = ("new_confirmed", "new_deceased", "new_tested")
+_DAILY_COLUMNS = ("aggregate_level", "location_key", "date", *NAME_COLUMNS, *COUNT_COLUMNS)
 
 
 def is_empty() -> Column:
@@ -42,13 +43,20 @@ def reportable(facts: DataFrame) -> DataFrame:
     return purged(facts).where(has_positive_count())
 
 
+def reportable_among(picked: DataFrame) -> DataFrame:
+    """`reportable` for facts that a join has picked out. Behind a generator, no other fact's counts are read."""
+    judged = picked.withColumn("_reportable", F.explode(F.array(~is_empty() & has_positive_count())))
+    return judged.where("_reportable").drop("_reportable")
+
+
 def join_places(facts: DataFrame, chosen: DataFrame) -> DataFrame:
     """The reportable facts of the `chosen` places, typed and named. `facts` may be a stream."""
-    counts = clean_counts(reportable(facts), COUNT_COLUMNS).select(
-        "location_key", parse_date("report_date").alias("date"), *COUNT_COLUMNS
-    )
-    named = lookup(counts, chosen, ["location_key"], "inner")
-    return named.select("aggregate_level", "location_key", "date", *NAME_COLUMNS, *COUNT_COLUMNS)
+    counts = _typed(reportable(facts)).select("location_key", "date", *COUNT_COLUMNS)
+    return lookup(counts, chosen, ["location_key"], "inner").select(*_DAILY_COLUMNS)
+
+
+def _typed(facts: DataFrame) -> DataFrame:
+    return clean_counts(facts, COUNT_COLUMNS).withColumn("date", parse_date("report_date"))
 
 
 def daily_facts(facts: DataFrame, index: DataFrame) -> DataFrame:
@@ -58,4 +66,6 @@ def daily_facts(facts: DataFrame, index: DataFrame) -> DataFrame:
 
 def state_daily_extract(facts: DataFrame, index: DataFrame, country_name: str) -> DataFrame:
     """The daily facts that the states of one country filed."""
-    return join_places(facts, broadcast_if_small(at_level(places(index), "state", country_name=country_name)))
+    states = broadcast_if_small(at_level(places(index), "state", country_name=country_name))
+    picked = lookup(facts.select("location_key", "report_date", *COUNT_COLUMNS), states, ["location_key"], "inner")
+    return _typed(reportable_among(picked)).select(*_DAILY_COLUMNS)

@@ -19,7 +19,7 @@ from tallyfold.functions.text import name_key
 from tallyfold.operators.joins import lookup, prefilter
 from tallyfold.operators.ranking import top_ranks, with_position
 from tallyfold.operators.relational import stack
-from tallyfold.plans.regional.facts import TOTALLED_COUNTS, dated, reportable
+from tallyfold.plans.regional.facts import TOTALLED_COUNTS, dated, reportable_among
 from tallyfold.plans.regional.locations import (
     NAME_COLUMNS,
     PLACE_COLUMNS,
@@ -119,7 +119,7 @@ def key_months(facts: DataFrame, shown: DataFrame | None = None) -> DataFrame:
 def monthly_totals(facts: DataFrame, index: DataFrame, country_name: str) -> DataFrame:
     """One country's own cases and deaths per calendar month, for each stored spelling of its name."""
     chosen = at_level(places(index), "country", country_name=country_name)
-    own_facts = reportable(prefilter(facts, chosen.select("location_key")))
+    own_facts = reportable_among(prefilter(facts, chosen.select("location_key")))
     calendar = date_parts("month_start")
     return (
         key_months(own_facts, copies_of(chosen, ["location_key", "country_name"]))

@@ -8,6 +8,7 @@ to Spark's parser where they lie. Only the records that cross the border of a sp
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,21 +82,29 @@ def csv_ingest(
 
 def parse_records(records: DataFrame, layouts: Sequence[Sequence[str]], columns: Sequence[str]) -> DataFrame:
     """Each `record` as a row of text under `columns`. A column that its `layout` lacks is empty."""
-    rows = [F.when(F.col("layout") == number, _parsed_row(names, columns)) for number, names in enumerate(layouts)]
-    return records.select(F.inline(F.coalesce(*rows))).toDF(*columns)
+    cases = [(F.col("layout") == number, names) for number, names in enumerate(layouts)]
+    in_full = [F.when(applies & (F.col("bare_cells") != len(names)), _parsed(len(names))) for applies, names in cases]
+    # Where no cell holds a comma or a quote, splitting gives the same cells at a fraction of the parser's cost.
+    cells = F.coalesce("cells", F.split(F.replace("record", F.lit('"')), ","))
+    parsed = records.withColumn("cells", F.explode_outer(F.coalesce(*in_full))).withColumn("cells", cells)
 
+    def cell(name: str) -> Column:
+        found = [F.when(applies, F.get("cells", names.index(name))) for applies, names in cases if name in names]
+        return F.coalesce(*found, F.lit(""))
 
-def _parsed_row(names: Sequence[str], columns: Sequence[str]) -> Column:
-    """An array of one row. That way a record is parsed and checked exactly once, whichever columns are used."""
-    fields = {name: f"cell{place}" for place, name in enumerate(names)}
-    schema = ", ".join(f"{field} string" for field in [*fields.values(), "misfit"])
+    return parsed.select(*map(cell, columns)).toDF(*columns)
+
+
+def _parsed(width: int) -> Column:
+    """An array of one row of cells. That way a record is parsed and checked once, whichever columns are used."""
+    fields = [f"cell{place}" for place in range(width)]
+    schema = ", ".join(f"{field} string" for field in [*fields, "misfit"])
     refusal = F.raise_error(F.format_string("A file has a record that does not fit its header: %.100s", "record"))
 
-    def arranged(parsed: Column) -> Column:
-        cells = [F.coalesce(parsed[fields[name]], F.lit("")) if name in fields else F.lit("") for name in columns]
-        return F.when(parsed["misfit"].isNull(), F.struct(*cells)).otherwise(refusal)
+    def checked(parsed: Column) -> Column:
+        return F.when(parsed["misfit"].isNull(), F.array(*[parsed[field] for field in fields])).otherwise(refusal)
 
-    return F.transform(F.array(F.from_csv("record", schema, CSV_OPTIONS | _MARK_MISFITS)), arranged)
+    return F.transform(F.array(F.from_csv("record", schema, CSV_OPTIONS | _MARK_MISFITS)), checked)
 
 
 def _file_id() -> Column:
@@ -116,7 +125,12 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     fixed = spark.newSession()
     settings = {_PARALLELISM_SETTING: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
     for name, value in settings.items() - fixed.conf.getAll.items():
-        fixed.conf.set(name, value)
+        try:
+            fixed.conf.set(name, value)
+        except AnalysisException as refusal:
+            # A later `getOrCreate` can leave application settings in a session, which no other session may set.
+            if not refusal.getCondition().startswith("CANNOT_MODIFY"):
+                raise
     return fixed
 
 

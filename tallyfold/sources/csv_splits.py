@@ -22,7 +22,7 @@ PROBE_SCHEMA = (
 PLAN_SCHEMA = (
     "file bigint, split bigint, header binary, has_header boolean, starts_inside boolean, crossing binary, fault string"
 )
-RECORD_SCHEMA = "layout bigint, record string"
+RECORD_SCHEMA = "layout bigint, record string, bare_cells int"
 
 # A quote opens a cell only as its first character. Anywhere else outside a quoted cell it is plain text.
 _QUOTED_TEXT = r'(?:[^"]|"")*'
@@ -35,6 +35,8 @@ _ENDS_INSIDE = {
 }
 _CELL = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _REGULAR_RECORD = rf"\A{_CELL}(?:,{_CELL})*\z"
+_BARE_CELL = r'(?:"[^",]*"|[^",\r\n]*)'
+_BARE_RECORD = rf"\A{_BARE_CELL}(?:,{_BARE_CELL})*\z"
 _CELL_PARTS = re.compile(rf'(?<![^,])(?:"({_QUOTED_TEXT})")?([^,]*)')
 _FIRST_LINE = re.compile(rb"[^\r\n]+")
 
@@ -117,19 +119,29 @@ class SplitReader:
 
 
 def record_batches(found: Iterable[tuple[int, pa.Array]]) -> Iterator[pa.RecordBatch]:
-    """The records as `from_csv` needs them: as text, without line ends and without the empty ones."""
+    """The records as `from_csv` needs them: as text, without line ends and without the empty ones.
+
+    `bare_cells` is the number of a record's cells if none of them holds a comma or a quote, and otherwise 0.
+    """
     for layout, records in found:
         try:
             records = pc.ascii_rtrim(records.cast(pa.string()), "\r\n")
         except pa.ArrowInvalid as cause:
             raise MalformedCsv(f"A file has a record that is not UTF-8: {cause}") from None
         records = records.filter(pc.not_equal(records, ""))
-        # Outside quotes, `from_csv` would end a record at U+FFFF and garble the text after a closing quote.
-        regular = pc.match_substring_regex(records, _REGULAR_RECORD)
-        odd = pc.or_(pc.invert(regular), pc.match_substring(records, "\uffff"))
-        if odd.true_count:
+        bare = pc.match_substring_regex(records, _BARE_RECORD)
+        bare_cells = pc.if_else(bare, pc.add(pc.count_substring(records, ","), 1), 0).cast(pa.int32())
+        odd = ~bare.to_numpy(zero_copy_only=False)
+        odd[odd.copy()] = _needs_new_quotes(records.filter(odd))
+        if odd.any():
             records = pc.replace_with_mask(records, odd, pa.array(map(_wholly_quoted, records.filter(odd).to_pylist())))
-        yield pa.record_batch({"layout": pa.repeat(layout, len(records)), "record": records})
+        yield pa.record_batch({"layout": pa.repeat(layout, len(records)), "record": records, "bare_cells": bare_cells})
+
+
+def _needs_new_quotes(records: pa.Array) -> np.ndarray:
+    """Outside quotes, `from_csv` would end a record at U+FFFF and garble the text after a closing quote."""
+    regular = pc.match_substring_regex(records, _REGULAR_RECORD)
+    return pc.or_(pc.invert(regular), pc.match_substring(records, "\uffff")).to_numpy(zero_copy_only=False)
 
 
 def _wholly_quoted(record: str) -> str:
@@ -149,18 +161,21 @@ class _Lines:
         is_end = data == ord("\n")
         is_end |= (data == ord("\r")) & ~np.append(is_end[1:], False)
         self.ends = np.flatnonzero(is_end) + 1
-        recut = _cut(self.text, np.append(0, self.ends))
-        from_outside, from_inside = (
-            pc.match_substring_regex(recut, _ENDS_INSIDE[start]).to_numpy(zero_copy_only=False)
-            for start in (False, True)
-        )
-        # A line either sets the state, whatever it was, or flips it, or leaves it as it is.
-        self._last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(recut)), -1))
-        self._flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
-        self._set_to = from_outside ^ self._flipped
+        self._recut = _cut(self.text, np.append(0, self.ends))
+        self._from_outside = self._each_ends_inside(False)
 
     def end_inside(self, start_inside: bool) -> np.ndarray:
-        return np.append(self._set_to, start_inside)[self._last_set] ^ self._flipped
+        from_outside = self._from_outside
+        if not start_inside and not from_outside.any():
+            return from_outside
+        from_inside = self._each_ends_inside(True)
+        # A line either sets the state, whatever it was, or flips it, or leaves it as it is.
+        last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(self.ends)), -1))
+        flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+        return np.append(from_outside ^ flipped, start_inside)[last_set] ^ flipped
+
+    def _each_ends_inside(self, start_inside: bool) -> np.ndarray:
+        return pc.match_substring_regex(self._recut, _ENDS_INSIDE[start_inside]).to_numpy(zero_copy_only=False)
 
 
 class _Cutter:

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from itertools import takewhile
 
 import pytest
 
@@ -127,3 +128,11 @@ def test_a_batch_adds_to_the_totals_once(store, small):
     assert [refresh.refresh_totals(store, name, facts) for name in ("may", "june", "may")] == [True, True, False]
     totals = refresh.stored_summaries(store.current(), small["location_index"])
     assert totals.where("location_key = 'AA'").first().new_confirmed_sum == 64
+
+
+@pytest.mark.parametrize("report", [queries.state_daily_extract, queries.monthly_totals])
+def test_a_report_on_one_country_reads_counts_only_after_picking_its_facts(spark, odd_dir, capsys, report):
+    steps = final_plan(report(spark, odd_dir), capsys).splitlines()
+    (scan,) = (step for step in steps if "FileScan" in step and "new_confirmed" in step)
+    below_join = takewhile(lambda step: "Join" not in step, reversed(steps[: steps.index(scan)]))
+    assert not any("RLIKE" in step for step in below_join)

@@ -87,6 +87,22 @@ def test_spark_parses_each_record_once_straight_from_the_file_scan(spark, tmp_pa
     assert loaded.sparkSession is spark
 
 
+def test_only_records_with_a_comma_or_quote_in_a_cell_need_the_full_parser(spark):
+    # Made-up records: the first four have neither.
+    records = ["a,b", '"a",""', '"x\ny", b', ",", '",",b', '"a""",b', 'a",b', '"a"x,b']
+    found = pa.Table.from_batches(record_batches([(0, pa.array(records))]))
+    assert found["bare_cells"].to_pylist() == [2] * 4 + [0] * 4
+    assert_same_rows(parse_records(spark.createDataFrame(found), [["a", "b"]], ["a", "b"]), csv.reader(records))
+
+
+def test_a_session_that_holds_a_changed_application_setting_can_load(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("key,count\nA,1\n")
+    guard = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    with settings(spark, {guard: "false"}), settings(spark, {"spark.task.maxFailures": "7"}):
+        with settings(spark, {guard: "true"}):
+            assert_same_rows(csv_ingest(spark, str(tmp_path), ["key"]), [("A", "1")])
+
+
 def test_text_after_a_closing_quote_and_noncharacters_survive(spark, tmp_path):
     # Made-up cells: quoted or not, each followed by all short mixes of characters that a parser may drop.
     tails = [first + second for first in "a \0\uffff" for second in ["", *'a" \uffff']]
